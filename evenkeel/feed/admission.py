@@ -4,198 +4,195 @@ A request is taken or rejected as a whole. The checks run in five stages, and th
 an error decides: ``mapping`` (the path names one), ``body``, ``event``, ``route`` (one listed table
 of the mapping's database) and ``store`` (values fit the table).
 
-All of it is one projection per request, driven by the table definitions as constant data. There is
-no join, shuffle or state, so it works unchanged on a stream, and the plan is the same for three
-tables as for three hundred.
+Events are checked one by one against the broadcast table definitions, and a window over the request
+hands each of them the verdict. That window is as large as one request, whatever the skew of the
+feed, and bodies never enter its shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from functools import lru_cache
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenkeel.feed.messages import DELETE, UPSERT, key_member, read_bodies, read_events
-from evenkeel.functions.clock import clock_value
-from evenkeel.functions.expressions import first_match, let, literal, record
+from evenkeel.feed.messages import DELETE, UPSERT, Steps, add_steps, read_bodies, split_events
+from evenkeel.functions.expressions import all_of, first_match, record
 from evenkeel.functions.text import table_label
-from evenkeel.functions.values import SqlType
-from evenkeel.functions.variants import as_json, as_text
-from evenkeel.operators.frames import with_settled
-from evenkeel.plans.feeds import PATH_PREFIX, FeedPlan
-
-# The status that the sender of a request gets for an error at each stage.
-HTTP_STATUS = {"mapping": 404, "body": 400, "event": 400, "route": 400, "store": 500}
-
-
-def route_requests(requests: DataFrame, plan: FeedPlan, mixed_tables: bool = False) -> DataFrame:
-    """As ``read_events``, plus ``mapping_id``, ``db_name``, ``event_error`` and ``route_error``.
-
-    ``table_nos`` holds the place of each event's table in ``plan.tables``. An error is a struct of
-    ``code`` and ``pos``. With ``mixed_tables`` a batch may hold events of several tables.
+from evenkeel.functions.values import SqlType, value_text
+from evenkeel.functions.variants import as_json, as_object, may_mention, restore_numbers
+from evenkeel.operators.frames import small_frame, with_settled
+from evenkeel.plans.feeds import FeedPlan
+from evenkeel.plans.tables import Cell, cells_field
+
+# The checks in order of precedence, each with its stage and the status that the sender gets.
+CHECKS = {
+    "mapping_error": ("mapping", 404),
+    "body_error": ("body", 400),
+    "event_error": ("event", 400),
+    "table_error": ("route", 400),
+    "key_error": ("route", 400),
+    "value_error": ("store", 500),
+}
+
+_ROUTE = (
+    "mappings array<string>, table_label string, op string, table_no int, key_columns array<string>, "
+    "table_columns array<string>, wanted array<array<struct<column_name:string,required:boolean>>>"
+)
+
+
+def check_events(requests: DataFrame, plan: FeedPlan, mixed_tables: bool = False) -> DataFrame:
+    """The rows of ``split_events``, routed and decoded, each with the verdict on its request.
+
+    About the request: ``mapping_id``, ``db_name``, ``accepted``, and for a rejected one ``stage``,
+    ``error_code``, ``http_status`` and ``error_pos``.
+
+    About the event: ``table_label``; ``table_no``, its table's place in ``plan.tables``; the typed
+    ``cells``, of which a delete fills only the key; ``key``, the key values as texts if the event
+    names a row; and its ``violations`` of the table's definition.
+
+    With ``mixed_tables`` a batch may hold events of several tables.
     """
-    routed = read_events(requests).withColumn("mapping", _mapping(plan))
-    routed = routed.withColumns(
-        {
-            "mapping_id": F.col("mapping.mapping_id"),
-            "db_name": F.col("mapping.db_name"),
-            "event_error": _first_error(F.col("events.error_code")),
-            "table_nos": let(
-                F.col("mapping.tables"),
-                lambda tables: F.transform(
-                    "events", lambda event: tables[table_label(event["schema_name"], event["table_name"])]
-                ),
-            ),
-        }
-    )
-    key_sizes = literal([len(table.key) for table in plan.tables], "array<int>")
-
-    def table_error(event: Column, table_no: Column) -> Column:
-        return first_match(
-            (event["db_name"] != F.col("db_name"), "source_database_mismatch"),
-            (table_no.isNull(), "source_table_not_mapped"),
-            (F.lit(not mixed_tables) & (table_no != F.get("table_nos", 0)), "mixed_source_tables"),
-        )
+    types = tuple(sorted({spec.type for table in plan.tables for spec in table.columns} or {SqlType("text")}))
+    keys = tuple(tuple(table.cells[name] for name in table.key) for table in plan.tables)
+    events = split_events(plan.with_feed(read_bodies(requests), "url_path", "mapping_id", "db_name"))
+    # The plan has checked the number of listed columns, which bounds the routes.
+    routed = events.join(F.broadcast(_routes(plan, types)), ["mapping_id", "table_label", "op"], "left")
+    return add_steps(routed, _decode_steps(types, keys) + _verdict_steps(mixed_tables))
 
-    def key_error(event: Column, table_no: Column) -> Column:
-        return F.when(F.array_size(event["positional_key"]) != F.get(key_sizes, table_no), "invalid_primary_key_count")
 
-    errors = (_first_error(F.zip_with("events", "table_nos", check)) for check in (table_error, key_error))
-    return routed.withColumn("route_error", F.coalesce(*errors)).drop("mapping")
+def is_first_of_request() -> Column:
+    return F.zeroifnull("event_pos") == 0
 
 
-def check_requests(requests: DataFrame, plan: FeedPlan, mixed_tables: bool = False) -> DataFrame:
-    """As ``route_requests``, plus the verdict on each request and its decoded ``changes``.
-
-    The verdict is ``accepted``, or else ``stage``, ``error_code``, ``http_status`` and ``error_pos``.
-    ``kind`` is ``row_batch``, ``resolved`` or, for an unreadable request, ``unknown``; ``watermark``
-    is the clock value of an accepted watermark message.
-
-    ``changes`` has one entry per event of a routed batch: ``table_no``, ``op``, ``commit_time``,
-    ``cells`` (canonical texts in column order; a delete has only its key), ``key`` and ``problems``.
-    """
-    is_routed = F.col("event_error").isNull() & F.col("route_error").isNull()
-    decoded = route_requests(requests, plan, mixed_tables).withColumn(
-        "changes", F.when(is_routed, F.zip_with("events", "table_nos", _Decoder(plan).decode))
-    )
-    at_no_event = F.lit(None).cast("int")
-    # bad_value sorts before null_value, and that is also their precedence within an event.
-    worst_problems = F.transform("changes", lambda change: F.array_min(change["problems"]["problem"]))
-    errors = {
-        "mapping": F.when(F.col("mapping_id").isNull(), record(code=F.lit("unknown_mapping"), pos=at_no_event)),
-        "body": F.when(F.col("body_error").isNotNull(), record(code=F.col("body_error"), pos=at_no_event)),
-        "event": F.col("event_error"),
-        "route": F.col("route_error"),
-        "store": F.col("store_error"),
-    }
-    stage = first_match(*((error.isNotNull(), name) for name, error in errors.items()))
-    error = F.coalesce(*errors.values())
-    is_unreadable = F.col("body_error").isNotNull() | F.col("event_error").isNotNull()
-    return with_settled(
-        decoded.withColumn("store_error", _first_error(worst_problems)),
-        accepted=stage.isNull(),
-        stage=stage,
-        error_code=error["code"],
-        http_status=literal(HTTP_STATUS, "map<string,int>")[stage],
-        error_pos=error["pos"],
-        kind=F.when(is_unreadable, "unknown").when(F.col("resolved").isNull(), "row_batch").otherwise("resolved"),
-        watermark=F.when(stage.isNull(), clock_value(F.col("resolved"))),
-    )
+def one_per_request(checked: DataFrame) -> DataFrame:
+    """One row of each request, for reading the columns that are about the request."""
+    return checked.where(is_first_of_request())
 
 
 def watermark_messages(requests: DataFrame, plan: FeedPlan) -> DataFrame:
-    """The accepted watermark messages: mapping_id, request_seq, received_at and ``watermark``.
-
-    Bodies that cannot spell the member's name, plainly or with escapes, are not parsed at all.
-    """
-    body = F.col("body")
-    candidates = requests.withColumn("mapping_id", _mapping(plan)["mapping_id"]).where(
-        F.col("mapping_id").isNotNull() & (body.contains("resolved") | body.contains("\\u00"))
-    )
-    resolved = F.col("resolved")
-    messages = with_settled(read_bodies(candidates), is_message=resolved.isNotNull(), watermark=clock_value(resolved))
+    """The accepted watermark messages: mapping_id, request_seq, received_at and ``watermark``."""
+    bodies = read_bodies(requests.where(may_mention(F.col("body"), "resolved")))
+    is_message = F.col("mapping_id").isNotNull() & F.col("resolved").isNotNull()
+    messages = with_settled(plan.with_feed(bodies, "url_path", "mapping_id"), is_message=is_message)
     return messages.where("is_message").select("mapping_id", "request_seq", "received_at", "watermark")
 
 
-def label_of(plan: FeedPlan, table_no: Column) -> Column:
-    """The label of the table at a place in ``plan.tables``."""
-    return F.get(literal([table.label for table in plan.tables], "array<string>"), table_no)
+def key_members() -> Column:
+    """An event's key as a map from column name to text, whichever form it came in."""
+    fits = F.array_size("positional_key") == F.array_size("key_columns")
+    by_position = F.map_from_arrays("key_columns", "positional_key")
+    return F.when(fits, by_position).otherwise(as_object(F.col("entry.key"), "string"))
 
 
-def _mapping(plan: FeedPlan) -> Column:
-    """The mapping that a request's path names, with the places of its tables by label."""
-    by_path = {
-        PATH_PREFIX + mapping_id: {"mapping_id": mapping_id, "db_name": mapping.db_name, "tables": {}}
-        for mapping_id, mapping in plan.mappings.items()
+def _routes(plan: FeedPlan, types: Sequence[SqlType]) -> DataFrame:
+    """Per mapping, listed table and operation: the columns to read, by type and in the order of their cells."""
+    rows = (
+        {
+            "mappings": list(table.constraints),
+            "table_label": table.label,
+            "op": op,
+            "table_no": table_no,
+            "key_columns": table.key,
+            "table_columns": table.column_names,
+            "wanted": [
+                [
+                    {"column_name": spec.name, "required": spec.not_null and op == UPSERT}
+                    for spec in table.columns_by_type.get(sql_type, ())
+                    if op == UPSERT or spec.name in table.key
+                ]
+                for sql_type in types
+            ],
+        }
+        for table_no, table in enumerate(plan.tables)
+        for op in (UPSERT, DELETE)
+    )
+    return small_frame(plan.spark, rows, _ROUTE).withColumn("mapping_id", F.explode("mappings"))
+
+
+@lru_cache(maxsize=8)
+def _decode_steps(types: tuple[SqlType, ...], keys: tuple[tuple[Cell, ...], ...]) -> Steps:
+    is_upsert = F.col("op") == UPSERT
+    wanted = [F.get("wanted", place) for place in range(len(types))]
+    texts = [F.get("texts", place) for place in range(len(types))]
+    values = {cells_field(sql_type): F.transform(given, sql_type.read) for sql_type, given in zip(types, texts)}
+    problems = (_problems(*parts) for parts in zip(wanted, texts, (F.col("cells")[name] for name in values)))
+    is_keyless_delete = ~is_upsert & (F.array_size("key_columns") == 0)
+    by_column = F.zip_with(F.flatten("wanted")["column_name"], "problems", _violation)
+    violations = first_match(
+        (is_keyless_delete, F.array(_violation(F.lit(""), F.col("value_error")))),
+        (F.col("value_error").isNotNull(), F.filter(by_column, lambda violation: violation["problem"].isNotNull())),
+    )
+    return [
+        {"members": F.when(is_upsert, F.col("row")).otherwise(key_members())},
+        {"texts": F.array(*map(_texts, wanted, types))},
+        {"cells": record(**values)},
+        {"key": _key(keys), "problems": F.concat(*problems)},
+        # bad_value sorts before null_value, and that is also their precedence within an event.
+        {"value_error": F.when(is_keyless_delete, "keyless_delete").otherwise(F.array_min("problems"))},
+        {"violations": violations},
+    ]
+
+
+def _violation(column_name: Column, problem: Column) -> Column:
+    return record(column_name=column_name, problem=problem)
+
+
+def _texts(wanted: Column, sql_type: SqlType) -> Column:
+    """What the event gives for each wanted column. Only a JSON column keeps the quotes of a string."""
+    if sql_type.is_json:
+        return F.transform(wanted, lambda spec: as_json(as_object(F.col("entry.after"))[spec["column_name"]]))
+    return F.transform(F.transform(wanted, lambda spec: F.col("members")[spec["column_name"]]), restore_numbers)
+
+
+def _problems(wanted: Column, texts: Column, values: Column) -> Column:
+    def problem(value: Column, index: Column) -> Column:
+        was_given, is_required = F.get(texts, index).isNotNull(), F.get(wanted, index)["required"]
+        return F.when(value.isNull(), first_match((was_given, "bad_value"), (is_required, "null_value")))
+
+    return F.transform(values, problem)
+
+
+def _key(keys: Sequence[tuple[Cell, ...]]) -> Column:
+    """The key values as texts, given the key cells of each table. Tables with like keys share a branch."""
+    branches = []
+    for cells in dict.fromkeys(filter(None, keys)):
+        has_these = F.col("table_no").isin([table_no for table_no, key in enumerate(keys) if key == cells])
+        names_a_row = (F.col("op") == UPSERT) | all_of(cell.value().isNotNull() for cell in cells)
+        texts = F.array(*(value_text(cell.value(), cell.type.spark_type) for cell in cells))
+        branches.append((has_these & names_a_row, texts))
+    return first_match(*branches).cast("array<string>")
+
+
+@lru_cache(maxsize=2)
+def _verdict_steps(mixed_tables: bool) -> Steps:
+    request, pos, table_no = Window.partitionBy("request_seq"), F.col("event_pos"), F.col("table_no")
+    own_errors = {
+        "mapping_error": F.when(F.col("mapping_id").isNull(), "unknown_mapping"),
+        "table_error": first_match(
+            (F.col("source_database") != F.col("db_name"), "source_database_mismatch"),
+            (pos.isNotNull() & table_no.isNull(), "source_table_not_mapped"),
+        ),
+        "key_error": F.when(F.array_size("positional_key") != F.array_size("key_columns"), "invalid_primary_key_count"),
     }
-    for table_no, table in enumerate(plan.tables):
-        for mapping_id in table.constraints:
-            by_path[PATH_PREFIX + mapping_id]["tables"][table.label] = table_no
-    ddl = "map<string,struct<mapping_id:string,db_name:string,tables:map<string,int>>>"
-    return literal(by_path, ddl)[F.col("url_path")]
-
-
-def _first_error(codes: Column) -> Column:
-    """The first code that is not null, with its position."""
-    numbered = F.transform(codes, lambda code, pos: F.when(code.isNotNull(), record(code=code, pos=pos)))
-    return F.get(F.array_compact(numbered), 0)
-
-
-class _Decoder:
-    """Fits the values of an event to the columns of its table."""
-
-    def __init__(self, plan: FeedPlan):
-        self.types: list[SqlType] = sorted({column.type for table in plan.tables for column in table.columns})
-        tables = [
-            {
-                "key": [table.column_names.index(name) for name in table.key],
-                "columns": [
-                    {
-                        "name": column.name,
-                        "type_no": self.types.index(column.type),
-                        "is_json": column.type.is_json,
-                        "not_null": column.not_null,
-                        "key_index": table.key.index(column.name) if column.name in table.key else None,
-                    }
-                    for column in table.columns
-                ],
-            }
-            for table in plan.tables
-        ]
-        column_ddl = "name:string,type_no:int,is_json:boolean,not_null:boolean,key_index:int"
-        self.tables = literal(tables, f"array<struct<key:array<int>,columns:array<struct<{column_ddl}>>>>")
-
-    def decode(self, event: Column, table_no: Column) -> Column:
-        def with_table(table: Column) -> Column:
-            cells = F.transform(table["columns"], lambda column: self._cell(event, column))
-            return let(cells, lambda checked: self._change(event, table_no, table, checked))
-
-        return let(F.get(self.tables, table_no), with_table)
-
-    def _cell(self, event: Column, column: Column) -> Column:
-        is_upsert = event["op"] == UPSERT
-        member = F.when(is_upsert, event["after"][column["name"]]).when(
-            column["key_index"].isNotNull(), key_member(event, column["name"], column["key_index"])
-        )
-        text = as_text(member)
-        if any(sql_type.is_json for sql_type in self.types):
-            text = F.when(column["is_json"], as_json(member)).otherwise(text)
-
-        def check(given: Column) -> Column:
-            by_type = ((column["type_no"] == no, sql_type.canonical(given)) for no, sql_type in enumerate(self.types))
-            if_empty = F.when(given.isNotNull(), "bad_value").when(is_upsert & column["not_null"], "null_value")
-            return record(name=column["name"], value=first_match(*by_type).cast("string"), if_empty=if_empty)
-
-        return let(text, check)
-
-    def _change(self, event: Column, table_no: Column, table: Column, cells: Column) -> Column:
-        refused = F.filter(cells, lambda cell: cell["value"].isNull() & cell["if_empty"].isNotNull())
-        problems = F.when(
-            (event["op"] == DELETE) & (F.size(table["key"]) == 0),
-            F.array(record(column_name=F.lit(""), problem=F.lit("keyless_delete"))),
-        ).otherwise(F.transform(refused, lambda cell: record(column_name=cell["name"], problem=cell["if_empty"])))
-        return record(
-            table_no=table_no,
-            op=event["op"],
-            commit_time=event["commit_time"],
-            key=F.transform(table["key"], lambda place: F.get(cells, place)["value"]),
-            cells=cells["value"],
-            problems=problems,
-        )
+    first_table = table_no if mixed_tables else F.max(F.when(pos == 0, table_no)).over(request)
+    mixed_error = F.when(table_no != F.col("first_table"), "mixed_source_tables")
+    # The least of these records is the error of the earliest check at the earliest event.
+    ranked = (
+        (F.col(name).isNotNull(), record(check=F.lit(check), pos=pos, code=F.col(name)))
+        for check, name in enumerate(CHECKS)
+    )
+    verdict = F.col("verdict")
+    stage, status = (F.get(F.lit(list(values)), verdict["check"]) for values in zip(*CHECKS.values()))
+    return [
+        own_errors,
+        {"first_table": first_table},
+        {"table_error": F.coalesce("table_error", mixed_error)},
+        {"verdict": F.min(first_match(*ranked)).over(request)},
+        {
+            "accepted": verdict.isNull(),
+            "stage": stage,
+            "error_code": verdict["code"],
+            "http_status": status,
+            "error_pos": F.when(stage != "mapping", verdict["pos"]),
+        },
+    ]

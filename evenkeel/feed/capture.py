@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.feed.messages import open_bodies
+from evenkeel.feed.messages import parse_bodies
 from evenkeel.functions.expressions import first_match, is_true, let, record
-from evenkeel.functions.variants import as_fields, as_string
+from evenkeel.functions.variants import ROOT, as_array, as_fields, as_string, has_member
 from evenkeel.operators.running import slice_number
 
 _ENTRY_FIELDS = ("topic", "op", "resolved", "after", "before")
@@ -17,15 +17,16 @@ def profile_capture(requests: DataFrame) -> DataFrame:
     Every count comes with the first request that shows it.
     """
     header_names = F.array_distinct(F.array_compact(F.col("headers.name")))
-    is_watermark = F.col("head.resolved").isNotNull()
-    entries = F.transform("payload", lambda entry: let(_entry_fields(entry), _entry_marks))
+    is_watermark = has_member(F.col("document"), f"{ROOT}.resolved")
+    payload = as_array(F.col("document"), path=f"{ROOT}.payload")
+    entries = F.transform(payload, lambda entry: let(_entry_fields(entry), _entry_marks))
     marks = F.array(
         F.array(_mark("requests", F.lit(""))),
         F.transform(header_names, lambda name: _mark("header", name)),
         F.when(is_watermark, F.array(_mark("kind", F.lit("resolved")))).otherwise(F.flatten(entries)),
     )
     return (
-        open_bodies(requests)
+        parse_bodies(requests)
         .select("url_path", "request_seq", F.inline(F.flatten(F.array_compact(marks))))
         .where(F.col("item").isNotNull())
         .groupBy("url_path", "measure", "item")
@@ -83,7 +84,7 @@ def _entry_fields(entry: Column) -> Column:
 
 def _entry_marks(fields: Column) -> Column:
     topic, op = as_string(fields["topic"]), as_string(fields["op"])
-    has_after, has_before = (fields[name].isNotNull() & ~F.is_variant_null(fields[name]) for name in ("after", "before"))
+    has_after, has_before = (row.isNotNull() & ~F.is_variant_null(row) for row in (fields["after"], fields["before"]))
     kind = first_match(
         (fields["resolved"].isNotNull(), "resolved"),
         (op != "", op),

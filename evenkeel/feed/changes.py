@@ -1,18 +1,23 @@
-"""The events of accepted requests, one row each, for all tables at once or typed for one."""
+"""The events of accepted requests, for all tables at once or typed for one."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.feed.admission import label_of
+from evenkeel.feed.admission import check_events
 from evenkeel.feed.messages import DELETE, UPSERT
 from evenkeel.functions.clock import clock_text
+from evenkeel.functions.expressions import any_of
 from evenkeel.functions.values import join_key
+from evenkeel.functions.variants import may_mention
 from evenkeel.operators.frames import union_all
 from evenkeel.operators.keyed import DELETED, latest_per_key
-from evenkeel.plans.feeds import FeedPlan, FeedTable
+from evenkeel.plans.feeds import FeedPlan
+from evenkeel.plans.tables import FeedTable
 
 ARRIVAL = ("request_seq", "event_pos")
-ROW = ("key", "table_no", "mapping_id")
+TABLE = ("mapping_id", "table_label")
+ROW = (*TABLE, "table_no", "key")
+CHANGE_COLUMNS = (*ROW, *ARRIVAL, "db_name", "received_at", "op", "commit_time", "cells")
 
 # Beside a table's own columns, the arrival position goes by names that cannot clash with them.
 SEQ = "_request_seq"
@@ -20,37 +25,30 @@ POS = "_event_pos"
 
 
 def accepted_changes(checked: DataFrame) -> DataFrame:
-    """One row per event of the accepted requests, with the fields of its entry in ``changes``."""
-    changes = F.posexplode(F.when(F.col("accepted"), F.col("changes"))).alias("event_pos", "change")
-    request = ("mapping_id", "request_seq", "received_at")
-    fields = (f"change.{name}" for name in ("table_no", "op", "commit_time", "key", "cells"))
-    return checked.select(*request, changes).select(*request, "event_pos", *fields)
-
-
-def names_a_row(change_op: Column, key: Column) -> Column:
-    """False for tables without a key, and for a delete that leaves a key value out."""
-    return (F.size(key) > 0) & ((change_op == UPSERT) | (F.size(F.array_compact(key)) == F.size(key)))
+    """The events of the accepted requests, with the ``CHANGE_COLUMNS``."""
+    return checked.where(F.col("accepted") & F.col("event_pos").isNotNull()).select(*CHANGE_COLUMNS)
 
 
 def row_changes(checked: DataFrame) -> DataFrame:
     """The accepted changes that name a row of a table with a primary key."""
-    return accepted_changes(checked).where(names_a_row(F.col("op"), F.col("key")))
+    return accepted_changes(checked).where(F.col("key").isNotNull())
 
 
-def of_tables(plan: FeedPlan, *labels: str) -> Column:
-    """Whether a change belongs to a table with one of the labels."""
-    return F.col("table_no").isin([no for no, table in enumerate(plan.tables) if table.label in labels])
+def requests_about(requests: DataFrame, *labels: str, watermarks: bool = False) -> DataFrame:
+    """All requests that could hold an event of the tables, and few others. Nothing is parsed for this."""
+    words = [label.rpartition(".")[2] for label in labels] + ["resolved"] * watermarks
+    return requests.where(any_of(may_mention(F.col("body"), word) for word in words))
 
 
-def named(changes: DataFrame, plan: FeedPlan) -> DataFrame:
-    """Add ``table_label`` and ``key_text``."""
-    return changes.withColumns({"table_label": label_of(plan, F.col("table_no")), "key_text": join_key(F.col("key"))})
+def table_changes(requests: DataFrame, plan: FeedPlan, label: str) -> DataFrame:
+    """The accepted changes of one table."""
+    return accepted_changes(check_events(requests_about(requests, label), plan)).where(F.col("table_label") == label)
 
 
 def typed_rows(changes: DataFrame, plan: FeedPlan, table: FeedTable, *keep: Column | str) -> DataFrame:
-    """The changes of one table: the ``keep`` columns, then the table's own with their types."""
-    cells = (spec.type.typed(F.get("cells", place)).alias(spec.name) for place, spec in enumerate(table.columns))
-    return changes.where(F.col("table_no") == plan.tables.index(table)).select(*keep, *cells)
+    """The changes of one table: the ``keep`` columns, then the table's own with their names and types."""
+    values = (cell.value().alias(name) for name, cell in table.cells.items())
+    return changes.where(F.col("table_no") == plan.tables.index(table)).select(*keep, *values)
 
 
 def typed_rows_labelled(changes: DataFrame, plan: FeedPlan, label: str, *keep: Column | str) -> DataFrame:
@@ -61,30 +59,32 @@ def typed_rows_labelled(changes: DataFrame, plan: FeedPlan, label: str, *keep: C
 def merge_rows(changes: DataFrame, plan: FeedPlan, table: FeedTable, *keep: Column | str) -> DataFrame:
     """The changes of one table, ready to merge: mapping_id, ``SEQ``, ``POS``, ``DELETED`` and the row."""
     if table.key:
-        changes = changes.where(names_a_row(F.col("op"), F.col("key")))
+        changes = changes.where(F.col("key").isNotNull())
     position = (F.col("request_seq").alias(SEQ), F.col("event_pos").alias(POS))
     return typed_rows(changes, plan, table, "mapping_id", *position, (F.col("op") == DELETE).alias(DELETED), *keep)
 
 
-def change_history(checked: DataFrame, plan: FeedPlan, label: str) -> DataFrame:
+def keyed_changes(requests: DataFrame, plan: FeedPlan, label: str) -> DataFrame:
+    """The last change of every key of one table, as ``merge_rows`` with their db_name."""
+    changes, key = table_changes(requests, plan, label), plan.key_of(label)
+    rows = (merge_rows(changes, plan, table, "db_name") for table in plan.tables_labelled(label) if table.key == key)
+    return latest_per_key(union_all(rows), [*key, "mapping_id"], (SEQ, POS))
+
+
+def change_history(requests: DataFrame, plan: FeedPlan, label: str) -> DataFrame:
     """Every accepted event of one table as a typed row. A delete has only its key filled."""
-    commit_time = clock_text(F.col("commit_time")).alias("commit_time")
-    return typed_rows_labelled(accepted_changes(checked), plan, label, *ARRIVAL, "mapping_id", "op", commit_time)
+    about = (*ARRIVAL, "mapping_id", "op", clock_text(F.col("commit_time")).alias("commit_time"))
+    return typed_rows_labelled(table_changes(requests, plan, label), plan, label, *about)
 
 
-def last_changes(checked: DataFrame, plan: FeedPlan) -> DataFrame:
+def last_changes(checked: DataFrame) -> DataFrame:
     """The last event of every key in arrival order, deletes included, with the key's event counts."""
-    changes = named(row_changes(checked), plan).select("mapping_id", "table_label", "key_text", "op", *ARRIVAL)
-    return latest_per_key(
-        changes,
-        ["key_text", "table_label", "mapping_id"],
-        ARRIVAL,
-        upserts=F.count_if(F.col("op") == UPSERT),
-        deletes=F.count_if(F.col("op") == DELETE),
-    )
+    changes = row_changes(checked).select(*TABLE, join_key(F.col("key")).alias("key_text"), "op", *ARRIVAL)
+    upserts, deletes = (F.count_if(F.col("op") == op) for op in (UPSERT, DELETE))
+    return latest_per_key(changes, [*TABLE, "key_text"], ARRIVAL, upserts=upserts, deletes=deletes)
 
 
-def state_by_commit_time(checked: DataFrame, plan: FeedPlan, label: str) -> DataFrame:
+def state_by_commit_time(requests: DataFrame, plan: FeedPlan, label: str) -> DataFrame:
     """One table's rows when the source's commit time decides instead of arrival.
 
     Old requests that are delivered again then cannot overwrite newer rows. Events without a commit
@@ -92,10 +92,15 @@ def state_by_commit_time(checked: DataFrame, plan: FeedPlan, label: str) -> Data
     arrival order would have left different or deleted.
     """
     version = F.struct("op", "cells")
-    winners = row_changes(checked).where(of_tables(plan, label)).groupBy(*ROW).agg(
-        F.max("commit_time").alias("commit_time"),
-        F.max_by(version, F.struct("commit_time", *ARRIVAL)).alias("committed"),
-        F.max_by(version, F.struct(*ARRIVAL)).alias("arrived"),
+    winners = (
+        table_changes(requests, plan, label)
+        .where(F.col("key").isNotNull())
+        .groupBy(*ROW)
+        .agg(
+            F.max("commit_time").alias("commit_time"),
+            F.max_by(version, F.struct("commit_time", *ARRIVAL)).alias("committed"),
+            F.max_by(version, F.struct(*ARRIVAL)).alias("arrived"),
+        )
     )
     return typed_rows_labelled(
         winners.where(F.col("committed.op") == UPSERT).withColumn("cells", F.col("committed.cells")),

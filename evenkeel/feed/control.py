@@ -59,6 +59,10 @@ class ControlRecords:
         commit.replace(STREAMS, self.streams)
         commit.replace(TABLES, self.tables)
 
+    def cursors(self) -> DataFrame:
+        """Each mapping's reconciled watermark as the clock value ``cursor``."""
+        return self.streams.select("mapping_id", clock_value(F.col("reconciled_watermark")).alias("cursor"))
+
     def of_listed_tables(self, plan: FeedPlan) -> DataFrame:
         """One row per mapping and listed table with the columns of both records, null without one."""
         return plan.listed().join(self.streams, "mapping_id", "left").join(self.tables, _TABLE_KEY, "left")

@@ -1,29 +1,37 @@
 """Applying requests to the stored shadows."""
 
-import hashlib
 from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.feed.admission import check_requests
-from evenkeel.feed.changes import POS, SEQ, accepted_changes, merge_rows
+from evenkeel.feed.admission import check_events, one_per_request
+from evenkeel.feed.changes import CHANGE_COLUMNS, accepted_changes
 from evenkeel.feed.control import record_watermarks
-from evenkeel.feed.shadows import create_shadows, shadow_key, shadow_table
+from evenkeel.feed.shadows import create_shadows, merge_into_shadow
+from evenkeel.operators.frames import small_frame
+from evenkeel.operators.lookup import Lookup
 from evenkeel.plans.feeds import FeedPlan
-from evenkeel.sources.folders import Folder
+from evenkeel.session import cached
 from evenkeel.sources.landing import read_requests
 from evenkeel.sources.store import Commit, Snapshot, TableStore
 
 QUARANTINE = "quarantine"
+LOADED_FILES = "loaded_files"
 
-_LAST_LOAD = "last_load"
-_REJECTION = ("request_seq", "received_at", "url_path", "stage", "error_code", "http_status", "error_pos")
+REASON = ("stage", "error_code", "http_status", "error_pos")
+_REJECTION_BYTES = 100
 
 
 def rejections(checked: DataFrame) -> DataFrame:
-    """The rejected requests with their reason and their unchanged body."""
-    return checked.where(~F.col("accepted")).select(*_REJECTION, "body")
+    """The request_seq of each rejected request, with the ``REASON``."""
+    return one_per_request(checked).where(~F.col("accepted")).select("request_seq", *REASON)
+
+
+def quarantined(requests: DataFrame, rejected: Lookup) -> DataFrame:
+    """The rejected requests exactly as they came, each with its reason."""
+    return requests.join(rejected.hinted, "request_seq")
 
 
 def ingest(commit: Commit, plan: FeedPlan, requests: DataFrame, labels: Collection[str] | None = None) -> Snapshot:
@@ -34,44 +42,36 @@ def ingest(commit: Commit, plan: FeedPlan, requests: DataFrame, labels: Collecti
     """
     create_shadows(commit, plan)
     accepted = F.col("accepted")
-    checked = check_requests(requests, plan).select(
-        *_REJECTION,
-        "accepted",
-        "mapping_id",
-        "watermark",
-        F.when(~accepted, F.col("body")).alias("body"),
-        F.when(accepted, F.get("table_nos", 0)).alias("batch_table"),
-        F.when(accepted, F.col("changes")).alias("changes"),
-    )
-    # Every write below reads the batch, which is parsed only once. A lost block is simply recomputed.
-    checked.persist()
-    try:
-        busy, any_rejected, any_watermark = checked.agg(
-            F.collect_set("batch_table"), F.bool_or(~accepted), F.count("watermark") > 0
-        ).first()
-        for table_no in sorted(busy):
-            table = plan.tables[table_no]
+    with cached(check_events(requests, plan).select(*CHANGE_COLUMNS, *REASON, "accepted", "watermark")) as checked:
+        busy_tables, rejected, watermarks = (
+            one_per_request(checked)
+            .agg(F.collect_set(F.when(accepted, F.col("table_no"))), F.count_if(~accepted), F.count("watermark"))
+            .first()
+        )
+        changes = accepted_changes(checked)
+        for table in (plan.tables[table_no] for table_no in sorted(busy_tables)):
             if labels is None or table.label in labels:
-                changes = accepted_changes(checked.where(F.col("batch_table") == table_no))
-                commit.merge(shadow_table(table), merge_rows(changes, plan, table), shadow_key(table), (SEQ, POS))
-        if any_rejected:
-            commit.merge(QUARANTINE, rejections(checked), key=["request_seq"], order=["received_at"])
-        if any_watermark:
-            record_watermarks(commit, checked)
+                merge_into_shadow(commit, plan, table, changes)
+        if rejected:
+            rows = quarantined(requests, Lookup(rejections(checked), rejected * _REJECTION_BYTES))
+            commit.create(QUARANTINE, rows.schema, key=["request_seq"], order=["received_at"])
+            commit.append(QUARANTINE, rows)
+        if watermarks:
+            record_watermarks(commit, checked.where(accepted))
         commit.publish()
-    finally:
-        checked.unpersist()
     return commit.base.store.compact()
 
 
 def ingest_files(store: TableStore, plan: FeedPlan, path: str) -> Snapshot:
-    """Ingest landed Parquet files. If they are the very files of the last load, nothing is done."""
-    requests = read_requests(store.spark, path)
-    listing = (sorted(requests.inputFiles()), Folder(store.spark, path).size())
-    fingerprint = hashlib.sha256(repr(listing).encode()).hexdigest()
+    """Ingest the landed Parquet files that the store has not loaded yet. Landed files must not change."""
     snapshot = store.snapshot()
-    if snapshot.notes.get(_LAST_LOAD) == fingerprint:
+    paths = read_requests(store.spark, path).inputFiles()
+    files = small_frame(store.spark, ({"path": name} for name in paths), "path string")
+    if snapshot.has_data(LOADED_FILES):
+        files = files.join(snapshot.read(LOADED_FILES), "path", "left_anti")
+        paths = [row.path for row in files.collect()]
+    if not paths:
         return snapshot
     commit = snapshot.begin("ingest")
-    commit.note(_LAST_LOAD, fingerprint)
-    return ingest(commit, plan, requests)
+    commit.append(LOADED_FILES, files)
+    return ingest(commit, plan, read_requests(store.spark, *map(unquote, paths)))

@@ -3,116 +3,96 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.feed.admission import label_of, route_requests
-from evenkeel.feed.messages import UPSERT, key_member, read_bodies, read_events
-from evenkeel.functions.expressions import first_match, is_true, literal, record
-from evenkeel.functions.variants import as_text
-from evenkeel.operators.frames import with_settled
-from evenkeel.plans.feeds import FeedPlan
+from evenkeel.feed.admission import key_members, one_per_request
+from evenkeel.feed.changes import ARRIVAL, TABLE
+from evenkeel.feed.messages import UPSERT, read_bodies, split_events
+from evenkeel.functions.expressions import first_match, is_true, record
+from evenkeel.functions.variants import restore_numbers
 
 
 def request_kinds(requests: DataFrame) -> DataFrame:
     """Each request as ``resolved``, ``row_batch`` or ``invalid``, without looking into its events."""
     kind = first_match((F.col("body_error").isNotNull(), "invalid"), (F.col("resolved").isNotNull(), "resolved"))
+    error_code = F.col("body_error").alias("error_code")
     return read_bodies(requests).select(
-        "request_seq",
-        kind.otherwise("row_batch").alias("kind"),
-        F.col("body_error").alias("error_code"),
-        "resolved",
-        F.array_size("payload").alias("event_count"),
+        "request_seq", kind.otherwise("row_batch").alias("kind"), error_code, "resolved", "event_count"
     )
 
 
 def event_headers(requests: DataFrame) -> DataFrame:
     """The table and operation of every event in a row batch, or why they cannot be read."""
-    events = read_events(requests).select("request_seq", F.posexplode_outer("events").alias("event_pos", "event"))
-    is_good = F.col("event.error_code").isNull()
-    fields = (F.when(is_good, F.col("event")[name]).alias(name) for name in ("db_name", "schema_name", "table_name", "op"))
-    return events.where(F.col("event_pos").isNotNull()).select("request_seq", "event_pos", *fields, "event.error_code")
+    events = split_events(read_bodies(requests)).where(F.col("event_pos").isNotNull())
+    events = events.withColumnsRenamed({"source_database": "db_name", "event_error": "error_code"})
+    header = ("db_name", "schema_name", "table_name", "op")
+    fields = (F.when(F.col("error_code").isNull(), F.col(name)).alias(name) for name in header)
+    return events.select(*ARRIVAL, *fields, "error_code")
 
 
-def batch_routes(requests: DataFrame, plan: FeedPlan) -> DataFrame:
+def batch_routes(checked: DataFrame) -> DataFrame:
     """The mapping and table of every well-formed row batch, or why it has none."""
-    is_mapped, error = F.col("mapping_id").isNotNull(), F.col("route_error")
-    routes = with_settled(
-        route_requests(requests, plan),
-        is_well_formed=F.col("events").isNotNull() & F.col("event_error").isNull(),
-        table_label=F.when(is_mapped & error.isNull(), label_of(plan, F.get("table_nos", 0))),
-        error_code=F.when(is_mapped, error["code"]).otherwise("unknown_mapping"),
-        error_pos=F.when(is_mapped, error["pos"]),
-    )
-    return routes.where("is_well_formed").select("request_seq", "mapping_id", "table_label", "error_code", "error_pos")
-
-
-def refused_values(checked: DataFrame, plan: FeedPlan) -> DataFrame:
+    stage = F.col("stage")
+    has_no_route = is_true(stage.isin("mapping", "route"))
+    route = {
+        "table_label": F.when(F.col("accepted") | (stage == "store"), F.col("table_label")),
+        "error_code": F.when(has_no_route, F.col("error_code")),
+        "error_pos": F.when(has_no_route, F.col("error_pos")),
+    }
+    batches = checked.where(F.col("event_pos").isNotNull()).withColumns(route).groupBy("request_seq", "mapping_id", *route)
+    return batches.agg(F.count("event_error").alias("unreadable")).where("unreadable = 0").drop("unreadable")
+
+
+def refused_values(checked: DataFrame) -> DataFrame:
     """Every value in routed batches that a shadow would refuse, not only the first of each request."""
-    changes = F.posexplode(F.when(F.col("stage") == "store", F.col("changes"))).alias("event_pos", "change")
-    return checked.select("request_seq", "mapping_id", changes).select(
-        "request_seq",
-        "event_pos",
-        "mapping_id",
-        label_of(plan, F.col("change.table_no")).alias("table_label"),
-        F.inline("change.problems"),
-    )
+    refused = checked.where(F.col("stage") == "store").select(*ARRIVAL, *TABLE, F.inline("violations"))
+    return refused.select(*ARRIVAL, "column_name", *TABLE, "problem")
 
 
-def key_values(checked: DataFrame, plan: FeedPlan) -> DataFrame:
+def key_values(checked: DataFrame) -> DataFrame:
     """One row per accepted event and key column: the key's value, the row's, and whether they agree."""
-    event, name = F.col("event"), F.col("column_name")
-    key_columns = F.get(literal([table.key for table in plan.tables], "array<array<string>>"), F.col("table_no"))
-    is_upsert = event["op"] == UPSERT
+    name, is_upsert = F.col("column_name"), F.col("op") == UPSERT
+    values = {
+        "key_form": F.when(F.col("positional_key").isNull(), "named").otherwise("positional"),
+        "key_value": restore_numbers(F.col("key_members")[name]),
+        "row_value": F.when(is_upsert, restore_numbers(F.col("row")[name])),
+    }
     return (
-        _accepted_events(checked, plan)
-        .select("*", F.posexplode(key_columns).alias("key_index", "column_name"))
-        .withColumns(
-            {
-                "key_form": F.when(event["named_key"].isNull(), "positional").otherwise("named"),
-                "key_value": as_text(key_member(event, name, F.col("key_index"))),
-                "row_value": F.when(is_upsert, as_text(event["after"][name])),
-            }
-        )
+        checked.where("accepted")
+        .withColumn("key_members", key_members())
+        .withColumn("column_name", F.explode("key_columns"))
+        .withColumns(values)
         .withColumn("agrees", F.when(is_upsert, is_true(F.col("key_value") == F.col("row_value"))))
-        .drop("event", "table_no", "key_index")
+        .select(*ARRIVAL, "column_name", *TABLE, *values, "agrees")
     )
 
 
-def schema_drift(checked: DataFrame, plan: FeedPlan) -> DataFrame:
+def schema_drift(checked: DataFrame) -> DataFrame:
     """Members of accepted upserts that are no column (``unknown``), and columns left out (``absent``)."""
 
     def marked(names: Column, drift: str) -> Column:
         return F.transform(names, lambda name: record(column_name=name, drift=F.lit(drift)))
 
-    columns = F.get(literal([table.column_names for table in plan.tables], "array<array<string>>"), F.col("table_no"))
-    members = F.map_keys("event.after")
-    drifts = F.concat(
-        marked(F.array_except(members, columns), "unknown"), marked(F.array_except(columns, members), "absent")
-    )
-    return (
-        _accepted_events(checked, plan)
-        .where(F.col("event.op") == UPSERT)
-        .select("mapping_id", "table_label", "request_seq", F.inline(drifts))
-        .groupBy("mapping_id", "table_label", "column_name", "drift")
-        .agg(
-            F.count("*").alias("event_count"),
-            F.min("request_seq").alias("first_seq"),
-            F.max("request_seq").alias("last_seq"),
-        )
+    def totals(events: Column, first: str, last: str) -> list[Column]:
+        return [events.alias("event_count"), F.min(first).alias("first_seq"), F.max(last).alias("last_seq")]
+
+    # Senders use few different sets of members, so each set is compared with the columns only once.
+    shapes = (
+        checked.where(F.col("accepted") & (F.col("op") == UPSERT))
+        .groupBy(*TABLE, "table_columns", F.map_keys("row").alias("members"))
+        .agg(*totals(F.count("*"), "request_seq", "request_seq"))
     )
+    unknown, absent = F.array_except("members", "table_columns"), F.array_except("table_columns", "members")
+    drifts = shapes.select("*", F.inline(F.concat(marked(unknown, "unknown"), marked(absent, "absent"))))
+    return drifts.groupBy(*TABLE, "column_name", "drift").agg(*totals(F.sum("event_count"), "first_seq", "last_seq"))
 
 
 def request_outcomes(checked: DataFrame) -> DataFrame:
     """Requests that name a mapping, counted per database, kind and outcome."""
-    status = F.col("http_status")
-    outcome = F.when(status.isNull(), "ok").when(status == 400, "bad_request").otherwise("internal_error")
+    kind = first_match((F.col("stage").isin("body", "event"), "unknown"), (F.col("event_pos").isNull(), "resolved"))
+    outcome = first_match((F.col("accepted"), "ok"), (F.col("http_status") == 400, "bad_request"))
     return (
-        checked.where(F.col("mapping_id").isNotNull())
-        .groupBy("db_name", "kind", outcome.alias("outcome"))
+        one_per_request(checked)
+        .where(F.col("mapping_id").isNotNull())
+        .withColumns({"kind": kind.otherwise("row_batch"), "outcome": outcome.otherwise("internal_error")})
+        .groupBy("db_name", "kind", "outcome")
         .agg(F.count("*").alias("requests"), F.max("received_at").alias("last_request_at"))
     )
-
-
-def _accepted_events(checked: DataFrame, plan: FeedPlan) -> DataFrame:
-    events = F.posexplode(F.when(F.col("accepted"), F.col("events"))).alias("event_pos", "event")
-    batches = checked.withColumn("table_no", F.get("table_nos", 0))
-    exploded = batches.select("request_seq", "mapping_id", "table_no", events)
-    return exploded.withColumn("table_label", label_of(plan, F.col("table_no")))

@@ -5,14 +5,17 @@ names its table in a ``source`` object or a ``topic`` string, and carries a ``ke
 row in ``after`` and optionally an ``op``. Nothing here needs to know the mappings.
 """
 
+from functools import cache, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions import variants
 from evenkeel.functions.clock import clock_value
-from evenkeel.functions.expressions import first_match, is_true, let, record
-from evenkeel.functions.text import matches, trim, unquote
-from evenkeel.functions.variants import ROOT, as_array, as_fields, as_object, as_string, has_member
+from evenkeel.functions.expressions import all_of, first_match, is_true
+from evenkeel.functions.text import matches, table_label, trim, unquote
+from evenkeel.functions.variants import ROOT, as_array, as_fields, as_object, as_string, is_object
+from evenkeel.operators.frames import spread
 
 UPSERT = "U"
 DELETE = "D"
@@ -21,124 +24,125 @@ DELETE = "D"
 UPSERT_OPS = ("c", "u", "r")
 DELETE_OP = "d"
 
+_EVENT_TYPE = variants.fields_type("source", "topic", "op", "key", "after", "updated")
 _NAME_FIELDS = ("database_name", "schema_name", "table_name")
 
+# Columns to add, step by step; each step may use the columns of the steps before it. Streams run
+# the same steps for every batch, so they are built once.
+Steps = list[dict[str, Column]]
+
+
+def add_steps(rows: DataFrame, steps: Steps) -> DataFrame:
+    return reduce(lambda frame, columns: frame.withColumns(columns), steps, rows)
 
-def open_bodies(requests: DataFrame) -> DataFrame:
-    """Add ``document``, ``head`` (null unless the body is an object) and the ``payload`` array."""
+
+def parse_bodies(requests: DataFrame) -> DataFrame:
+    """Add ``document``, the body as a variant; null unless it is strict JSON."""
     variants.allow_repeated_members(requests.sparkSession)
-    document = F.col("document")
-    return requests.withColumn("document", variants.parse_document(F.col("body"))).withColumns(
-        {
-            "head": as_fields(document, "resolved", "length", path=ROOT),
-            "payload": as_array(document, f"{ROOT}.payload"),
-        }
-    )
+    return spread(requests, "request_seq").withColumn("document", variants.parse_document(F.col("body")))
 
 
 def read_bodies(requests: DataFrame) -> DataFrame:
     """Add ``body_error``, ``resolved`` and ``payload``, of which exactly one is not null.
 
-    A ``resolved`` member makes a watermark message even beside a payload.
+    A ``resolved`` member makes a watermark message even beside a payload. ``watermark`` is its clock
+    value, if it is one, and ``event_count`` is the size of the payload.
     """
-    head, payload = F.col("head"), F.col("payload")
-    is_watermark = head["resolved"].isNotNull()
-    resolved = trim(as_string(head["resolved"]))
-    length = variants.as_json(head["length"])
-    error = first_match(
-        (F.col("document").isNull(), "invalid_json"),
-        (head.isNull(), "expected_object"),
-        (is_watermark, F.when(~is_true(resolved != ""), "invalid_resolved")),
-        (payload.isNull() & ~has_member(F.col("document"), f"{ROOT}.payload"), "unsupported_shape"),
-        (payload.isNull(), "missing_payload"),
-        (~is_true(matches(length, r"\d+")), "missing_length"),
-        (length != F.size(payload).cast("string"), "length_mismatch"),
-        (F.size(payload) == 0, "empty_payload"),
-    )
-    is_valid = F.col("body_error").isNull()
-    return (
-        open_bodies(requests)
-        .withColumn("body_error", error)
-        .withColumns({"resolved": F.when(is_valid, resolved), "payload": F.when(is_valid & ~is_watermark, payload)})
-        .drop("document", "head")
-    )
+    return add_steps(parse_bodies(requests), _body_steps()).drop("document", "head", "length")
 
 
-def read_events(requests: DataFrame) -> DataFrame:
-    """As ``read_bodies``, with the payload of each row batch read into the array ``events``.
+def split_events(bodies: DataFrame) -> DataFrame:
+    """One row per event of the row batches; every other request keeps one row with no ``event_pos``.
 
-    An event has ``error_code``, ``db_name``, ``schema_name``, ``table_name``, ``op``,
-    ``commit_time``, ``after`` and one of ``named_key`` and ``positional_key``. Events stay inside
-    their request's row, so judging a request by all its events needs no shuffle.
+    An event has ``event_error``, ``source_database``, ``schema_name``, ``table_name``,
+    ``table_label``, ``op`` and ``commit_time``. ``entry`` holds its members as variants, ``row`` those
+    of its ``after`` as texts, and ``positional_key`` the values of a key that is an array.
     """
-    events = F.transform(F.transform(F.transform("payload", _members), _meaning), _event)
-    return read_bodies(requests).withColumn("events", events).drop("payload")
+    entries = bodies.select("*", F.posexplode_outer("payload").alias("event_pos", "entry")).drop("body", "payload")
+    return add_steps(entries, _event_steps()).drop("source", "topic", "stated_op", "names", "stamp")
 
 
-def key_member(event: Column, name: Column, key_index: Column) -> Column:
-    """The value that an event's key gives for one key column, in either form of key."""
-    return F.coalesce(event["named_key"][name], F.get(event["positional_key"], key_index))
-
-
-def _members(entry: Column) -> Column:
-    return record(
-        entry=entry,
-        scalars=as_fields(entry, "op", "topic", "updated"),
-        source=as_fields(entry, *_NAME_FIELDS, "ts_hlc", path="$.source"),
-        after=as_object(entry, "$.after"),
-        named_key=as_object(entry, "$.key"),
-    )
-
-
-def _meaning(members: Column) -> Column:
-    entry, scalars, source = members["entry"], members["scalars"], members["source"]
-    has_source = source.isNotNull()
-    names = F.when(has_source, F.array(*(trim(as_string(source[name])) for name in _NAME_FIELDS))).otherwise(
-        F.split(trim(as_string(scalars["topic"])), r"\.", 3)
-    )
-
-    def operation(stated: Column) -> Column:
-        return first_match(
-            (stated.isin(*UPSERT_OPS), UPSERT),
-            (stated == DELETE_OP, DELETE),
-            (stated != "", "unsupported_operation"),
-            (members["after"].isNotNull(), UPSERT),
-            (~has_member(entry, "$.after"), "missing_operation"),
-            (F.is_variant_null(F.try_variant_get(entry, "$.after", "variant")), DELETE),
-        ).otherwise("invalid_after")
-
-    return record(
-        members=members,
-        names=names,
-        op_or_error=let(trim(as_string(scalars["op"])), operation),
-        stamp=as_string(F.when(has_source, source["ts_hlc"]).otherwise(scalars["updated"])),
-        positional_key=F.when(members["named_key"].isNull(), as_array(entry, "$.key")),
-    )
-
-
-def _event(meaning: Column) -> Column:
-    members, names, op = meaning["members"], meaning["names"], meaning["op_or_error"]
-    entry, no_source = members["entry"], members["source"].isNull()
-    unnamed = ~is_true((F.size(names) == 3) & F.forall(names, lambda name: name != ""))
-    no_key = members["named_key"].isNull() & meaning["positional_key"].isNull()
-    no_row = (op == UPSERT) & members["after"].isNull()
+@cache
+def _body_steps() -> Steps:
+    document, head, payload, length = map(F.col, ("document", "head", "payload", "length"))
+    is_watermark, is_valid = head["resolved"].isNotNull(), F.col("body_error").isNull()
     error = first_match(
-        (members["scalars"].isNull(), "invalid_row_event"),
-        (no_source & has_member(entry, "$.source"), "invalid_source"),
-        (no_source & ~is_true(F.array_join(names, ".") != ""), "missing_source"),
-        (unnamed, F.when(no_source, "invalid_topic").otherwise("missing_source_field")),
-        (~op.isin(UPSERT, DELETE), op),
-        (no_key, F.when(has_member(entry, "$.key"), "invalid_key").otherwise("missing_key")),
-        (no_row, F.when(has_member(entry, "$.after"), "invalid_after").otherwise("missing_after")),
+        (document.isNull(), "invalid_json"),
+        (head.isNull(), "expected_object"),
+        (is_watermark, F.when(~is_true(F.col("resolved") != ""), "invalid_resolved")),
+        (payload.isNull() & ~variants.has_member(document, f"{ROOT}.payload"), "unsupported_shape"),
+        (payload.isNull(), "missing_payload"),
+        (~is_true(matches(length, r"\d+")), "missing_length"),
+        (length != F.size(payload).cast("string"), "length_mismatch"),
+        (F.size(payload) == 0, "empty_payload"),
+    )
+    return [
+        {
+            "head": as_fields(document, "resolved", "length", path=ROOT),
+            "payload": as_array(document, _EVENT_TYPE, f"{ROOT}.payload"),
+        },
+        {"resolved": trim(as_string(head["resolved"])), "length": F.to_json(head["length"])},
+        {"body_error": error},
+        {"resolved": F.when(is_valid, F.col("resolved")), "payload": F.when(is_valid & ~is_watermark, payload)},
+        {"watermark": clock_value(F.col("resolved")), "event_count": F.array_size(payload)},
+    ]
+
+
+@cache
+def _event_steps() -> Steps:
+    entry, source, stated_op = map(F.col, ("entry", "source", "stated_op"))
+    has_source = entry["source"].isNotNull()
+    source_names = F.array(*(as_string(source[name]) for name in _NAME_FIELDS))
+    database, schema, table = (F.get("names", place) for place in range(3))
+    op = first_match(
+        (stated_op.isin(*UPSERT_OPS), UPSERT),
+        (stated_op == DELETE_OP, DELETE),
+        (stated_op != "", None),
+        (F.col("row").isNotNull(), UPSERT),
+        (F.is_variant_null(entry["after"]), DELETE),
     )
-    return record(
-        error_code=error,
-        db_name=F.get(names, 0),
-        schema_name=let(trim(F.get(names, 1)), unquote),
-        table_name=let(trim(F.get(names, 2)), unquote),
-        op=op,
-        commit_time=clock_value(meaning["stamp"]),
-        after=members["after"],
-        named_key=members["named_key"],
-        positional_key=meaning["positional_key"],
+    return [
+        {
+            "source": as_fields(entry["source"], *_NAME_FIELDS, "ts_hlc"),
+            "topic": trim(as_string(entry["topic"])),
+            "stated_op": trim(as_string(entry["op"])),
+            "row": as_object(entry["after"], "string"),
+            "positional_key": as_array(entry["key"], "string"),
+        },
+        {
+            "names": F.when(has_source, source_names).otherwise(F.split("topic", r"\.", 3)),
+            "stamp": as_string(F.when(has_source, source["ts_hlc"]).otherwise(entry["updated"])),
+            "op": op,
+        },
+        {
+            "source_database": F.when(has_source, trim(database)).otherwise(database),
+            "schema_name": trim(schema),
+            "table_name": trim(table),
+        },
+        {
+            "event_error": _event_error(),
+            "schema_name": unquote(F.col("schema_name")),
+            "table_name": unquote(F.col("table_name")),
+            "commit_time": clock_value(F.col("stamp")),
+        },
+        {"table_label": table_label()},
+    ]
+
+
+def _event_error() -> Column:
+    entry, op = F.col("entry"), F.col("op")
+    has_source, has_key, has_after = (entry[name].isNotNull() for name in ("source", "key", "after"))
+    has_names = is_true(all_of(F.col(name) != "" for name in ("source_database", "schema_name", "table_name")))
+    return first_match(
+        (F.col("event_pos").isNull(), None),
+        (entry.isNull(), "invalid_row_event"),
+        (has_source & F.col("source").isNull(), "invalid_source"),
+        (has_source & ~has_names, "missing_source_field"),
+        (~has_source & ~is_true(F.col("topic") != ""), "missing_source"),
+        ((F.size("names") < 3) | F.array_contains("names", ""), "invalid_topic"),
+        (op.isNull() & (F.col("stated_op") != ""), "unsupported_operation"),
+        (op.isNull(), F.when(has_after, "invalid_after").otherwise("missing_operation")),
+        (~has_key, "missing_key"),
+        (F.col("positional_key").isNull() & ~is_object(entry["key"]), "invalid_key"),
+        ((op == UPSERT) & F.col("row").isNull(), F.when(has_after, "invalid_after").otherwise("missing_after")),
     )

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.feed import capture, changes, inspection, watermarks, workload
-from evenkeel.feed.admission import check_requests, watermark_messages
-from evenkeel.feed.changes import POS, SEQ
+from evenkeel.feed.admission import check_events, watermark_messages
+from evenkeel.feed.changes import ARRIVAL, POS, SEQ
 from evenkeel.feed.control import ControlRecords, bootstrap, record_watermarks
-from evenkeel.feed.ingest import ingest, ingest_files, rejections
+from evenkeel.feed.ingest import REASON, ingest, ingest_files, quarantined, rejections
 from evenkeel.feed.redelivery import audit_redelivery
 from evenkeel.feed.shadows import read_shadow
 from evenkeel.functions.clock import clock_text, clock_value
 from evenkeel.operators.frames import union_all
-from evenkeel.plans.table_order import check_mappings
+from evenkeel.operators.lookup import Lookup
 from evenkeel.session import materialize, scratch_path, write_table
 from evenkeel.sources.dataset import AUDIT_TRAIL, HOURLY_CUTOFFS, ORDER_COLUMNS, ORDERS, Dataset
 from evenkeel.sources.export import write_records
@@ -21,8 +21,8 @@ from evenkeel.sources.store import TableStore
 
 
 def checked_feed(data: Dataset) -> DataFrame:
-    """All requests of a dataset with their verdicts."""
-    return check_requests(data.requests(), data.plan)
+    """All events of a dataset, with the verdicts on their requests."""
+    return check_events(data.requests(), data.plan)
 
 
 def classify_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,45 +37,37 @@ def parse_row_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each well-formed row batch to one table of its mapping, or say why it has no route."""
-    data = Dataset(spark, data_dir)
-    return inspection.batch_routes(data.requests(), data.plan)
+    return inspection.batch_routes(checked_feed(Dataset(spark, data_dir)))
 
 
 def column_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every value that a shadow would refuse: a wrong type, a forbidden null, a keyless delete."""
-    data = Dataset(spark, data_dir)
-    refused = inspection.refused_values(checked_feed(data), data.plan)
-    return refused.select("request_seq", "event_pos", "column_name", "mapping_id", "table_label", "problem")
+    return inspection.refused_values(checked_feed(Dataset(spark, data_dir)))
 
 
 def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the requests that must not be applied, each with the error that its sender gets."""
-    rejected = rejections(checked_feed(Dataset(spark, data_dir)))
-    quarantine = write_table(rejected, scratch_path(spark, "quarantine"))
-    return quarantine.select("request_seq", "stage", "error_code", "http_status", "error_pos")
+    data = Dataset(spark, data_dir)
+    quarantine = materialize(quarantined(data.requests(), Lookup.of(rejections(checked_feed(data)))), "quarantine")
+    return quarantine.select("request_seq", *REASON)
 
 
 def normalize_event_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring named and positional keys into one form, and show where a key disagrees with its row."""
-    data = Dataset(spark, data_dir)
-    keys = inspection.key_values(checked_feed(data), data.plan)
-    return keys.select(
-        *changes.ARRIVAL, "column_name", "mapping_id", "table_label", "key_form", "key_value", "row_value", "agrees"
-    )
+    return inspection.key_values(checked_feed(Dataset(spark, data_dir)))
 
 
 def decode_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the JSON events of the orders into a typed change history, stored by mapping."""
     data = Dataset(spark, data_dir)
-    history = changes.change_history(checked_feed(data), data.plan, ORDERS)
-    stored = write_table(history, scratch_path(spark, "history"), "mapping_id")
-    return stored.select(*changes.ARRIVAL, "mapping_id", "op", "commit_time", "id", *ORDER_COLUMNS)
+    history = changes.change_history(data.requests(), data.plan, ORDERS)
+    stored = write_table(history.hint("rebalance", "mapping_id"), scratch_path(spark, "history"), "mapping_id")
+    return stored.select(*ARRIVAL, "mapping_id", "op", "commit_time", "id", *ORDER_COLUMNS)
 
 
 def unknown_payload_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find schema drift: members that ingest drops silently, and columns that senders leave out."""
-    data = Dataset(spark, data_dir)
-    return inspection.schema_drift(checked_feed(data), data.plan)
+    return inspection.schema_drift(checked_feed(Dataset(spark, data_dir)))
 
 
 def ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,14 +77,13 @@ def ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collapse_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the feed to the last change of every key, as the change set for a merge."""
-    data = Dataset(spark, data_dir)
-    return changes.last_changes(checked_feed(data), data.plan)
+    return changes.last_changes(checked_feed(Dataset(spark, data_dir)))
 
 
 def collapse_by_commit_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the latest orders by commit time, so that stale redeliveries cannot overwrite them."""
     data = Dataset(spark, data_dir)
-    state = changes.state_by_commit_time(checked_feed(data), data.plan, ORDERS)
+    state = changes.state_by_commit_time(data.requests(), data.plan, ORDERS)
     return state.select("mapping_id", "id", "status", "paid_at", "total_cents", "commit_time", "differs_from_shadow")
 
 
@@ -106,10 +97,10 @@ def ingest_to_shadow(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_keyless(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the audit trail, which has no primary key: each insert appends and deletes are refused."""
     data = Dataset(spark, data_dir)
-    snapshot = ingest(TableStore.in_scratch(spark).begin("ingest"), data.plan, data.requests(), [AUDIT_TRAIL])
-    return read_shadow(snapshot, data.plan, AUDIT_TRAIL).select(
-        F.col(SEQ).alias("request_seq"), F.col(POS).alias("event_pos"), "mapping_id", "event_type", "details", "logged_at"
-    )
+    requests = changes.requests_about(data.requests(), AUDIT_TRAIL)
+    snapshot = ingest(TableStore.in_scratch(spark).begin("ingest"), data.plan, requests, [AUDIT_TRAIL])
+    trail = read_shadow(snapshot, data.plan, AUDIT_TRAIL).withColumnsRenamed(dict(zip((SEQ, POS), ARRIVAL)))
+    return trail.select(*ARRIVAL, "mapping_id", "event_type", "details", "logged_at")
 
 
 def shadow_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,11 +120,6 @@ def shadow_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def validate_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every mapping against the destination catalog and fix the order of its tables."""
-    return check_mappings(Dataset(spark, data_dir).plan).drop("list_position")
-
-
 def bootstrap_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create missing shadows and control records, keeping the progress that earlier runs stored."""
     plan = Dataset(spark, data_dir).plan
@@ -166,13 +152,12 @@ def received_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
 def initial_scan_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell when each feed's initial scan was complete, and how many changes came before and after."""
     data = Dataset(spark, data_dir)
-    return watermarks.scan_completion(checked_feed(data), watermark_messages(data.requests(), data.plan), data.plan)
+    return watermarks.scan_completion(checked_feed(data), data.plan)
 
 
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the changes that arrived after a watermark had already covered their commit time."""
-    data = Dataset(spark, data_dir)
-    return watermarks.events_behind_watermark(checked_feed(data), data.plan)
+    return watermarks.events_behind_watermark(checked_feed(Dataset(spark, data_dir)))
 
 
 def capture_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +168,7 @@ def capture_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit at-least-once delivery: attempts per message, duplicates and retries that got through."""
-    return capture.audit_deliveries(Dataset(spark, data_dir).table("feed_requests"))
+    return capture.audit_deliveries(Dataset(spark, data_dir).requests())
 
 
 def replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,8 +185,7 @@ def delivery_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_churn_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different rows change per table and hour, to size reconcile passes."""
-    data = Dataset(spark, data_dir)
-    return workload.churn(checked_feed(data), data.plan)
+    return workload.churn(checked_feed(Dataset(spark, data_dir)))
 
 
 def hot_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:

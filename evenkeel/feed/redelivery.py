@@ -3,16 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.feed.admission import label_of
-from evenkeel.feed.changes import ARRIVAL, ROW, row_changes
+from evenkeel.feed.changes import ARRIVAL, ROW, TABLE, row_changes
 from evenkeel.feed.control import ControlRecords
 from evenkeel.feed.messages import UPSERT
-from evenkeel.functions.expressions import first_match, let, literal
+from evenkeel.functions.expressions import any_of, first_match
 from evenkeel.operators.frames import small_frame
 from evenkeel.plans.feeds import FeedPlan
+from evenkeel.plans.tables import FeedTable
 
 _COUNTS = ["event_count", "repeats", "rows_with", "rows_without", "differing_keys"]
-_TABLE = ["mapping_id", "table_label"]
 
 
 def audit_redelivery(checked: DataFrame, plan: FeedPlan, control: ControlRecords) -> DataFrame:
@@ -22,7 +21,7 @@ def audit_redelivery(checked: DataFrame, plan: FeedPlan, control: ControlRecords
     ``defective`` if some row differs, ``operator_action`` if none does but the table has a stored
     error, and ``harmless`` otherwise.
     """
-    version = F.struct(*ARRIVAL, F.when(F.col("op") == UPSERT, _stored_cells(plan)).alias("row"))
+    version = F.struct(*ARRIVAL, F.when(F.col("op") == UPSERT, F.col("cells")).alias("row"))
     deliveries = (
         row_changes(checked)
         .withColumn("version", version)
@@ -36,12 +35,17 @@ def audit_redelivery(checked: DataFrame, plan: FeedPlan, control: ControlRecords
         F.max("last")["row"].alias("row_with"),
         F.max(F.when(can_repeat, F.col("first")).otherwise(F.col("last")))["row"].alias("row_without"),
     )
-    tables = keys.groupBy("mapping_id", label_of(plan, F.col("table_no")).alias("table_label")).agg(
+    differs = first_match(
+        (F.col("row_with").eqNullSafe(F.col("row_without")), False),
+        (F.col("row_with").isNull() | F.col("row_without").isNull(), True),
+        *((F.col("table_no") == table_no, _rows_differ(table)) for table_no, table in enumerate(plan.tables)),
+    )
+    tables = keys.groupBy(*TABLE).agg(
         F.sum("events").alias("event_count"),
         F.sum("repeats").alias("repeats"),
         F.count("row_with").alias("rows_with"),
         F.count("row_without").alias("rows_without"),
-        F.count_if(~F.col("row_with").eqNullSafe(F.col("row_without"))).alias("differing_keys"),
+        F.count_if(differs).alias("differing_keys"),
     )
     keyed = (
         {"mapping_id": mapping_id, "table_label": table.label}
@@ -54,21 +58,18 @@ def audit_redelivery(checked: DataFrame, plan: FeedPlan, control: ControlRecords
     ).otherwise("harmless")
     return (
         small_frame(plan.spark, keyed, "mapping_id string, table_label string")
-        .join(tables, _TABLE, "left")
+        .join(tables, list(TABLE), "left")
         .fillna(0, _COUNTS)
-        .join(control.tables, _TABLE, "left")
-        .select(*_TABLE, *_COUNTS, outcome.alias("outcome"))
+        .join(control.tables, list(TABLE), "left")
+        .select(*TABLE, *_COUNTS, outcome.alias("outcome"))
     )
 
 
-def _stored_cells(plan: FeedPlan) -> Column:
-    """A change's cells without those that the destination generates."""
-    generated = [
-        {
-            mapping_id: [table.column_names.index(name) for name, _ in constraints.generated]
-            for mapping_id, constraints in table.constraints.items()
-        }
-        for table in plan.tables
-    ]
-    places = F.get(literal(generated, "array<map<string,array<int>>>"), F.col("table_no"))[F.col("mapping_id")]
-    return let(places, lambda skipped: F.filter("cells", lambda _, place: ~F.array_contains(skipped, place)))
+def _rows_differ(table: FeedTable) -> Column:
+    """Whether two unequal rows also differ outside the columns that the destination generates."""
+    if not table.mappings_by(lambda constraints: constraints.generated):
+        return F.lit(True)
+    return any_of(
+        ~cell.value("row_with").eqNullSafe(cell.value("row_without")) & ~table.is_generated(name)
+        for name, cell in table.cells.items()
+    )

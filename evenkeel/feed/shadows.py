@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from evenkeel.feed.changes import POS, SEQ, accepted_changes, merge_rows
+from evenkeel.feed.changes import ARRIVAL, POS, ROW, SEQ, merge_rows, row_changes, table_changes, typed_rows
+from evenkeel.feed.messages import UPSERT
 from evenkeel.operators.frames import union_all
 from evenkeel.operators.keyed import DELETED, latest_per_key, with_keys
-from evenkeel.plans.feeds import FeedPlan, FeedTable
+from evenkeel.plans.feeds import FeedPlan
+from evenkeel.plans.tables import FeedTable
 from evenkeel.session import materialize
 from evenkeel.sources.store import Commit, Snapshot
 
-type Shadows = dict[FeedTable, DataFrame]
+# The live rows of each table with their mapping_id. A table that is left out has no rows.
+Shadows = dict[FeedTable, DataFrame]
 
 _LAYOUTS = "shadow_layouts"
 
@@ -47,26 +50,43 @@ def create_shadows(commit: Commit, plan: FeedPlan) -> None:
         for mapping_id in table.constraints:
             if layouts.setdefault(f"{mapping_id}/{table.label}", table.name) != table.name:
                 raise ValueError(f"columns or key of {table.label} in {mapping_id} differ from its stored shadow")
-        schema = StructType([*bookkeeping, *(column.field for column in table.columns)])
+        schema = StructType([*bookkeeping, *(spec.field for spec in table.columns)])
         commit.create(shadow_table(table), schema, shadow_key(table), (SEQ, POS))
     commit.note(_LAYOUTS, layouts)
 
 
+def merge_into_shadow(commit: Commit, plan: FeedPlan, table: FeedTable, changes: DataFrame) -> None:
+    """Add to a commit the upserts and deletes that a batch of changes holds for one table."""
+    commit.merge(shadow_table(table), merge_rows(changes, plan, table), shadow_key(table), (SEQ, POS))
+
+
 def read_shadows(snapshot: Snapshot, tables: Iterable[FeedTable]) -> Shadows:
-    """The live rows of those of the tables that were ever written to, with their mapping_id."""
+    """The stored shadows of the tables."""
     return {table: snapshot.read(shadow_table(table)) for table in tables if snapshot.has_data(shadow_table(table))}
 
 
 def read_shadow(snapshot: Snapshot, plan: FeedPlan, label: str) -> DataFrame:
-    """The shadows of one table over all mappings that list it."""
+    """The stored shadows of one table over all mappings that list it."""
     return union_all(snapshot.read(shadow_table(table)) for table in plan.require_tables(label))
 
 
+def final_changes(checked: DataFrame) -> DataFrame:
+    """The last accepted change of every key of every table, from one shuffle, kept in scratch space."""
+    return materialize(latest_per_key(row_changes(checked).select(*ROW, *ARRIVAL, "op", "cells"), ROW, ARRIVAL))
+
+
+def shadows_after(final: DataFrame, plan: FeedPlan) -> Shadows:
+    """The shadows of the keyed tables that ``final_changes`` leave, for reports that need no store."""
+    live = final.where(F.col("op") == UPSERT)
+    filled = (plan.tables[table_no] for table_no in sorted(live.agg(F.collect_set("table_no")).first()[0]))
+    return {table: typed_rows(live, plan, table, "mapping_id") for table in filled}
+
+
 class ShadowTimeline:
     """One table's shadows as they stood at any time, from a single pass over a captured feed."""
 
-    def __init__(self, checked: DataFrame, plan: FeedPlan, label: str):
-        changes = accepted_changes(checked).withColumn("db_name", plan.database_of(F.col("mapping_id")))
+    def __init__(self, requests: DataFrame, plan: FeedPlan, label: str):
+        changes = table_changes(requests, plan, label)
         keep = ("db_name", F.col("received_at").alias("_received_at"))
         self._changes = {
             table: materialize(merge_rows(changes, plan, table, *keep).drop("mapping_id"))

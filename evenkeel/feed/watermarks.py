@@ -7,26 +7,24 @@ progress: late events are applied like any other, and an older watermark is igno
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.feed.admission import label_of
+from evenkeel.feed.admission import one_per_request
+from evenkeel.feed.changes import ARRIVAL, TABLE
 from evenkeel.functions.clock import clock_text, clock_value, millis_between
 from evenkeel.functions.expressions import is_true
 from evenkeel.operators.running import max_before
 from evenkeel.plans.feeds import FeedPlan
 from evenkeel.session import materialize
 
-_FEED = ["mapping_id"]
-_ARRIVAL = ["request_seq"]
-
 
 def watermark_progress(messages: DataFrame, plan: FeedPlan) -> DataFrame:
     """Per mapping: its watermark ``messages``, how many ``advances`` and the longest gap between two.
 
     A message advances the feed if it is above all earlier ones. ``messages`` is scanned repeatedly.
     """
-    watermark, seq = F.col("watermark"), F.col("request_seq")
+    watermark = F.col("watermark")
     # Of equal watermarks the first advanced the feed, so the greatest record is the last advance.
-    advance = F.when(watermark.isNotNull(), F.struct(watermark, F.bitwise_not(seq), F.col("received_at")))
-    ordered = max_before(messages, _FEED, _ARRIVAL, {"previous": advance})
+    advance = F.when(watermark.isNotNull(), F.struct(watermark, F.bitwise_not("request_seq"), "received_at"))
+    ordered = max_before(messages, ["mapping_id"], ["request_seq"], {"previous": advance})
     advances = watermark.isNotNull() & ~is_true(watermark <= F.col("previous.watermark"))
     gap = F.unix_micros("received_at") - F.unix_micros("previous.received_at")
     progress = ordered.groupBy("mapping_id").agg(
@@ -37,27 +35,16 @@ def watermark_progress(messages: DataFrame, plan: FeedPlan) -> DataFrame:
     return plan.feeds().select("mapping_id").join(progress, "mapping_id", "left").fillna(0, ["messages", "advances"])
 
 
-def events_behind_watermark(checked: DataFrame, plan: FeedPlan) -> DataFrame:
+def events_behind_watermark(checked: DataFrame) -> DataFrame:
     """The accepted events whose commit time an earlier watermark of their feed had already covered."""
-    timeline = materialize(
-        checked.where("accepted").select(
-            "mapping_id",
-            "request_seq",
-            "watermark",
-            F.get("table_nos", 0).alias("table_no"),
-            F.col("changes.commit_time").alias("commit_times"),
-        )
-    )
+    timeline = materialize(checked.where("accepted").select(*ARRIVAL, *TABLE, "commit_time", "watermark"))
     standing, commit_time = F.col("standing"), F.col("commit_time")
     return (
-        max_before(timeline, _FEED, _ARRIVAL, {"standing": F.col("watermark")})
-        .select("*", F.posexplode("commit_times").alias("event_pos", "commit_time"))
+        max_before(timeline, ["mapping_id"], ["request_seq"], {"standing": F.col("watermark")})
         .where(commit_time <= standing)
         .select(
-            "request_seq",
-            "event_pos",
-            "mapping_id",
-            label_of(plan, F.col("table_no")).alias("table_label"),
+            *ARRIVAL,
+            *TABLE,
             clock_text(commit_time).alias("commit_time"),
             clock_text(standing).alias("standing_watermark"),
             millis_between(commit_time, standing).alias("behind_ms"),
@@ -65,25 +52,24 @@ def events_behind_watermark(checked: DataFrame, plan: FeedPlan) -> DataFrame:
     )
 
 
-def scan_completion(checked: DataFrame, messages: DataFrame, plan: FeedPlan) -> DataFrame:
+def scan_completion(checked: DataFrame, plan: FeedPlan) -> DataFrame:
     """Per mapping: the first watermark at or above its starting cursor, and the events around it."""
+    accepted = one_per_request(checked).where("accepted")
+    requests = materialize(accepted.select("mapping_id", "request_seq", "received_at", "watermark", "event_count"))
     completions = (
-        messages.where(F.col("watermark") >= plan.starting_cursor_of(F.col("mapping_id")))
+        plan.with_feed(requests, "mapping_id", "starting_cursor")
+        .where(F.col("watermark") >= clock_value(F.col("starting_cursor")))
         .groupBy("mapping_id")
         .agg(F.min("request_seq").alias("completed_seq"), F.min_by("received_at", "request_seq").alias("completed_at"))
     )
-    # One row per mapping, and the plan has checked their number.
-    completions = F.broadcast(completions)
     is_later = is_true(F.col("request_seq") > F.col("completed_seq"))
     events = (
-        checked.where("accepted")
-        .select("mapping_id", "request_seq", F.array_size("table_nos").alias("events"))
-        .join(completions, "mapping_id", "left")
+        plan.join_per_mapping(requests, completions)
         .groupBy("mapping_id")
         .agg(
-            F.sum(F.when(~is_later, F.col("events"))).alias("scan_events"),
-            F.sum(F.when(is_later, F.col("events"))).alias("later_events"),
+            F.sum(F.when(~is_later, F.col("event_count"))).alias("scan_events"),
+            F.sum(F.when(is_later, F.col("event_count"))).alias("later_events"),
         )
     )
-    feeds = plan.feeds().select("mapping_id").join(completions, "mapping_id", "left")
-    return feeds.join(events, "mapping_id", "left").fillna(0, ["scan_events", "later_events"])
+    feeds = plan.join_per_mapping(plan.feeds().select("mapping_id"), completions)
+    return plan.join_per_mapping(feeds, events).fillna(0, ["scan_events", "later_events"])

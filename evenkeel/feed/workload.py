@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.feed.admission import label_of
-from evenkeel.feed.changes import accepted_changes, named, row_changes
-from evenkeel.functions.clock import clock_at, instant_text, millis_between
+from evenkeel.feed.changes import TABLE, accepted_changes, row_changes
+from evenkeel.functions.clock import clock_at, clock_value, instant_text, millis_between
 from evenkeel.functions.expressions import is_true
+from evenkeel.functions.values import join_key
 from evenkeel.plans.feeds import FeedPlan
+from evenkeel.session import materialize
 
 PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
@@ -21,39 +22,33 @@ _HOUR_US = 3_600_000_000
 def delivery_lag(checked: DataFrame, plan: FeedPlan) -> DataFrame:
     """Per mapping and table, the time from commit to arrival of the changes after the initial scan."""
     commit_time = F.col("commit_time")
-    is_live = commit_time.isNotNull() & ~is_true(commit_time <= plan.starting_cursor_of(F.col("mapping_id")))
-    lag = millis_between(commit_time, clock_at(F.col("received_at")))
+    cursors = plan.feeds().select("mapping_id", clock_value(F.col("starting_cursor")).alias("cursor"))
     return (
-        accepted_changes(checked)
-        .where(is_live)
-        .select("mapping_id", "table_no", lag.alias("lag_ms"))
-        .groupBy("mapping_id", "table_no")
+        plan.join_per_mapping(accepted_changes(checked), cursors)
+        .where(commit_time.isNotNull() & ~is_true(commit_time <= F.col("cursor")))
+        .withColumn("lag_ms", millis_between(commit_time, clock_at(F.col("received_at"))))
+        .groupBy(*TABLE)
         .agg(
             F.count("*").alias("event_count"),
             F.max("lag_ms").alias("max_ms"),
             F.percentile_approx("lag_ms", list(PERCENTILES.values()), _PERCENTILE_ACCURACY).alias("percentiles"),
         )
-        .select(
-            "mapping_id",
-            label_of(plan, F.col("table_no")).alias("table_label"),
-            "event_count",
-            "max_ms",
-            *(F.col("percentiles")[place].alias(name) for place, name in enumerate(PERCENTILES)),
-        )
+        .withColumns({name: F.get("percentiles", place) for place, name in enumerate(PERCENTILES)})
+        .drop("percentiles")
     )
 
 
-def churn(checked: DataFrame, plan: FeedPlan) -> DataFrame:
+def churn(checked: DataFrame) -> DataFrame:
     """Events and estimated distinct keys per mapping, table and UTC hour, and for the period ``all``."""
     hourly = (
         row_changes(checked)
-        .groupBy("mapping_id", "table_no", F.floor(F.unix_seconds("received_at") / 3600).alias("hour"))
+        .groupBy(*TABLE, F.floor(F.unix_seconds("received_at") / 3600).alias("hour"))
         .agg(F.count("*").alias("events"), F.hll_sketch_agg(F.xxhash64("key"), _SKETCH_BITS).alias("keys"))
     )
     hour = F.substring_index(instant_text(F.timestamp_micros(F.col("hour") * _HOUR_US)), ":", 1)
     return (
         hourly.withColumn("period", F.explode(F.array(hour, F.lit("all"))))
-        .groupBy("mapping_id", label_of(plan, F.col("table_no")).alias("table_label"), "period")
+        .groupBy(*TABLE, "period")
         .agg(
             F.sum("events").alias("event_count"),
             F.hll_sketch_estimate(F.hll_union_agg("keys")).alias("distinct_keys"),
@@ -63,9 +58,10 @@ def churn(checked: DataFrame, plan: FeedPlan) -> DataFrame:
 
 def hot_keys(checked: DataFrame, plan: FeedPlan, share: float = 0.01) -> DataFrame:
     """The keys that get at least ``share`` of their mapping's events, with exact counts."""
-    per_key = row_changes(checked).groupBy("mapping_id", "table_no", "key").agg(F.count("*").alias("events"))
+    per_key = materialize(row_changes(checked).groupBy(*TABLE, "key").agg(F.count("*").alias("events")))
     per_mapping = per_key.groupBy("mapping_id").agg(F.sum("events").alias("mapping_events"))
-    # One row per mapping, and the plan has checked their number.
-    joined = per_key.join(F.broadcast(per_mapping), "mapping_id")
-    hot = joined.where(F.col("events") >= F.col("mapping_events") * F.lit(share).cast("decimal(10,9)"))
-    return named(hot, plan).select("mapping_id", "table_label", "key_text", "mapping_events", "events")
+    return (
+        plan.join_per_mapping(per_key, per_mapping)
+        .where(F.col("events") >= F.col("mapping_events") * F.lit(share).cast("decimal(10,9)"))
+        .select(*TABLE, join_key(F.col("key")).alias("key_text"), "mapping_events", "events")
+    )

@@ -86,7 +86,7 @@ def widen_float(value: Column) -> Column:
 def canonical_decimal(value: Column) -> Column:
     """One spelling for all plain decimal texts of the same number; null for other texts."""
     text = value.cast("string")
-    return F.when(matches(text, PLAIN_DECIMAL), _canonical_number(text))
+    return F.when(matches(text, PLAIN_DECIMAL), canonical_number(text))
 
 
 def canonical_json(text: Column) -> Column:
@@ -99,7 +99,7 @@ def canonical_json(text: Column) -> Column:
     def mark(token: Column) -> Column:
         return (
             F.when(token.startswith('"'), F.overlay(token, F.lit('"s'), 1, 1))
-            .when(token.rlike(r"^-?\d"), F.concat(F.lit('"n'), _canonical_number(token), F.lit('"')))
+            .when(token.rlike(r"^-?\d"), F.concat(F.lit('"n'), canonical_number(token), F.lit('"')))
             .otherwise(token)
         )
 
@@ -107,7 +107,7 @@ def canonical_json(text: Column) -> Column:
     return F.when(parse_document(text).isNotNull(), F.to_json(F.try_parse_json(marked)))
 
 
-def _canonical_number(text: Column) -> Column:
+def canonical_number(text: Column) -> Column:
     """Sign, significant digits and the power of ten that goes with the last of them."""
     whole, fraction, exponent = (F.regexp_extract(text, _NUMBER_PARTS, group) for group in (1, 2, 3))
 

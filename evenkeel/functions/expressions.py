@@ -64,6 +64,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
+def in_range(value: Column, start: object, end: object) -> Column:
+    """Whether a value is at or above ``start`` and below ``end``. None is unbounded."""
+    return (F.lit(True) if start is None else value >= start) & (F.lit(True) if end is None else value < end)
+
+
 def is_true(condition: Column) -> Column:
     """The condition with null read as false."""
     return F.coalesce(condition, F.lit(False))

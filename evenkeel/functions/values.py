@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from evenkeel.functions.clock import instant_text, parse_instant
 from evenkeel.functions.expressions import column, let
 from evenkeel.functions.text import matches
-from evenkeel.functions.variants import ROOT, as_array, as_json, as_text, parse_document
+from evenkeel.functions.variants import ROOT, as_array, as_json, parse_document, restore_numbers
 
 INTEGER = r"[+-]?\d+"
 PLAIN_DECIMAL = r"[+-]?\d+(?:\.\d+)?"
@@ -35,6 +35,18 @@ _SPARK_TYPES = {
     "timestamptz": T.TimestampType(),
 }
 
+# Spellings that a type takes, where a plain cast would be more forgiving.
+_SPELLINGS = {
+    "date": r"\d{4}-\d\d-\d\d",
+    "float4": _NUMBER,
+    "float8": _NUMBER,
+    "int2": INTEGER,
+    "int4": INTEGER,
+    "int8": INTEGER,
+    "numeric": _NUMBER,
+    "oid": INTEGER,
+}
+
 
 @dataclass(frozen=True, order=True)
 class SqlType:
@@ -67,51 +79,37 @@ class SqlType:
         if self.element:
             return T.ArrayType(self.element.spark_type)
         precision, _, scale = self.args.replace(" ", "").partition(",")
-        if self.name == "numeric" and precision.isdigit() and (scale or "0").isdigit():
-            if int(scale or 0) <= int(precision) <= _MAX_DECIMAL_DIGITS:
-                return T.DecimalType(int(precision), int(scale or 0))
+        has_size = self.name == "numeric" and precision.isdigit() and (scale or "0").isdigit()
+        if has_size and int(scale or 0) <= int(precision) <= _MAX_DECIMAL_DIGITS:
+            return T.DecimalType(int(precision), int(scale or 0))
         return _SPARK_TYPES.get(self.name, T.StringType())
 
-    def canonical(self, text: Column) -> Column:
-        """The one spelling of the value that a text denotes; null if it does not fit the type."""
-        held_as = self.spark_type
+    def read(self, text: Column) -> Column:
+        """The value that a text denotes; null if it does not fit the type."""
         if self.element:
-            return self._canonical_array(text)
+            return self._read_array(text)
         if self.name == "timestamptz":
-            return let(parse_instant(text), instant_text)
+            return parse_instant(text)
         if self.name == "uuid":
-            return F.when(matches(text, f"(?i){UUID}"), F.lower(text))
-        if self.name == "bytea":
-            return F.when(matches(text, r"\\x(?:[0-9a-fA-F]{2})*+"), F.lower(text))
-        if isinstance(held_as, T.IntegralType):
-            fits = matches(text, INTEGER)
-        elif self.name in ("float4", "float8", "numeric"):
-            fits = matches(text, _NUMBER)
-        elif self.name == "date":
-            fits = matches(text, r"\d{4}-\d\d-\d\d")
-        elif self.name == "timestamp":
-            fits = parse_instant(text).isNotNull()
-        else:
-            fits = F.lit(True)
-        return F.when(fits, text.try_cast(held_as).cast("string"))
-
-    def typed(self, canonical: Column) -> Column:
-        """The value of a canonical text."""
-        if self.element:
-            return F.transform(F.from_json(canonical, "array<string>"), lambda item: self.element.typed(item))
+            return F.when(matches(text, f"(?i){UUID}"), _lower_hex(text))
         if self.name == "bytea":
-            return F.unhex(F.substr(canonical, F.lit(3)))
-        return canonical.try_cast(self.spark_type)
+            return F.when(matches(text, r"\\x(?:[0-9a-fA-F]{2})*+"), F.unhex(F.substr(text, F.lit(3))))
+        value = text.try_cast(self.spark_type)
+        if self.name == "timestamp":
+            return F.when(parse_instant(text).isNotNull(), value)
+        return F.when(matches(text, _SPELLINGS[self.name]), value) if self.name in _SPELLINGS else value
 
-    def _canonical_array(self, text: Column) -> Column:
-        read = as_json if self.element.is_json else as_text
-        items = F.transform(let(parse_document(text), lambda document: as_array(document, ROOT)), read)
+    def _read_array(self, text: Column) -> Column:
+        def items(document: Column) -> Column:
+            if self.element.is_json:
+                return F.transform(as_array(document, path=ROOT), as_json)
+            return F.transform(as_array(document, "string", ROOT), restore_numbers)
 
-        def spell(given: Column) -> Column:
-            fit = F.forall(given, lambda item: item.isNull() | self.element.canonical(item).isNotNull())
-            return F.when(fit, F.to_json(F.transform(given, lambda item: self.element.canonical(item))))
+        def typed(given: Column) -> Column:
+            all_fit = F.forall(given, lambda item: item.isNull() | self.element.read(item).isNotNull())
+            return F.when(all_fit, F.transform(given, self.element.read))
 
-        return let(items, spell)
+        return let(let(parse_document(text), items), typed)
 
 
 def value_text(value: Column, data_type: T.DataType) -> Column:
@@ -119,7 +117,9 @@ def value_text(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.TimestampType):
         return instant_text(value)
     if isinstance(data_type, T.BinaryType):
-        return F.concat(F.lit("\\x"), F.translate(F.hex(value), "ABCDEF", "abcdef"))
+        return F.concat(F.lit("\\x"), _lower_hex(F.hex(value)))
+    if isinstance(data_type, T.ArrayType) and not isinstance(data_type.elementType, T.NumericType):
+        return F.to_json(F.transform(value, lambda item: value_text(item, data_type.elementType)))
     if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
         return F.to_json(value, {"timeZone": "UTC"})
     return value.cast("string")
@@ -133,3 +133,29 @@ def key_text(rows: DataFrame, key: Sequence[str]) -> Column:
 def join_key(values: Column) -> Column:
     """An array of key values as one text."""
     return F.array_join(values, ",", NULL_TEXT)
+
+
+def sql_literal(value: Column, data_type: T.DataType) -> Column:
+    """A value as it is written in a standard SQL statement."""
+    if isinstance(data_type, (T.IntegralType, T.DecimalType, T.BooleanType)):
+        return F.coalesce(value.cast("string"), F.lit(NULL_TEXT))
+    if isinstance(data_type, T.ArrayType):
+        items = F.transform(value, lambda item: _enclose(value_text(item, data_type.elementType)))
+        text = F.concat(F.lit("{"), F.array_join(items, ",", NULL_TEXT), F.lit("}"))
+    else:
+        text = value_text(value, data_type)
+    quote = F.lit("'")
+    return F.coalesce(F.concat(quote, F.replace(text, quote, F.lit("''")), quote), F.lit(NULL_TEXT))
+
+
+def sql_name(*parts: str) -> str:
+    """A quoted SQL name, qualified if it has several parts."""
+    return ".".join('"' + part.replace('"', '""') + '"' for part in parts)
+
+
+def _enclose(array_item: Column) -> Column:
+    return F.concat(F.lit('"'), F.regexp_replace(array_item, r'["\\]', r"\\$0"), F.lit('"'))
+
+
+def _lower_hex(text: Column) -> Column:
+    return F.translate(text, "ABCDEF", "abcdef")

@@ -6,6 +6,8 @@ double. ``parse_document`` closes both gaps, and the accessors below read what i
 accessor gives null for a value of another JSON type instead of converting it.
 """
 
+import uuid
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +17,14 @@ ROOT = "$[0]"
 
 JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
-# A number that is not a plain integer is carried as ["<tag>", "<its spelling>"].
-_NUMBER_TAG = "#verbatim-number#"
-_FRAGILE_NUMBER = (
-    r"-?+(?:(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+|[1-9]\d{38,}+)(?=\s*+[,\]}])"
-)
+# A word that no input contains. It lives only inside a query and is never stored.
+_MARK = f"mark{uuid.uuid4().hex}"
+
+# Numbers with a fraction, an exponent or more digits than a decimal holds.
+_FRAGILE_NUMBER = r"-?+(?:(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+|[1-9]\d{38,}+)(?=\s*+[,\]}])"
 _BEFORE_VALUE = r"[:,\[]\s*+"
-_UP_TO_FRAGILE_NUMBER = (
-    rf'\G((?:{JSON_STRING}|[^":,\[]++|{_BEFORE_VALUE}(?!{_FRAGILE_NUMBER}))*+{_BEFORE_VALUE})'
-    rf"({_FRAGILE_NUMBER})"
-)
+_HARMLESS_TEXT = rf'(?:{JSON_STRING}|[^":,\[]++|{_BEFORE_VALUE}(?!{_FRAGILE_NUMBER}))*+'
+_UP_TO_FRAGILE_NUMBER = rf"\G({_HARMLESS_TEXT}{_BEFORE_VALUE})({_FRAGILE_NUMBER})"
 
 
 def allow_repeated_members(spark: SparkSession) -> None:
@@ -33,19 +33,28 @@ def allow_repeated_members(spark: SparkSession) -> None:
 
 
 def parse_document(text: Column) -> Column:
-    """A variant with the text's JSON value at path ``ROOT``; null unless it is exactly one value.
+    """A variant with the text's JSON value at path ``ROOT``; null unless the text is exactly one value.
+
+    The text is parsed as the first element of an array. The mark that follows it is found as the
+    second element only if nothing else came after the value. The few documents with a fragile
+    number are parsed again, with each such number carried as ``[mark, "its spelling"]``.
+    """
+    enclosed = F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":0}}]'))
+    verbatim = F.try_parse_json(F.regexp_replace(enclosed, _UP_TO_FRAGILE_NUMBER, f'$1["{_MARK}","$2"]'))
+
+    def checked(document: Column) -> Column:
+        may_be_respelled = F.schema_of_variant(document).rlike("DECIMAL|DOUBLE|VARIANT")
+        return F.when(has_member(document, f"$[1].{_MARK}"), F.when(may_be_respelled, verbatim).otherwise(document))
+
+    return let(F.try_parse_json(enclosed), checked)
 
-    The text is parsed as the first element of an array whose second element is the text's own
-    hash. That seal is found in its place only if nothing came after the value.
+
+def may_mention(text: Column, word: str) -> Column:
+    """False only if no string in a JSON text can contain the word, plainly or through escapes.
+
+    This is far cheaper than parsing, so it goes first where most texts are of no interest.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    tagged = F.regexp_replace(sealed, _UP_TO_FRAGILE_NUMBER, f'$1["{_NUMBER_TAG}","$2"]')
-    lossless = F.when(sealed.rlike(_BEFORE_VALUE + _FRAGILE_NUMBER), tagged).otherwise(sealed)
-    return let(
-        F.try_parse_json(lossless),
-        lambda document: F.when(F.try_variant_get(document, "$[1]", "bigint") == seal, document),
-    )
+    return text.contains(word) | text.contains("\\")
 
 
 def has_member(value: Column, path: str) -> Column:
@@ -53,21 +62,29 @@ def has_member(value: Column, path: str) -> Column:
     return F.try_variant_get(value, path, "variant").isNotNull()
 
 
+def fields_type(*names: str) -> str:
+    """The type that ``as_fields`` returns."""
+    return f"struct<{','.join(f'`{name}`:variant' for name in names)}>"
+
+
 def as_fields(value: Column, *names: str, path: str = "$") -> Column:
-    """The named members of an object, as a struct of variants."""
-    fields = ",".join(f"`{name}`:variant" for name in names)
-    return F.try_variant_get(value, path, f"struct<{fields}>")
+    """The named members of an object, as a struct of variants. An absent member is null there."""
+    return F.try_variant_get(value, path, fields_type(*names))
+
+
+def is_object(value: Column) -> Column:
+    return as_fields(value).isNotNull()
 
 
-def as_object(value: Column, path: str = "$") -> Column:
-    """All members of an object, as a map of variants."""
-    return F.try_variant_get(value, path, "map<string,variant>")
+def as_object(value: Column, member_type: str = "variant") -> Column:
+    """All members of an object, as a map. Members read as ``string`` need ``restore_numbers``."""
+    return F.try_variant_get(value, "$", f"map<string,{member_type}>")
 
 
-def as_array(value: Column, path: str = "$") -> Column:
-    """The elements of an array, as variants."""
-    is_number = F.try_variant_get(value, f"{path}[0]", "string").eqNullSafe(_NUMBER_TAG)
-    return F.when(~is_number, F.try_variant_get(value, path, "array<variant>"))
+def as_array(value: Column, element_type: str = "variant", path: str = "$") -> Column:
+    """The elements of an array. Elements read as ``string`` need ``restore_numbers``."""
+    is_number = F.try_variant_get(value, f"{path}[0]", "binary").eqNullSafe(F.lit(_MARK).cast("binary"))
+    return F.when(~is_number, F.try_variant_get(value, path, f"array<{element_type}>"))
 
 
 def as_string(value: Column) -> Column:
@@ -82,18 +99,13 @@ def as_integer(value: Column) -> Column:
 
 def as_json(value: Column) -> Column:
     """Any value as compact JSON with every digit kept; null for a JSON null."""
-    return F.when(~F.is_variant_null(value), _untag(F.to_json(value)))
+    return F.when(~F.is_variant_null(value), _unmark(F.to_json(value)))
 
 
-def as_text(value: Column) -> Column:
-    """A string's content, and any other value as in ``as_json``."""
-    return let(
-        value.try_cast("string"),
-        lambda text: F.when(
-            text.contains(_NUMBER_TAG) & (F.schema_of_variant(value) != "STRING"), _untag(text)
-        ).otherwise(text),
-    )
+def restore_numbers(text: Column) -> Column:
+    """For a value read as ``string``: a string's content, and anything else as in ``as_json``."""
+    return F.when(text.contains(_MARK), _unmark(text)).otherwise(text)
 
 
-def _untag(json_text: Column) -> Column:
-    return F.regexp_replace(json_text, rf'\["{_NUMBER_TAG}","([^"]*)"\]', "$1")
+def _unmark(json_text: Column) -> Column:
+    return F.regexp_replace(json_text, rf'\["{_MARK}","([^"]*)"\]', "$1")

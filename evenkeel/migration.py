@@ -1,21 +1,24 @@
 """The whole migration as one job: ingest, reconcile, verify."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.feed.control import bootstrap
 from evenkeel.feed.ingest import ingest_files
-from evenkeel.operators.diff import pair_rows, row_counters
+from evenkeel.functions.text import table_label
+from evenkeel.operators.diff import row_counters
 from evenkeel.operators.frames import union_all
+from evenkeel.plans.copies import CopiedTable
 from evenkeel.plans.feeds import FeedPlan
 from evenkeel.reconcile.destination import adopt_destination, read_destination
 from evenkeel.reconcile.passes import run_pass
 from evenkeel.reconcile.verdicts import passing
-from evenkeel.session import materialize
+from evenkeel.session import run_together, scratch_scope
 from evenkeel.sources.store import Snapshot, TableStore
-from evenkeel.verify.outcomes import row_findings, row_outcomes, table_counters
+from evenkeel.verify.outcomes import finding_records, row_outcomes, table_counters
 
 FINDINGS = "verification/findings"
 COUNTERS = "verification/counters"
@@ -33,31 +36,31 @@ def migrate(
     store: TableStore,
     plan: FeedPlan,
     landing_path: str,
-    source: Mapping[str, DataFrame],
+    tables: Sequence[CopiedTable],
     destination_paths: Mapping[str, str],
-    keys: Mapping[str, Sequence[str]],
 ) -> DataFrame:
     """Ingest the landed requests, run one pass, and compare the published tables with the source.
 
+    The pass checks each mapping against the destination catalog and leaves a faulty one as it is.
     Every step commits to the store and may be repeated, so after a stop the job is simply started
     again; files that were loaded are not read twice. Findings and counters are kept in the store.
-    Returns the counters per mapping and source table, and whether the mapping was ``reconciled``.
+    Returns the counters per mapping and table, and whether the mapping was ``reconciled``.
     """
     prepare_store(store, plan, destination_paths)
     ingest_files(store, plan, landing_path)
     result = run_pass(store, plan)
 
-    def compare(label: str) -> DataFrame:
-        pairs = pair_rows(source[label], read_destination(result.after, plan, label), [*keys[label], "db_name"])
-        return row_outcomes(pairs, *label.split(".", 1), keys[label])
+    def compare(table: CopiedTable) -> DataFrame:
+        return row_outcomes(table.pairs(read_destination(result.after, plan, table.label)), table)
 
-    outcomes = materialize(union_all(map(compare, source)))
-    commit = store.begin("verify")
-    commit.replace(FINDINGS, row_findings(outcomes))
-    commit.replace(COUNTERS, table_counters(outcomes))
-    counters = commit.publish().read(COUNTERS)
+    with scratch_scope(store.spark):
+        outcomes = union_all(run_together(store.spark, [partial(compare, table) for table in tables]))
+        commit = store.begin("verify")
+        commit.replace(FINDINGS, finding_records(outcomes))
+        commit.replace(COUNTERS, table_counters(outcomes))
+        counters = commit.publish().read(COUNTERS).withColumn("table_label", table_label())
 
-    expected = plan.feeds().withColumn("table_label", F.explode(F.lit(list(source))))
+    expected = plan.feeds().withColumn("table_label", F.explode(F.lit([table.label for table in tables])))
     return expected.join(counters, ["db_name", "table_label"], "left").select(
         "mapping_id",
         "table_label",

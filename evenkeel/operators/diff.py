@@ -14,6 +14,11 @@ MISMATCHING = "mismatching_row"
 MISSING = "missing_row"
 EXTRANEOUS = "extraneous_row"
 
+# What removes a missing, a mismatching and an extraneous row from the differences.
+INSERT = "insert"
+UPDATE = "update"
+DELETE = "delete"
+
 
 def pair_rows(
     source: DataFrame,
@@ -49,9 +54,8 @@ def pair_rows(
     )
     is_pair = F.col("_in_source") & F.col("_in_destination")
     mismatching = all_matches(*((is_pair & ~rules[name].same(left[name], right[name]), name) for name in sorted(rules)))
-    inconclusive = all_matches(
-        *((left[name].isNotNull() & right[name].isNotNull(), name) for name in sorted(rules) if not rules[name].conclusive)
-    )
+    doubtful = sorted(name for name, rule in rules.items() if not rule.conclusive)
+    inconclusive = all_matches(*((left[name].isNotNull() & right[name].isNotNull(), name) for name in doubtful))
     kind = first_match(
         (F.col("_in_destination").isNull(), MISSING),
         (F.col("_in_source").isNull(), EXTRANEOUS),
@@ -79,20 +83,25 @@ def differences(pairs: DataFrame) -> DataFrame:
 
 
 def row_counters() -> dict[str, Column]:
-    """Aggregates over pairs. The first counts source rows and is the sum of the next three."""
+    """The pairs that each counter counts. The first counts source rows and is the sum of the next three."""
     kind = F.col("kind")
     return {
-        "num_verified": F.count_if(kind != EXTRANEOUS),
-        "num_success": F.count_if(kind == MATCHING),
-        "num_mismatch": F.count_if(kind == MISMATCHING),
-        "num_missing": F.count_if(kind == MISSING),
-        "num_extraneous": F.count_if(kind == EXTRANEOUS),
+        "num_verified": kind != EXTRANEOUS,
+        "num_success": kind == MATCHING,
+        "num_mismatch": kind == MISMATCHING,
+        "num_missing": kind == MISSING,
+        "num_extraneous": kind == EXTRANEOUS,
     }
 
 
 def count_pairs(pairs: DataFrame, *group: Column | str) -> DataFrame:
     """The ``row_counters`` of each group."""
-    return pairs.groupBy(*group).agg(*(counter.alias(name) for name, counter in row_counters().items()))
+    return pairs.groupBy(*group).agg(*(F.count_if(counted).alias(name) for name, counted in row_counters().items()))
+
+
+def shown_value(pairs: DataFrame, side: str, name: str) -> Column:
+    """One side's value of a compared column as text, with a null spelled out."""
+    return F.coalesce(value_text(F.col(side)[name], pairs.schema[side].dataType[name].dataType), F.lit(NULL_TEXT))
 
 
 def differing_values(pairs: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -102,22 +111,16 @@ def differing_values(pairs: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     kind, nothing = F.col("kind"), F.lit(None).cast("string")
 
-    def shown(side: str, name: str) -> Column:
-        text = value_text(F.col(side)[name], pairs.schema[side].dataType[name].dataType)
-        return F.coalesce(text, F.lit(NULL_TEXT))
-
-    cells = [
-        F.when(
-            (kind == MISSING) | F.array_contains("mismatching_columns", name),
-            record(
-                column_name=F.lit(name),
-                source_value=shown("source", name),
-                destination_value=F.when(kind == MISMATCHING, shown("destination", name)),
-            ),
-        )
-        for name in pairs.schema["source"].dataType.names
-    ]
-    key_only = F.when(kind == EXTRANEOUS, record(column_name=F.lit(""), source_value=nothing, destination_value=nothing))
+    def cell(name: str, source_value: Column = nothing, destination_value: Column = nothing) -> Column:
+        return record(column_name=F.lit(name), source_value=source_value, destination_value=destination_value)
+
+    def differing_cell(name: str) -> Column:
+        destination_value = F.when(kind == MISMATCHING, shown_value(pairs, "destination", name))
+        is_shown = (kind == MISSING) | F.array_contains("mismatching_columns", name)
+        return F.when(is_shown, cell(name, shown_value(pairs, "source", name), destination_value))
+
+    cells = map(differing_cell, pairs.schema["source"].dataType.names)
+    key_only = F.when(kind == EXTRANEOUS, cell(""))
     return (
         differences(pairs)
         .select(*key, "kind", F.inline(F.array(*cells, key_only)))

@@ -12,15 +12,14 @@ from evenkeel.functions.expressions import literal, record
 
 def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, object]], ddl: str) -> DataFrame:
     """Configuration records as a DataFrame that needs no Python worker."""
-    return spark.range(1, numPartitions=1).select(F.inline(literal(list(rows), f"array<struct<{ddl}>>")))
+    return spark.range(0, 1, 1, 1).select(F.inline(literal(list(rows), f"array<struct<{ddl}>>")))
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins with it cost nothing."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(1).select(*nulls).limit(0)
+    return spark.range(1).where("false").select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -32,7 +31,7 @@ def with_settled(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed once, however they are filtered or joined later.
 
     Spark pushes a filter below a projection by copying the projected expression into it, which
-    would parse every JSON body again for each use. It never pushes one below a generator's output.
+    would parse every JSON text again for each use. It never pushes one below a generator's output.
     """
     return rows.select("*", F.inline(F.array(record(**columns))))
 

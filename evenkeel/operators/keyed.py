@@ -33,6 +33,13 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _match_keys(rows, keys, "left_anti")
 
 
+def newer_than(changes: DataFrame, known: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The changes that are greater in ``order`` than the known row of their key, or that have none."""
+    whole_key, position = F.struct(*map(column, key)), F.struct(*map(column, order))
+    standing = known.select(whole_key.alias("_key"), position.alias("_position"))
+    return changes.join(standing, (whole_key == F.col("_key")) & (position <= F.col("_position")), "left_anti")
+
+
 def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The table after at most one change per key: a whole new row, or a ``DELETED`` marker."""
     kept = without_keys(rows, changes.select(*map(column, key)))

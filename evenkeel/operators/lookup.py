@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,45 +11,60 @@ from evenkeel.session import scratch_path, write_table
 from evenkeel.sources.folders import Folder
 
 HOT_KEY_SHARE = 0.001
-SALTS = 512
+MAX_SALTS = 1024
 
 # Rows take several times more room in a hash table than in compressed Parquet.
 _GROWTH_IN_MEMORY = 4
 
 
+@dataclass(frozen=True)
 class Lookup:
-    """A table written to scratch space, so that its size is known before it is joined."""
+    """A table with few rows per join key, and its measured size in bytes."""
 
-    def __init__(self, rows: DataFrame):
-        spark = rows.sparkSession
-        path = scratch_path(spark, "lookup")
-        self.rows = write_table(rows, path)
-        self.is_small = Folder(spark, path).size() * _GROWTH_IN_MEMORY <= _broadcast_limit(spark)
+    rows: DataFrame
+    size: int
 
-    def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner", view: DataFrame | None = None):
-        """Join ``rows`` (left) with the table, or with ``view``, a projection or subset of it.
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Lookup":
+        """Compute the rows once into scratch space, where their size can be read off."""
+        path = scratch_path(rows.sparkSession, "lookup")
+        written = write_table(rows, path)
+        return cls(written, Folder(rows.sparkSession, path).size() * _GROWTH_IN_MEMORY)
+
+    @property
+    def is_small(self) -> bool:
+        return self.size <= _broadcast_limit(self.rows.sparkSession)
+
+    @property
+    def hinted(self) -> DataFrame:
+        """The table for a join without hot keys: broadcast if it is small, else shuffled."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+    def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``rows`` (left) with the table.
 
         Within the session's broadcast threshold the table is broadcast and ``rows`` stay where they
         are. Beyond it, the join is salted.
         """
-        table = self.rows if view is None else view
-        return rows.join(F.broadcast(table), list(on), how) if self.is_small else salted_join(rows, table, on, how)
+        return rows.join(self.hinted, list(on), how) if self.is_small else salted_join(rows, self.rows, on, how)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join that spreads the rows of each frequent key over many tasks.
 
     One pass over the key columns finds at most ``1 / HOT_KEY_SHARE`` candidates. Only their rows in
-    ``table`` are copied, once per salt. The key columns must have the same types on both sides.
+    ``table`` are copied, once per salt. The salt is a hash of the row, so a task that is run again
+    sends it to the same place. The key columns must have the same types on both sides.
     """
+    salts = min(MAX_SALTS, 4 * rows.sparkSession.sparkContext.defaultParallelism)
     key = F.xxhash64(*on)
     frequent = rows.select(key.alias("key")).stat.freqItems(["key"], HOT_KEY_SHARE).first()[0]
     is_hot = F.expr(f"_key IN ({', '.join(f'{value}L' for value in frequent) or 'NULL'})")
-    row_salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(SALTS))).otherwise(0)
-    table_salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
+    row_salt = F.when(is_hot, F.pmod(F.hash(F.struct("*")), F.lit(salts))).otherwise(0)
+    table_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     left = rows.withColumn("_key", key).withColumn("_salt", row_salt).drop("_key")
     right = table.withColumn("_key", key).withColumn("_salt", F.explode(table_salts)).drop("_key")
-    return left.join(right, [*on, "_salt"], how).drop("_salt")
+    return left.join(right.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

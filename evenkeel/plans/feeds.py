@@ -5,21 +5,19 @@ DataFrames need their schemas while a job is planned, so this configuration is r
 objects. Its size is checked, and it does not grow with the feeds or the tables.
 """
 
-import hashlib
 from collections import defaultdict
-from collections.abc import Callable, Collection, Hashable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
-from evenkeel.functions.clock import clock_value
 from evenkeel.functions.expressions import translate
 from evenkeel.functions.text import table_label
 from evenkeel.functions.values import SqlType
 from evenkeel.operators.frames import small_frame
+from evenkeel.plans.tables import ColumnSpec, Constraints, FeedTable
 
 MAX_MAPPINGS = 10_000
 MAX_LISTED_COLUMNS = 500_000
@@ -27,91 +25,16 @@ MAX_LISTED_COLUMNS = 500_000
 PATH_PREFIX = "/ingest/"
 
 
-@dataclass(frozen=True)
-class ColumnSpec:
-    """What a shadow keeps of a destination column."""
-
-    name: str
-    type: SqlType
-    not_null: bool
-
-    @property
-    def field(self) -> StructField:
-        return StructField(self.name, self.type.spark_type, not self.not_null)
-
-
-@dataclass(frozen=True)
-class Constraints:
-    """What only the destination enforces: unique columns, foreign keys and generated columns.
-
-    ``references`` pairs a column with its parent's label, ``generated`` with its expression.
-    """
-
-    unique: tuple[str, ...]
-    references: tuple[tuple[str, str], ...]
-    generated: tuple[tuple[str, str], ...]
-
-
-@dataclass(frozen=True)
-class ForeignKey:
-    """``column`` of the table ``child`` references the one-column key of ``parent``."""
-
-    child: str
-    column: str
-    parent: str
-    on_delete: str = "no_action"
-
-
 @dataclass(frozen=True)
 class Mapping:
+    """One feed. ``starting_cursor`` is the clock value of its initial scan."""
+
     mapping_id: str
     db_name: str
     starting_cursor: str | None
     table_labels: Sequence[str]
 
 
-@dataclass(frozen=True, eq=False)
-class FeedTable:
-    """A listed table, shared by all mappings whose destinations give it the same columns and key.
-
-    Their rows are stored and processed together, so the number of Spark jobs follows the number of
-    different tables and not the number of databases. ``constraints`` has one entry per mapping.
-    """
-
-    label: str
-    columns: tuple[ColumnSpec, ...]
-    key: tuple[str, ...]
-    constraints: dict[str, Constraints]
-
-    @cached_property
-    def name(self) -> str:
-        """The label with a fingerprint of columns and key."""
-        layout = [(column.name, str(column.type), column.not_null) for column in self.columns]
-        return f"{self.label}-{hashlib.sha256(repr((layout, self.key)).encode()).hexdigest()[:12]}"
-
-    @property
-    def column_names(self) -> list[str]:
-        return [column.name for column in self.columns]
-
-    def mappings_by[R: Hashable](self, rules: Callable[[Constraints], Collection[R]]) -> dict[R, list[str]]:
-        """Each rule of one kind that occurs, with the mappings that have it."""
-        found = defaultdict(list)
-        for mapping_id, constraints in self.constraints.items():
-            for rule in rules(constraints):
-                found[rule].append(mapping_id)
-        return dict(found)
-
-    def among(self, mapping_ids: Collection[str]) -> Column:
-        """Whether a row of this table belongs to one of the mappings."""
-        if self.constraints.keys() <= set(mapping_ids):
-            return F.lit(True)
-        return F.col("mapping_id").isin(list(mapping_ids)) if mapping_ids else F.lit(False)
-
-    def is_generated(self, name: str) -> Column:
-        """Whether the destination of a row's mapping computes this column itself."""
-        return self.among(self.mappings_by(lambda constraints: dict(constraints.generated)).get(name, []))
-
-
 class FeedPlan:
     """The configuration of a run, from a table of mappings and a catalog of columns."""
 
@@ -155,6 +78,10 @@ class FeedPlan:
             return tables
         raise LookupError(f"no mapping lists a destination table {label}")
 
+    def key_of(self, label: str) -> tuple[str, ...]:
+        """The primary key that most destinations give a table."""
+        return max(self.require_tables(label), key=lambda table: len(table.constraints)).key
+
     def listed_columns(self) -> DataFrame:
         """The destination catalog, cut down to the mapped databases and the listed labels."""
         databases = [mapping.db_name for mapping in self.mappings.values()]
@@ -164,9 +91,9 @@ class FeedPlan:
         )
 
     def feeds(self) -> DataFrame:
-        """One row per mapping: mapping_id, db_name and starting_cursor."""
-        rows = (vars(mapping) for mapping in self.mappings.values())
-        return small_frame(self.spark, rows, "mapping_id string, db_name string, starting_cursor string")
+        """One row per mapping: mapping_id, db_name, url_path and starting_cursor."""
+        rows = (vars(mapping) | {"url_path": PATH_PREFIX + name} for name, mapping in self.mappings.items())
+        return small_frame(self.spark, rows, "mapping_id string, db_name string, url_path string, starting_cursor string")
 
     def listed(self) -> DataFrame:
         """One row per mapping and listed table: mapping_id, db_name, table_label and list_position."""
@@ -177,15 +104,16 @@ class FeedPlan:
         )
         return small_frame(self.spark, rows, "mapping_id string, db_name string, table_label string, list_position int")
 
-    def database_of(self, mapping_id: Column) -> Column:
-        return translate(mapping_id, {mapping.mapping_id: mapping.db_name for mapping in self.mappings.values()})
+    def with_feed(self, rows: DataFrame, on: str, *columns: str) -> DataFrame:
+        """Add columns of ``feeds`` to rows that have its column ``on``; null where no mapping matches."""
+        return self.join_per_mapping(rows, self.feeds().select(on, *columns), on)
 
-    def starting_cursor_of(self, mapping_id: Column) -> Column:
-        cursors = {mapping.mapping_id: mapping.starting_cursor for mapping in self.mappings.values()}
-        return clock_value(translate(mapping_id, cursors))
+    def join_per_mapping(self, rows: DataFrame, facts: DataFrame, on: str = "mapping_id") -> DataFrame:
+        """Left-join at most one row of facts per mapping. ``MAX_MAPPINGS`` bounds the broadcast."""
+        return rows.join(F.broadcast(facts), on, "left")
 
-    def mapping_of(self, db_name: Column) -> Column:
-        return translate(db_name, {mapping.db_name: mapping.mapping_id for mapping in self.mappings.values()})
+    def database_of(self, mapping_id: Column) -> Column:
+        return translate(mapping_id, {mapping.mapping_id: mapping.db_name for mapping in self.mappings.values()})
 
 
 def _at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -1,6 +1,7 @@
 """The destination's constraints, checked on the shadows before anything is written."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from evenkeel.functions.expressions import column, is_true, record
 from evenkeel.functions.values import key_text, value_text
 from evenkeel.operators.frames import empty_frame, union_all
 from evenkeel.operators.lookup import Lookup
-from evenkeel.plans.feeds import FeedPlan, FeedTable, ForeignKey
+from evenkeel.plans.feeds import FeedPlan
+from evenkeel.plans.tables import FeedTable, ForeignKey
 
 KEY_LIST_PIECES = 256
 
@@ -23,6 +25,14 @@ _USES = (
 )
 
 
+class _Check(NamedTuple):
+    """A column whose values are checked for some mappings, against a parent table or each other."""
+
+    column_name: str
+    mapping_ids: list[str]
+    parent_label: str | None = None
+
+
 def repeated_values(shadows: Shadows, plan: FeedPlan) -> DataFrame:
     """The values that several rows hold in a unique column, with their ``row_count``."""
     counts = _unique_values(shadows, plan).groupBy(*_VALUE).agg(F.count("*").alias("row_count"))
@@ -34,7 +44,7 @@ def unique_violations(shadows: Shadows, plan: FeedPlan) -> DataFrame:
 
     Keys are gathered only for values that do repeat, in sorted pieces that are then put together.
     """
-    holders = Lookup(repeated_values(shadows, plan)).join_to(_unique_values(shadows, plan), _VALUE)
+    holders = Lookup.of(repeated_values(shadows, plan)).join_to(_unique_values(shadows, plan), _VALUE)
     piece = F.pmod(F.hash("key_text"), F.lit(KEY_LIST_PIECES))
     pieces = holders.groupBy(*_VALUE, "row_count", piece).agg(F.sort_array(F.collect_list("key_text")).alias("keys"))
     return pieces.groupBy(*_COLUMN, "value_text", "row_count").agg(
@@ -50,7 +60,7 @@ def absent_parents(shadows: Shadows, plan: FeedPlan) -> DataFrame:
     wanted = _references(shadows, plan).select(*_VALUE, "parent_label").distinct()
     parents = {parent for table in shadows for _, parent in table.mappings_by(lambda rules: rules.references)}
     present = [
-        rows.select(key_text(rows, table.key).alias("value_text"), F.lit(table.label).alias("parent_label"), "mapping_id")
+        rows.select(key_text(rows, table.key), F.lit(table.label), "mapping_id").toDF(*_PARENT)
         for table, rows in shadows.items()
         if table.label in parents and len(table.key) == 1
     ]
@@ -59,7 +69,7 @@ def absent_parents(shadows: Shadows, plan: FeedPlan) -> DataFrame:
 
 def orphans(shadows: Shadows, plan: FeedPlan) -> DataFrame:
     """The shadow rows whose reference to a listed table finds no row there."""
-    return Lookup(absent_parents(shadows, plan).select(*_VALUE)).join_to(_references(shadows, plan), _VALUE)
+    return Lookup.of(absent_parents(shadows, plan).select(*_VALUE)).join_to(_references(shadows, plan), _VALUE)
 
 
 def delete_effects(
@@ -94,43 +104,37 @@ def delete_effects(
         )
         for reference in foreign_keys
     )
-    return Lookup(gone).join_to(children, _GONE).select("db_name", "table_label", "key_text", "effect", "parent_id")
+    return Lookup.of(gone).join_to(children, _GONE).select("db_name", "table_label", "key_text", "effect", "parent_id")
 
 
 def _unique_values(shadows: Shadows, plan: FeedPlan) -> DataFrame:
-    return _uses(
-        shadows,
-        plan,
-        {
-            table: [(name, None, mappings) for name, mappings in table.mappings_by(lambda rules: rules.unique).items()]
-            for table in shadows
-        },
-    )
+    def checks(table: FeedTable) -> Iterator[_Check]:
+        for name, mapping_ids in table.mappings_by(lambda rules: rules.unique).items():
+            yield _Check(name, mapping_ids)
+
+    return _checked_values(shadows, plan, checks)
 
 
 def _references(shadows: Shadows, plan: FeedPlan) -> DataFrame:
-    checks = {table: [] for table in shadows}
-    for table in shadows:
-        for (name, parent), mappings in table.mappings_by(lambda rules: rules.references).items():
-            if listing := [mapping_id for mapping_id in mappings if parent in plan.mappings[mapping_id].table_labels]:
-                checks[table].append((name, parent, listing))
-    return _uses(shadows, plan, checks)
+    def checks(table: FeedTable) -> Iterator[_Check]:
+        for (name, parent), mapping_ids in table.mappings_by(lambda rules: rules.references).items():
+            if listing_parent := [each for each in mapping_ids if parent in plan.mappings[each].table_labels]:
+                yield _Check(name, listing_parent, parent)
 
+    return _checked_values(shadows, plan, checks)
 
-def _uses(shadows: Shadows, plan: FeedPlan, checks: dict[FeedTable, list[tuple]]) -> DataFrame:
-    """One row per non-null value in the checked columns, from one scan of each keyed table.
 
-    A check is a column name, a parent label or None, and the mappings that it holds for.
-    """
+def _checked_values(shadows: Shadows, plan: FeedPlan, checks: Callable[[FeedTable], Iterator[_Check]]) -> DataFrame:
+    """One row per non-null value in the checked columns, from one scan of each keyed table."""
     parts = [empty_frame(plan.spark, _USES)]
     for table, rows in shadows.items():
         values = [
             record(
                 column_name=F.lit(name),
                 parent_label=F.lit(parent).cast("string"),
-                value_text=F.when(table.among(mappings), value_text(column(name), rows.schema[name].dataType)),
+                value_text=F.when(table.among(mapping_ids), value_text(column(name), rows.schema[name].dataType)),
             )
-            for name, parent, mappings in checks[table]
+            for name, mapping_ids, parent in checks(table)
         ]
         if values and table.key:
             identity = (F.lit(table.label).alias("table_label"), key_text(rows, table.key).alias("key_text"))

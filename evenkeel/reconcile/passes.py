@@ -11,10 +11,19 @@ from pyspark.sql import functions as F
 from evenkeel.feed.control import STREAMS, ControlRecords
 from evenkeel.feed.shadows import read_shadows
 from evenkeel.functions.expressions import literal
-from evenkeel.operators.frames import empty_frame, union_all
-from evenkeel.plans.feeds import FeedPlan, FeedTable
-from evenkeel.reconcile.actions import DELETE, INSERT, UPDATE, Actions, list_actions, net_actions, planned_actions
-from evenkeel.reconcile.destination import published_actions, read_destination, read_destinations, stamp, write_changes
+from evenkeel.operators.diff import DELETE, INSERT, UPDATE
+from evenkeel.operators.frames import union_all
+from evenkeel.plans.feeds import FeedPlan
+from evenkeel.plans.tables import FeedTable
+from evenkeel.reconcile.actions import Actions, list_actions, net_actions, planned_actions
+from evenkeel.reconcile.destination import (
+    destination_sizes,
+    published_actions,
+    read_destination,
+    read_destinations,
+    stamp,
+    write_changes,
+)
 from evenkeel.reconcile.verdicts import Verdicts, after_pass, judge_mappings, passing, verdict_rows
 from evenkeel.sources.store import Snapshot, TableStore
 
@@ -34,6 +43,10 @@ class PassResult:
     after: Snapshot
     verdicts: Verdicts
 
+    def reconciled(self, label: str) -> list[str]:
+        """The mappings that list a table and whose pass was ok."""
+        return [mapping_id for mapping_id in passing(self.verdicts) if label in self.verdicts[mapping_id].order]
+
     def actions(self) -> DataFrame:
         """The inserts, updates and deletes that were published."""
         return list_actions(published_actions(self.before, self.after, self.plan), self.plan)
@@ -63,17 +76,21 @@ def run_pass(
     first, and writes the net changes since. ``verdicts`` replaces the constraint checks.
     """
     snapshot = store.snapshot()
+    shadows = read_shadows(snapshot, plan.tables)
     if verdicts is None:
-        verdicts = judge_mappings(read_shadows(snapshot, plan.tables), plan)
+        verdicts = judge_mappings(shadows, plan)
     succeeding = passing(verdicts)
     reconciled_versions = snapshot.notes.get(_RECONCILED_VERSIONS, {})
-    pass_no = snapshot.notes.get(PASS_NO, 0) + 1
+    if incremental:
+        work = _net_changes(snapshot, plan, {name: reconciled_versions.get(name, 0) for name in succeeding})
+    else:
+        work = [planned_actions(shadows, read_destinations(snapshot, plan), plan, succeeding)]
 
     commit = snapshot.begin("reconcile")
-    for mapping_ids, actions in _work(snapshot, plan, succeeding, reconciled_versions if incremental else None):
+    pass_no = snapshot.notes.get(PASS_NO, 0) + 1
+    for actions in work:
         for table, rows in actions.items():
-            wanted = rows.where(table.among(mapping_ids))
-            write_changes(commit, plan, table, wanted, stamp(pass_no), _apply_step(table, verdicts))
+            write_changes(commit, plan, table, rows, stamp(pass_no), _apply_step(table, verdicts))
     after_pass(ControlRecords.from_snapshot(snapshot), verdicts, plan).write(commit)
     commit.note(PASS_NO, pass_no)
     commit.note(_RECONCILED_VERSIONS, reconciled_versions | dict.fromkeys(succeeding, snapshot.version))
@@ -112,36 +129,18 @@ def pass_history(store: TableStore, plan: FeedPlan, label: str) -> DataFrame:
             pass_no = snapshot.notes[PASS_NO]
             status = literal(snapshot.notes[_LAST_PASS], "map<string,string>")[F.col("mapping_id")]
             streams = snapshot.read(STREAMS).select("mapping_id", "reconciled_watermark", status.alias("status"))
-            rows = read_destination(snapshot, plan, label).select(
-                plan.mapping_of(F.col("db_name")).alias("mapping_id"), F.lit(1).alias("row")
-            )
-            parts.append(union_all([streams, rows]).withColumn("pass_no", F.lit(pass_no)))
-    history = union_all(parts).groupBy("mapping_id", "pass_no").agg(
-        F.max("status").alias("status"),
-        F.count("row").alias("rows_after"),
-        F.max("reconciled_watermark").alias("reconciled_watermark"),
-    )
-    return history.where(F.col("status").isNotNull())
-
-
-def destination_sizes(destination: dict[str, DataFrame], plan: FeedPlan, name: str) -> DataFrame:
-    """The rows per mapping_id and table_label, in a column of the given name."""
-    labelled = (rows.select("db_name", F.lit(label).alias("table_label")) for label, rows in destination.items())
-    rows = union_all([empty_frame(plan.spark, "db_name string, table_label string"), *labelled])
-    sizes = rows.groupBy("db_name", "table_label").agg(F.count("*").alias(name))
-    return sizes.select(plan.mapping_of(F.col("db_name")).alias("mapping_id"), "table_label", name)
-
-
-def _work(
-    snapshot: Snapshot, plan: FeedPlan, mapping_ids: list[str], since: dict[str, int] | None
-) -> list[tuple[list[str], Actions]]:
-    """Groups of mappings with their actions. Mappings that failed earlier start from older versions."""
-    if since is None:
-        return [(mapping_ids, planned_actions(snapshot, plan, read_destinations(snapshot, plan)))] if mapping_ids else []
+            sizes = destination_sizes({label: read_destination(snapshot, plan, label)}, plan, "rows_after")
+            parts.append(plan.join_per_mapping(streams, sizes).withColumn("pass_no", F.lit(pass_no)))
+    history = union_all(parts).where(F.col("status").isNotNull()).fillna(0, "rows_after")
+    return history.select("mapping_id", "pass_no", "status", "rows_after", "reconciled_watermark")
+
+
+def _net_changes(snapshot: Snapshot, plan: FeedPlan, since: dict[str, int]) -> list[Actions]:
+    """The actions since each mapping's version. Mappings that failed earlier start from older ones."""
     by_version = defaultdict(list)
-    for mapping_id in mapping_ids:
-        by_version[since.get(mapping_id, 0)].append(mapping_id)
-    return [(ids, net_actions(snapshot.store.snapshot(version), snapshot, plan)) for version, ids in by_version.items()]
+    for mapping_id, version in since.items():
+        by_version[version].append(mapping_id)
+    return [net_actions(snapshot.store.snapshot(version), snapshot, plan, ids) for version, ids in by_version.items()]
 
 
 def _apply_step(table: FeedTable, verdicts: Verdicts) -> Column:

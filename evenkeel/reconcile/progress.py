@@ -1,57 +1,52 @@
 """How far reconciling lags behind the feed."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.feed.admission import label_of
-from evenkeel.feed.changes import ARRIVAL, accepted_changes, names_a_row
+from evenkeel.feed.changes import ARRIVAL, TABLE, accepted_changes
 from evenkeel.feed.control import ControlRecords
 from evenkeel.feed.messages import UPSERT
 from evenkeel.functions.clock import clock_value, millis_between
 from evenkeel.functions.expressions import is_true
 from evenkeel.plans.feeds import FeedPlan
-from evenkeel.reconcile.passes import destination_sizes
+from evenkeel.reconcile.destination import destination_sizes
+from evenkeel.session import materialize
 
-_TABLE = ["mapping_id", "table_label"]
 
+def table_progress(control: ControlRecords, plan: FeedPlan) -> DataFrame:
+    """Whether each listed table ``is_clean``: its last success was at the reconciled watermark, with no error since."""
+    at_cursor = is_true(clock_value(F.col("last_success_watermark")) == F.col("cursor"))
+    records = plan.join_per_mapping(plan.listed(), control.cursors()).join(control.tables, list(TABLE), "left")
+    return records.select(*TABLE, (at_cursor & F.col("last_error").isNull()).alias("is_clean"))
 
-def table_progress(control: ControlRecords, messages: DataFrame, plan: FeedPlan) -> DataFrame:
-    """Per mapping and listed table: the clock values ``received`` and ``reconciled``, and ``is_clean``.
 
-    ``received`` takes in watermark messages that are not stored yet. A table is clean if its last
-    success was at the reconciled watermark and it has no error.
-    """
-    latest = messages.groupBy("mapping_id").agg(F.max("watermark").alias("latest"))
-    reconciled = clock_value(F.col("reconciled_watermark"))
-    is_clean = is_true(clock_value(F.col("last_success_watermark")) == reconciled) & F.col("last_error").isNull()
-    return (
-        control.of_listed_tables(plan)
-        .join(latest, "mapping_id", "left")
-        .select(
-            *_TABLE,
-            F.greatest(clock_value(F.col("received_watermark")), F.col("latest")).alias("received"),
-            reconciled.alias("reconciled"),
-            is_clean.alias("is_clean"),
-        )
+def stream_progress(control: ControlRecords, messages: DataFrame) -> DataFrame:
+    """Per mapping: ``reconciled``, and ``received`` with the watermark messages that are not stored yet."""
+    stored = control.streams.select(
+        "mapping_id",
+        clock_value(F.col("received_watermark")).alias("watermark"),
+        clock_value(F.col("reconciled_watermark")).alias("reconciled"),
     )
+    both = stored.unionByName(messages.select("mapping_id", "watermark"), allowMissingColumns=True)
+    return both.groupBy("mapping_id").agg(F.max("watermark").alias("received"), F.max("reconciled").alias("reconciled"))
 
 
-def audit_progress(checked: DataFrame, messages: DataFrame, control: ControlRecords, plan: FeedPlan) -> DataFrame:
+def audit_progress(checked: DataFrame, control: ControlRecords, plan: FeedPlan) -> DataFrame:
     """Per mapping and listed table: ``lag_ms``, ``pending_events`` and ``cleanly_reconciled``."""
     received, reconciled = F.col("received"), F.col("reconciled")
-    cursors = control.streams.select("mapping_id", clock_value(F.col("reconciled_watermark")).alias("reconciled"))
-    # One row per mapping, and the plan has checked their number.
-    events = accepted_changes(checked).join(F.broadcast(cursors), "mapping_id", "left")
-    pending = (
-        events.where(~is_true(F.col("commit_time") <= reconciled))
-        .groupBy("mapping_id", label_of(plan, F.col("table_no")).alias("table_label"))
-        .agg(F.count("*").alias("pending_events"))
+    is_pending = F.col("event_pos").isNotNull() & ~is_true(F.col("commit_time") <= F.col("cursor"))
+    traffic = materialize(
+        plan.join_per_mapping(checked.where("accepted"), control.cursors())
+        .groupBy(*TABLE)
+        .agg(F.count_if(is_pending).alias("pending_events"), F.max("watermark").alias("watermark"))
     )
     return (
-        table_progress(control, messages, plan)
-        .join(pending, _TABLE, "left")
+        plan.join_per_mapping(table_progress(control, plan), stream_progress(control, traffic))
+        .join(traffic, list(TABLE), "left")
         .select(
-            *_TABLE,
+            *TABLE,
             millis_between(reconciled, received).alias("lag_ms"),
             F.zeroifnull("pending_events").alias("pending_events"),
             (is_true(received == reconciled) & F.col("is_clean")).alias("cleanly_reconciled"),
@@ -60,25 +55,25 @@ def audit_progress(checked: DataFrame, messages: DataFrame, control: ControlReco
 
 
 def compare_sizes(
-    checked: DataFrame, destination: dict[str, DataFrame], control: ControlRecords, plan: FeedPlan
+    checked: DataFrame, destination: Mapping[str, DataFrame], control: ControlRecords, plan: FeedPlan
 ) -> DataFrame:
     """Per mapping and listed table: the rows of shadow and destination, its error flag and last success."""
-    is_keyless = F.size("key") == 0
-    row = F.when(is_keyless, F.array(*ARRIVAL).cast("array<string>")).otherwise(F.col("key"))
+    # A change that names no row stands alone: it appends one, or it deletes nothing.
+    alone = F.when(F.col("key").isNull(), F.struct(*ARRIVAL))
     shadow_sizes = (
         accepted_changes(checked)
-        .where(is_keyless | names_a_row(F.col("op"), F.col("key")))
-        .groupBy(row, "table_no", "mapping_id")
+        .groupBy(*TABLE, "key", alone)
         .agg(F.max_by("op", F.struct(*ARRIVAL)).alias("op"))
-        .groupBy("mapping_id", label_of(plan, F.col("table_no")).alias("table_label"))
+        .groupBy(*TABLE)
         .agg(F.count_if(F.col("op") == UPSERT).alias("shadow_rows"))
     )
     return (
-        control.of_listed_tables(plan)
-        .join(shadow_sizes, _TABLE, "left")
-        .join(destination_sizes(destination, plan, "real_rows"), _TABLE, "left")
+        plan.listed()
+        .join(control.tables, list(TABLE), "left")
+        .join(shadow_sizes, list(TABLE), "left")
+        .join(destination_sizes(destination, plan, "real_rows"), list(TABLE), "left")
         .select(
-            *_TABLE,
+            *TABLE,
             F.zeroifnull("shadow_rows").alias("shadow_rows"),
             F.zeroifnull("real_rows").alias("real_rows"),
             F.col("last_error").isNotNull().alias("has_error"),

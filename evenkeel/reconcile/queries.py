@@ -1,79 +1,67 @@
-"""Ready-made reconcile jobs over a dataset folder. Each works in a new store in scratch space."""
+"""Ready-made reconcile jobs over a dataset folder. Those that publish use a new store in scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.feed.admission import watermark_messages
+from evenkeel.feed.changes import TABLE
 from evenkeel.feed.control import ControlRecords, bootstrap
 from evenkeel.feed.ingest import ingest
 from evenkeel.feed.queries import checked_feed
-from evenkeel.feed.shadows import read_shadows
+from evenkeel.feed.shadows import Shadows, final_changes, shadows_after
 from evenkeel.functions.clock import clock_text, clock_value
-from evenkeel.functions.expressions import first_match, literal
+from evenkeel.functions.expressions import first_match, is_true, literal
+from evenkeel.functions.values import join_key
 from evenkeel.migration import migrate, prepare_store
+from evenkeel.operators.diff import DELETE
+from evenkeel.plans.copies import DESTINATION
 from evenkeel.reconcile import constraints, progress
-from evenkeel.reconcile.actions import DELETE, deletes_with_origin, list_actions, planned_actions
+from evenkeel.reconcile.actions import list_actions, planned_actions
 from evenkeel.reconcile.destination import CHANGED, read_destination
+from evenkeel.reconcile.live import write_to_databases
 from evenkeel.reconcile.passes import PassResult, pass_history, run_pass, run_passes
 from evenkeel.reconcile.resume import resume_feed
-from evenkeel.reconcile.verdicts import after_pass, judge_mappings, unchecked, verdict_rows
-from evenkeel.session import scratch_path, write_table
-from evenkeel.sources.dataset import (
-    CUSTOMERS,
-    DESTINATION,
-    HOURLY_CUTOFFS,
-    ORDER_COLUMNS,
-    ORDERS,
-    SHOP_FOREIGN_KEYS,
-    SHOP_KEYS,
-    SOURCE,
-    Dataset,
-)
+from evenkeel.reconcile.verdicts import judge_mappings, passing, unchecked, verdict_rows
+from evenkeel.session import materialize
+from evenkeel.sources import dataset
+from evenkeel.sources.database import Database
+from evenkeel.sources.dataset import CUSTOMERS, HOURLY_CUTOFFS, ORDERS, SHOP_KEYS, Dataset
 from evenkeel.sources.landing import split_by_arrival
-from evenkeel.sources.store import Snapshot, TableStore
+from evenkeel.sources.store import TableStore
 
 
 def migrate_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole migration: ingest the feeds, reconcile every destination, verify it against the source."""
     data = Dataset(spark, data_dir)
-    return migrate(
-        TableStore.in_scratch(spark),
-        data.plan,
-        data.path("feed_requests"),
-        data.shop(SOURCE),
-        data.shop_paths(DESTINATION),
-        SHOP_KEYS,
-    )
+    store = TableStore.in_scratch(spark)
+    return migrate(store, data.plan, data.path("feed_requests"), data.shop_tables(), data.shop_paths(DESTINATION))
 
 
 def reconcile_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make each mapping's destination tables equal to its shadows, all or nothing."""
-    return _reconciled(Dataset(spark, data_dir)).report()
+    return _pass_after_feed(Dataset(spark, data_dir), *SHOP_KEYS).report()
 
 
 def reconciled_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the customers after a pass, with their generated column computed instead of copied."""
-    result = _reconciled(Dataset(spark, data_dir))
-    customers = read_destination(result.after, result.plan, CUSTOMERS).select(
-        "db_name", "id", "email", "region", "status", "credit_cents", "referrer_id", "created_at", "email_length"
-    )
-    return write_table(customers, scratch_path(spark, "customers"))
+    result = _pass_after_feed(Dataset(spark, data_dir), CUSTOMERS)
+    databases = [result.plan.mappings[mapping_id].db_name for mapping_id in result.reconciled(CUSTOMERS)]
+    computed = {
+        name: F.when(F.col("db_name").isin(databases), F.expr(expression)).otherwise(F.col(name))
+        for name, expression in dataset.SHOP_GENERATED[CUSTOMERS].items()
+    }
+    customers = read_destination(result.after, result.plan, CUSTOMERS).withColumns(computed)
+    return materialize(customers.select("db_name", "id", *dataset.CUSTOMER_COLUMNS), "customers")
 
 
 def reconcile_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update the control records as a pass would: watermarks on success, only the error on failure."""
-    data = Dataset(spark, data_dir)
-    plan = data.plan
-    snapshot = ingest(bootstrap(TableStore.in_scratch(spark), plan).begin("ingest"), plan, data.requests())
-    verdicts = judge_mappings(read_shadows(snapshot, plan.tables), plan)
-    commit = snapshot.begin("tracking")
-    after_pass(ControlRecords.from_snapshot(snapshot), verdicts, plan).write(commit)
-    records = ControlRecords.from_snapshot(commit.publish()).of_listed_tables(plan)
+    """Show the control records after a pass: watermarks move on success, only the error on failure."""
+    result = _pass_after_feed(Dataset(spark, data_dir))
+    records = ControlRecords.from_snapshot(result.after).of_listed_tables(result.plan)
+    watermarks = ("reconciled_watermark", "last_success_watermark")
     state = first_match((F.col("new_error").isNotNull(), "new"), (F.col("last_error").isNotNull(), "kept"))
-    return records.join(verdict_rows(verdicts, plan), ["mapping_id", "table_label"]).select(
-        "mapping_id",
-        "table_label",
-        *(clock_text(clock_value(F.col(name))).alias(name) for name in ("reconciled_watermark", "last_success_watermark")),
+    return records.join(verdict_rows(result.verdicts, result.plan), list(TABLE)).select(
+        *TABLE,
+        *(clock_text(clock_value(F.col(name))).alias(name) for name in watermarks),
         state.otherwise("none").alias("error_state"),
         "last_error",
     )
@@ -94,56 +82,81 @@ def reconcile_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = TableStore.in_scratch(spark)
     bootstrap(store, data.plan)
-    for requests in split_by_arrival(data.requests(), HOURLY_CUTOFFS[-2:]):
+
+    def catch_up(requests: DataFrame) -> PassResult:
         ingest(store.begin("ingest"), data.plan, requests, SHOP_KEYS)
-        result = run_pass(store, data.plan, incremental=True, verdicts=unchecked(data.plan))
-    return result.actions()
+        return run_pass(store, data.plan, incremental=True, verdicts=unchecked(data.plan))
+
+    earlier, last_hour = split_by_arrival(data.requests(), HOURLY_CUTOFFS[-2:])
+    catch_up(earlier)
+    return catch_up(last_hour).actions()
 
 
 def resume_from_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restart from the stored cursors: merge only later changes into the destination, and show the orders."""
+    """Restart from the stored cursors: merge only the later changes into a stored copy of the orders."""
     data = Dataset(spark, data_dir)
     store = TableStore.in_scratch(spark)
-    prepare_store(store, data.plan, data.shop_paths(DESTINATION))
-    orders = read_destination(resume_feed(store, data.plan, data.requests()), data.plan, ORDERS, mark_changed=True)
-    return orders.select("db_name", "id", *ORDER_COLUMNS, F.col(CHANGED).alias("touched"))
+    prepare_store(store, data.plan, data.shop_paths(DESTINATION, [ORDERS]))
+    snapshot = resume_feed(store, data.plan, data.requests(), [ORDERS])
+    orders = read_destination(snapshot, data.plan, ORDERS, mark_changed=True)
+    return orders.select("db_name", "id", *dataset.ORDER_COLUMNS, F.col(CHANGED).alias("touched"))
+
+
+def reconcile_into_live_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each mapping's upserts and deletes to its SQL database in one transaction, or plan that.
+
+    The database is the one that ``spark.evenkeel.destination.url`` names. Without that setting this
+    is a dry run: every step is planned and counted, and its status is ``planned``.
+    """
+    data = Dataset(spark, data_dir)
+    shadows = _shadows(data)
+    verdicts = judge_mappings(shadows, data.plan)
+    actions = planned_actions(shadows, data.shop(DESTINATION), data.plan, passing(verdicts))
+    return write_to_databases(actions, verdicts, data.plan, Database.from_session(spark, DESTINATION))
 
 
 def reconcile_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan the inserts and updates that would bring the destination tables up to their shadows."""
     data = Dataset(spark, data_dir)
-    actions = planned_actions(_ingested(data), data.plan, data.shop(DESTINATION))
+    actions = planned_actions(_shadows(data), data.shop(DESTINATION), data.plan)
     return list_actions(actions, data.plan).where(F.col("action") != DELETE)
 
 
 def reconcile_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan the deletes of destination rows that are gone from the shadows, children before parents."""
     data = Dataset(spark, data_dir)
-    snapshot = _ingested(data, *SHOP_KEYS)
-    deletes = deletes_with_origin(planned_actions(snapshot, data.plan, data.shop(DESTINATION)), snapshot)
-    phases = {label: phase for phase, label in enumerate(reversed(SHOP_KEYS), start=1)}
-    phase = literal(phases, "map<string,int>")[F.col("table_label")].alias("phase")
-    return list_actions(deletes, data.plan).select("mapping_id", "table_label", "key_text", phase, "seen_in_feed")
+    final = final_changes(checked_feed(data))
+    shadows = {table: rows for table, rows in shadows_after(final, data.plan).items() if table.label in SHOP_KEYS}
+    actions = list_actions(planned_actions(shadows, data.shop(DESTINATION), data.plan), data.plan)
+    seen = final.where("op = 'D'").select(*TABLE, join_key(F.col("key")).alias("key_text"), F.lit(True).alias("seen"))
+    phases = literal({label: phase for phase, label in enumerate(reversed(SHOP_KEYS), start=1)}, "map<string,int>")
+    return (
+        actions.where(F.col("action") == DELETE)
+        .join(seen, [*TABLE, "key_text"], "left")
+        .withColumns({"phase": phases[F.col("table_label")], "seen_in_feed": is_true(F.col("seen"))})
+        .select(*TABLE, "key_text", "phase", "seen_in_feed")
+    )
 
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the shadow rows whose parent is absent, which would make a pass fail."""
     data = Dataset(spark, data_dir)
-    orphans = constraints.orphans(read_shadows(_ingested(data), data.plan.tables), data.plan)
     parent_id = F.col("value_text").try_cast("bigint").alias("parent_id")
-    return orphans.select("mapping_id", "table_label", "key_text", "column_name", "parent_label", parent_id)
+    orphans = constraints.orphans(_shadows(data), data.plan)
+    return orphans.select(*TABLE, "key_text", "column_name", "parent_label", parent_id)
 
 
 def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the values that several shadow rows hold in a column that the destination declares unique."""
     data = Dataset(spark, data_dir)
-    return constraints.unique_violations(read_shadows(_ingested(data), data.plan.tables), data.plan)
+    return constraints.unique_violations(_shadows(data), data.plan)
 
 
 def on_delete_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview what deleting closed customers and cancelled orders does to the rows that reference them."""
     deleted = {CUSTOMERS: F.col("status") == "closed", ORDERS: F.col("status") == "cancelled"}
-    return constraints.delete_effects(Dataset(spark, data_dir).shop(DESTINATION), SHOP_KEYS, SHOP_FOREIGN_KEYS, deleted)
+    foreign_keys = (dataset.REFERRER, dataset.ORDER_CUSTOMER, dataset.ITEM_ORDER)
+    return constraints.delete_effects(Dataset(spark, data_dir).shop(DESTINATION), SHOP_KEYS, foreign_keys, deleted)
 
 
 def table_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,17 +169,16 @@ def table_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def progress_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per table how far reconciling lags, how many changes wait and whether progress is clean."""
     data = Dataset(spark, data_dir)
-    control = ControlRecords.from_mappings(data.plan.mapping_rows)
-    messages = watermark_messages(data.requests(), data.plan)
-    return progress.audit_progress(checked_feed(data), messages, control, data.plan)
+    return progress.audit_progress(checked_feed(data), ControlRecords.from_mappings(data.plan.mapping_rows), data.plan)
 
 
-def _ingested(data: Dataset, *labels: str) -> Snapshot:
-    return ingest(TableStore.in_scratch(data.spark).begin("ingest"), data.plan, data.requests(), labels or None)
+def _shadows(data: Dataset) -> Shadows:
+    return shadows_after(final_changes(checked_feed(data)), data.plan)
 
 
-def _reconciled(data: Dataset) -> PassResult:
+def _pass_after_feed(data: Dataset, *filled_labels: str) -> PassResult:
+    """Ingest the whole feed and run one pass. Only the named destination tables start with their rows."""
     store = TableStore.in_scratch(data.spark)
-    prepare_store(store, data.plan, data.shop_paths(DESTINATION))
+    prepare_store(store, data.plan, data.shop_paths(DESTINATION, filled_labels))
     ingest(store.begin("ingest"), data.plan, data.requests())
     return run_pass(store, data.plan)

@@ -1,62 +1,62 @@
 """Catching a destination up from its stored cursor, without shadows."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.feed.admission import check_requests
-from evenkeel.feed.changes import POS, SEQ, accepted_changes, merge_rows
+from evenkeel.feed.admission import check_events
+from evenkeel.feed.changes import CHANGE_COLUMNS, POS, SEQ, merge_rows, requests_about
 from evenkeel.feed.control import STREAMS, ControlRecords
 from evenkeel.feed.shadows import shadow_key
 from evenkeel.functions.clock import clock_text, clock_value
 from evenkeel.functions.expressions import column, is_true
+from evenkeel.operators.diff import DELETE
 from evenkeel.operators.keyed import DELETED, latest_per_key
 from evenkeel.plans.feeds import FeedPlan
-from evenkeel.reconcile.actions import DELETE
+from evenkeel.plans.tables import FeedTable
 from evenkeel.reconcile.destination import stamp, with_generated, write_changes
 from evenkeel.reconcile.passes import PASS_NO
-from evenkeel.session import materialize
+from evenkeel.session import cached
 from evenkeel.sources.store import Snapshot, TableStore
 
 
-def resume_feed(store: TableStore, plan: FeedPlan, requests: DataFrame) -> Snapshot:
-    """Merge the changes after each mapping's reconciled watermark into its keyed destination tables.
+def resume_feed(store: TableStore, plan: FeedPlan, requests: DataFrame, labels: Collection[str]) -> Snapshot:
+    """Merge the changes after each mapping's reconciled watermark into the keyed tables with these labels.
 
+    A mapping has one cursor, so the labels must be all the tables that the store keeps level.
     Events without a commit time always apply. Constraints are not checked. The cursor moves to the
     greatest watermark among the requests in the same commit as the rows, so never before them.
     Merged rows remember their arrival position, which makes a second run harmless.
     """
-    snapshot = store.snapshot()
-    streams = ControlRecords.from_snapshot(snapshot).streams
-    cursor = clock_value(F.col("reconciled_watermark"))
-    # One row per mapping, and the plan has checked their number.
-    cursors = F.broadcast(streams.select("mapping_id", cursor.alias("cursor")))
-    pending = F.filter("changes", lambda change: ~is_true(change["commit_time"] <= F.col("cursor")))
-    accepted = check_requests(requests, plan).where("accepted").join(cursors, "mapping_id", "left")
-    batches = materialize(
-        accepted.select("mapping_id", "request_seq", "received_at", "accepted", "watermark", pending.alias("changes"))
+    commit = store.begin("resume")
+    control = ControlRecords.from_snapshot(commit.base)
+    checked = check_events(requests_about(requests, *labels, watermarks=True), plan)
+    is_wanted = F.col("accepted") & (F.col("event_pos").isNull() | F.col("table_label").isin(*labels))
+    accepted = plan.join_per_mapping(checked.where(is_wanted), control.cursors())
+    after_cursor = accepted.where(~is_true(F.col("commit_time") <= F.col("cursor")))
+    with cached(after_cursor.select(*CHANGE_COLUMNS, "watermark")) as changes:
+        order = stamp(commit.base.notes.get(PASS_NO, 0), F.col(SEQ), F.col(POS))
+        for table_no in changes.where(F.col("key").isNotNull()).agg(F.collect_set("table_no")).first()[0]:
+            table = plan.tables[table_no]
+            write_changes(commit, plan, table, _last_actions(changes, plan, table), order, F.lit(None))
+
+        reached = changes.groupBy("mapping_id").agg(F.max("watermark").alias("reached"))
+        raised = {
+            name: clock_text(F.greatest(clock_value(F.col(name)), F.col("reached")))
+            for name in ("received_watermark", "reconciled_watermark")
+        }
+        commit.replace(STREAMS, plan.join_per_mapping(control.streams, reached).withColumns(raised).drop("reached"))
+        return commit.publish()
+
+
+def _last_actions(changes: DataFrame, plan: FeedPlan, table: FeedTable) -> DataFrame:
+    latest = latest_per_key(merge_rows(changes, plan, table), shadow_key(table), (SEQ, POS))
+    return with_generated(latest, table).select(
+        "mapping_id",
+        SEQ,
+        POS,
+        F.when(F.col(DELETED), DELETE).otherwise("upsert").alias("action"),
+        F.lit(None).cast("array<string>").alias("changed_columns"),
+        F.struct(*map(column, table.column_names)).alias("row"),
     )
-    changes = accepted_changes(batches)
-
-    commit = snapshot.begin("resume")
-    order = stamp(snapshot.notes.get(PASS_NO, 0), F.col(SEQ), F.col(POS))
-    for table_no in changes.agg(F.collect_set("table_no")).first()[0]:
-        table = plan.tables[table_no]
-        if table.key:
-            latest = latest_per_key(merge_rows(changes, plan, table), shadow_key(table), (SEQ, POS))
-            actions = with_generated(latest, table).select(
-                "mapping_id",
-                SEQ,
-                POS,
-                F.when(F.col(DELETED), DELETE).otherwise("upsert").alias("action"),
-                F.lit(None).cast("array<string>").alias("changed_columns"),
-                F.struct(*map(column, table.column_names)).alias("row"),
-            )
-            write_changes(commit, plan, table, actions, order, F.lit(None))
-
-    reached = batches.groupBy("mapping_id").agg(F.max("watermark").alias("reached"))
-    raised = {
-        name: clock_text(F.greatest(clock_value(F.col(name)), F.col("reached")))
-        for name in ("received_watermark", "reconciled_watermark")
-    }
-    commit.replace(STREAMS, streams.join(reached, "mapping_id", "left").withColumns(raised).drop("reached"))
-    return commit.publish()

@@ -1,9 +1,10 @@
 """Deciding for each mapping whether its shadows may be published, and recording the outcome."""
 
 from dataclasses import dataclass
+from functools import lru_cache, partial
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from evenkeel.feed.control import ControlRecords
@@ -34,7 +35,7 @@ class Verdict:
     error: str | None = None
 
 
-type Verdicts = dict[str, Verdict]
+Verdicts = dict[str, Verdict]
 
 
 def judge_mappings(shadows: Shadows, plan: FeedPlan) -> Verdicts:
@@ -46,9 +47,9 @@ def judge_mappings(shadows: Shadows, plan: FeedPlan) -> Verdicts:
     definitions, repeats, absences = run_together(
         plan.spark,
         [
-            check_mappings(plan).collect,
-            _first_per_table(repeated_values(shadows, plan), "column %s holds %s more than once").collect,
-            _first_per_table(absent_parents(shadows, plan), "column %s references %s, which is absent").collect,
+            partial(_checked_definitions, plan),
+            lambda: _first_per_table(repeated_values(shadows, plan), "column %s holds %s more than once"),
+            lambda: _first_per_table(absent_parents(shadows, plan), "column %s references %s, which is absent"),
         ],
     )
     problems = {
@@ -124,7 +125,13 @@ def after_pass(control: ControlRecords, verdicts: Verdicts, plan: FeedPlan) -> C
     return ControlRecords(streams, tables)
 
 
-def _first_per_table(violations: DataFrame, wording: str) -> DataFrame:
+@lru_cache(maxsize=1)
+def _checked_definitions(plan: FeedPlan) -> list[Row]:
+    """A plan's definitions do not change from pass to pass."""
+    return check_mappings(plan).collect()
+
+
+def _first_per_table(violations: DataFrame, wording: str) -> list[Row]:
     first = F.min(F.struct("column_name", "value_text"))
     problem = F.format_string(wording, first["column_name"], first["value_text"])
-    return violations.groupBy(*_TABLE).agg(problem.alias("problem"))
+    return violations.groupBy(*_TABLE).agg(problem.alias("problem")).collect()

@@ -7,30 +7,42 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
+from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.sources.folders import Folder
 
 MAX_CONCURRENT_JOBS = 8
 
-_scratch_made: list[str] = []
+# No result depends on these settings.
+SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A reconcile pass has more generated classes than the default of 100, and repeats at every tick.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+}
+
+# What a failed read, write or Spark job raises.
+JOB_FAILURES = (Py4JJavaError, PySparkException, OSError)
+
+Result = TypeVar("Result")
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def build_session(name: str = "evenkeel") -> SparkSession:
     """A session with the settings that suit these jobs. The master comes from ``spark-submit``."""
-    rocksdb = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    settings = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.streaming.stateStore.providerClass": rocksdb,
-        "spark.ui.enabled": "false",
-    }
-    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -38,28 +50,27 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
     Only a session on a single machine may go without that setting.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = _scope.get() or spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         root = _single_machine_scratch()
-    path = f"{root.rstrip('/')}/evenkeel-{purpose}-{uuid.uuid4().hex}"
-    _scratch_made.append(path)
-    return path
+    return f"{root.rstrip('/')}/evenkeel-{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving, the scratch folders that this process made inside the block.
+    """Put the scratch paths of a block into one new folder, and remove that folder on leaving.
 
-    Results that are still lazy read from those folders, so write them out inside the block.
+    Results that are still lazy read from there, so write them out inside the block.
     """
-    first = len(_scratch_made)
+    own_folder = scratch_path(spark, "scope")
+    outer = _scope.set(own_folder)
     try:
         yield
     finally:
-        while len(_scratch_made) > first:
-            Folder(spark, _scratch_made.pop()).remove()
+        _scope.reset(outer)
+        Folder(spark, own_folder).remove()
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -69,18 +80,34 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return written.select(*rows.columns) if partition_by else written
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str = "rows") -> DataFrame:
     """Compute rows once into shared scratch space, where they outlive any executor."""
-    return write_table(rows, scratch_path(rows.sparkSession, "rows"))
+    return write_table(rows, scratch_path(rows.sparkSession, purpose))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the several actions of a block. The lineage stays, so lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
 
 
-def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side, under the caller's job group and tags."""
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions side by side, under the caller's job group, tags and scratch scope."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
 
 
+def failure_text(failure: Exception) -> str:
+    """The message of a failure without its stack trace. It may still hold passwords."""
+    text = failure.java_exception.toString() if isinstance(failure, Py4JJavaError) else str(failure)
+    return text.partition("\n\tat ")[0]
+
+
 @cache
 def _single_machine_scratch() -> str:
     folder = tempfile.mkdtemp(prefix="evenkeel-")

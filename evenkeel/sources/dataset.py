@@ -4,16 +4,19 @@ The ready-made jobs in the ``queries`` modules read this layout. Everything they
 takes DataFrames and paths, and works for any tables.
 """
 
-from datetime import UTC, datetime, timedelta
-from functools import cached_property
+from collections.abc import Iterable
+from datetime import datetime, timedelta, timezone
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from evenkeel.plans.feeds import FeedPlan, ForeignKey
-from evenkeel.sources.landing import REQUEST_SCHEMA, read_requests
-
-SOURCE = "source"
-DESTINATION = "destination"
+from evenkeel.operators.frames import with_settled
+from evenkeel.plans.copies import DESTINATION, SOURCE, CopiedTable
+from evenkeel.plans.feeds import FeedPlan
+from evenkeel.plans.tables import ForeignKey
+from evenkeel.sources.landing import read_requests
+from evenkeel.sources.log_files import LOG_SCHEMA
 
 CUSTOMERS = "public.customers"
 ORDERS = "public.orders"
@@ -23,12 +26,13 @@ PAYMENTS = "public.payments"
 
 # The shop tables, parents first, with their keys within one database.
 SHOP_KEYS = {CUSTOMERS: ("id",), ORDERS: ("id",), ORDER_ITEMS: ("order_id", "line_no")}
-SHOP_FOREIGN_KEYS = (
-    ForeignKey(CUSTOMERS, "referrer_id", CUSTOMERS, "set_null"),
-    ForeignKey(ORDERS, "customer_id", CUSTOMERS, "no_action"),
-    ForeignKey(ORDER_ITEMS, "order_id", ORDERS, "cascade"),
-)
+SHOP_GENERATED = {CUSTOMERS: {"email_length": "char_length(email)"}}
 
+REFERRER = ForeignKey(CUSTOMERS, "referrer_id", CUSTOMERS, "set_null")
+ORDER_CUSTOMER = ForeignKey(ORDERS, "customer_id", CUSTOMERS, "no_action")
+ITEM_ORDER = ForeignKey(ORDER_ITEMS, "order_id", ORDERS, "cascade")
+
+CUSTOMER_COLUMNS = ("email", "region", "status", "credit_cents", "referrer_id", "created_at", "email_length")
 ORDER_COLUMNS = (
     "customer_id",
     "order_number",
@@ -39,14 +43,46 @@ ORDER_COLUMNS = (
     "shipping_country",
     "note",
 )
+ORDER_ITEM_COLUMNS = ("product_id", "quantity", "unit_price_cents", "discount_cents")
+
+# The payments were copied in bulk. These are their comparable columns with the type on each side.
+PAYMENTS_DATABASE = "treasury"
+PAYMENT_TYPES = {
+    "attempt_no": ("int4", "int8"),
+    "captured": ("int2", "bool"),
+    "fee_rate": ("float4", "float8"),
+    "amount": ("numeric", "numeric"),
+    "payer_ref": ("uuid", "varchar"),
+    "client_ip": ("inet", "text"),
+    "details": ("json", "jsonb"),
+    "booked_at": ("timestamp", "timestamptz"),
+    "value_date": ("date", "date"),
+    "cutoff_us": ("time", "time"),
+    "tags": ("text[]", "text[]"),
+    "receipt": ("bytea", "bytea"),
+    "tender": ("pay_kind", "tender_kind"),
+    "flag_bits": ("varbit", "text"),
+}
 
-FEED_START = datetime(2026, 5, 11, tzinfo=UTC)
+FEED_START = datetime(2026, 5, 11, tzinfo=timezone.utc)
 
 # Jobs that follow the captured feed stop at each full hour; their last step (None) sees all of it.
 HOURLY_CUTOFFS = (*(FEED_START + timedelta(hours=hour) for hour in range(1, 6)), None)
 
-_PREFIXES = {SOURCE: "src", DESTINATION: "dst"}
+MAPPINGS_SCHEMA = (
+    "mapping_id string, db_name string, starting_cursor string, table_labels array<string>, "
+    "stream_state struct<source_database:string,received_watermark:string,reconciled_watermark:string,"
+    "stream_status:string>, "
+    "table_states array<struct<table_label:string,shadow_name:string,last_success_at:timestamp,"
+    "last_success_watermark:string,last_error:string>>"
+)
+CATALOG_SCHEMA = (
+    "db_name string, side string, schema_name string, table_name string, column_name string, ordinal int, "
+    "type_name string, type_args string, type_kind string, not_null boolean, collation_name string, "
+    "pk_position int, is_unique boolean, generated_as string, ref_schema string, ref_table string, on_delete string"
+)
 
+_PREFIXES = {SOURCE: "src", DESTINATION: "dst"}
 _SHOP_SCHEMAS = {
     "customers": (
         "id bigint, email string, region string, status string, credit_cents bigint, referrer_id bigint, "
@@ -62,21 +98,9 @@ _SHOP_SCHEMAS = {
     ),
 }
 _SCHEMAS = {
-    "feed_requests": REQUEST_SCHEMA,
-    "feed_mappings": (
-        "mapping_id string, db_name string, starting_cursor string, table_labels array<string>, "
-        "stream_state struct<source_database:string,received_watermark:string,reconciled_watermark:string,"
-        "stream_status:string>, "
-        "table_states array<struct<table_label:string,shadow_name:string,last_success_at:timestamp,"
-        "last_success_watermark:string,last_error:string>>"
-    ),
-    "catalog_columns": (
-        "db_name string, side string, schema_name string, table_name string, column_name string, ordinal int, "
-        "type_name string, type_args string, type_kind string, not_null boolean, collation_name string, "
-        "pk_position int, is_unique boolean, generated_as string, ref_schema string, ref_table string, "
-        "on_delete string"
-    ),
-    "service_logs": "run_id bigint, line_no int, db_name string, service string, line_text string",
+    "feed_mappings": MAPPINGS_SCHEMA,
+    "catalog_columns": CATALOG_SCHEMA,
+    "service_logs": LOG_SCHEMA,
     **{f"{prefix}_{name}": schema for prefix in _PREFIXES.values() for name, schema in _SHOP_SCHEMAS.items()},
 }
 
@@ -99,24 +123,43 @@ class Dataset:
     def requests(self) -> DataFrame:
         return read_requests(self.spark, self.path("feed_requests"))
 
+    def catalog(self) -> DataFrame:
+        return self.table("catalog_columns")
+
+    def logs(self) -> DataFrame:
+        return self.table("service_logs")
+
     @cached_property
     def plan(self) -> FeedPlan:
-        return FeedPlan(self.table("feed_mappings"), self.table("catalog_columns"))
+        return FeedPlan(self.table("feed_mappings"), self.catalog())
 
     def rows(self, side: str, label: str) -> DataFrame:
-        """One side's copy of a table."""
-        return self.table(_table_name(side, label))
+        """One side's rows of a table, over all databases and with their db_name."""
+        rows = self.table(_table_name(side, label))
+        # As a plain constant, the name would turn every join on db_name into a nested loop.
+        return with_settled(rows, db_name=F.lit(PAYMENTS_DATABASE)) if label == PAYMENTS else rows
+
+    def copied(self, label: str) -> CopiedTable:
+        """Both sides of a table."""
+        read = partial(self.rows, label=label)
+        if label == PAYMENTS:
+            return CopiedTable(label, ("payment_id",), read, types=PAYMENT_TYPES)
+        return CopiedTable(label, SHOP_KEYS[label], read, generated=SHOP_GENERATED.get(label, {}))
+
+    def shop_tables(self) -> list[CopiedTable]:
+        return [self.copied(label) for label in SHOP_KEYS]
 
-    def both_sides(self, label: str) -> tuple[DataFrame, DataFrame]:
-        return self.rows(SOURCE, label), self.rows(DESTINATION, label)
+    def all_tables(self) -> list[CopiedTable]:
+        """The tables that have rows. All others in the catalog are empty."""
+        return [*self.shop_tables(), self.copied(PAYMENTS)]
 
     def shop(self, side: str) -> dict[str, DataFrame]:
         """One side's shop tables by label."""
         return {label: self.rows(side, label) for label in SHOP_KEYS}
 
-    def shop_paths(self, side: str) -> dict[str, str]:
+    def shop_paths(self, side: str, labels: Iterable[str] = tuple(SHOP_KEYS)) -> dict[str, str]:
         """Where one side's shop tables lie, by label."""
-        return {label: self.path(_table_name(side, label)) for label in SHOP_KEYS}
+        return {label: self.path(_table_name(side, label)) for label in labels}
 
 
 def _table_name(side: str, label: str) -> str:

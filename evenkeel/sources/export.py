@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 # Spark's default formats would cut timestamps to milliseconds.
-_LOSSLESS = {
+LOSSLESS_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timeZone": "UTC",
@@ -21,9 +21,12 @@ def write_records(rows: DataFrame, path: str, folder_per: str | None = None) ->
 
     With ``folder_per`` each value of that column gets its own folder. The records still hold it.
     """
-    writer = rows.withColumn("_folder", rows[folder_per]).write.partitionBy("_folder") if folder_per else rows.write
-    writer.options(**_LOSSLESS).json(path)
-    return rows.sparkSession.read.schema(rows.schema).options(**_LOSSLESS, mode="FAILFAST").json(path).drop("_folder")
+    writer = rows.write
+    if folder_per:
+        writer = rows.withColumn("folder", rows[folder_per]).hint("rebalance", "folder").write.partitionBy("folder")
+    writer.options(**LOSSLESS_JSON).json(path)
+    reader = rows.sparkSession.read.schema(rows.schema).options(**LOSSLESS_JSON, mode="FAILFAST")
+    return reader.json(path, recursiveFileLookup=True)
 
 
 def export_table(

@@ -31,9 +31,12 @@ class Capture:
     damaged: DataFrame
 
 
-def read_requests(spark: SparkSession, path: str) -> DataFrame:
-    """Landed Parquet files of requests."""
-    return spread(spark.read.schema(REQUEST_SCHEMA).parquet(path), "request_seq")
+def read_requests(spark: SparkSession, *paths: str) -> DataFrame:
+    """Landed Parquet files of requests. A folder without any is an error, not an empty feed."""
+    requests = spark.read.schema(REQUEST_SCHEMA).parquet(*paths)
+    if not requests.inputFiles():
+        raise FileNotFoundError(f"no request files in {', '.join(paths)}")
+    return requests
 
 
 def stream_requests(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -46,7 +49,7 @@ def stream_requests(spark: SparkSession, path: str, files_per_batch: int | None
 
 def land_requests(requests: DataFrame, path: str) -> None:
     """Add requests to a landing folder, for instance to feed a capture through a streaming job."""
-    requests.write.mode("append").parquet(path)
+    spread(requests, "request_seq").write.mode("append").parquet(path)
 
 
 def split_by_arrival(requests: DataFrame, cutoffs: Sequence[datetime | None]) -> list[DataFrame]:
@@ -89,7 +92,15 @@ def read_capture(spark: SparkSession, path: str) -> Capture:
         F.col("members.body_text").alias("body"),
     )
     is_whole = F.col("request_seq").isNotNull() & F.col("received_at").isNotNull() & F.col("url_path").isNotNull()
-    return Capture(parsed.where(is_whole).drop("file_name", "line"), parsed.where(~is_whole).select("file_name", "line"))
+    origin = ("file_name", "line")
+    return Capture(parsed.where(is_whole).drop(*origin), parsed.where(~is_whole).select(*origin))
+
+
+def load_capture(spark: SparkSession, path: str, quarantine_path: str) -> DataFrame:
+    """The requests of ``read_capture``, after its damaged lines have been written to quarantine."""
+    capture = read_capture(spark, path)
+    capture.damaged.write.parquet(quarantine_path)
+    return capture.requests
 
 
 def describe_requests(requests: DataFrame) -> DataFrame:

@@ -11,16 +11,18 @@ each key. A write therefore costs as much as its changes, and writing them twice
 
 import copy
 import json
+import re
 import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from evenkeel.functions.expressions import column
 from evenkeel.operators.frames import empty_frame
 from evenkeel.operators.keyed import DELETED, latest_per_key, with_keys
 from evenkeel.session import run_together, scratch_path
@@ -126,7 +128,11 @@ class Snapshot:
         rows = self.store.spark.read.schema(schema).parquet(*paths)
         if keys is not None:
             rows = with_keys(rows, keys)
-        return latest_per_key(rows, table.key, table.order) if table.key and len(paths) > 1 else rows
+        if not table.key or len(paths) == 1:
+            return rows
+        # A segment holds each key once, so the window is small. It lets Spark prune unused columns.
+        newest_first = Window.partitionBy(*map(column, table.key)).orderBy(*map(F.desc, table.order))
+        return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
     def written_since(self, earlier: "Snapshot", name: str) -> DataFrame:
         """The latest rows among the segments that an earlier version lacks."""
@@ -146,7 +152,7 @@ class Snapshot:
 class _Write:
     table: str
     rows: DataFrame | None
-    path: str | None
+    path: str
     replaces: Sequence[str] = ()
     size: int = 0
     duration_us: int = 0
@@ -187,11 +193,9 @@ class Commit:
         self.create(name, rows.schema)
         if segments is None:
             segments = list(self.base.tables[name].segments) if name in self.base.tables else ()
-        self._writes.append(_Write(name, rows, f"{self.base.store.path}/segments/{uuid.uuid4().hex}", segments))
-
-    def truncate(self, name: str) -> None:
-        """Leave a table without rows."""
-        self._writes.append(_Write(name, None, None, list(self.base.tables[name].segments)))
+        folder = re.sub(r"[^A-Za-z0-9-]", "_", name)
+        path = f"{self.base.store.path}/tables/{folder}/{self.base.version + 1:08d}-{uuid.uuid4().hex}"
+        self._writes.append(_Write(name, rows, path, segments))
 
     def note(self, name: str, value: object) -> None:
         """Record a small JSON value, such as the last finished batch, together with the data."""
@@ -207,7 +211,7 @@ class Commit:
         store, onto = self.base.store, self.base
         if not (self._created or self._writes or self._notes):
             return onto
-        run_together(store.spark, [partial(self._run, write) for write in self._writes if write.path])
+        run_together(store.spark, [partial(self._run, write) for write in self._writes])
         while True:
             snapshot = self._applied_to(onto)
             if store.log.create_text(_version_file(snapshot.version), self._describe(snapshot)):
@@ -232,8 +236,7 @@ class Commit:
             if created_twice or not table.segments.keys() >= set(write.replaces):
                 raise ConflictError(f"another writer replaced table {write.table}")
             table.segments = {path: size for path, size in table.segments.items() if path not in write.replaces}
-            if write.path:
-                table.segments[write.path] = write.size
+            table.segments[write.path] = write.size
         return Snapshot(onto.store, onto.version + 1, tables, onto.notes | self._notes)
 
     def _describe(self, snapshot: Snapshot) -> str:

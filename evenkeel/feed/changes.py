@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from evenkeel.feed.admission import check_events
 from evenkeel.feed.messages import DELETE, UPSERT
 from evenkeel.functions.clock import clock_text
-from evenkeel.functions.expressions import any_of
+from evenkeel.functions.expressions import any_of, quoted
 from evenkeel.functions.values import join_key
 from evenkeel.functions.variants import may_mention
 from evenkeel.operators.frames import union_all
@@ -47,8 +47,8 @@ def table_changes(requests: DataFrame, plan: FeedPlan, label: str) -> DataFrame:
 
 def typed_rows(changes: DataFrame, plan: FeedPlan, table: FeedTable, *keep: Column | str) -> DataFrame:
     """The changes of one table: the ``keep`` columns, then the table's own with their names and types."""
-    values = (cell.value().alias(name) for name, cell in table.cells.items())
-    return changes.where(F.col("table_no") == plan.tables.index(table)).select(*keep, *values)
+    values = (F.expr(f"{cell.sql()} AS {quoted(name)}") for name, cell in table.cells.items())
+    return changes.where(f"table_no = {plan.tables.index(table)}").select(*keep, *values)
 
 
 def typed_rows_labelled(changes: DataFrame, plan: FeedPlan, label: str, *keep: Column | str) -> DataFrame:
@@ -59,9 +59,9 @@ def typed_rows_labelled(changes: DataFrame, plan: FeedPlan, label: str, *keep: C
 def merge_rows(changes: DataFrame, plan: FeedPlan, table: FeedTable, *keep: Column | str) -> DataFrame:
     """The changes of one table, ready to merge: mapping_id, ``SEQ``, ``POS``, ``DELETED`` and the row."""
     if table.key:
-        changes = changes.where(F.col("key").isNotNull())
-    position = (F.col("request_seq").alias(SEQ), F.col("event_pos").alias(POS))
-    return typed_rows(changes, plan, table, "mapping_id", *position, (F.col("op") == DELETE).alias(DELETED), *keep)
+        changes = changes.where("key IS NOT NULL")
+    bookkeeping = map(F.expr, (f"request_seq AS {SEQ}", f"event_pos AS {POS}", f"op = '{DELETE}' AS {DELETED}"))
+    return typed_rows(changes, plan, table, "mapping_id", *bookkeeping, *keep)
 
 
 def keyed_changes(requests: DataFrame, plan: FeedPlan, label: str) -> DataFrame:

@@ -65,7 +65,7 @@ class ControlRecords:
 
     def of_listed_tables(self, plan: FeedPlan) -> DataFrame:
         """One row per mapping and listed table with the columns of both records, null without one."""
-        return plan.listed().join(self.streams, "mapping_id", "left").join(self.tables, _TABLE_KEY, "left")
+        return plan.listed.join(self.streams, "mapping_id", "left").join(self.tables, _TABLE_KEY, "left")
 
 
 def bootstrap(store: TableStore, plan: FeedPlan, import_progress: bool = True) -> Snapshot:
@@ -91,7 +91,7 @@ def bootstrap(store: TableStore, plan: FeedPlan, import_progress: bool = True) -
     )
     name = F.concat_ws("__", F.col("mapping_id"), F.split("table_label", r"\.", 2)).alias("configured_name")
     tables = (
-        known.tables.join(plan.listed().select(*_TABLE_KEY, name), _TABLE_KEY, "full")
+        known.tables.join(plan.listed.select(*_TABLE_KEY, name), _TABLE_KEY, "full")
         .withColumn("shadow_name", F.coalesce("configured_name", "shadow_name"))
         .drop("configured_name")
     )
@@ -101,10 +101,9 @@ def bootstrap(store: TableStore, plan: FeedPlan, import_progress: bool = True) -
     return commit.publish()
 
 
-def record_watermarks(commit: Commit, messages: DataFrame) -> None:
-    """Raise each mapping's received watermark to the greatest ``watermark`` among the messages."""
-    watermarks = messages.where(F.col("watermark").isNotNull()).select("mapping_id", "watermark")
-    commit.merge(RECEIVED, watermarks, key=["mapping_id"], order=["watermark"])
+def record_watermarks(commit: Commit, greatest: DataFrame) -> None:
+    """Raise received watermarks, given at most one ``watermark`` per mapping. They never go back."""
+    commit.upsert(RECEIVED, greatest.select("mapping_id", "watermark"), key=["mapping_id"], order=["watermark"])
 
 
 def _prefer(first: DataFrame, second: DataFrame, key: list[str]) -> DataFrame:

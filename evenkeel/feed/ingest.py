@@ -1,19 +1,23 @@
 """Applying requests to the stored shadows."""
 
 from collections.abc import Collection
+from dataclasses import replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.feed.admission import check_events, one_per_request
-from evenkeel.feed.changes import CHANGE_COLUMNS, accepted_changes
+from evenkeel.feed.changes import ARRIVAL, merge_rows
 from evenkeel.feed.control import record_watermarks
-from evenkeel.feed.shadows import create_shadows, merge_into_shadow
+from evenkeel.feed.shadows import create_shadows, shadow_table
+from evenkeel.functions.expressions import first_match
 from evenkeel.operators.frames import small_frame
+from evenkeel.operators.keyed import latest_per_key
 from evenkeel.operators.lookup import Lookup
 from evenkeel.plans.feeds import FeedPlan
-from evenkeel.session import cached
+from evenkeel.session import scratch_path, scratch_scope
+from evenkeel.sources.folders import Folder
 from evenkeel.sources.landing import read_requests
 from evenkeel.sources.store import Commit, Snapshot, TableStore
 
@@ -21,7 +25,9 @@ QUARANTINE = "quarantine"
 LOADED_FILES = "loaded_files"
 
 REASON = ("stage", "error_code", "http_status", "error_pos")
-_REJECTION_BYTES = 100
+
+_REJECTED = "rejected"
+_WATERMARKS = "watermarks"
 
 
 def rejections(checked: DataFrame) -> DataFrame:
@@ -40,24 +46,19 @@ def ingest(commit: Commit, plan: FeedPlan, requests: DataFrame, labels: Collecti
     Batches may come in any order and may overlap, and the result is that of applying every request
     once in arrival order. ``labels`` restricts which shadows are kept; all of them by default.
     """
+    spark = commit.base.store.spark
     create_shadows(commit, plan)
-    accepted = F.col("accepted")
-    with cached(check_events(requests, plan).select(*CHANGE_COLUMNS, *REASON, "accepted", "watermark")) as checked:
-        busy_tables, rejected, watermarks = (
-            one_per_request(checked)
-            .agg(F.collect_set(F.when(accepted, F.col("table_no"))), F.count_if(~accepted), F.count("watermark"))
-            .first()
-        )
-        changes = accepted_changes(checked)
-        for table in (plan.tables[table_no] for table_no in sorted(busy_tables)):
-            if labels is None or table.label in labels:
-                merge_into_shadow(commit, plan, table, changes)
-        if rejected:
-            rows = quarantined(requests, Lookup(rejections(checked), rejected * _REJECTION_BYTES))
-            commit.create(QUARANTINE, rows.schema, key=["request_seq"], order=["received_at"])
-            commit.append(QUARANTINE, rows)
-        if watermarks:
-            record_watermarks(commit, checked.where(accepted))
+    with scratch_scope(spark):
+        parts = _net_effect(check_events(requests, plan), scratch_path(spark, "batch"))
+        for table_no, table in enumerate(plan.tables):
+            if str(table_no) in parts and (labels is None or table.label in labels):
+                commit.append(shadow_table(table), merge_rows(parts[str(table_no)].rows, plan, table))
+        if _WATERMARKS in parts:
+            record_watermarks(commit, parts[_WATERMARKS].rows)
+        if _REJECTED in parts:
+            rejected = parts[_REJECTED]
+            rows = quarantined(requests, replace(rejected, rows=rejected.rows.select("request_seq", *REASON)))
+            commit.upsert(QUARANTINE, rows, key=["request_seq"], order=["received_at"])
         commit.publish()
     return commit.base.store.compact()
 
@@ -75,3 +76,26 @@ def ingest_files(store: TableStore, plan: FeedPlan, path: str) -> Snapshot:
     commit = snapshot.begin("ingest")
     commit.append(LOADED_FILES, files)
     return ingest(commit, plan, read_requests(store.spark, *map(unquote, paths)))
+
+
+def _net_effect(checked: DataFrame, path: str) -> dict[str, Lookup]:
+    """Parse a batch once and reduce it in one shuffle to what has to be stored, in one folder per part.
+
+    A table's part has the last change of each key, or every event if the table has no key. The other
+    parts have each mapping's greatest watermark and one row per rejected request.
+    """
+    part = first_match((~F.col("accepted"), _REJECTED), (F.col("event_pos").isNull(), _WATERMARKS))
+    subject = first_match(
+        (~F.col("accepted"), F.array("request_seq").cast("array<string>")),
+        (F.array_size("key_columns") == 0, F.array(*ARRIVAL).cast("array<string>")),
+    )
+    rows = checked.select(
+        part.otherwise(F.col("table_no").cast("string")).alias("part"),
+        subject.otherwise(F.col("key")).alias("key"),
+        *("mapping_id", "table_no", *ARRIVAL, "op", "cells", "watermark", *REASON),
+    )
+    latest = latest_per_key(rows, ["part", "mapping_id", "key"], ["watermark", *ARRIVAL])
+    latest.write.partitionBy("part").parquet(path)
+    spark, schema = checked.sparkSession, latest.drop("part").schema
+    folders = Folder(spark, path).subfolders()
+    return {name.removeprefix("part="): Lookup.read(spark, f"{path}/{name}", schema) for name in folders}

@@ -15,7 +15,7 @@ from evenkeel.functions.clock import clock_value
 from evenkeel.functions.expressions import all_of, first_match, is_true
 from evenkeel.functions.text import matches, table_label, trim, unquote
 from evenkeel.functions.variants import ROOT, as_array, as_fields, as_object, as_string, is_object
-from evenkeel.operators.frames import spread
+from evenkeel.operators.frames import spread, with_settled
 
 UPSERT = "U"
 DELETE = "D"
@@ -58,8 +58,10 @@ def split_events(bodies: DataFrame) -> DataFrame:
     ``table_label``, ``op`` and ``commit_time``. ``entry`` holds its members as variants, ``row`` those
     of its ``after`` as texts, and ``positional_key`` the values of a key that is an array.
     """
-    entries = bodies.select("*", F.posexplode_outer("payload").alias("event_pos", "entry")).drop("body", "payload")
-    return add_steps(entries, _event_steps()).drop("source", "topic", "stated_op", "names", "stamp")
+    members, meanings, names, *conclusions = _event_steps()
+    entries = bodies.selectExpr("* EXCEPT (body, payload)", "posexplode_outer(payload) AS (event_pos, entry)")
+    # Settling also cuts the generated code in two. As one method it is too long for the JVM to compile.
+    return add_steps(with_settled(add_steps(entries, [members, meanings]), **names), conclusions)
 
 
 @cache
@@ -81,7 +83,7 @@ def _body_steps() -> Steps:
             "head": as_fields(document, "resolved", "length", path=ROOT),
             "payload": as_array(document, _EVENT_TYPE, f"{ROOT}.payload"),
         },
-        {"resolved": trim(as_string(head["resolved"])), "length": F.to_json(head["length"])},
+        {"resolved": trim(as_string(head["resolved"])), "length": variants.as_json(head["length"])},
         {"body_error": error},
         {"resolved": F.when(is_valid, F.col("resolved")), "payload": F.when(is_valid & ~is_watermark, payload)},
         {"watermark": clock_value(F.col("resolved")), "event_count": F.array_size(payload)},

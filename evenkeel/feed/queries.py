@@ -8,7 +8,7 @@ from evenkeel.feed.admission import check_events, watermark_messages
 from evenkeel.feed.changes import ARRIVAL, POS, SEQ
 from evenkeel.feed.control import ControlRecords, bootstrap, record_watermarks
 from evenkeel.feed.ingest import REASON, ingest, ingest_files, quarantined, rejections
-from evenkeel.feed.redelivery import audit_redelivery
+from evenkeel.feed.redelivery import audit_redelivery, lost_changes
 from evenkeel.feed.shadows import read_shadow
 from evenkeel.functions.clock import clock_text, clock_value
 from evenkeel.operators.frames import union_all
@@ -143,7 +143,7 @@ def received_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     messages = materialize(watermark_messages(data.requests(), data.plan))
     commit = bootstrap(TableStore.in_scratch(spark), data.plan).begin("watermarks")
-    record_watermarks(commit, messages)
+    record_watermarks(commit, messages.groupBy("mapping_id").agg(F.max("watermark").alias("watermark")))
     streams = ControlRecords.from_snapshot(commit.publish()).streams
     received = clock_text(clock_value(F.col("received_watermark"))).alias("received_watermark")
     return watermarks.watermark_progress(messages, data.plan).join(streams.select("mapping_id", received), "mapping_id")
@@ -177,6 +177,11 @@ def replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_redelivery(checked_feed(data), data.plan, ControlRecords.from_mappings(data.plan.mapping_rows))
 
 
+def unrecovered_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the rows whose newest change lies in quarantine and was never sent again."""
+    return lost_changes(checked_feed(Dataset(spark, data_dir)))
+
+
 def delivery_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per feed and table how long live changes take from commit to arrival."""
     data = Dataset(spark, data_dir)

@@ -1,4 +1,4 @@
-"""Whether delivering changes twice did any harm."""
+"""Whether delivering changes twice did any harm, and which changes were never delivered again."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from evenkeel.feed.changes import ARRIVAL, ROW, TABLE, row_changes
 from evenkeel.feed.control import ControlRecords
 from evenkeel.feed.messages import UPSERT
-from evenkeel.functions.expressions import any_of, first_match
+from evenkeel.functions.clock import clock_text
+from evenkeel.functions.expressions import any_of, first_match, is_true
+from evenkeel.functions.values import join_key
 from evenkeel.operators.frames import small_frame
 from evenkeel.plans.feeds import FeedPlan
 from evenkeel.plans.tables import FeedTable
@@ -65,6 +67,30 @@ def audit_redelivery(checked: DataFrame, plan: FeedPlan, control: ControlRecords
     )
 
 
+def lost_changes(checked: DataFrame) -> DataFrame:
+    """The keys whose newest change by commit time came only in rejected requests.
+
+    One bad event rejects its whole request. Unless the sender tries again, the shadow then stays
+    behind the source on all of that request's keys. Each key comes with the request to look for in
+    quarantine and the newest commit time that was accepted for it.
+    """
+    accepted, commit_time = F.col("accepted"), F.col("commit_time")
+    is_readable = F.col("event_error").isNull() & (F.col("source_database") == F.col("db_name"))
+    lost = F.max(F.when(~accepted, F.struct(commit_time, *ARRIVAL, "op", "error_code")))
+    keys = (
+        checked.where(is_readable & F.col("key").isNotNull() & commit_time.isNotNull())
+        .groupBy(*TABLE, "key")
+        .agg(lost.alias("lost"), F.max(F.when(accepted, commit_time)).alias("applied"))
+    )
+    return keys.where(F.col("lost").isNotNull() & ~is_true(F.col("lost.commit_time") <= F.col("applied"))).select(
+        *TABLE,
+        join_key(F.col("key")).alias("key_text"),
+        *(F.col("lost")[name].alias(name) for name in (*ARRIVAL, "op", "error_code")),
+        clock_text(F.col("lost.commit_time")).alias("commit_time"),
+        clock_text(F.col("applied")).alias("accepted_commit_time"),
+    )
+
+
 def _rows_differ(table: FeedTable) -> Column:
     """Whether two unequal rows also differ outside the columns that the destination generates."""
     if not table.mappings_by(lambda constraints: constraints.generated):

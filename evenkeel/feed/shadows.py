@@ -55,11 +55,6 @@ def create_shadows(commit: Commit, plan: FeedPlan) -> None:
     commit.note(_LAYOUTS, layouts)
 
 
-def merge_into_shadow(commit: Commit, plan: FeedPlan, table: FeedTable, changes: DataFrame) -> None:
-    """Add to a commit the upserts and deletes that a batch of changes holds for one table."""
-    commit.merge(shadow_table(table), merge_rows(changes, plan, table), shadow_key(table), (SEQ, POS))
-
-
 def read_shadows(snapshot: Snapshot, tables: Iterable[FeedTable]) -> Shadows:
     """The stored shadows of the tables."""
     return {table: snapshot.read(shadow_table(table)) for table in tables if snapshot.has_data(shadow_table(table))}

@@ -32,7 +32,7 @@ def watermark_progress(messages: DataFrame, plan: FeedPlan) -> DataFrame:
         F.count_if(advances).alias("advances"),
         F.max(F.when(advances, gap)).alias("longest_gap_us"),
     )
-    return plan.feeds().select("mapping_id").join(progress, "mapping_id", "left").fillna(0, ["messages", "advances"])
+    return plan.feeds.select("mapping_id").join(progress, "mapping_id", "left").fillna(0, ["messages", "advances"])
 
 
 def events_behind_watermark(checked: DataFrame) -> DataFrame:
@@ -71,5 +71,5 @@ def scan_completion(checked: DataFrame, plan: FeedPlan) -> DataFrame:
             F.sum(F.when(is_later, F.col("event_count"))).alias("later_events"),
         )
     )
-    feeds = plan.join_per_mapping(plan.feeds().select("mapping_id"), completions)
+    feeds = plan.join_per_mapping(plan.feeds.select("mapping_id"), completions)
     return plan.join_per_mapping(feeds, events).fillna(0, ["scan_events", "later_events"])

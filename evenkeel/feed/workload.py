@@ -22,7 +22,7 @@ _HOUR_US = 3_600_000_000
 def delivery_lag(checked: DataFrame, plan: FeedPlan) -> DataFrame:
     """Per mapping and table, the time from commit to arrival of the changes after the initial scan."""
     commit_time = F.col("commit_time")
-    cursors = plan.feeds().select("mapping_id", clock_value(F.col("starting_cursor")).alias("cursor"))
+    cursors = plan.feeds.select("mapping_id", clock_value(F.col("starting_cursor")).alias("cursor"))
     return (
         plan.join_per_mapping(accepted_changes(checked), cursors)
         .where(commit_time.isNotNull() & ~is_true(commit_time <= F.col("cursor")))

@@ -56,7 +56,7 @@ def utc_wall_time(instant: Column) -> Column:
 
 def from_utc_wall_time(wall_time: Column) -> Column:
     """The instant at which a clock in UTC shows this time."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_wall_time(), wall_time))
+    return F.timestamp_seconds((wall_time - _epoch_wall_time()).cast("decimal(19,6)"))
 
 
 def instant_text(instant: Column) -> Column:

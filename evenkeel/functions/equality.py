@@ -69,18 +69,13 @@ def comparison_for(source_type: str, destination_type: str) -> Comparison:
 def widen_float(value: Column) -> Column:
     """The double nearest to a float's shortest decimal spelling, so that 0.1 stays 0.1.
 
-    Java 17 prints some floats with more digits than they need, so shorter spellings of a long one
-    are tried first.
+    Where Java 17 prints a float with an exponent, it may use more digits than needed or not the
+    nearest last one. For those the spellings of every length are tried.
     """
-    printed = value.cast("string")
-    digits = F.length(F.btrim(F.regexp_replace(printed, r"E.*|\D", ""), F.lit("0")))
-    shorter = F.transform(
-        F.sequence(F.lit(0), F.greatest(digits - 2, F.lit(0))),
-        lambda places: F.printf(F.concat(F.lit("%."), places.cast("string"), F.lit("e")), value.cast("double")),
-    )
-    shortest = F.get(F.filter(shorter, lambda text: text.try_cast("float") == value), 0)
-    is_long = (F.length(printed) > 7) | printed.contains("E")
-    return F.coalesce(F.when(is_long, shortest), printed).try_cast("double")
+    printed, forms = value.cast("string"), F.lit([f"%.{places}e" for places in range(9)])
+    roundings = F.transform(forms, lambda form: F.printf(form, value.cast("double")))
+    shortest = F.get(F.filter(roundings, lambda text: text.try_cast("float") == value), 0)
+    return F.when(printed.contains("E"), shortest).otherwise(printed).try_cast("double")
 
 
 def canonical_decimal(value: Column) -> Column:

@@ -9,9 +9,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name for use in Spark SQL text; dots and backticks in it are ordinary characters.
+
+    Expressions that are repeated for every column of a table are written as such text, because each
+    ``Column`` operation is a round trip to the JVM and streams build their plans for every batch.
+    """
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The column with exactly this name; dots and backticks are ordinary characters."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.expr(quoted(name))
+
+
+def text_literal(text: str) -> str:
+    """A string constant in Spark SQL text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def is_among(name: str, texts: Iterable[str]) -> Column:
+    """Whether a column holds one of any number of texts."""
+    listed = ", ".join(map(text_literal, sorted(texts)))
+    return F.expr(f"{quoted(name)} IN ({listed})" if listed else "false")
 
 
 def record(**fields: Column) -> Column:
@@ -46,12 +66,8 @@ def first_match(*rules: tuple[Column, object]) -> Column:
 
 def all_matches(*rules: tuple[Column, object]) -> Column:
     """The results of all ``(condition, result)`` rules that hold, as an array in rule order."""
-    if not rules:
-        return F.array().cast("array<string>")
-    results = [F.array(F.lit(result)) for _, result in rules]
-    return F.concat(
-        *(F.slice(result, 1, F.when(holds, 1).otherwise(0)) for (holds, _), result in zip(rules, results))
-    )
+    none = F.expr("CAST(array() AS ARRAY<STRING>)")
+    return F.concat(none, *(F.when(holds, F.array(F.lit(result))).otherwise(none) for holds, result in rules))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

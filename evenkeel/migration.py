@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from evenkeel.feed.control import bootstrap
 from evenkeel.feed.ingest import ingest_files
+from evenkeel.functions.expressions import is_among
 from evenkeel.functions.text import table_label
 from evenkeel.operators.diff import row_counters
 from evenkeel.operators.frames import union_all
 from evenkeel.plans.copies import CopiedTable
 from evenkeel.plans.feeds import FeedPlan
-from evenkeel.reconcile.destination import adopt_destination, read_destination
+from evenkeel.reconcile.destination import adopt_destination
 from evenkeel.reconcile.passes import run_pass
 from evenkeel.reconcile.verdicts import passing
 from evenkeel.session import run_together, scratch_scope
@@ -51,7 +52,7 @@ def migrate(
     result = run_pass(store, plan)
 
     def compare(table: CopiedTable) -> DataFrame:
-        return row_outcomes(table.pairs(read_destination(result.after, plan, table.label)), table)
+        return row_outcomes(table.pairs(result.destination(table)), table)
 
     with scratch_scope(store.spark):
         outcomes = union_all(run_together(store.spark, [partial(compare, table) for table in tables]))
@@ -60,10 +61,10 @@ def migrate(
         commit.replace(COUNTERS, table_counters(outcomes))
         counters = commit.publish().read(COUNTERS).withColumn("table_label", table_label())
 
-    expected = plan.feeds().withColumn("table_label", F.explode(F.lit([table.label for table in tables])))
+    expected = plan.feeds.withColumn("table_label", F.explode(F.lit([table.label for table in tables])))
     return expected.join(counters, ["db_name", "table_label"], "left").select(
         "mapping_id",
         "table_label",
-        F.col("mapping_id").isin(passing(result.verdicts)).alias("reconciled"),
+        is_among("mapping_id", passing(result.verdicts)).alias("reconciled"),
         *(F.zeroifnull(name).alias(name) for name in row_counters()),
     )

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.equality import EXACT, Comparison
-from evenkeel.functions.expressions import all_matches, all_of, column, first_match, record
+from evenkeel.functions.expressions import quoted, record, text_literal
 from evenkeel.functions.values import NULL_TEXT, value_text
+from evenkeel.operators.frames import with_settled
 
 MATCHING = "matching_row"
 MISMATCHING = "mismatching_row"
@@ -26,6 +27,7 @@ def pair_rows(
     key: Sequence[str],
     columns: Mapping[str, Comparison] | Sequence[str] | None = None,
     nullable_key: Sequence[str] = (),
+    only: str | None = None,
 ) -> DataFrame:
     """One row per key on either side, from a single full outer join.
 
@@ -35,45 +37,45 @@ def pair_rows(
 
     ``columns`` defaults to all other columns of the source, compared exactly; nothing else is read.
     The key must be unique on each side, so the join spreads evenly however the data is skewed. Null
-    pairs with null only in the key columns named in ``nullable_key``.
+    pairs with null only in the key columns named in ``nullable_key``. ``only`` may name an array column
+    of the source that says for each row which of the columns count.
     """
     if columns is None:
         columns = [name for name in source.columns if name not in key]
     rules = dict(columns) if isinstance(columns, Mapping) else dict.fromkeys(columns, EXACT)
-    names = [*key, *rules]
-
-    def side(rows: DataFrame, prefix: str) -> tuple[DataFrame, dict[str, Column]]:
-        renamed = {name: f"{prefix}_{place}" for place, name in enumerate(names)}
-        selected = rows.select(F.lit(True).alias(prefix), *(column(name).alias(new) for name, new in renamed.items()))
-        return selected, {name: F.col(new) for name, new in renamed.items()}
-
-    left_rows, left = side(source, "_in_source")
-    right_rows, right = side(destination, "_in_destination")
-    same_key = all_of(
-        left[name].eqNullSafe(right[name]) if name in nullable_key else left[name] == right[name] for name in key
-    )
-    is_pair = F.col("_in_source") & F.col("_in_destination")
-    mismatching = all_matches(*((is_pair & ~rules[name].same(left[name], right[name]), name) for name in sorted(rules)))
-    doubtful = sorted(name for name, rule in rules.items() if not rule.conclusive)
-    inconclusive = all_matches(*((left[name].isNotNull() & right[name].isNotNull(), name) for name in doubtful))
-    kind = first_match(
-        (F.col("_in_destination").isNull(), MISSING),
-        (F.col("_in_source").isNull(), EXTRANEOUS),
-        (F.size("mismatching_columns") > 0, MISMATCHING),
-    ).otherwise(MATCHING)
-    return (
-        left_rows.join(right_rows, same_key, "full")
-        .select(
-            "_in_source",
-            "_in_destination",
-            *(F.coalesce(left[name], right[name]).alias(name) for name in key),
-            record(**{name: left[name] for name in rules}).alias("source"),
-            record(**{name: right[name] for name in rules}).alias("destination"),
-            mismatching.alias("mismatching_columns"),
-            inconclusive.alias("inconclusive_columns"),
-        )
-        .withColumn("kind", kind)
-        .drop("_in_source", "_in_destination")
+    left, right = ({name: f"_{side}_{place}" for place, name in enumerate([*key, *rules])} for side in "sd")
+
+    def side(rows: DataFrame, renamed: dict[str, str], *more: str) -> DataFrame:
+        return rows.selectExpr(*more, *(f"{quoted(name)} AS {new}" for name, new in renamed.items()))
+
+    def counts(name: str) -> str:
+        return f"array_contains(_only, {text_literal(name)})" if only else "true"
+
+    same_key = " AND ".join(f"{left[name]} {'<=>' if name in nullable_key else '='} {right[name]}" for name in key)
+    left_rows = side(source, left, "true AS _in_source", f"{quoted(only) if only else 'NULL'} AS _only")
+    joined = left_rows.join(side(destination, right, "true AS _in_destination"), F.expr(same_key), "full")
+
+    unequal, unjudged, by_meaning = {}, {}, {}
+    for name, rule in sorted(rules.items()):
+        same = f"{left[name]} <=> {right[name]}"
+        if rule is not EXACT:
+            same = f"_same{left[name]}"
+            by_meaning[same] = rule.same(F.col(left[name]), F.col(right[name]))
+        unequal[name] = f"NOT ({same}) AND {counts(name)}"
+        if not rule.conclusive:
+            unjudged[name] = f"isnotnull({left[name]}) AND isnotnull({right[name]}) AND {counts(name)}"
+    if by_meaning:
+        joined = with_settled(joined, **by_meaning)
+
+    differs = f"_in_source AND _in_destination AND ({' OR '.join(unequal.values()) or 'false'})"
+    return joined.selectExpr(
+        *(f"coalesce({left[name]}, {right[name]}) AS {quoted(name)}" for name in key),
+        f"struct({', '.join(f'{left[name]} AS {quoted(name)}' for name in rules)}) AS source",
+        f"struct({', '.join(f'{right[name]} AS {quoted(name)}' for name in rules)}) AS destination",
+        f"if({differs}, {_names_where(unequal)}, array()) AS mismatching_columns",
+        f"{_names_where(unjudged)} AS inconclusive_columns",
+        f"CASE WHEN _in_destination IS NULL THEN '{MISSING}' WHEN _in_source IS NULL THEN '{EXTRANEOUS}' "
+        f"WHEN {differs} THEN '{MISMATCHING}' ELSE '{MATCHING}' END AS kind",
     )
 
 
@@ -127,3 +129,9 @@ def differing_values(pairs: DataFrame, key: Sequence[str]) -> DataFrame:
         .where(F.col("column_name").isNotNull())
         .select(*key, "column_name", "kind", "source_value", "destination_value")
     )
+
+
+def _names_where(conditions: Mapping[str, str]) -> str:
+    """SQL for the array of the names whose condition holds."""
+    parts = (f", if({holds}, array({text_literal(name)}), array())" for name, holds in conditions.items())
+    return f"concat(CAST(array() AS ARRAY<STRING>){''.join(parts)})"

@@ -1,11 +1,11 @@
 """Latest row per key, lookups by key, and applying changes to a table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.expressions import all_of, column
+from evenkeel.functions.expressions import quoted
 
 DELETED = "_deleted"
 
@@ -16,11 +16,9 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **
     Every task reduces its own rows first, so a key that changes all the time reaches the shuffle
     once per task.
     """
-    others = F.struct(*(column(name) for name in rows.columns if name not in key))
-    winner = F.max_by(others, F.struct(*map(column, order))).alias("_winner")
-    grouped = rows.groupBy(*map(column, key)).agg(winner, *(total.alias(name) for name, total in totals.items()))
-    restored = (column(name) if name in key else F.col("_winner")[name].alias(name) for name in rows.columns)
-    return grouped.select(*restored, *totals)
+    winner = F.expr(f"max_by({_struct(name for name in rows.columns if name not in key)}, {_struct(order)}) AS _winner")
+    grouped = rows.groupBy(*map(quoted, key)).agg(winner, *(total.alias(name) for name, total in totals.items()))
+    return grouped.selectExpr(*(("" if name in key else "_winner.") + quoted(name) for name in rows.columns), *totals)
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -35,18 +33,27 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def newer_than(changes: DataFrame, known: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The changes that are greater in ``order`` than the known row of their key, or that have none."""
-    whole_key, position = F.struct(*map(column, key)), F.struct(*map(column, order))
-    standing = known.select(whole_key.alias("_key"), position.alias("_position"))
-    return changes.join(standing, (whole_key == F.col("_key")) & (position <= F.col("_position")), "left_anti")
+    standing = known.selectExpr(*_aliased(key), f"{_struct(order)} AS _position")
+    return changes.join(standing, F.expr(f"{_same_key(key)} AND {_struct(order)} <= _position"), "left_anti")
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The table after at most one change per key: a whole new row, or a ``DELETED`` marker."""
-    kept = without_keys(rows, changes.select(*map(column, key)))
+    kept = without_keys(rows, changes.select(*map(quoted, key)))
     return kept.unionByName(changes.where(~F.col(DELETED)).drop(DELETED), allowMissingColumns=True)
 
 
 def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    wanted = keys.toDF(*(f"_key_{place}" for place in range(len(keys.columns))))
-    same = all_of(column(name).eqNullSafe(F.col(alias)) for name, alias in zip(keys.columns, wanted.columns))
-    return rows.join(wanted, same, how)
+    return rows.join(keys.selectExpr(*_aliased(keys.columns)), F.expr(_same_key(keys.columns)), how)
+
+
+def _aliased(key: Sequence[str]) -> list[str]:
+    return [f"{quoted(name)} AS _key_{place}" for place, name in enumerate(key)]
+
+
+def _same_key(key: Sequence[str]) -> str:
+    return " AND ".join(f"{quoted(name)} <=> _key_{place}" for place, name in enumerate(key))
+
+
+def _struct(names: Iterable[str]) -> str:
+    return f"struct({', '.join(map(quoted, names))})"

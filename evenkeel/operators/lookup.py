@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from evenkeel.session import scratch_path, write_table
+from evenkeel.session import scratch_path
 from evenkeel.sources.folders import Folder
 
 HOT_KEY_SHARE = 0.001
@@ -28,8 +29,12 @@ class Lookup:
     def of(cls, rows: DataFrame) -> "Lookup":
         """Compute the rows once into scratch space, where their size can be read off."""
         path = scratch_path(rows.sparkSession, "lookup")
-        written = write_table(rows, path)
-        return cls(written, Folder(rows.sparkSession, path).size() * _GROWTH_IN_MEMORY)
+        rows.write.parquet(path)
+        return cls.read(rows.sparkSession, path, rows.schema)
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str, schema: StructType) -> "Lookup":
+        return cls(spark.read.schema(schema).parquet(path), Folder(spark, path).size() * _GROWTH_IN_MEMORY)
 
     @property
     def is_small(self) -> bool:

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from evenkeel.functions.expressions import translate
+from evenkeel.functions.expressions import is_among, translate
 from evenkeel.functions.text import table_label
 from evenkeel.functions.values import SqlType
 from evenkeel.operators.frames import small_frame
@@ -85,16 +85,18 @@ class FeedPlan:
     def listed_columns(self) -> DataFrame:
         """The destination catalog, cut down to the mapped databases and the listed labels."""
         databases = [mapping.db_name for mapping in self.mappings.values()]
-        labels = sorted({label for mapping in self.mappings.values() for label in mapping.table_labels})
+        labels = {label for mapping in self.mappings.values() for label in mapping.table_labels}
         return self.catalog.withColumn("table_label", table_label()).where(
-            (F.col("side") == "destination") & F.col("db_name").isin(databases) & F.col("table_label").isin(labels)
+            (F.col("side") == "destination") & is_among("db_name", databases) & is_among("table_label", labels)
         )
 
+    @cached_property
     def feeds(self) -> DataFrame:
         """One row per mapping: mapping_id, db_name, url_path and starting_cursor."""
         rows = (vars(mapping) | {"url_path": PATH_PREFIX + name} for name, mapping in self.mappings.items())
         return small_frame(self.spark, rows, "mapping_id string, db_name string, url_path string, starting_cursor string")
 
+    @cached_property
     def listed(self) -> DataFrame:
         """One row per mapping and listed table: mapping_id, db_name, table_label and list_position."""
         rows = (
@@ -106,7 +108,7 @@ class FeedPlan:
 
     def with_feed(self, rows: DataFrame, on: str, *columns: str) -> DataFrame:
         """Add columns of ``feeds`` to rows that have its column ``on``; null where no mapping matches."""
-        return self.join_per_mapping(rows, self.feeds().select(on, *columns), on)
+        return self.join_per_mapping(rows, self.feeds.select(on, *columns), on)
 
     def join_per_mapping(self, rows: DataFrame, facts: DataFrame, on: str = "mapping_id") -> DataFrame:
         """Left-join at most one row of facts per mapping. ``MAX_MAPPINGS`` bounds the broadcast."""

@@ -22,7 +22,7 @@ def check_mappings(plan: FeedPlan) -> DataFrame:
     )
     table = F.struct("list_position", "table_label", "has_key", F.coalesce("parents", F.array()).alias("parents"))
     per_mapping = (
-        plan.listed()
+        plan.listed
         .join(definitions, ["db_name", "table_label"], "left")
         .groupBy("mapping_id")
         .agg(F.sort_array(F.collect_list(table)).alias("tables"))

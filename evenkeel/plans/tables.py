@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from evenkeel.functions.expressions import is_among, quoted
 from evenkeel.functions.values import SqlType
 
 Rule = TypeVar("Rule", bound=Hashable)
@@ -63,8 +64,11 @@ class Cell:
     type: SqlType
     index: int
 
+    def sql(self, cells: str = "cells") -> str:
+        return f"get({cells}.{quoted(cells_field(self.type))}, {self.index})"
+
     def value(self, cells: str = "cells") -> Column:
-        return F.get(F.col(cells)[cells_field(self.type)], self.index)
+        return F.expr(self.sql(cells))
 
 
 def cells_field(sql_type: SqlType) -> str:
@@ -123,9 +127,7 @@ class FeedTable:
 
     def among(self, mapping_ids: Collection[str]) -> Column:
         """Whether a row of this table belongs to one of the mappings."""
-        if self.constraints.keys() <= set(mapping_ids):
-            return F.lit(True)
-        return F.col("mapping_id").isin(list(mapping_ids)) if mapping_ids else F.lit(False)
+        return F.lit(True) if self.constraints.keys() <= set(mapping_ids) else is_among("mapping_id", mapping_ids)
 
     def is_generated(self, name: str) -> Column:
         """Whether the destination of a row's mapping computes this column itself."""

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from evenkeel.feed.control import STREAMS, ControlRecords
 from evenkeel.feed.shadows import read_shadows
-from evenkeel.functions.expressions import literal
+from evenkeel.functions.expressions import column, is_among, literal
 from evenkeel.operators.diff import DELETE, INSERT, UPDATE
 from evenkeel.operators.frames import union_all
+from evenkeel.plans.copies import CopiedTable
 from evenkeel.plans.feeds import FeedPlan
 from evenkeel.plans.tables import FeedTable
 from evenkeel.reconcile.actions import Actions, list_actions, net_actions, planned_actions
@@ -43,9 +44,16 @@ class PassResult:
     after: Snapshot
     verdicts: Verdicts
 
-    def reconciled(self, label: str) -> list[str]:
-        """The mappings that list a table and whose pass was ok."""
-        return [mapping_id for mapping_id in passing(self.verdicts) if label in self.verdicts[mapping_id].order]
+    def destination(self, table: CopiedTable) -> DataFrame:
+        """A destination table after the pass.
+
+        Where it was reconciled, the columns that ``table`` declares as generated are computed even if
+        a database's catalog does not mark them.
+        """
+        reconciled = (name for name in passing(self.verdicts) if table.label in self.verdicts[name].order)
+        in_reconciled = is_among("db_name", (self.plan.mappings[name].db_name for name in reconciled))
+        computed = {name: F.when(in_reconciled, F.expr(sql)).otherwise(column(name)) for name, sql in table.generated.items()}
+        return read_destination(self.after, self.plan, table.label).withColumns(computed)
 
     def actions(self) -> DataFrame:
         """The inserts, updates and deletes that were published."""
@@ -72,8 +80,8 @@ def run_pass(
     more than was applied. Tables and control records are published in one commit.
 
     A full pass compares every row and so also undoes edits made by hand. An ``incremental`` pass
-    trusts that a destination still equals the shadows of its last ok pass, or is empty before its
-    first, and writes the net changes since. ``verdicts`` replaces the constraint checks.
+    trusts that a destination still equals the shadows of its last ok pass, if it has had one, and
+    writes the net changes since. ``verdicts`` replaces the constraint checks.
     """
     snapshot = store.snapshot()
     shadows = read_shadows(snapshot, plan.tables)
@@ -81,10 +89,10 @@ def run_pass(
         verdicts = judge_mappings(shadows, plan)
     succeeding = passing(verdicts)
     reconciled_versions = snapshot.notes.get(_RECONCILED_VERSIONS, {})
-    if incremental:
-        work = _net_changes(snapshot, plan, {name: reconciled_versions.get(name, 0) for name in succeeding})
-    else:
-        work = [planned_actions(shadows, read_destinations(snapshot, plan), plan, succeeding)]
+    since = {name: reconciled_versions[name] for name in succeeding if incremental and name in reconciled_versions}
+    work = _net_changes(snapshot, plan, since)
+    if in_full := [name for name in succeeding if name not in since]:
+        work.append(planned_actions(shadows, read_destinations(snapshot, plan), plan, in_full))
 
     commit = snapshot.begin("reconcile")
     pass_no = snapshot.notes.get(PASS_NO, 0) + 1

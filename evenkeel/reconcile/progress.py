@@ -18,7 +18,7 @@ from evenkeel.session import materialize
 def table_progress(control: ControlRecords, plan: FeedPlan) -> DataFrame:
     """Whether each listed table ``is_clean``: its last success was at the reconciled watermark, with no error since."""
     at_cursor = is_true(clock_value(F.col("last_success_watermark")) == F.col("cursor"))
-    records = plan.join_per_mapping(plan.listed(), control.cursors()).join(control.tables, list(TABLE), "left")
+    records = plan.join_per_mapping(plan.listed, control.cursors()).join(control.tables, list(TABLE), "left")
     return records.select(*TABLE, (at_cursor & F.col("last_error").isNull()).alias("is_clean"))
 
 
@@ -68,7 +68,7 @@ def compare_sizes(
         .agg(F.count_if(F.col("op") == UPSERT).alias("shadow_rows"))
     )
     return (
-        plan.listed()
+        plan.listed
         .join(control.tables, list(TABLE), "left")
         .join(shadow_sizes, list(TABLE), "left")
         .join(destination_sizes(destination, plan, "real_rows"), list(TABLE), "left")

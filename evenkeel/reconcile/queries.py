@@ -43,13 +43,8 @@ def reconcile_pass(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconciled_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the customers after a pass, with their generated column computed instead of copied."""
-    result = _pass_after_feed(Dataset(spark, data_dir), CUSTOMERS)
-    databases = [result.plan.mappings[mapping_id].db_name for mapping_id in result.reconciled(CUSTOMERS)]
-    computed = {
-        name: F.when(F.col("db_name").isin(databases), F.expr(expression)).otherwise(F.col(name))
-        for name, expression in dataset.SHOP_GENERATED[CUSTOMERS].items()
-    }
-    customers = read_destination(result.after, result.plan, CUSTOMERS).withColumns(computed)
+    data = Dataset(spark, data_dir)
+    customers = _pass_after_feed(data, CUSTOMERS).destination(data.copied(CUSTOMERS))
     return materialize(customers.select("db_name", "id", *dataset.CUSTOMER_COLUMNS), "customers")
 
 

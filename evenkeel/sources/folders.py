@@ -20,6 +20,9 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._path, name))
 
+    def subfolders(self) -> list[str]:
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path) if entry.isDirectory()]
+
     def size(self) -> int:
         """The bytes of all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()
@@ -27,7 +30,7 @@ class Folder:
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._new_path(self._path, name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 

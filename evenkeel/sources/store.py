@@ -18,13 +18,13 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from evenkeel.functions.expressions import column
+from evenkeel.functions.expressions import quoted
 from evenkeel.operators.frames import empty_frame
-from evenkeel.operators.keyed import DELETED, latest_per_key, with_keys
+from evenkeel.operators.keyed import DELETED, with_keys
 from evenkeel.session import run_together, scratch_path
 from evenkeel.sources.folders import Folder
 
@@ -90,7 +90,11 @@ class TableStore:
                 while kept < max_segments // 2 and sizes[kept] > sum(sizes[kept + 1 :]):
                     kept += 1
                 commit.replace(name, snapshot.latest(name, segments=paths[kept:]), paths[kept:])
-        return commit.publish()
+        try:
+            return commit.publish()
+        except ConflictError:
+            # Another writer has folded the same segments.
+            return self.snapshot()
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so the last is found by doubling steps instead of a listing."""
@@ -131,8 +135,9 @@ class Snapshot:
         if not table.key or len(paths) == 1:
             return rows
         # A segment holds each key once, so the window is small. It lets Spark prune unused columns.
-        newest_first = Window.partitionBy(*map(column, table.key)).orderBy(*map(F.desc, table.order))
-        return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+        key, newest_first = ", ".join(map(quoted, table.key)), ", ".join(f"{quoted(name)} DESC" for name in table.order)
+        aged = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {newest_first}) AS _age")
+        return aged.where("_age = 1").drop("_age")
 
     def written_since(self, earlier: "Snapshot", name: str) -> DataFrame:
         """The latest rows among the segments that an earlier version lacks."""
@@ -183,10 +188,10 @@ class Commit:
         """Add rows. For a keyed table they must hold each key at most once."""
         self.replace(name, rows, segments=())
 
-    def merge(self, name: str, changes: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
-        """Upsert changes by key. Those with a true ``DELETED`` column delete their key."""
+    def upsert(self, name: str, changes: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
+        """Add at most one change per key, creating the table if need be. A true ``DELETED`` column deletes."""
         self.create(name, changes.schema, key, order)
-        self.append(name, latest_per_key(changes, key, order))
+        self.append(name, changes)
 
     def replace(self, name: str, rows: DataFrame, segments: Sequence[str] | None = None) -> None:
         """Put rows in the place of the given segments, by default of the whole table."""

@@ -41,8 +41,7 @@ class ConvergenceStream(StreamJob):
             source = with_keys(self.table.read(SOURCE), touched.drop(SEQ, POS))
             pairs = pair_rows(source, changes.where(~F.col(DELETED)), key, self.table.comparisons(with_generated=False))
             self._add_findings(commit, touched.join(pairs, key, "left"))
-            commit.create(self.shadow_table, changes.schema, key, (SEQ, POS))
-            commit.append(self.shadow_table, changes)
+            commit.upsert(self.shadow_table, changes, key, (SEQ, POS))
             commit.publish()
 
     def open_findings(self) -> DataFrame:
@@ -53,5 +52,4 @@ class ConvergenceStream(StreamJob):
     def _add_findings(self, commit: Commit, compared: DataFrame) -> None:
         is_settled = ~is_true(F.col("kind") != MATCHING)
         findings = compared.select(*map(column, self.table.row_key), SEQ, POS, "kind", is_settled.alias(DELETED))
-        commit.create(self.findings_table, findings.schema, self.table.row_key, (SEQ, POS))
-        commit.append(self.findings_table, findings)
+        commit.upsert(self.findings_table, findings, self.table.row_key, (SEQ, POS))

@@ -28,14 +28,13 @@ class LagStream(StreamJob):
 
     def apply(self, commit: Commit, requests: DataFrame) -> None:
         counts = self._count(requests).withColumn("version", F.lit(commit.base.version + 1))
-        commit.create(self.name, counts.schema, _KEY, ["version"])
         if commit.base.has_data(self.name):
             stored = commit.base.read(self.name).drop("version")
             totals = (F.sum(name).alias(name) for name in _COUNTERS)
             greatest = (F.max(name).alias(name) for name in ("watermark", "version"))
             both = counts.unionByName(stored, allowMissingColumns=True)
             counts = both.groupBy(*_KEY).agg(*totals, *greatest).dropna(subset="version")
-        commit.append(self.name, counts)
+        commit.upsert(self.name, counts, _KEY, ["version"])
         commit.publish()
 
     def metrics(self) -> DataFrame:

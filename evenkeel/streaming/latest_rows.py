@@ -1,6 +1,7 @@
 """A feed of the current row per key, for consumers who want changes instead of a table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from evenkeel.feed.changes import POS, SEQ, keyed_changes
 from evenkeel.functions.expressions import column
@@ -10,6 +11,8 @@ from evenkeel.session import materialize, scratch_scope
 from evenkeel.sources.store import Commit, TableStore
 from evenkeel.streaming.jobs import StreamJob
 
+_BATCH_NO = "_batch_no"
+
 
 class LatestRowStream(StreamJob):
     """After each batch, emits one record for every key of a table whose last event has changed.
@@ -32,11 +35,14 @@ class LatestRowStream(StreamJob):
                 changes = materialize(changes)
                 known = commit.base.latest(self.name, keys=changes.select(*map(column, self.key)))
                 changes = newer_than(changes, known, self.key, (SEQ, POS))
-            commit.create(self.name, changes.schema, self.key, (SEQ, POS))
-            commit.append(self.name, changes)
+            batch_no = commit.base.notes.get(self.name, 0) + 1
+            commit.note(self.name, batch_no)
+            commit.upsert(self.name, changes.withColumn(_BATCH_NO, F.lit(batch_no)), self.key, (SEQ, POS))
             commit.publish()
 
     def emitted_since(self, version: int = 0) -> DataFrame:
         """The last record of each key among those emitted after a version of the store."""
-        records = self.store.snapshot().written_since(self.store.snapshot(version), self.name)
+        earlier = self.store.snapshot(version)
+        records = self.store.snapshot().written_since(earlier, self.name)
+        records = records.where(F.col(_BATCH_NO) > earlier.notes.get(self.name, 0)).drop(_BATCH_NO)
         return records.withColumnsRenamed({SEQ: "request_seq", POS: "event_pos", DELETED: "is_deleted"})

@@ -23,7 +23,7 @@ def verification_gate(plan: FeedPlan, tables: Sequence[CopiedTable]) -> DataFram
     listed = {mapping.db_name: mapping.table_labels for mapping in plan.mappings.values()}
     labels = literal(listed, "map<string,array<string>>")[F.col("db_name")]
     catalog = plan.catalog.where(F.col("db_name").isin(list(listed)))
-    totals = verify(catalog, tables, F.array_contains(labels, table_label())).per_database(plan.feeds())
+    totals = verify(catalog, tables, F.array_contains(labels, table_label())).per_database(plan.feeds)
     counts = plan.with_feed(totals, "db_name", "mapping_id").select(
         "mapping_id",
         F.size(labels).cast("bigint").alias("tables_expected"),

@@ -28,9 +28,9 @@ from evenkeel.sources.store import TableStore
 from evenkeel.verify import catalog, gates, keys, moving, outcomes, repair, scans
 from evenkeel.verify.catalog import TABLE_NAME
 from evenkeel.verify.databases import FINDING_COUNTERS, verify
-from evenkeel.verify.digests import table_digests
+from evenkeel.verify.digests import compare_digests, table_digests
 from evenkeel.verify.jobs import request_stop, run_job
-from evenkeel.verify.shards import Shards, read_sharded
+from evenkeel.verify.shards import SHARD, Shards, read_sharded
 
 SHARD_COUNT = 8
 
@@ -103,6 +103,18 @@ def mismatch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select("db_name", "tables_verified", "tables_with_data", *FINDING_COUNTERS, any_finding, "affected_tables")
 
 
+def verify_row_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the row counters of a full verification for every table that holds rows."""
+    data = Dataset(spark, data_dir)
+    return verify(data.catalog(), data.all_tables()).counters()
+
+
+def mismatches_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count a verification's mismatches per column, to tell one badly copied column from scattered drift."""
+    data = Dataset(spark, data_dir)
+    return verify(data.catalog(), data.all_tables()).per_column()
+
+
 def verify_job_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one job over what a request selects, with a verdict per database and overall."""
     data = Dataset(spark, data_dir)
@@ -191,7 +203,7 @@ def verify_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def count(run_no: int) -> DataFrame:
         pairs = table.pairs(shadow.before(dataset.HOURLY_CUTOFFS[run_no - 1]), with_generated=False)
-        return data.plan.feeds().select("db_name").join(count_pairs(pairs, "db_name"), "db_name", "left").fillna(0)
+        return data.plan.feeds.select("db_name").join(count_pairs(pairs, "db_name"), "db_name", "left").fillna(0)
 
     return moving.verify_repeatedly(TableStore.in_scratch(spark), len(dataset.HOURLY_CUTOFFS), count)
 
@@ -282,6 +294,14 @@ def snapshot_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_digests(Dataset(spark, data_dir).shop_tables())
 
 
+def shard_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the key ranges in which the order items differ from digests alone, without joining any rows."""
+    table = Dataset(spark, data_dir).copied(ORDER_ITEMS)
+    shards = Shards.equal_width(table.read(SOURCE), "order_id", SHARD_COUNT)
+    compared = compare_digests(*(shards.place(table.read(side)) for side in SIDES), SHARD)
+    return compared.select(*SHARD, "source_rows", "destination_rows", "is_equal")
+
+
 def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the declared key of ``lineitem`` identifies its rows, and write a finding if not."""
     problems = materialize(keys.key_problems(Dataset(spark, data_dir).table("lineitem"), ["l_orderkey", "l_linenumber"]))

@@ -102,7 +102,8 @@ def _verify(spark: SparkSession, args: argparse.Namespace) -> int:
     """Compare source and destination, and write findings, counters and verdicts."""
     data = Dataset(spark, args.data)
     request = JobRequest.from_json(json.loads(args.request.read_text()) if args.request else {})
-    return _verdict(run_job(request, data.catalog(), data.all_tables(), args.out, args.waves), f"status <> '{SUCCEEDED}'")
+    result = run_job(request, data.catalog(), data.all_tables(), args.out, args.waves)
+    return _verdict(result, f"status <> '{SUCCEEDED}'")
 
 
 def _stop(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from evenkeel.functions.clock import from_utc_wall_time, utc_wall_time
-from evenkeel.functions.equality import canonical_number
+from evenkeel.functions.equality import canonical_decimal
 from evenkeel.functions.expressions import column, first_match, record
 from evenkeel.functions.text import matches
 from evenkeel.functions.values import PLAIN_DECIMAL, SqlType, value_text
@@ -71,7 +71,7 @@ def _fate(rows: DataFrame, name: str, target: SqlType) -> Column:
     restored = _cast(after, target.spark_type, held_as)
     is_kept = restored == before
     if isinstance(held_as, T.StringType) and isinstance(target.spark_type, T.DecimalType):
-        is_kept |= canonical_number(restored) == canonical_number(before)
+        is_kept |= canonical_decimal(restored) == canonical_decimal(before)
     return first_match((before.isNull(), "null"), (after.isNull(), "lost"), (is_kept, "kept")).otherwise("changed")
 
 

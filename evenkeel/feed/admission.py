@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from evenkeel.feed.messages import DELETE, UPSERT, Steps, add_steps, read_bodies, split_events
 from evenkeel.functions.expressions import all_of, first_match, record
-from evenkeel.functions.text import table_label
 from evenkeel.functions.values import SqlType, value_text
 from evenkeel.functions.variants import as_json, as_object, may_mention, restore_numbers
 from evenkeel.operators.frames import small_frame, with_settled

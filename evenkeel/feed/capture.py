@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from evenkeel.feed.messages import parse_bodies
 from evenkeel.functions.expressions import first_match, is_true, let, record
 from evenkeel.functions.variants import ROOT, as_array, as_fields, as_string, has_member
-from evenkeel.operators.running import slice_number
+from evenkeel.operators.running import SLICE, with_slices
 
 _ENTRY_FIELDS = ("topic", "op", "resolved", "after", "before")
 
@@ -42,14 +42,8 @@ def audit_deliveries(requests: DataFrame) -> DataFrame:
     """
     seq, status = F.col("request_seq"), F.col("reply_status")
     succeeded = is_true(status.between(200, 299))
-    attempts = requests.select(
-        F.unhex(F.sha2("body", 256)).alias("body_hash"),
-        "url_path",
-        slice_number(requests, ["request_seq"]).alias("slice"),
-        "request_seq",
-        "reply_status",
-    )
-    pieces = attempts.groupBy("body_hash", "url_path", "slice").agg(
+    attempts = with_slices(requests, ["request_seq"]).withColumn("body_hash", F.unhex(F.sha2("body", 256)))
+    pieces = attempts.groupBy("body_hash", "url_path", SLICE).agg(
         F.min(seq).alias("first_seq"),
         F.max(seq).alias("last_seq"),
         F.count("*").alias("attempts"),
@@ -62,7 +56,7 @@ def audit_deliveries(requests: DataFrame) -> DataFrame:
         F.min("first_seq").alias("first_seq"),
         F.max("last_seq").alias("last_seq"),
         F.sum("attempts").alias("attempts"),
-        _joined_in_order(F.col("slice"), F.col("statuses")).alias("statuses"),
+        _joined_in_order(F.col(SLICE), F.col("statuses")).alias("statuses"),
         F.sum("successes").alias("successes"),
         is_true(F.min("first_failure") < F.max("last_success")).alias("recovered"),
     )

@@ -48,7 +48,7 @@ def table_changes(requests: DataFrame, plan: FeedPlan, label: str) -> DataFrame:
 def typed_rows(changes: DataFrame, plan: FeedPlan, table: FeedTable, *keep: Column | str) -> DataFrame:
     """The changes of one table: the ``keep`` columns, then the table's own with their names and types."""
     values = (F.expr(f"{cell.sql()} AS {quoted(name)}") for name, cell in table.cells.items())
-    return changes.where(f"table_no = {plan.tables.index(table)}").select(*keep, *values)
+    return changes.where(plan.is_of(table)).select(*keep, *values)
 
 
 def typed_rows_labelled(changes: DataFrame, plan: FeedPlan, label: str, *keep: Column | str) -> DataFrame:

@@ -37,8 +37,9 @@ def batch_routes(checked: DataFrame) -> DataFrame:
         "error_code": F.when(has_no_route, F.col("error_code")),
         "error_pos": F.when(has_no_route, F.col("error_pos")),
     }
-    batches = checked.where(F.col("event_pos").isNotNull()).withColumns(route).groupBy("request_seq", "mapping_id", *route)
-    return batches.agg(F.count("event_error").alias("unreadable")).where("unreadable = 0").drop("unreadable")
+    events = checked.where(F.col("event_pos").isNotNull()).withColumns(route)
+    batches = events.groupBy("request_seq", "mapping_id", *route).agg(F.count("event_error").alias("unreadable"))
+    return batches.where("unreadable = 0").drop("unreadable")
 
 
 def refused_values(checked: DataFrame) -> DataFrame:

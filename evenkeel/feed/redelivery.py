@@ -40,7 +40,7 @@ def audit_redelivery(checked: DataFrame, plan: FeedPlan, control: ControlRecords
     differs = first_match(
         (F.col("row_with").eqNullSafe(F.col("row_without")), False),
         (F.col("row_with").isNull() | F.col("row_without").isNull(), True),
-        *((F.col("table_no") == table_no, _rows_differ(table)) for table_no, table in enumerate(plan.tables)),
+        *((plan.is_of(table), _rows_differ(table)) for table in plan.tables),
     )
     tables = keys.groupBy(*TABLE).agg(
         F.sum("events").alias("event_count"),

@@ -7,7 +7,8 @@ WITH entries AS (
     FROM entries WHERE json_type(entry) = 'OBJECT'
 ), marks AS (
     SELECT url_path, request_seq, 'requests' AS measure, '' AS item FROM feed_requests
-    UNION ALL SELECT url_path, request_seq, 'header', unnest(list_distinct([h.name FOR h IN headers])) FROM feed_requests
+    UNION ALL SELECT url_path, request_seq, 'header', unnest(list_distinct([h.name FOR h IN headers]))
+    FROM feed_requests
     UNION ALL SELECT url_path, request_seq, 'kind', 'resolved' FROM parsed_requests WHERE json_exists(doc, '$.resolved')
     UNION ALL SELECT url_path, request_seq, 'entries', '' FROM entries
     UNION ALL

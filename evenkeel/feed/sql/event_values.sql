@@ -3,7 +3,8 @@
 WITH given AS (
     SELECT request_seq, event_pos, mapping_id, table_label, op, key_type, column_name, type_name, not_null, key_no,
            generated_as,
-           json_extract_string(entry, if(key_type = 'ARRAY', '/key/' || (key_no - 1), '/key/' || column_name)) AS in_key,
+           json_extract_string(entry, if(key_type = 'ARRAY', '/key/' || (key_no - 1), '/key/' || column_name))
+               AS in_key,
            json_extract_string(entry, '/after/' || column_name) AS in_row,
            if(op = 'U', in_row, in_key) AS text
     FROM event_routes JOIN listed_columns USING (mapping_id, table_label)

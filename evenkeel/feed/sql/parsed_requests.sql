@@ -16,7 +16,8 @@ WITH documents AS (
                 WHEN json_type(doc, '$.length') IS DISTINCT FROM 'UBIGINT' THEN 'missing_length'
                 WHEN (doc ->> '$.length') <> json_array_length(doc, '$.payload')::VARCHAR THEN 'length_mismatch'
                 WHEN json_array_length(doc, '$.payload') = 0 THEN 'empty_payload' END AS error_code,
-           CASE WHEN error_code IS NOT NULL THEN 'invalid' WHEN stated IS NULL THEN 'row_batch' ELSE 'resolved' END AS kind
+           CASE WHEN error_code IS NOT NULL THEN 'invalid' WHEN stated IS NULL THEN 'row_batch' ELSE 'resolved' END
+               AS kind
     FROM documents
 )
 SELECT *, CASE WHEN kind = 'resolved' THEN stated END AS resolved,

@@ -1,7 +1,8 @@
 -- uses: accepted_events, listed_columns, bootstrap_tracking
 WITH marked AS (
     SELECT *, commit_time IS NOT NULL
-              AND arrival > min(arrival) OVER (PARTITION BY mapping_id, table_label, key_text, op, commit_time) AS is_repeat
+              AND arrival > min(arrival) OVER (PARTITION BY mapping_id, table_label, key_text, op, commit_time)
+                  AS is_repeat
     FROM accepted_events WHERE key_text IS NOT NULL
 ), keys AS (
     SELECT mapping_id, table_label, key_text, count(*) AS events, count(*) FILTER (is_repeat) AS repeats,

@@ -1,7 +1,8 @@
 -- The events of requests that are accepted, or would be if a batch could mix tables.
 -- uses: event_routes, event_values, refused_values
 WITH decoded AS (
-    SELECT request_seq, event_pos, map(list(column_name ORDER BY column_name), list(value ORDER BY column_name)) AS cells,
+    SELECT request_seq, event_pos,
+           map(list(column_name ORDER BY column_name), list(value ORDER BY column_name)) AS cells,
            list(value ORDER BY column_name) FILTER (generated_as IS NULL) AS stored_values,
            list(value ORDER BY key_no) FILTER (key_no IS NOT NULL) AS key_values
     FROM event_values GROUP BY ALL

@@ -14,6 +14,7 @@ from evenkeel.functions.variants import JSON_STRING, parse_document
 
 _JSON_TOKEN = rf'{JSON_STRING}|-?\d[\d.eE+-]*+|[^"\d-]++'
 _NUMBER_PARTS = r"^[+-]?(\d+)\.?(\d*)[eE]?([+-]?\d*)"
+_INEXACT_NUMBER = r"\d(?:[eE][+-]?\d++(?:[\s,\]}]|$)|[\d.]{37})"
 _BIT_TYPES = {"bit", "varbit"}
 _JSON_TYPES = {"json", "jsonb"}
 
@@ -48,9 +49,9 @@ def comparison_for(source_type: str, destination_type: str) -> Comparison:
     if source_type.endswith("[]") and destination_type.endswith("[]"):
         return _elementwise(comparison_for(source_type[:-2], destination_type[:-2]))
     if _JSON_TYPES.intersection(pair):
-        return _by_spelling(canonical_json)
+        return Comparison(same_json)
     if pair == ("numeric", "numeric"):
-        return _by_spelling(canonical_decimal)
+        return Comparison(_same_decimal)
     if (source_type in _BIT_TYPES) != (destination_type in _BIT_TYPES):
         return Comparison(lambda left, right: left.isNull() == right.isNull(), conclusive=False)
     if pair == ("int2", "bool"):
@@ -81,28 +82,37 @@ def widen_float(value: Column) -> Column:
 def canonical_decimal(value: Column) -> Column:
     """One spelling for all plain decimal texts of the same number; null for other texts."""
     text = value.cast("string")
-    return F.when(matches(text, PLAIN_DECIMAL), canonical_number(text))
+    pointed = F.when(text.contains("."), F.rtrim(text, F.lit("0"))).otherwise(F.concat(text, F.lit(".")))
+    return F.when(matches(text, PLAIN_DECIMAL), F.regexp_replace(pointed, r"^(?:\+|-(?=0*\.$)|(-))?0*", "$1"))
 
 
-def canonical_json(text: Column) -> Column:
-    """One spelling for all texts of the same JSON value; null for a text that is not JSON.
+def same_json(left: Column, right: Column) -> Column:
+    """Whether two texts are equal, or spell the same JSON value.
 
-    Numbers become marked strings before Spark sorts the members and undoes the escapes, so that
-    they keep any number of digits. Real strings get another mark and cannot be mistaken for them.
+    Spark sorts members, undoes escapes and holds numbers exactly unless they have an exponent or very
+    many digits. Only texts that may have such a number take the slower way.
     """
+    may_lose_digits = left.rlike(_INEXACT_NUMBER) | right.rlike(_INEXACT_NUMBER)
+    plain = [F.to_json(parse_document(text, keep_spellings=False)) for text in (left, right)]
+    same_value = F.when(may_lose_digits, _exact_json(left) == _exact_json(right)).otherwise(plain[0] == plain[1])
+    return left.eqNullSafe(right) | is_true(same_value)
+
+
+def _exact_json(text: Column) -> Column:
+    """Numbers become marked strings before parsing. Real strings get another mark, to tell them apart."""
 
     def mark(token: Column) -> Column:
         return (
             F.when(token.startswith('"'), F.overlay(token, F.lit('"s'), 1, 1))
-            .when(token.rlike(r"^-?\d"), F.concat(F.lit('"n'), canonical_number(token), F.lit('"')))
+            .when(token.rlike(r"^-?\d"), F.concat(F.lit('"n'), _canonical_number(token), F.lit('"')))
             .otherwise(token)
         )
 
     marked = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_JSON_TOKEN), 0), mark), "")
-    return F.when(parse_document(text).isNotNull(), F.to_json(F.try_parse_json(marked)))
+    return F.when(parse_document(text, keep_spellings=False).isNotNull(), F.to_json(F.try_parse_json(marked)))
 
 
-def canonical_number(text: Column) -> Column:
+def _canonical_number(text: Column) -> Column:
     """Sign, significant digits and the power of ten that goes with the last of them."""
     whole, fraction, exponent = (F.regexp_extract(text, _NUMBER_PARTS, group) for group in (1, 2, 3))
 
@@ -115,8 +125,9 @@ def canonical_number(text: Column) -> Column:
     return let(F.rtrim(F.concat(whole, fraction), F.lit("0")), spell)
 
 
-def _by_spelling(canonical: Callable[[Column], Column]) -> Comparison:
-    return Comparison(lambda left, right: left.eqNullSafe(right) | is_true(canonical(left) == canonical(right)))
+def _same_decimal(left: Column, right: Column) -> Column:
+    same_text = left.cast("string").eqNullSafe(right.cast("string"))
+    return same_text | is_true(canonical_decimal(left) == canonical_decimal(right))
 
 
 def _elementwise(items: Comparison) -> Comparison:

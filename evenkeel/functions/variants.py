@@ -32,19 +32,22 @@ def allow_repeated_members(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_document(text: Column) -> Column:
+def parse_document(text: Column, keep_spellings: bool = True) -> Column:
     """A variant with the text's JSON value at path ``ROOT``; null unless the text is exactly one value.
 
     The text is parsed as the first element of an array. The mark that follows it is found as the
-    second element only if nothing else came after the value. The few documents with a fragile
-    number are parsed again, with each such number carried as ``[mark, "its spelling"]``.
+    second element only if nothing else came after the value. With ``keep_spellings``, the few
+    documents that hold a fragile number are parsed again with it written as ``[mark, "spelling"]``.
     """
     enclosed = F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":0}}]'))
-    verbatim = F.try_parse_json(F.regexp_replace(enclosed, _UP_TO_FRAGILE_NUMBER, f'$1["{_MARK}","$2"]'))
 
     def checked(document: Column) -> Column:
-        may_be_respelled = F.schema_of_variant(document).rlike("DECIMAL|DOUBLE|VARIANT")
-        return F.when(has_member(document, f"$[1].{_MARK}"), F.when(may_be_respelled, verbatim).otherwise(document))
+        is_one_value = has_member(document, f"$[1].{_MARK}")
+        if keep_spellings:
+            verbatim = F.try_parse_json(F.regexp_replace(enclosed, _UP_TO_FRAGILE_NUMBER, f'$1["{_MARK}","$2"]'))
+            may_be_respelled = F.schema_of_variant(document).rlike("DECIMAL|DOUBLE|VARIANT")
+            document = F.when(may_be_respelled, verbatim).otherwise(document)
+        return F.when(is_one_value, document)
 
     return let(F.try_parse_json(enclosed), checked)
 

@@ -8,7 +8,7 @@ from evenkeel.functions.clock import parse_instant
 from evenkeel.functions.expressions import any_of, let
 from evenkeel.functions.text import trim
 from evenkeel.functions.variants import ROOT, as_array, as_integer, as_string
-from evenkeel.operators.frames import with_settled
+from evenkeel.operators.frames import spread, with_settled
 
 LINE = ("run_id", "line_no")
 
@@ -25,9 +25,10 @@ def read_records(lines: DataFrame, members: tuple[str, ...], wanted: Column, clu
     """
     variants.allow_repeated_members(lines.sparkSession)
     text = F.col("line_text")
-    candidates = lines.where(any_of(variants.may_mention(text, clue) for clue in clues))
+    candidates = spread(lines.where(any_of(variants.may_mention(text, clue) for clue in clues)), *LINE)
     read_from = {name: name.removeprefix(_PRESENCE) for name in members}
-    fields = variants.as_fields(variants.parse_document(trim(text)), *dict.fromkeys(read_from.values()), path=ROOT)
+    document = variants.parse_document(trim(text), keep_spellings=False)
+    fields = variants.as_fields(document, *dict.fromkeys(read_from.values()), path=ROOT)
     values = {name: _read_member(name, F.col("fields")[member]) for name, member in read_from.items()}
     records = with_settled(candidates.withColumn("fields", fields), **values).where(wanted)
     return records.select(*LINE, "db_name", *members).distinct()

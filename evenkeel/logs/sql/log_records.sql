@@ -5,7 +5,8 @@ documents AS (
 ), members AS (
     SELECT *, [CASE WHEN json_type(doc, '/' || name) = 'VARCHAR' THEN json_extract_string(doc, '/' || name) END
                FOR name IN ['type', 'table_schema', 'table_name', 'message', 'stage', 'outcome', 'time']] AS texts,
-           [CASE WHEN json_type(doc, '/' || name) LIKE '%BIGINT' THEN TRY_CAST(json_extract_string(doc, '/' || name) AS BIGINT) END
+           [CASE WHEN json_type(doc, '/' || name) LIKE '%BIGINT'
+               THEN TRY_CAST(json_extract_string(doc, '/' || name) AS BIGINT) END
             FOR name IN ['num_truth_rows', 'num_success', 'num_missing', 'num_mismatch', 'num_extraneous',
                          'num_column_mismatch', 'num_rows', 'duration_us']] AS numbers
     FROM documents WHERE json_type(doc) = 'OBJECT'
@@ -16,7 +17,8 @@ SELECT run_id, line_no, db_name, service, texts[1] AS type, texts[2] AS table_sc
        make_timestamp(epoch_us(TRY_CAST(regexp_extract(texts[7], '^\d{4}-\d\d-\d\d[T ]\d\d:\d\d.*')
            || if(regexp_matches(texts[7], ':.*[Z+-]'), '', 'Z') AS TIMESTAMPTZ))) AS logged_at,
        numbers[1] AS num_truth_rows, numbers[2] AS num_success, numbers[3] AS num_missing, numbers[4] AS num_mismatch,
-       numbers[5] AS num_extraneous, numbers[6] AS num_column_mismatch, numbers[7] AS num_rows, numbers[8] AS duration_us,
+       numbers[5] AS num_extraneous, numbers[6] AS num_column_mismatch, numbers[7] AS num_rows,
+       numbers[8] AS duration_us,
        CASE WHEN list_distinct(json_type(doc, '$.primary_key[*]')) = ['VARCHAR']
             THEN json_extract_string(doc, '$.primary_key[*]') END AS primary_key
 FROM members

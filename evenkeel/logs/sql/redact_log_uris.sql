@@ -9,7 +9,8 @@ WITH pieces AS (
 )
 SELECT run_id, line_no,
        coalesce(array_to_string([
-           uri.head || regexp_replace(uri.query, '(^\?|&)(password|pass|passwd|pwd|sslpassword)=[^&]*', '\1\2=redacted', 'g')
+           uri.head || regexp_replace(uri.query, '(^\?|&)(password|pass|passwd|pwd|sslpassword)=[^&]*',
+               '\1\2=redacted', 'g')
                     || uri.fragment FOR uri IN uris], ''), line_text) AS redacted_text,
        coalesce(redacted_text <> line_text, false) AS changed
 FROM users_masked

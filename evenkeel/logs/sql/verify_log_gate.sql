@@ -4,11 +4,13 @@ WITH reports AS (
            TRY_CAST(regexp_extract(message, '\(shard (\d+)/(\d+)\)$', 2) AS HUGEINT) AS shard_count
     FROM log_records WHERE service = 'verify' AND type = 'summary' AND table_label IS NOT NULL
 ), shards AS (
-    FROM reports WHERE shard_no IS NOT NULL QUALIFY line_no = max(line_no) OVER (PARTITION BY run_id, table_label, shard_no)
+    FROM reports WHERE shard_no IS NOT NULL
+    QUALIFY line_no = max(line_no) OVER (PARTITION BY run_id, table_label, shard_no)
 ), tables AS (
     SELECT run_id, table_label, sum(num_truth_rows) AS checked,
            sum(list_sum([num_missing, num_mismatch, num_extraneous, num_column_mismatch])) AS differing,
-           list_has_all(list(if(starts_with(message, 'finished'), shard_no, 0)), generate_series(1, max(shard_count)::BIGINT))
+           list_has_all(list(if(starts_with(message, 'finished'), shard_no, 0)),
+               generate_series(1, max(shard_count)::BIGINT))
                AS is_finished
     FROM shards GROUP BY ALL
 ), runs AS (

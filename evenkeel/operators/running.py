@@ -15,6 +15,8 @@ ROWS_PER_SLICE = 2_000_000
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 20
 
+SLICE = "_slice"
+
 
 def running_sums(
     rows: DataFrame,
@@ -57,26 +59,19 @@ def cut_points(rows: DataFrame, order: Sequence[str], pieces: int, sample_share:
     return F.from_json(F.lit(cuts), ArrayType(keys.schema)), count
 
 
-def cuts_at_or_below(key: Column, cuts: Column, count: int) -> Column:
-    """How many of at most ``count`` sorted cuts are not above the key, by binary search."""
-    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(count, 1).bit_length()))))
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda found, stride: F.when(F.get(cuts, found + stride - 1) <= key, found + stride).otherwise(found),
-    )
-
-
-def slice_number(rows: DataFrame, order: Sequence[str]) -> Column:
-    """An expression that never decreases along ``order`` and splits the rows about evenly.
+def with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add the column ``SLICE``, which never decreases along ``order`` and splits the rows about evenly.
 
-    The cuts are fixed before the expression is used, so a task that is run again puts every row
-    into the same slice.
+    The cuts are fixed beforehand, so a task that is run again puts every row into the same slice.
     """
     total = rows.count()
     slices = min(MAX_SLICES, max(4 * rows.sparkSession.sparkContext.defaultParallelism, total // ROWS_PER_SLICE))
     cuts, count = cut_points(rows, order, slices, slices * SAMPLES_PER_SLICE / max(total, 1))
-    return cuts_at_or_below(F.struct(*order), cuts, count)
+    # A binary search, one projection per step so that it stays in generated code.
+    rows, found, key = rows.withColumn(SLICE, F.lit(0)), F.col(SLICE), F.struct(*order)
+    for stride in (1 << bit for bit in reversed(range(count.bit_length()))):
+        rows = rows.withColumn(SLICE, found + F.when(F.get(cuts, found + (stride - 1)) <= key, stride).otherwise(0))
+    return rows
 
 
 def _add(left: Column, right: Column) -> Column:
@@ -93,11 +88,11 @@ def _accumulate(
     combine: Callable[[Column, Column], Column],
     last_row: int,
 ) -> DataFrame:
-    sliced = rows.withColumn("_slice", slice_number(rows, [*group, *order]) if slices is None else slices)
-    part = ["_slice", *group]
+    sliced = with_slices(rows, [*group, *order]) if slices is None else rows.withColumn(SLICE, slices)
+    part = [SLICE, *group]
 
     totals = sliced.groupBy(*part).agg(*(aggregate(value).alias(name) for name, value in values.items()))
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(
         F.struct(*part).alias("_part"),
         F.count("*").over(earlier).alias("_earlier"),
@@ -109,4 +104,4 @@ def _accumulate(
     inside = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
     results = {name: combine(F.col("_carried")[name], aggregate(value).over(inside)) for name, value in values.items()}
     joined = sliced.join(carried, F.struct(*part) == F.col("_part"), "left")
-    return joined.withColumns(results).drop("_slice", "_part", "_carried")
+    return joined.withColumns(results).drop(SLICE, "_part", "_carried")

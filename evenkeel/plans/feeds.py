@@ -78,6 +78,10 @@ class FeedPlan:
             return tables
         raise LookupError(f"no mapping lists a destination table {label}")
 
+    def is_of(self, table: FeedTable) -> Column:
+        """Whether a routed event belongs to the table."""
+        return F.expr(f"table_no = {self.tables.index(table)}")
+
     def key_of(self, label: str) -> tuple[str, ...]:
         """The primary key that most destinations give a table."""
         return max(self.require_tables(label), key=lambda table: len(table.constraints)).key
@@ -94,7 +98,8 @@ class FeedPlan:
     def feeds(self) -> DataFrame:
         """One row per mapping: mapping_id, db_name, url_path and starting_cursor."""
         rows = (vars(mapping) | {"url_path": PATH_PREFIX + name} for name, mapping in self.mappings.items())
-        return small_frame(self.spark, rows, "mapping_id string, db_name string, url_path string, starting_cursor string")
+        ddl = "mapping_id string, db_name string, url_path string, starting_cursor string"
+        return small_frame(self.spark, rows, ddl)
 
     @cached_property
     def listed(self) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from contextlib import suppress
 from graphlib import CycleError, TopologicalSorter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +39,9 @@ def table_levels(catalog: DataFrame, max_references_per_task: int = MAX_REFERENC
     if oversized.rows.isEmpty():
         depths = _depths_within_tasks(edges)
     else:
-        sized, is_small = oversized.join_to(edges, _DATABASE, "left"), F.col("count").isNull()
-        depths = _depths_within_tasks(sized.where(is_small)).unionByName(longest_paths(sized.where(~is_small), _DATABASE))
+        sized = oversized.join_to(edges, _DATABASE, "left")
+        small, large = sized.where("count IS NULL"), sized.where("count IS NOT NULL")
+        depths = _depths_within_tasks(small).unionByName(longest_paths(large, _DATABASE))
 
     node = ["db_name", "node"]
     parent_counts = edges.groupBy(*node).agg(F.count("*").cast("int").alias("parent_count"))
@@ -62,17 +64,18 @@ def row_levels(rows: DataFrame, group: Sequence[str], key: str, reference: str)
 
 
 def _depths_within_tasks(edges: DataFrame) -> DataFrame:
-    def waves(references):
+    # As an inner function this travels with the job, so executors need not have the package installed.
+    def waves(references: pa.Table) -> pa.Table:
         graph = TopologicalSorter()
-        for node, parent in zip(references.node, references.parent):
-            graph.add(tuple(node), tuple(parent))
+        for reference in references.to_pylist():
+            graph.add(tuple(reference["node"]), tuple(reference["parent"]))
         with suppress(CycleError):
             graph.prepare()
-        depths = {}
+        db_name, placed = references["db_name"][0].as_py(), []
         for depth, ready in enumerate(iter(graph.get_ready, ())):
-            depths.update(dict.fromkeys(ready, depth))
+            placed += ({"db_name": db_name, "node": node, "depth": depth} for node in ready)
             graph.done(*ready)
-        nodes = references.node.map(tuple)
-        return references.assign(depth=nodes.map(depths.get)).loc[~nodes.duplicated(), ["db_name", "node", "depth"]]
+        return pa.Table.from_pylist(placed, references.schema.remove(2).append(pa.field("depth", pa.int64())))
 
-    return edges.groupBy("db_name").applyInPandas(waves, "db_name string, node array<string>, depth bigint")
+    per_database = edges.select("db_name", "node", "parent").groupBy("db_name")
+    return per_database.applyInArrow(waves, "db_name string, node array<string>, depth bigint")

@@ -1,7 +1,8 @@
 -- The destination's columns of each listed table.
 -- uses: listed_tables
 SELECT l.mapping_id, l.table_label, c.*, c.ref_schema || '.' || c.ref_table AS parent_label,
-       CASE WHEN pk_position IS NOT NULL THEN row_number() OVER (t ORDER BY pk_position NULLS LAST, ordinal) END AS key_no,
+       CASE WHEN pk_position IS NOT NULL THEN row_number() OVER (t ORDER BY pk_position NULLS LAST, ordinal) END
+           AS key_no,
        count(pk_position) OVER t AS key_size
 FROM listed_tables l
 JOIN catalog_columns c

@@ -1,7 +1,8 @@
 -- uses: listed_tables, listed_columns
 WITH RECURSIVE tables AS (
     SELECT mapping_id, table_label, list_position, max(key_size) AS key_size,
-           coalesce(list(parent_label) FILTER (parent_label <> table_label AND parent_label IN table_labels), []) AS parents
+           coalesce(list(parent_label) FILTER (parent_label <> table_label AND parent_label IN table_labels), [])
+               AS parents
     FROM listed_tables JOIN feed_mappings USING (mapping_id) LEFT JOIN listed_columns USING (mapping_id, table_label)
     GROUP BY ALL
 ), steps AS (
@@ -13,7 +14,8 @@ WITH RECURSIVE tables AS (
     GROUP BY mapping_id, taken
 ), placed AS (
     SELECT *, list_position(taken, table_label) AS place,
-           bool_and(key_size IS NOT NULL AND list_contains(taken, table_label)) OVER (PARTITION BY mapping_id) AS has_order
+           bool_and(key_size IS NOT NULL AND list_contains(taken, table_label)) OVER (PARTITION BY mapping_id)
+               AS has_order
     FROM tables JOIN (SELECT mapping_id, arg_max(taken, len(taken)) AS taken FROM steps GROUP BY ALL) USING (mapping_id)
 )
 SELECT mapping_id, table_label,

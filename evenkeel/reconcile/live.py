@@ -104,7 +104,7 @@ def write_to_databases(actions: Actions, verdicts: Verdicts, plan: FeedPlan, ser
 
 def _store_by_mapping(plan: FeedPlan, actions: DataFrame) -> DataFrame:
     """Compute the actions once, so that each transaction reads only the files of its own mapping."""
-    return write_table(actions.hint("rebalance", "mapping_id"), scratch_path(plan.spark, "actions"), "mapping_id")
+    return write_table(actions, scratch_path(plan.spark, "actions"), "mapping_id")
 
 
 def _run_transaction(plan: FeedPlan, database: Database, steps: list[Step], actions: Actions) -> None:

@@ -52,7 +52,9 @@ class PassResult:
         """
         reconciled = (name for name in passing(self.verdicts) if table.label in self.verdicts[name].order)
         in_reconciled = is_among("db_name", (self.plan.mappings[name].db_name for name in reconciled))
-        computed = {name: F.when(in_reconciled, F.expr(sql)).otherwise(column(name)) for name, sql in table.generated.items()}
+        computed = {
+            name: F.when(in_reconciled, F.expr(sql)).otherwise(column(name)) for name, sql in table.generated.items()
+        }
         return read_destination(self.after, self.plan, table.label).withColumns(computed)
 
     def actions(self) -> DataFrame:

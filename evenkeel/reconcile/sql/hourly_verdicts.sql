@@ -5,7 +5,8 @@ WITH failures AS (
     UNION SELECT step, mapping_id, table_label, 2 FROM hourly_repeated_values
     UNION SELECT step, mapping_id, table_label, 3 FROM hourly_orphans
 ), ranked AS (
-    FROM failures JOIN validate_mappings USING (mapping_id, table_label) JOIN listed_tables USING (mapping_id, table_label)
+    FROM failures JOIN validate_mappings USING (mapping_id, table_label)
+    JOIN listed_tables USING (mapping_id, table_label)
 )
 SELECT step, mapping_id, m.db_name, coalesce(['definition', 'unique', 'foreign_key'][min(failure)], 'ok') AS status,
        arg_min(table_label, coalesce(upsert_rank, list_position)) AS failing_table

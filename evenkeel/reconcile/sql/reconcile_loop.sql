@@ -1,6 +1,7 @@
 -- uses: hourly_verdicts, hourly_cutoffs, hourly_shadow_rows, parsed_requests
 WITH passes AS (
-    SELECT *, max(step) FILTER (status = 'ok') OVER (PARTITION BY mapping_id ORDER BY step) AS last_ok FROM hourly_verdicts
+    SELECT *, max(step) FILTER (status = 'ok') OVER (PARTITION BY mapping_id ORDER BY step) AS last_ok
+    FROM hourly_verdicts
 )
 SELECT p.mapping_id, p.step AS pass_no, status,
        CASE WHEN last_ok IS NOT NULL AND 'public.orders' IN table_labels

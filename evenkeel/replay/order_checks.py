@@ -55,28 +55,34 @@ def compare_orders(events: DataFrame, plan: FeedPlan, foreign_keys: Sequence[For
     )
 
 
-def _timeline(events: DataFrame, plan: FeedPlan, foreign_keys: Sequence[ForeignKey], orders: Sequence[str]) -> DataFrame:
+def _timeline(events: DataFrame, plan: FeedPlan, references: Sequence[ForeignKey], orders: Sequence[str]) -> DataFrame:
     """One row per order and per role of an event: as a parent's change, and as each reference of a child."""
     is_upsert = F.col("op") == UPSERT
-
-    def role(label: str, column: str | None, parent_label: str) -> Column:
-        values = (
-            (F.col("table_no") == plan.tables.index(table), table.cells[column or table.key[0]].value())
-            for table in plan.tables_labelled(label)
-            if (column in table.cells if column else table.key)
-        )
-        parent_id = F.when(is_upsert | F.lit(column is None), first_match(*values))
-        return record(parent_label=F.lit(parent_label), parent_id=parent_id, is_child=F.lit(column is not None))
-
-    as_parent = [role(label, None, label) for label in dict.fromkeys(reference.parent for reference in foreign_keys)]
-    as_child = [role(reference.child, reference.column, reference.parent) for reference in foreign_keys]
+    roles = [
+        _role(label, _value(plan, label, plan.key_of(label)[0]), is_child=False)
+        for label in dict.fromkeys(reference.parent for reference in references)
+    ]
+    roles += [
+        _role(reference.parent, F.when(is_upsert, _value(plan, reference.child, reference.column)), is_child=True)
+        for reference in references
+    ]
     positions = [ORDERS[order] for order in orders]
-    roles = events.select(*TABLE, *ARRIVAL, *positions, is_upsert.alias("is_upsert"), F.inline(F.array(*as_parent, *as_child)))
-    stored = materialize(roles.dropna(subset="parent_id"))
+    by_role = events.select(*TABLE, *ARRIVAL, *positions, is_upsert.alias("is_upsert"), F.inline(F.array(*roles)))
+    stored = materialize(by_role.dropna(subset="parent_id"))
     in_order = (stored.withColumns({"order": F.lit(order), "position": F.col(ORDERS[order])}) for order in orders)
     return union_all(in_order).drop(*positions)
 
 
+def _role(parent_label: str, parent_id: Column, is_child: bool) -> Column:
+    return record(parent_label=F.lit(parent_label), parent_id=parent_id, is_child=F.lit(is_child))
+
+
+def _value(plan: FeedPlan, label: str, name: str) -> Column:
+    """A column of one table; null for the events of all others."""
+    tables = (table for table in plan.tables_labelled(label) if name in table.cells)
+    return first_match(*((plan.is_of(table), table.cells[name].value()) for table in tables))
+
+
 def _look_back(timeline: DataFrame) -> DataFrame:
     """The children, each with its ``parent``'s latest earlier event and whether the parent ``is_absent``."""
     moment = ["request_seq", "position"]

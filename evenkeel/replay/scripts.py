@@ -67,7 +67,7 @@ def statement(plan: FeedPlan, labels: Sequence[str]) -> Column:
     """The PostgreSQL statement that upserts an event's whole row or deletes it by key."""
     cases = []
     for table in plan.tables_labelled(*labels):
-        in_table = F.col("table_no") == plan.tables.index(table)
+        in_table = plan.is_of(table)
         cases.append((in_table & (F.col("op") != UPSERT), _delete(table)))
         for generated, mapping_ids in table.mappings_by(lambda rules: [tuple(dict(rules.generated))]).items():
             cases.append((in_table & table.among(mapping_ids), _upsert(table, generated)))
@@ -88,7 +88,8 @@ def _upsert(table: FeedTable, generated: Sequence[str]) -> Column:
 
 def _delete(table: FeedTable) -> Column:
     conditions = (F.concat(F.lit(f"{sql_name(name)} = "), _literal(table, name)) for name in table.key)
-    return F.concat(F.lit(f"DELETE FROM {qualified(table.label)} WHERE "), F.concat_ws(" AND ", *conditions), F.lit(";"))
+    by_key = F.concat_ws(" AND ", *conditions)
+    return F.concat(F.lit(f"DELETE FROM {qualified(table.label)} WHERE "), by_key, F.lit(";"))
 
 
 def _literal(table: FeedTable, name: str) -> Column:
@@ -99,7 +100,7 @@ def _literal(table: FeedTable, name: str) -> Column:
 def _typed_key(plan: FeedPlan, labels: Sequence[str]) -> dict[str, Column]:
     """Columns that sort each table's rows by their key values, numbers as numbers."""
     parts = (
-        F.when(F.col("table_no") == plan.tables.index(table), table.cells[name].value())
+        F.when(plan.is_of(table), table.cells[name].value())
         for table in plan.tables_labelled(*labels)
         for name in table.key
     )

@@ -5,6 +5,7 @@ WITH ranked AS (
     FROM sound_events WHERE key_text IS NOT NULL
 )
 SELECT *, row_number() OVER (feed ORDER BY arrival) AS arrival_step,
-       row_number() OVER (feed ORDER BY request_seq, op DESC, if(op = 'U', table_rank, -table_rank), event_pos) AS batch_step
+       row_number() OVER (feed ORDER BY request_seq, op DESC, if(op = 'U', table_rank, -table_rank), event_pos)
+           AS batch_step
 FROM ranked WHERE table_rank IS NOT NULL
 WINDOW feed AS (PARTITION BY mapping_id)

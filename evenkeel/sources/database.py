@@ -1,4 +1,4 @@
-"""Live SQL databases over JDBC. The driver's jar must be on Spark's class path."""
+"""Live SQL databases over JDBC. The database's JDBC jar must be on Spark's class path."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager

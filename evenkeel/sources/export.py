@@ -23,7 +23,7 @@ def write_records(rows: DataFrame, path: str, folder_per: str | None = None) ->
     """
     writer = rows.write
     if folder_per:
-        writer = rows.withColumn("folder", rows[folder_per]).hint("rebalance", "folder").write.partitionBy("folder")
+        writer = rows.withColumn("folder", rows[folder_per]).write.partitionBy("folder")
     writer.options(**LOSSLESS_JSON).json(path)
     reader = rows.sparkSession.read.schema(rows.schema).options(**LOSSLESS_JSON, mode="FAILFAST")
     return reader.json(path, recursiveFileLookup=True)

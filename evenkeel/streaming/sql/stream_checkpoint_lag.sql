@@ -1,6 +1,7 @@
 -- uses: parsed_requests, rejected_requests, accepted_events
 WITH windows AS (
-    SELECT mapping_id, epoch_us(received_at) // 300000000 * 300000000 AS start_us, count(DISTINCT request_seq) AS requests,
+    SELECT mapping_id, epoch_us(received_at) // 300000000 * 300000000 AS start_us,
+           count(DISTINCT request_seq) AS requests,
            count(stage) AS rejected, count(*) FILTER (op = 'U') AS upserts, count(*) FILTER (op = 'D') AS deletes,
            max(watermark) AS watermark
     FROM parsed_requests

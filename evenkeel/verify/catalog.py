@@ -1,7 +1,7 @@
 """Comparing what the two catalogs say: table lists, column definitions, keys and collations.
 
-Everything starts from ``table_pairs``. It gathers the columns of one table, whose number a database
-limits, so all further checks are projections.
+Everything starts from ``table_pairs``. Its one shuffle gathers the columns of each table, whose
+number a database limits, so all further checks are projections.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,13 +52,13 @@ def table_pairs(catalog: DataFrame) -> DataFrame:
     is_on = {side: F.col("side") == side for side in SIDES}
     spellings = (
         catalog.where(F.col("side").isin(*SIDES) & ~F.col("schema_name").isin(*SYSTEM_SCHEMAS))
-        .groupBy(*TABLE_NAME)
+        .withColumn("folded", F.struct("db_name", F.lower("schema_name"), F.lower("table_name")))
+        .repartition("folded")
+        .groupBy("folded", *TABLE_NAME)
         .agg(
             *(F.bool_or(is_on[side]).alias(f"in_{side}") for side in SIDES),
             *(F.collect_list(F.when(is_on[side], definition)).alias(side) for side in SIDES),
         )
-        .withColumn("folded", F.struct("db_name", F.lower("schema_name"), F.lower("table_name")))
-        .repartition("folded")
     )
     name = F.struct("schema_name", "table_name")
     turn = F.row_number().over(Window.partitionBy("folded", "in_source", "in_destination").orderBy(name))

@@ -25,7 +25,8 @@ def digest(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     parts = [part for field in fields for part in _hashed_parts(field)]
     hashes = (F.xxhash64(F.lit(seed), *parts).cast("decimal(28,0)") for seed in _SEEDS)
     text = F.concat_ws(":", F.count("*"), *(F.sum(row_hash) for row_hash in hashes))
-    return rows.groupBy(*group).agg(F.count("*").alias("row_count"), F.left(F.sha2(text, 256), F.lit(32)).alias("digest"))
+    short_form = F.substring(F.sha2(text, 256), 1, 32)
+    return rows.groupBy(*group).agg(F.count("*").alias("row_count"), short_form.alias("digest"))
 
 
 def compare_digests(source: DataFrame, destination: DataFrame, group: Sequence[str]) -> DataFrame:

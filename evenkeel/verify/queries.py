@@ -100,7 +100,8 @@ def mismatch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     totals = verify(data.catalog(), data.all_tables()).per_database(data.catalog())
     any_finding = (F.col("findings") > 0).alias("has_mismatches")
-    return totals.select("db_name", "tables_verified", "tables_with_data", *FINDING_COUNTERS, any_finding, "affected_tables")
+    counters = ("tables_verified", "tables_with_data", *FINDING_COUNTERS)
+    return totals.select("db_name", *counters, any_finding, "affected_tables")
 
 
 def verify_row_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +186,8 @@ def repair_typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_live_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify orders that are still catching up: recheck the suspects and report only lasting differences."""
     data = Dataset(spark, data_dir)
-    source, shadow, key = data.rows(SOURCE, ORDERS), ShadowTimeline(data.requests(), data.plan, ORDERS), ["id", "db_name"]
+    source, shadow = data.rows(SOURCE, ORDERS), ShadowTimeline(data.requests(), data.plan, ORDERS)
+    key = data.copied(ORDERS).row_key
 
     def compare(try_no: int, suspects: DataFrame) -> DataFrame:
         return pair_rows(with_keys(source, suspects), shadow.before(RECHECK_CUTOFFS[try_no], suspects), key)
@@ -304,7 +306,8 @@ def shard_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the declared key of ``lineitem`` identifies its rows, and write a finding if not."""
-    problems = materialize(keys.key_problems(Dataset(spark, data_dir).table("lineitem"), ["l_orderkey", "l_linenumber"]))
+    line_items = Dataset(spark, data_dir).table("lineitem")
+    problems = materialize(keys.key_problems(line_items, ["l_orderkey", "l_linenumber"]))
     write_records(keys.key_findings(problems, "lineitem"), scratch_path(spark, "findings"))
     return problems
 

@@ -15,7 +15,7 @@ from evenkeel.functions.text import matches
 from evenkeel.functions.values import UUID, sql_literal, sql_name
 from evenkeel.operators.frames import union_all, with_settled
 from evenkeel.operators.lookup import Lookup
-from evenkeel.operators.running import cut_points, cuts_at_or_below
+from evenkeel.operators.running import cut_points
 from evenkeel.sources.database import Database, qualified
 
 SHARD = ("db_name", "shard_no")
@@ -29,14 +29,13 @@ _LARGEST_KEY = {T.ByteType: 2**7 - 1, T.ShortType: 2**15 - 1, T.IntegerType: 2**
 
 @dataclass(frozen=True)
 class Shards:
-    """For each database, the sorted ``cuts`` between at most ``count`` ranges of one key column.
+    """For each database, the sorted ``cuts`` between the ranges of one key column.
 
     A range includes its start and not its end. The first has no start and the last no end, so every
     possible key is in exactly one.
     """
 
     key: str
-    count: int
     cuts: Lookup
 
     @classmethod
@@ -51,7 +50,7 @@ class Shards:
             value = F.when(matches(value, UUID), value)
         spans = rows.groupBy("db_name").agg(F.min(value).alias("low"), F.max(value).alias("high"))
         cuts = _equal_cuts(F.col("low"), F.col("high"), key_type, count).cast(T.ArrayType(key_type))
-        return cls(key, count, Lookup.of(spans.select("db_name", F.coalesce(cuts, F.array()).alias("cuts"))))
+        return cls(key, Lookup.of(spans.select("db_name", F.coalesce(cuts, F.array()).alias("cuts"))))
 
     @classmethod
     def equal_size(cls, rows: DataFrame, key: str, count: int, db_name: str) -> "Shards":
@@ -60,7 +59,7 @@ class Shards:
         keys = rows.where(F.col("db_name") == db_name).select(column(key).alias("key"))
         cuts, _ = cut_points(keys, ["key"], count, BALANCING_SAMPLE / max(keys.count(), 1))
         only_row = rows.sparkSession.range(1).select(F.lit(db_name).alias("db_name"), cuts["key"].alias("cuts"))
-        return cls(key, count, Lookup.of(only_row))
+        return cls(key, Lookup.of(only_row))
 
     def ranges(self) -> DataFrame:
         """One row per shard: db_name, shard_no from 1, start_key, end_key and its SQL ``range_condition``."""
@@ -77,7 +76,7 @@ class Shards:
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``shard_no``. The rows of a database that has no cuts fall into its shard 1."""
-        number = cuts_at_or_below(column(self.key), F.col("cuts"), self.count - 1) + 1
+        number = F.zeroifnull(F.array_size(F.filter("cuts", lambda cut: cut <= column(self.key)))) + 1
         return self.cuts.join_to(rows, ["db_name"], "left").withColumn("shard_no", number).drop("cuts")
 
     def summarize(self, rows: DataFrame, **totals: Column) -> DataFrame:

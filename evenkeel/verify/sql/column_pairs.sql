@@ -2,18 +2,21 @@
 -- uses: table_pairs
 WITH definitions AS (
     SELECT *, CASE WHEN pk_position IS NOT NULL THEN row_number() OVER (
-                  PARTITION BY db_name, side, schema_name, table_name ORDER BY pk_position NULLS LAST, column_name) END AS key_no,
+                  PARTITION BY db_name, side, schema_name, table_name ORDER BY pk_position NULLS LAST, column_name) END
+                      AS key_no,
            type_name LIKE '%[]' AS is_array,
            MAP {'int2': 1, 'int4': 1, 'int8': 1, 'float4': 2, 'float8': 2, 'text': 3, 'varchar': 3, 'bpchar': 3,
                 'json': 4, 'jsonb': 4, 'bit': 5, 'varbit': 5}[regexp_replace(type_name, '\[\]$', '')] AS family
     FROM catalog_columns
 ), sources AS (
     SELECT db_name, schema_name, table_name, column_name, c AS s
-    FROM table_pairs JOIN definitions c USING (db_name, schema_name, table_name) WHERE status = 'verified' AND side = 'source'
+    FROM table_pairs JOIN definitions c USING (db_name, schema_name, table_name)
+    WHERE status = 'verified' AND side = 'source'
 ), destinations AS (
     SELECT p.db_name, p.schema_name, p.table_name, column_name, c AS d
     FROM table_pairs p
-    JOIN definitions c ON c.db_name = p.db_name AND c.schema_name = destination_schema AND c.table_name = destination_table
+    JOIN definitions c ON c.db_name = p.db_name AND c.schema_name = destination_schema
+        AND c.table_name = destination_table
     WHERE status = 'verified' AND side = 'destination'
 )
 SELECT *, coalesce(

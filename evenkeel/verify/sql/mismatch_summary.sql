@@ -1,6 +1,7 @@
 -- uses: table_results
 WITH totals AS (
-    SELECT db_name, count(*) FILTER (row_verifiable) AS tables_verified, count(*) FILTER (source_rows > 0) AS tables_with_data,
+    SELECT db_name, count(*) FILTER (row_verifiable) AS tables_verified,
+           count(*) FILTER (source_rows > 0) AS tables_with_data,
            list_histogram(flatten(list(kinds)))::MAP(VARCHAR, BIGINT) AS counts,
            coalesce(list_sort(list(DISTINCT table_label) FILTER (len(kinds) > 0)), []) AS affected_tables
     FROM (SELECT DISTINCT db_name FROM catalog_columns) LEFT JOIN table_results USING (db_name)

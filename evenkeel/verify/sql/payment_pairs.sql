@@ -13,9 +13,11 @@ marked AS (
     SELECT details, list([fullkey, type, atom ->> '$'] ORDER BY fullkey)::VARCHAR AS leaves
     FROM marked, json_tree(doc) GROUP BY ALL
 ), sides AS (
-    SELECT 'source' AS side, * REPLACE (fee_rate::VARCHAR::DOUBLE AS fee_rate, epoch_us(booked_at) AS booked_at) FROM src_payments
+    SELECT 'source' AS side, * REPLACE (fee_rate::VARCHAR::DOUBLE AS fee_rate, epoch_us(booked_at) AS booked_at)
+    FROM src_payments
     UNION ALL BY NAME
-    SELECT 'destination' AS side, * REPLACE (captured::INT AS captured, epoch_us(booked_at) AS booked_at) FROM dst_payments
+    SELECT 'destination' AS side, * REPLACE (captured::INT AS captured, epoch_us(booked_at) AS booked_at)
+    FROM dst_payments
 ), meanings AS (
     SELECT side, payment_id, flag_bits IS NOT NULL AS has_bits, MAP {
         'amount': CASE WHEN regexp_full_match(amount, '[+-]?0+(\.0+)?') THEN '0'

@@ -1,6 +1,8 @@
 -- uses: payment_pairs
-WITH plan AS (SELECT payment_id, kind, kind = 'missing_row' AS is_new, mismatching_columns AS changed FROM payment_pairs)
-SELECT payment_id, CASE kind WHEN 'missing_row' THEN 'insert' WHEN 'mismatching_row' THEN 'update' ELSE 'none' END AS action,
+WITH plan AS (SELECT payment_id, kind, kind = 'missing_row' AS is_new, mismatching_columns AS changed
+    FROM payment_pairs)
+SELECT payment_id, CASE kind WHEN 'missing_row' THEN 'insert' WHEN 'mismatching_row' THEN 'update' ELSE 'none' END
+           AS action,
        if(is_new OR 'attempt_no' IN changed, s.attempt_no, d.attempt_no) AS attempt_no,
        if(is_new OR 'captured' IN changed, s.captured <> 0, d.captured) AS captured,
        if(is_new OR 'fee_rate' IN changed, s.fee_rate::VARCHAR::DOUBLE, d.fee_rate) AS fee_rate,

@@ -9,7 +9,8 @@ WITH tables AS (
     SELECT *, row_number() OVER (PARTITION BY db_name, side, is_exact, folded ORDER BY schema_name, table_name) AS turn
     FROM marked
 )
-SELECT db_name, coalesce(s.schema_name, d.schema_name) AS schema_name, coalesce(s.table_name, d.table_name) AS table_name,
+SELECT db_name, coalesce(s.schema_name, d.schema_name) AS schema_name,
+       coalesce(s.table_name, d.table_name) AS table_name,
        CASE WHEN d.side IS NULL THEN 'missing' WHEN s.side IS NULL THEN 'extraneous' ELSE 'verified' END AS status,
        d.schema_name AS destination_schema, d.table_name AS destination_table
 FROM (FROM numbered WHERE side = 'source') s

@@ -5,7 +5,8 @@ WITH pairs AS (
     UNION ALL
     SELECT 'treasury', 'public.payments', payment_id, kind, mismatching_columns, has_conflict FROM payment_pairs
 )
-SELECT c.db_name, schema_name, table_name, key_text, kind, has_conflict AND 'flag_bits' IN compared_columns AS has_conflict,
+SELECT c.db_name, schema_name, table_name, key_text, kind,
+       has_conflict AND 'flag_bits' IN compared_columns AS has_conflict,
        coalesce(array_to_string(list_sort(list_intersect(mismatching_columns, compared_columns)), ','), '') AS detail
 FROM pairs p JOIN comparable_columns c ON c.db_name = p.db_name AND schema_name || '.' || table_name = table_label
 WHERE row_verifiable

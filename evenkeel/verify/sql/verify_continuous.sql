@@ -7,7 +7,8 @@ WITH pairs AS (
     WHERE table_label = 'public.customers'
 )
 SELECT step AS run_no, db_name, count(source) AS num_verified, count(*) FILTER (source = destination) AS num_success,
-       count(*) FILTER (source <> destination) AS num_mismatch, count(source) FILTER (destination IS NULL) AS num_missing,
+       count(*) FILTER (source <> destination) AS num_mismatch,
+       count(source) FILTER (destination IS NULL) AS num_missing,
        count(destination) FILTER (source IS NULL) AS num_extraneous
 FROM (FROM feed_mappings, hourly_cutoffs) LEFT JOIN pairs USING (step, db_name)
 GROUP BY ALL

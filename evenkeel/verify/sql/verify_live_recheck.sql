@@ -1,7 +1,8 @@
 -- uses: accepted_events, shop_rows
 WITH tries AS (
     SELECT try_no::INT AS try_no,
-           if(try_no < 5, epoch_us(TIMESTAMP '2026-05-11 05:10' + to_minutes(10 * try_no)), 1::BIGINT << 62) AS cutoff_us
+           if(try_no < 5, epoch_us(TIMESTAMP '2026-05-11 05:10' + to_minutes(10 * try_no)), 1::BIGINT << 62)
+               AS cutoff_us
     FROM range(6) numbers(try_no)
 ), states AS (
     SELECT try_no, db_name, key_text, if(op = 'U', cells, NULL) AS cells

@@ -8,9 +8,11 @@ WITH details AS (
     UNION ALL
     SELECT db_name, schema_name, table_name, 'collation:' || column_name FROM key_collation_check WHERE NOT compatible
     UNION ALL
-    SELECT db_name, schema_name, table_name, CASE WHEN NOT has_key THEN 'no_primary_key' WHEN NOT same_key THEN 'primary_key' END
+    SELECT db_name, schema_name, table_name,
+           CASE WHEN NOT has_key THEN 'no_primary_key' WHEN NOT same_key THEN 'primary_key' END
     FROM key_agreement
 )
-SELECT db_name, schema_name, table_name, 'mismatching_table_definition' AS kind, detail FROM details WHERE detail IS NOT NULL
+SELECT db_name, schema_name, table_name, 'mismatching_table_definition' AS kind, detail FROM details
+WHERE detail IS NOT NULL
 UNION ALL
 SELECT db_name, schema_name, table_name, status || '_table', '' FROM table_pairs WHERE status <> 'verified'

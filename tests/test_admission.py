@@ -49,7 +49,9 @@ def random_request(dice):
         return dice.choice(ODD_VALUES) if dice.random() < 0.025 else text
 
     def members(**given):
-        pairs = [(name, spoil(text)) for name, text in given.items() for _ in range(dice.choices((0, 1, 2), (1, 60, 3))[0])]
+        pairs = [
+            (name, spoil(text)) for name, text in given.items() for _ in range(dice.choices((0, 1, 2), (1, 60, 3))[0])
+        ]
         return "{" + ",".join(f'"{name}": {text}' for name, text in pairs) + "}"
 
     def event():
@@ -62,7 +64,9 @@ def random_request(dice):
         row = members(id=row_id, name=text, text=text, parent_id="5", born_at='"2026-05-11T01:02:03.000004-02:00"')
         op = {"op": '"d"' if is_delete else '"u"'} if dice.random() < 0.6 else {}
         positional = "[]" if table == "notes" else f"[{spoil(row_id)}]"
-        return members(**named, **op, key=dice.choice((positional, members(id=row_id))), after="null" if is_delete else row)
+        return members(
+            **named, **op, key=dice.choice((positional, members(id=row_id))), after="null" if is_delete else row
+        )
 
     events = [spoil(event()) for _ in range(dice.choices((0, 1, 2, 3), (1, 30, 20, 10))[0])]
     body = members(payload=f"[{','.join(events)}]", length=str(len(events)))
@@ -150,7 +154,9 @@ def test_values_of_all_types_are_decoded_without_loss(spark):
         "small": ("int2", "-7", -7),
         "flag": ("bool", "true", True),
         "ratio": ("float8", "1e-3", 0.001),
-        "price": (("numeric", {"type_args": "30,2"}), "12345678901234567890123.55", Decimal("12345678901234567890123.55")),
+        "price": (
+            ("numeric", {"type_args": "30,2"}), "12345678901234567890123.55", Decimal("12345678901234567890123.55")
+        ),
         "wide": ("numeric", "1" * 45 + ".50", "1" * 45 + ".50"),
         "day": ("date", '"2026-05-11"', date(2026, 5, 11)),
         "wall": ("timestamp", '"2026-03-08T02:30:00.000001"', datetime(2026, 3, 8, 2, 30, 0, 1)),
@@ -160,14 +166,23 @@ def test_values_of_all_types_are_decoded_without_loss(spark):
         "tags": ("text[]", '["a", null, 1.50]', ("a", None, "1.50")),
         "odd.name": ("int8[]", '[1, "2"]', (1, 2)),
     }
-    catalog = definition("db_a", "destination", "public.t", id=key(), **{name: spec[0] for name, spec in columns.items()})
+    catalog = definition(
+        "db_a", "destination", "public.t", id=key(), **{name: spec[0] for name, spec in columns.items()}
+    )
     typed_plan = plan_of(spark, {"a": ["public.t"]}, catalog)
 
     def request(values):
         row = ",".join(f'"{name}":{text}' for name, text in values.items())
         return "a", batch("a", upsert("public.t", id=1, more=0))[1].replace('"more": 0', row)
 
-    misfits = {"small": "40000", "day": '"2026-13-01"', "token": '"x"', "raw": '"00"', "odd.name": "[1.5]", "tags": "1.5"}
+    misfits = {
+        "small": "40000",
+        "day": '"2026-13-01"',
+        "token": '"x"',
+        "raw": '"00"',
+        "odd.name": "[1.5]",
+        "tags": "1.5",
+    }
     good = request({name: spec[1] for name, spec in columns.items()})
     requests = requests_of(spark, good, *(request({name: text}) for name, text in misfits.items()))
     assert bag(change_history(requests, typed_plan, "public.t")) == bag(

@@ -41,7 +41,13 @@ def random_catalog(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "name", ["compare_table_lists", "comparable_types", "key_collation_check", "comparable_columns", "verify_schema_only"]
+    "name", [
+        "compare_table_lists",
+        "comparable_types",
+        "key_collation_check",
+        "comparable_columns",
+        "verify_schema_only",
+    ]
 )
 def test_catalog_jobs_equal_their_sql_on_a_random_catalog(spark, random_catalog, name):
     connection = duckdb.connect()
@@ -51,7 +57,12 @@ def test_catalog_jobs_equal_their_sql_on_a_random_catalog(spark, random_catalog,
 
 def test_identical_names_pair_first_and_the_rest_in_byte_order(spark):
     spellings = {"source": ["tab", "Tab", "TAB", "taB"], "destination": ["tab", "tAb", "TAb", "other"]}
-    rows = [row for side, names in spellings.items() for name in names for row in definition("x", side, f"s.{name}", id=key())]
+    rows = [
+        row
+        for side, names in spellings.items()
+        for name in names
+        for row in definition("x", side, f"s.{name}", id=key())
+    ]
     pairs = catalogs.table_pairs(frame(spark, CATALOG_SCHEMA, rows))
     assert bag(pairs, "table_name", "status", "destination_label") == bag(
         [
@@ -76,17 +87,22 @@ def test_identical_names_pair_first_and_the_rest_in_byte_order(spark):
 )
 def test_globs_match_whole_names(spark, glob, matching, others):
     selected = JobRequest.from_json({"databases": [glob]}).has_database()
-    assert evaluate(spark, "db_name string", zip(matching + others), selected) == [True] * len(matching) + [False] * len(others)
+    verdicts = evaluate(spark, "db_name string", zip(matching + others), selected)
+    assert verdicts == [True] * len(matching) + [False] * len(others)
 
 
 def test_selections_of_one_database_pool_their_globs(spark):
     own = {"database_match": "*b", "schema_match": "s2", "table_match": ["t2"]}
-    request = JobRequest.from_json({"default_schema_match": "s1", "default_table_match": "t1", "databases": ["a*", own]})
+    request = JobRequest.from_json(
+        {"default_schema_match": "s1", "default_table_match": "t1", "databases": ["a*", own]}
+    )
     tables = [("ab", "s1", "t2"), ("a", "s1", "t1"), ("a", "s1", "t2"), ("c", "s1", "t1")]
     assert evaluate(spark, NAMES, tables, request.has_table()) == [True, True, False, False]
 
 
-@pytest.mark.parametrize("entry", ["[a", "[]", "[!]", "[z-a]", " ", 7, {"table_match": "t"}, {"database_match": "a", "x": 1}])
+@pytest.mark.parametrize(
+    "entry", ["[a", "[]", "[!]", "[z-a]", " ", 7, {"table_match": "t"}, {"database_match": "a", "x": 1}]
+)
 def test_bad_requests_are_refused(entry):
     with pytest.raises(ValueError):
         JobRequest.from_json({"databases": [entry]})
@@ -100,7 +116,8 @@ def test_a_request_must_match_a_database(spark):
 
 def test_a_table_is_excluded_only_if_both_patterns_match(spark):
     tables = [("x", "sales", "logs"), ("x", "sales", "orders"), ("x", "public", "logs")]
-    assert evaluate(spark, NAMES, tables, TableFilter(exclude_schema="al", exclude_table="^log").keeps()) == [False, True, True]
+    no_sales_logs = TableFilter(exclude_schema="al", exclude_table="^log")
+    assert evaluate(spark, NAMES, tables, no_sales_logs.keeps()) == [False, True, True]
     assert evaluate(spark, NAMES, tables, TableFilter(include_table="og").keeps()) == [True, False, True]
 
 

@@ -32,7 +32,9 @@ def test_default_types_flag_what_cannot_be_kept(spark):
 
 
 def test_a_column_with_its_own_rule_is_exempt_from_the_wildcard():
-    rules = parse_rules(json.dumps([rule("*"), rule("own", "text"), rule("wide", "int8", "text"), rule("a", table="s.u")]))
+    rules = parse_rules(
+        json.dumps([rule("*"), rule("own", "text"), rule("wide", "int8", "text"), rule("a", table="s.u")])
+    )
     types = {"a": "int4", "own": "int4", "wide": "int8", "other": "int8"}
     assert target_types(rules, "s.t", types) == {"a": SqlType("int2"), "wide": SqlType("text")}
 

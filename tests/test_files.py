@@ -26,7 +26,12 @@ def test_bodies_survive_a_capture_and_damaged_lines_are_set_aside(spark, tmp_pat
 
 def test_an_export_loses_nothing(spark, tmp_path):
     instant = datetime(2026, 3, 8, 2, 30, 0, 1, timezone.utc)
-    rows = [("007", 2**63 - 1, instant, 'a "b"\n😀'), ("", 1, None, ""), ("a/b", 2, instant, None), ("a/b", 3, None, "NULL")]
+    rows = [
+        ("007", 2**63 - 1, instant, 'a "b"\n😀'),
+        ("", 1, None, ""),
+        ("a/b", 2, instant, None),
+        ("a/b", 3, None, "NULL"),
+    ]
     table = frame(spark, "db_name string, id bigint, at timestamp, note string", rows)
     assert bag(export_table({"source": {"s.t": table}}, "source", "s", "t", str(tmp_path), enabled=True)) == bag(rows)
     assert len(list(tmp_path.glob("source/s.t/folder=*"))) == 3

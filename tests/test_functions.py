@@ -53,7 +53,8 @@ def test_passwords_in_uris_are_masked_and_nothing_else(spark):
     # All hosts and passwords are made up for the test.
     cases = {
         "at pg://u:p@ss:w@h:1/db, then": "at pg://u:redacted@h:1/db, then",
-        "(pg://u:@h?a=1&pwd=&Password=x&xpass=y#pwd=z).": "(pg://u:redacted@h?a=1&pwd=redacted&Password=x&xpass=y#pwd=z).",
+        "(pg://u:@h?a=1&pwd=).": "(pg://u:redacted@h?a=1&pwd=redacted).",
+        "pg://h?pass=w&Password=x&xpass=y#pwd=z": "pg://h?pass=redacted&Password=x&xpass=y#pwd=z",
         "'a://h/?password=x'b+c://h?sslpassword=y;": "'a://h/?password=redacted'b+c://h?sslpassword=redacted;",
         **{text: text for text in ("pg://u@h:1/a:b@c", "password=x u:p@h", "1://u:p@h", "a://", "", None)},
     }

@@ -32,7 +32,10 @@ from tests.support import (
 @pytest.fixture(scope="module")
 def plan(spark):
     stream_state = {"source_database": "old_name", "received_watermark": " 9.0", "stream_status": "live"}
-    table_states = [{"table_label": PARENTS, "last_error": "earlier"}, {"table_label": "public.gone", "shadow_name": "g"}]
+    table_states = [
+        {"table_label": PARENTS, "last_error": "earlier"},
+        {"table_label": "public.gone", "shadow_name": "g"},
+    ]
     return family_plan(spark, a={"stream_state": stream_state, "table_states": table_states})
 
 
@@ -47,10 +50,14 @@ def test_batches_may_come_late_and_twice(spark, plan, store):
         batch("n", upsert(NOTES, text="same"), upsert(NOTES, text="same")),
         ("a", "not json"),
     )
-    newer = requests_of(spark, batch("a", parent(1, "new"), delete(PARENTS, 2)), batch("b", parent(1, "b")), first_seq=9)
+    newer = requests_of(
+        spark, batch("a", parent(1, "new"), delete(PARENTS, 2)), batch("b", parent(1, "b")), first_seq=9
+    )
     for requests in (newer, older, older):
         snapshot = ingest(store.begin("ingest"), plan, requests)
-    assert bag(read_shadow(snapshot, plan, PARENTS), "mapping_id", "id", "name") == bag([("a", 1, "new"), ("b", 1, "b")])
+    assert bag(read_shadow(snapshot, plan, PARENTS), "mapping_id", "id", "name") == bag(
+        [("a", 1, "new"), ("b", 1, "b")]
+    )
     assert bag(read_shadow(snapshot, plan, NOTES), "text") == bag([("same",), ("same",)])
     assert bag(snapshot.read(QUARANTINE), "request_seq", "body", "error_code") == bag([(3, "not json", "invalid_json")])
 
@@ -65,7 +72,9 @@ def test_only_new_files_are_loaded(spark, plan, store, tmp_path):
     assert ingest_files(store, plan, str(landing)).version == first.version
 
     land_requests(requests_of(spark, batch("a", parent(2, "second")), first_seq=2), str(landing))
-    written = ingest_files(store, plan, str(landing)).written_since(first, shadow_table(plan.require_tables(PARENTS)[0]))
+    written = ingest_files(store, plan, str(landing)).written_since(
+        first, shadow_table(plan.require_tables(PARENTS)[0])
+    )
     assert bag(written, "name") == bag([("second",)])
 
 

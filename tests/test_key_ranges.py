@@ -55,7 +55,9 @@ def test_following_the_cursors_reads_every_row_once(spark):
     rows, key = frame(spark, "order_id bigint, line_no bigint", keys[::-1]), ["order_id", "line_no"]
     index = sorted(bag(scans.page_index(rows, [], key, page_size=4)))
     assert index == [(1, -1, 1, 9, 1, 4), (2, 9, 2, 10, 2, 4), (3, 10, 10, 10, 10, 1)]
-    pages = [scans.read_page(rows, key, cursor, page_size=4).collect() for cursor in [None, *(page[3:5] for page in index)]]
+    pages = [
+        scans.read_page(rows, key, cursor, page_size=4).collect() for cursor in [None, *(page[3:5] for page in index)]
+    ]
     assert pages == [keys[:4], keys[4:8], keys[8:], []]
     assert scans.read_page(rows, key, after=(-1, 2), start=0, end=10).collect() == keys[3:6]
 

@@ -50,7 +50,9 @@ def test_each_mapping_is_written_whole_or_not_at_all(spark, server, monkeypatch)
         PARENTS: frame(spark, "id bigint, name string", [(1, "old"), (50, "gone")]),
         CHILDREN: frame(spark, "id bigint, parent_id bigint", [(1, 50)]),
     }
-    destination = {label: rows.selectExpr("*", "explode(array('db_a', 'db_b')) db_name") for label, rows in destination.items()}
+    destination = {
+        label: rows.selectExpr("*", "explode(array('db_a', 'db_b')) db_name") for label, rows in destination.items()
+    }
     shadows = shadows_after(final_changes(check_events(requests, plan)), plan)
     verdicts = judge_mappings(shadows, plan)
     report = write_to_databases(planned_actions(shadows, destination, plan, passing(verdicts)), verdicts, plan, server)

@@ -34,7 +34,9 @@ def test_a_clean_exit_alone_does_not_pass(spark, either_join):
         (10, 0, 2, True, False): [summary("finished", "1/1"), summary("finished", "1/1", table_name="other")],
         (0, 0, 0, True, False): [summary("finished", "1/1) and more")],
     }
-    lines = lines_of(spark, *([*texts, COMPLETE] for texts in runs.values()), [None, "", "x " + COMPLETE, COMPLETE + "}"])
+    lines = lines_of(
+        spark, *([*texts, COMPLETE] for texts in runs.values()), [None, "", "x " + COMPLETE, COMPLETE + "}"]
+    )
     assert bag(verification.run_verdicts(lines, ["s.t"]).drop("run_id")) == bag([*runs, (0, 0, 0, False, False)])
 
 
@@ -61,7 +63,11 @@ def test_write_metrics_and_cost_models(spark):
         return record("apply", stage=stage, num_rows=rows, duration_us=duration, outcome=outcome)
 
     on_a_line = [write("line", rows, 10**9 + 3 * rows) for rows in (1, 2, 10**6)]
-    lines = lines_of(spark, on_a_line, [write("flat", 5, 1), write("flat", 5, 9), write("flat", 5, None), write("flat", 1, 7, "error")])
+    lines = lines_of(
+        spark,
+        on_a_line,
+        [write("flat", 5, 1), write("flat", 5, 9), write("flat", 5, None), write("flat", 1, 7, "error")],
+    )
     metrics = applies.write_metrics(lines).where("stage = 'flat'").drop("last_success_at", "last_error_at")
     assert bag(metrics) == bag([("x", "s.t", "flat", 3, 1, 10, None, "error")])
     flat, line = sorted(bag(applies.fit_cost_models(lines).drop("table_label")))

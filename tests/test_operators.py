@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from evenkeel.operators.diff import count_pairs, differing_values, pair_rows
 from evenkeel.operators.keyed import latest_per_key
 from evenkeel.operators.lookup import Lookup, salted_join
-from evenkeel.operators.running import max_before, row_numbers, running_sums, slice_number
+from evenkeel.operators.running import SLICE, max_before, row_numbers, running_sums, with_slices
 from evenkeel.plans.load_order import row_levels, table_levels
 from evenkeel.sources.dataset import CATALOG_SCHEMA
 from tests.support import bag, definition, frame, reference
@@ -35,7 +35,7 @@ def test_running_totals_equal_those_of_a_plain_window(skewed, group):
 
 
 def test_no_slice_holds_much_of_a_hot_group(skewed):
-    assert max(bag(skewed.select(slice_number(skewed, ["grp", "at"]))).values()) < 450
+    assert max(bag(with_slices(skewed, ["grp", "at"]), SLICE).values()) < 450
 
 
 def test_no_rows_can_be_numbered(skewed):
@@ -58,13 +58,17 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(skewed, setting):
 
 
 def test_the_latest_row_wins_whole(spark):
-    rows = frame(spark, "`a.b` int, at int, `v``` string", [(1, 1, "old"), (1, 2, None), (None, 1, "x"), (None, None, "y")])
+    rows = frame(
+        spark, "`a.b` int, at int, `v``` string", [(1, 1, "old"), (1, 2, None), (None, 1, "x"), (None, None, "y")]
+    )
     assert bag(latest_per_key(rows, ["a.b"], ["at"], events=F.count("*"))) == bag([(1, 2, None, 2), (None, 1, "x", 2)])
 
 
 def test_pairs_tell_null_from_its_spelling_and_are_symmetric(spark):
     source = frame(spark, "id int, `it's` string", [(1, "same"), (2, None), (3, None), (4, "only here"), (5, "é")])
-    destination = frame(spark, "id int, `it's` string", [(1, "same"), (2, None), (3, "NULL"), (5, "e\u0301"), (6, ""), (7, "")])
+    destination = frame(
+        spark, "id int, `it's` string", [(1, "same"), (2, None), (3, "NULL"), (5, "e\u0301"), (6, ""), (7, "")]
+    )
     pairs = pair_rows(source, destination, ["id"])
     assert bag(differing_values(pairs, ["id"])) == bag(
         [
@@ -89,7 +93,9 @@ def test_rows_get_their_levels_on_long_chains_loops_and_hot_parents(spark, eithe
         while level < 999 and parents[root] in parents and parents[root] != root:
             level, root = level + 1, parents[root]
         expected.append(("x", row_id, level, root) if level < 999 else ("x", row_id, None, None))
-    rows = frame(spark, "db string, id bigint, up bigint", [("other", 5, 4), *(("x", *link) for link in parents.items())])
+    rows = frame(
+        spark, "db string, id bigint, up bigint", [("other", 5, 4), *(("x", *link) for link in parents.items())]
+    )
     assert bag(row_levels(rows, ["db"], "id", "up")) == bag(expected)
 
 
@@ -106,8 +112,11 @@ def test_tables_get_the_same_levels_within_a_task_and_by_joins(spark, max_refere
     parents |= {"a": {"b", "t3"}, "b": {"a"}, "below": {"a", "t1"}, "alone": {"alone", "absent"}}
     expected += [("x", "a", 2, None), ("x", "b", 1, None), ("x", "below", 2, None), ("x", "alone", 0, 0)]
     expected += [("y", "a", 1, 1), ("y", "b", 0, 0)]
-    catalog = definition("y", "destination", "public.a", b=reference("b")) + definition("y", "destination", "public.b", id="int8")
+    catalog = definition("y", "destination", "public.a", b=reference("b"))
+    catalog += definition("y", "destination", "public.b", id="int8")
     for name, referenced in parents.items():
-        catalog += definition("x", "destination", f"public.{name}", id="int8", **{each: reference(each) for each in referenced})
+        catalog += definition(
+            "x", "destination", f"public.{name}", id="int8", **{each: reference(each) for each in referenced}
+        )
     levels = table_levels(frame(spark, CATALOG_SCHEMA, catalog), max_references_per_task)
     assert bag(levels.drop("schema_name")) == bag(expected)

@@ -123,7 +123,9 @@ def test_digests_are_equal_exactly_where_the_rows_are(result, expected):
 
 def test_cost_models_are_the_least_squares_lines(result, expected):
     grouped = "SELECT table_label, stage, list([num_rows, duration_us]) FROM stated GROUP BY ALL"
-    samples = {(label, stage): np.array(points) for label, stage, points in expected("write_samples", grouped).fetchall()}
+    samples = {
+        (label, stage): np.array(points) for label, stage, points in expected("write_samples", grouped).fetchall()
+    }
     models = bag(result("apply_cost_model"))
     assert {model[:2] for model in models} == samples.keys()
     for label, stage, *model in models:

@@ -14,7 +14,19 @@ from evenkeel.reconcile.destination import APPLY_STEP, change_log, read_destinat
 from evenkeel.reconcile.passes import pass_history, run_pass, run_passes
 from evenkeel.reconcile.resume import resume_feed
 from evenkeel.sources.landing import land_requests
-from tests.support import CHILDREN, PARENTS, bag, batch, copied, delete, family_plan, frame, requests_of, upsert, watermark
+from tests.support import (
+    CHILDREN,
+    PARENTS,
+    bag,
+    batch,
+    copied,
+    delete,
+    family_plan,
+    frame,
+    requests_of,
+    upsert,
+    watermark,
+)
 
 PARENT_ROWS = "db_name string, id bigint, name string, size bigint"
 AT_START = [("db_a", 1, "same", 0), ("db_a", 2, "old", 3), ("db_a", 3, "by hand", 7), ("db_b", 1, "b", 1)]
@@ -99,7 +111,8 @@ def test_the_loop_retries_a_failed_pass_and_resumes_after_a_stop(plan, store, fe
     assert bag(pass_history(store, plan, PARENTS).where("mapping_id = 'b'")) == bag(
         [("b", 1, "unique", 1, None), ("b", 2, "ok", 2, "2.0000000000")]
     )
-    assert ControlRecords.from_snapshot(store.snapshot()).tables.where("mapping_id = 'b' AND last_error <> ''").isEmpty()
+    records = ControlRecords.from_snapshot(store.snapshot())
+    assert records.tables.where("mapping_id = 'b' AND last_error <> ''").isEmpty()
 
 
 def test_an_incremental_pass_writes_only_net_changes(plan, store, feed):
@@ -140,7 +153,11 @@ def test_a_migration_can_be_run_again(spark, plan, store, destination_paths, tmp
     table = copied(spark, PARENTS, PARENT_ROWS, [("db_a", 1, "one", 3), ("db_a", 2, "never sent", 10)], [])
     for _ in range(2):
         assert bag(migrate(store, plan, landing, [table], destination_paths)) == bag(
-            [("a", PARENTS, True, 2, 1, 0, 1, 0), ("b", PARENTS, True, 0, 0, 0, 0, 0), ("n", PARENTS, False, 0, 0, 0, 0, 0)]
+            [
+                ("a", PARENTS, True, 2, 1, 0, 1, 0),
+                ("b", PARENTS, True, 0, 0, 0, 0, 0),
+                ("n", PARENTS, False, 0, 0, 0, 0, 0),
+            ]
         )
     assert bag(store.snapshot().read(FINDINGS), "kind", "key_text") == bag([("missing_row", "2")])
 
@@ -163,6 +180,11 @@ def test_violations_are_listed_whole_when_most_rows_share_a_value(spark, plan, e
 def test_delete_effects_follow_each_foreign_key(spark, either_join):
     rows = [("x", 1, None, None, True), ("x", 2, 1, 1, None), ("x", 3, 1, 2, True), ("y", 2, 1, 1, False)]
     people = frame(spark, "db_name string, id bigint, boss bigint, mentor bigint, leaves boolean", rows)
-    references = [ForeignKey("people", "boss", "people", "restrict"), ForeignKey("people", "mentor", "people", "set_null")]
-    effects = constraints.delete_effects({"people": people}, {"people": ["id"]}, references, {"people": F.col("leaves")})
+    references = [
+        ForeignKey("people", "boss", "people", "restrict"),
+        ForeignKey("people", "mentor", "people", "set_null"),
+    ]
+    effects = constraints.delete_effects(
+        {"people": people}, {"people": ["id"]}, references, {"people": F.col("leaves")}
+    )
     assert bag(effects) == bag([("x", "people", "2", "block", 1), ("x", "people", "2", "set_null", 1)])

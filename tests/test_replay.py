@@ -25,8 +25,17 @@ def test_every_script_rebuilds_the_final_rows_in_a_database(spark, plan, tmp_pat
     name = "O'Neil'); --\n\\ é"
     requests = requests_of(
         spark,
-        batch("a", upsert(CHILDREN, id=1, parent_id=10, born_at="2026-05-11T03:00:00.000001+02:00"), upsert(PARENTS, id=10, name="x")),
-        batch("a", upsert(PARENTS, id=10, name=name, size=99), upsert(PARENTS, id=9, name="NULL"), upsert(PARENTS, id=3, name="y")),
+        batch(
+            "a",
+            upsert(CHILDREN, id=1, parent_id=10, born_at="2026-05-11T03:00:00.000001+02:00"),
+            upsert(PARENTS, id=10, name="x"),
+        ),
+        batch(
+            "a",
+            upsert(PARENTS, id=10, name=name, size=99),
+            upsert(PARENTS, id=9, name="NULL"),
+            upsert(PARENTS, id=3, name="y"),
+        ),
         batch("a", delete(PARENTS, 3), delete(PARENTS, None)),
         batch("b", upsert(PARENTS, id=1, name="elsewhere")),
     )
@@ -58,13 +67,16 @@ def test_order_checks_agree_with_replaying_event_by_event(spark, plan):
     dice = random.Random(2)
     kinds = ("parent", "child", "child gone", "parent gone")
     batches = [
-        [(dice.choice(kinds), dice.choice([1, dice.randrange(150)])) for _ in range(dice.randint(1, 6))] for _ in range(200)
+        [
+            (dice.choice(kinds), dice.choice([1, dice.randrange(150)])) for _ in range(dice.randint(1, 6))
+        ] for _ in range(200)
     ]
 
     def replay(in_batch_order):
         states, failures = {}, {}
         for seq, events in enumerate(batches, start=1):
-            for pos, (kind, parent_id) in sorted(enumerate(events), key=lambda at: in_batch_order * kinds.index(at[1][0])):
+            in_order = sorted(enumerate(events), key=lambda at: in_batch_order * kinds.index(at[1][0]))
+            for pos, (kind, parent_id) in in_order:
                 if kind.startswith("parent"):
                     states[parent_id] = kind
                 elif kind == "child" and states.get(parent_id) != "parent":

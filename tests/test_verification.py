@@ -53,7 +53,9 @@ def test_each_database_is_compared_only_in_its_own_comparable_columns(spark, eit
 def test_an_unjudged_column_is_reported_once_at_its_smallest_key(spark):
     source = [("x", 8, None, 1), ("x", 9, "01", 1), ("x", 10, "01", 1), ("x", 11, "1", 1)]
     destination = [("x", 8, None, 1), ("x", 9, "on", 2), ("x", 10, "on", 1), ("x", 11, None, 1)]
-    table = copied(spark, "s.t", ROWS, source, destination, types={"name": ("varbit", "text"), "size": ("int8", "int8")})
+    table = copied(
+        spark, "s.t", ROWS, source, destination, types={"name": ("varbit", "text"), "size": ("int8", "int8")}
+    )
     verification = verify(frame(spark, CATALOG_SCHEMA, both_sides("x")), [table])
     assert bag(verification.outcomes.where("kind = 'mismatching_column'"), "key_text", "detail") == bag([("9", "name")])
     counters = ("num_success", "num_conditional_success", "num_mismatch", "num_column_mismatch")
@@ -99,7 +101,9 @@ def test_cutover_needs_a_drained_feed_clean_tables_and_checked_rows(spark):
     }
     names = ("ready", "empty", "behind", "unrecorded")
     stored = dict.fromkeys(names, clean) | {"unrecorded": clean | {"table_states": None}}
-    plan = plan_of(spark, dict.fromkeys(names, ["s.t"]), [row for name in names for row in both_sides(f"db_{name}")], **stored)
+    plan = plan_of(
+        spark, dict.fromkeys(names, ["s.t"]), [row for name in names for row in both_sides(f"db_{name}")], **stored
+    )
     rows = [(f"db_{name}", 1, "a", 1) for name in names if name != "empty"]
     gate = gates.verification_gate(plan, [copied(spark, "s.t", ROWS, rows, rows)])
     messages = frame(spark, "mapping_id string, watermark decimal(29,10)", [("behind", 10)])

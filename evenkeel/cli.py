@@ -39,6 +39,7 @@ _OPTIONS = {
     "--request": {"type": Path, "help": "a JSON file that selects databases and tables"},
     "--waves": {"type": int, "default": 1, "help": "into how many waves the databases are divided"},
     "--passes": {"type": int, "default": 1, "help": "how many passes to run"},
+    "--incremental": {"action": "store_true", "help": "compare only keys that changed since the last pass"},
     "--interval": {"type": float, "default": 0, "help": "seconds from one batch or pass to the next"},
 }
 
@@ -94,8 +95,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run timed reconcile passes. Ingest may go on alongside."""
     data, store = Dataset(spark, args.data), TableStore(spark, args.store)
-    passes_so_far = prepare_store(store, data.plan, data.shop_paths(DESTINATION)).notes.get(PASS_NO, 0)
-    run_passes(store, data.plan, passes_so_far + args.passes, interval_seconds=args.interval)
+    last_pass = prepare_store(store, data.plan, data.shop_paths(DESTINATION)).notes.get(PASS_NO, 0) + args.passes
+    run_passes(store, data.plan, last_pass, interval_seconds=args.interval, incremental=args.incremental)
 
 
 def _verify(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -139,7 +140,7 @@ _COMMANDS = {
     "check": (_check, "--data"),
     "migrate": (_migrate, "--data", "--store", "--landing"),
     "ingest": (_ingest, "--data", "--store", "--landing", "--interval"),
-    "reconcile": (_reconcile, "--data", "--store", "--passes", "--interval"),
+    "reconcile": (_reconcile, "--data", "--store", "--passes", "--interval", "--incremental"),
     "verify": (_verify, "--data", "--out", "--request", "--waves"),
     "stop": (_stop, "--out"),
     "summarize-logs": (_summarize_logs, "--logs", "--out"),

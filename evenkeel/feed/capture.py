@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from evenkeel.feed.messages import parse_bodies
 from evenkeel.functions.expressions import first_match, is_true, let, record
 from evenkeel.functions.variants import ROOT, as_array, as_fields, as_string, has_member
-from evenkeel.operators.running import SLICE, with_slices
+from evenkeel.operators.running import SLICE, Cuts
 
 _ENTRY_FIELDS = ("topic", "op", "resolved", "after", "before")
 
@@ -42,7 +42,8 @@ def audit_deliveries(requests: DataFrame) -> DataFrame:
     """
     seq, status = F.col("request_seq"), F.col("reply_status")
     succeeded = is_true(status.between(200, 299))
-    attempts = with_slices(requests, ["request_seq"]).withColumn("body_hash", F.unhex(F.sha2("body", 256)))
+    sliced = Cuts.for_tasks(requests, ["request_seq"]).assign(requests)
+    attempts = sliced.withColumn("body_hash", F.unhex(F.sha2("body", 256)))
     pieces = attempts.groupBy("body_hash", "url_path", SLICE).agg(
         F.min(seq).alias("first_seq"),
         F.max(seq).alias("last_seq"),

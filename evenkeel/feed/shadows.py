@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from evenkeel.feed.changes import ARRIVAL, POS, ROW, SEQ, merge_rows, row_changes, table_changes, typed_rows
 from evenkeel.feed.messages import UPSERT
+from evenkeel.functions.expressions import quoted
 from evenkeel.operators.frames import union_all
 from evenkeel.operators.keyed import DELETED, latest_per_key, with_keys
 from evenkeel.plans.feeds import FeedPlan
@@ -65,6 +66,15 @@ def read_shadow(snapshot: Snapshot, plan: FeedPlan, label: str) -> DataFrame:
     return union_all(snapshot.read(shadow_table(table)) for table in plan.require_tables(label))
 
 
+def keys_written(earlier: Snapshot, later: Snapshot, plan: FeedPlan) -> dict[FeedTable, DataFrame]:
+    """Per table, the keys that may have changed between two versions. Untouched tables are left out."""
+    return {
+        table: later.written_since(earlier, shadow_table(table)).select(*map(quoted, shadow_key(table)))
+        for table in plan.tables
+        if later.tables.get(shadow_table(table)) != earlier.tables.get(shadow_table(table))
+    }
+
+
 def final_changes(checked: DataFrame) -> DataFrame:
     """The last accepted change of every key of every table, from one shuffle, kept in scratch space."""
     return materialize(latest_per_key(row_changes(checked).select(*ROW, *ARRIVAL, "op", "cells"), ROW, ARRIVAL))

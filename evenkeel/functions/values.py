@@ -17,6 +17,14 @@ PLAIN_DECIMAL = r"[+-]?\d+(?:\.\d+)?"
 UUID = r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 NULL_TEXT = "NULL"
 
+# Options for Spark's JSON functions, whose default formats would cut timestamps to milliseconds.
+LOSSLESS_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+    "ignoreNullFields": "false",
+}
+
 _NUMBER = rf"{PLAIN_DECIMAL}(?:[eE][+-]?\d+)?|NaN|-?Infinity"
 _MAX_DECIMAL_DIGITS = 38
 
@@ -121,7 +129,7 @@ def value_text(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.ArrayType) and not isinstance(data_type.elementType, T.NumericType):
         return F.to_json(F.transform(value, lambda item: value_text(item, data_type.elementType)))
     if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
-        return F.to_json(value, {"timeZone": "UTC"})
+        return F.to_json(value, LOSSLESS_JSON)
     return value.cast("string")
 
 

@@ -1,36 +1,77 @@
 """Running totals and row numbers over groups of any size.
 
 A window partitioned by feed or database would sort the largest one in a single task. Here the
-sort order is cut into slices of similar size instead. Windows run inside a slice, and what the
-earlier slices of a group add up to is carried in.
+sort order is cut into slices of similar size instead. Windows run inside a slice, and where a cut
+splits a group, what its earlier slices add up to is carried in.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-ROWS_PER_SLICE = 2_000_000
+from evenkeel.functions.expressions import all_of
+from evenkeel.functions.values import LOSSLESS_JSON
+from evenkeel.operators.frames import union_all, with_settled
+
+MIN_ROWS_PER_SLICE = 20
+MAX_ROWS_PER_SLICE = 2_000_000
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 20
 
 SLICE = "_slice"
 
 
+@dataclass(frozen=True)
+class Cuts:
+    """``keys`` is a constant sorted array of ``count`` values of the ``order`` columns.
+
+    The cuts are fixed before they are used, so a task that is run again puts every row into the same slice.
+    """
+
+    order: Sequence[str]
+    keys: Column
+    count: int
+
+    @classmethod
+    def from_sample(cls, rows: DataFrame, order: Sequence[str], pieces: int, sample_share: float) -> "Cuts":
+        """The keys that cut a sample of the rows into equal pieces. The sample must fit one task."""
+        keys, text, count = rows.select(*order), "[]", 0
+        if pieces > 1:
+            sample = F.sort_array(F.collect_list(F.struct("*"))).alias("sample")
+            places = f"transform(sequence(1L, {pieces - 1}), piece -> int(piece * size(sample) div {pieces}))"
+            picked = F.array_compact(F.transform(F.expr(places), lambda place: F.get("sample", place)))
+            sampled = keys.sample(min(1.0, sample_share), seed=0).agg(sample)
+            text, count = sampled.select(F.to_json(picked, LOSSLESS_JSON), F.size(picked)).first()
+        return cls(order, F.from_json(F.lit(text), ArrayType(keys.schema), LOSSLESS_JSON), count)
+
+    @classmethod
+    def for_tasks(cls, rows: DataFrame, order: Sequence[str]) -> "Cuts":
+        """Enough slices to keep every core busy and every task small."""
+        total, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+        slices = min(max(4 * cores, total // MAX_ROWS_PER_SLICE), total // MIN_ROWS_PER_SLICE, MAX_SLICES)
+        return cls.from_sample(rows, order, slices, slices * SAMPLES_PER_SLICE / max(total, 1))
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``SLICE``: the number of cuts at or below the row."""
+        rows, found, key = rows.withColumn(SLICE, F.lit(0)), F.col(SLICE), F.struct(*self.order)
+        # A binary search, one projection per step so that it stays in generated code.
+        for stride in (1 << bit for bit in reversed(range(self.count.bit_length()))):
+            is_beyond = F.get(self.keys, found + (stride - 1)) <= key
+            rows = rows.withColumn(SLICE, found + F.when(is_beyond, stride).otherwise(0))
+        return rows
+
+
 def running_sums(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    values: Mapping[str, Column],
-    slices: Column | None = None,
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], values: Mapping[str, Column]
 ) -> DataFrame:
     """Add the sum of each value over the group's rows up to and including this one.
 
-    ``rows`` is scanned several times, so pass a table or a materialized frame. ``slices`` may give
-    an expression that never decreases along group and order; by default one is found by sampling.
+    ``rows`` is scanned several times, so pass a table or a materialized frame.
     """
-    return _accumulate(rows, group, order, values, slices, F.sum, _add, last_row=Window.currentRow)
+    return _accumulate(rows, group, order, values, F.sum, _add, last_row=Window.currentRow)
 
 
 def row_numbers(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -43,35 +84,7 @@ def max_before(rows: DataFrame, group: Sequence[str], order: Sequence[str], valu
 
     With a struct that starts with the order columns, this is an as-of join.
     """
-    return _accumulate(rows, group, order, values, None, F.max, F.greatest, last_row=-1)
-
-
-def cut_points(rows: DataFrame, order: Sequence[str], pieces: int, sample_share: float) -> tuple[Column, int]:
-    """Keys that cut a sample of the rows into equal pieces: a constant sorted array, and its size."""
-    keys = rows.select(*order)
-    sample = keys.sample(min(1.0, sample_share), seed=0).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("keys"))
-    size = F.size("keys").cast("bigint")
-    picked = F.transform(
-        F.slice(F.sequence(F.lit(0), F.lit(pieces)), 2, pieces - 1),
-        lambda piece: F.get("keys", F.floor(piece * size / pieces).cast("int")),
-    )
-    cuts, count = sample.select(F.to_json(F.array_compact(picked)), F.size(F.array_compact(picked))).first()
-    return F.from_json(F.lit(cuts), ArrayType(keys.schema)), count
-
-
-def with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add the column ``SLICE``, which never decreases along ``order`` and splits the rows about evenly.
-
-    The cuts are fixed beforehand, so a task that is run again puts every row into the same slice.
-    """
-    total = rows.count()
-    slices = min(MAX_SLICES, max(4 * rows.sparkSession.sparkContext.defaultParallelism, total // ROWS_PER_SLICE))
-    cuts, count = cut_points(rows, order, slices, slices * SAMPLES_PER_SLICE / max(total, 1))
-    # A binary search, one projection per step so that it stays in generated code.
-    rows, found, key = rows.withColumn(SLICE, F.lit(0)), F.col(SLICE), F.struct(*order)
-    for stride in (1 << bit for bit in reversed(range(count.bit_length()))):
-        rows = rows.withColumn(SLICE, found + F.when(F.get(cuts, found + (stride - 1)) <= key, stride).otherwise(0))
-    return rows
+    return _accumulate(rows, group, order, values, F.max, F.greatest, last_row=-1)
 
 
 def _add(left: Column, right: Column) -> Column:
@@ -83,25 +96,41 @@ def _accumulate(
     group: Sequence[str],
     order: Sequence[str],
     values: Mapping[str, Column],
-    slices: Column | None,
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
     last_row: int,
 ) -> DataFrame:
-    sliced = with_slices(rows, [*group, *order]) if slices is None else rows.withColumn(SLICE, slices)
-    part = [SLICE, *group]
-
-    totals = sliced.groupBy(*part).agg(*(aggregate(value).alias(name) for name, value in values.items()))
-    earlier = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.select(
-        F.struct(*part).alias("_part"),
-        F.count("*").over(earlier).alias("_earlier"),
-        F.struct(*(aggregate(F.col(name)).over(earlier).alias(name) for name in values)).alias("_carried"),
+    def running(value: Column, *partition: str) -> Column:
+        window = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
+        return aggregate(value).over(window)
+
+    cuts = Cuts.for_tasks(rows, [*group, *order])
+    if not cuts.count:
+        return rows.withColumns({name: combine(F.lit(None), running(value, *group)) for name, value in values.items()})
+    sliced = cuts.assign(rows)
+    # At most one row per slice, so MAX_SLICES bounds the broadcast.
+    carried = F.broadcast(_carried(sliced, cuts, group, values, aggregate))
+    joined = sliced.join(carried, F.struct(SLICE, *group) == F.col("_into"), "left")
+    results = {name: combine(F.col("_carried")[name], running(value, SLICE, *group)) for name, value in values.items()}
+    return joined.withColumns(results).drop(SLICE, "_into", "_carried")
+
+
+def _carried(
+    sliced: DataFrame,
+    cuts: Cuts,
+    group: Sequence[str],
+    values: Mapping[str, Column],
+    aggregate: Callable[[Column], Column],
+) -> DataFrame:
+    """For each cut, the aggregates over the rows before it of the one group that it may split."""
+    next_cut = F.get(cuts.keys, F.col(SLICE))
+    marked = with_settled(sliced, _is_split=all_of(next_cut[name].eqNullSafe(F.col(name)) for name in group))
+    split_rows = marked.where("_is_split").select(SLICE, *group, *(value.alias(name) for name, value in values.items()))
+    every_cut = sliced.sparkSession.range(0, 1, 1, 1).select(F.posexplode(cuts.keys).alias(SLICE, "cut"))
+    placeholders = every_cut.select(SLICE, *(F.col("cut")[name].alias(name) for name in group))
+    totals = union_all([split_rows, placeholders]).groupBy(SLICE, *group)
+    so_far = Window.partitionBy(*group).orderBy(SLICE)
+    return totals.agg(*(aggregate(F.col(name)).alias(name) for name in values)).select(
+        F.struct((F.col(SLICE) + 1).alias(SLICE), *group).alias("_into"),
+        F.struct(*(aggregate(F.col(name)).over(so_far).alias(name) for name in values)).alias("_carried"),
     )
-    # A cut splits at most one group, so fewer than MAX_SLICES parts have anything to carry in.
-    carried = F.broadcast(carried.where(F.col("_earlier") > 0).drop("_earlier"))
-
-    inside = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
-    results = {name: combine(F.col("_carried")[name], aggregate(value).over(inside)) for name, value in values.items()}
-    joined = sliced.join(carried, F.struct(*part) == F.col("_part"), "left")
-    return joined.withColumns(results).drop(SLICE, "_part", "_carried")

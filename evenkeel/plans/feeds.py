@@ -6,7 +6,7 @@ objects. Its size is checked, and it does not grow with the feeds or the tables.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -48,11 +48,19 @@ class FeedPlan:
         """The mappings by their id."""
         configured = self.mapping_rows.select("mapping_id", "db_name", "starting_cursor", "table_labels")
         rows = sorted(_at_most(configured, MAX_MAPPINGS, "mappings"), key=lambda row: row.mapping_id)
-        for name in ("mapping_id", "db_name"):
-            if len({row[name] for row in rows}) < len(rows):
-                raise ValueError(f"two mappings have the same {name}")
+        if len({row.mapping_id for row in rows}) < len(rows):
+            raise ValueError("two mappings have the same mapping_id")
         return {row.mapping_id: Mapping(*row) for row in rows}
 
+    @property
+    def databases(self) -> set[str]:
+        return {mapping.db_name for mapping in self.mappings.values()}
+
+    @property
+    def labels(self) -> set[str]:
+        """The labels that some mapping lists."""
+        return {label for mapping in self.mappings.values() for label in mapping.table_labels}
+
     @cached_property
     def tables(self) -> list[FeedTable]:
         """The listed tables that the destinations have."""
@@ -88,11 +96,8 @@ class FeedPlan:
 
     def listed_columns(self) -> DataFrame:
         """The destination catalog, cut down to the mapped databases and the listed labels."""
-        databases = [mapping.db_name for mapping in self.mappings.values()]
-        labels = {label for mapping in self.mappings.values() for label in mapping.table_labels}
-        return self.catalog.withColumn("table_label", table_label()).where(
-            (F.col("side") == "destination") & is_among("db_name", databases) & is_among("table_label", labels)
-        )
+        is_listed = is_among("db_name", self.databases) & is_among("table_label", self.labels)
+        return self.catalog.where("side = 'destination'").withColumn("table_label", table_label()).where(is_listed)
 
     @cached_property
     def feeds(self) -> DataFrame:
@@ -115,6 +120,12 @@ class FeedPlan:
         """Add columns of ``feeds`` to rows that have its column ``on``; null where no mapping matches."""
         return self.join_per_mapping(rows, self.feeds.select(on, *columns), on)
 
+    def rows_of(self, table: DataFrame, mapping_ids: Collection[str]) -> DataFrame:
+        """A table's rows in the databases of some mappings, with their mapping_id."""
+        in_databases = is_among("db_name", {self.mappings[mapping_id].db_name for mapping_id in mapping_ids})
+        owners = self.feeds.where(is_among("mapping_id", mapping_ids)).select("db_name", "mapping_id")
+        return self.join_per_mapping(table.where(in_databases), owners, "db_name")
+
     def join_per_mapping(self, rows: DataFrame, facts: DataFrame, on: str = "mapping_id") -> DataFrame:
         """Left-join at most one row of facts per mapping. ``MAX_MAPPINGS`` bounds the broadcast."""
         return rows.join(F.broadcast(facts), on, "left")

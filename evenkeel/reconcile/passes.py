@@ -1,7 +1,6 @@
 """Reconcile passes: make each mapping's destination tables equal to its shadows, or change nothing."""
 
 import time
-from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,14 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.feed.control import STREAMS, ControlRecords
-from evenkeel.feed.shadows import read_shadows
+from evenkeel.feed.shadows import keys_written, read_shadows
 from evenkeel.functions.expressions import column, is_among, literal
 from evenkeel.operators.diff import DELETE, INSERT, UPDATE
 from evenkeel.operators.frames import union_all
 from evenkeel.plans.copies import CopiedTable
 from evenkeel.plans.feeds import FeedPlan
 from evenkeel.plans.tables import FeedTable
-from evenkeel.reconcile.actions import Actions, list_actions, net_actions, planned_actions
+from evenkeel.reconcile.actions import list_actions, planned_actions
 from evenkeel.reconcile.destination import (
     destination_sizes,
     published_actions,
@@ -82,8 +81,8 @@ def run_pass(
     more than was applied. Tables and control records are published in one commit.
 
     A full pass compares every row and so also undoes edits made by hand. An ``incremental`` pass
-    trusts that a destination still equals the shadows of its last ok pass, if it has had one, and
-    writes the net changes since. ``verdicts`` replaces the constraint checks.
+    compares only the keys that were ingested since a mapping's last ok pass, if it has had one.
+    ``verdicts`` replaces the constraint checks.
     """
     snapshot = store.snapshot()
     shadows = read_shadows(snapshot, plan.tables)
@@ -92,9 +91,12 @@ def run_pass(
     succeeding = passing(verdicts)
     reconciled_versions = snapshot.notes.get(_RECONCILED_VERSIONS, {})
     since = {name: reconciled_versions[name] for name in succeeding if incremental and name in reconciled_versions}
-    work = _net_changes(snapshot, plan, since)
-    if in_full := [name for name in succeeding if name not in since]:
-        work.append(planned_actions(shadows, read_destinations(snapshot, plan), plan, in_full))
+    destination, work = read_destinations(snapshot, plan), []
+    if in_full := set(succeeding) - since.keys():
+        work.append(planned_actions(shadows, destination, plan, in_full))
+    if since:
+        touched = keys_written(store.snapshot(min(since.values())), snapshot, plan)
+        work.append(planned_actions(shadows, destination, plan, since.keys(), touched))
 
     commit = snapshot.begin("reconcile")
     pass_no = snapshot.notes.get(PASS_NO, 0) + 1
@@ -114,6 +116,7 @@ def run_passes(
     last_pass: int,
     before_pass: Callable[[int], object] = lambda pass_no: None,
     interval_seconds: float = 0,
+    incremental: bool = False,
 ) -> None:
     """Run numbered passes up to ``last_pass``, one per interval, going on where the store stands.
 
@@ -126,7 +129,7 @@ def run_passes(
         time.sleep(max(0.0, next_tick - time.monotonic()))
         next_tick = time.monotonic() + interval_seconds
         before_pass(pass_no)
-        run_pass(store, plan)
+        run_pass(store, plan, incremental)
         store.compact()
 
 
@@ -145,14 +148,6 @@ def pass_history(store: TableStore, plan: FeedPlan, label: str) -> DataFrame:
     return history.select("mapping_id", "pass_no", "status", "rows_after", "reconciled_watermark")
 
 
-def _net_changes(snapshot: Snapshot, plan: FeedPlan, since: dict[str, int]) -> list[Actions]:
-    """The actions since each mapping's version. Mappings that failed earlier start from older ones."""
-    by_version = defaultdict(list)
-    for mapping_id, version in since.items():
-        by_version[version].append(mapping_id)
-    return [net_actions(snapshot.store.snapshot(version), snapshot, plan, ids) for version, ids in by_version.items()]
-
-
 def _apply_step(table: FeedTable, verdicts: Verdicts) -> Column:
     """Upserts go parents first, and after all of them the deletes go children first."""
     steps = {}

@@ -1,5 +1,6 @@
 """Deciding for each mapping whether its shadows may be published, and recording the outcome."""
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import groupby
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from evenkeel.feed.control import ControlRecords
 from evenkeel.feed.shadows import Shadows
 from evenkeel.functions.clock import clock_text, clock_value
-from evenkeel.functions.expressions import is_true
+from evenkeel.functions.expressions import is_among, is_true
 from evenkeel.operators.frames import small_frame
 from evenkeel.plans.feeds import FeedPlan
 from evenkeel.plans.table_order import check_mappings
@@ -56,6 +57,7 @@ def judge_mappings(shadows: Shadows, plan: FeedPlan) -> Verdicts:
         failure: {(row.mapping_id, row.table_label): row.problem for row in rows if row.problem}
         for failure, rows in zip(FAILURES, (definitions, repeats, absences))
     }
+    problems["definition"] |= _contested_tables(plan)
     verdicts = dict.fromkeys(plan.mappings, Verdict(OK, ()))
     in_order = sorted(definitions, key=lambda row: (row.mapping_id, row.upsert_rank or row.list_position))
     for mapping_id, rows in groupby(in_order, key=lambda row: row.mapping_id):
@@ -107,7 +109,7 @@ def after_pass(control: ControlRecords, verdicts: Verdicts, plan: FeedPlan) -> C
     """
     received = clock_value(F.col("received_watermark"))
     reconciled = F.greatest(received, clock_value(F.col("reconciled_watermark")))
-    raised = F.when(F.col("mapping_id").isin(passing(verdicts)), clock_text(reconciled))
+    raised = F.when(is_among("mapping_id", passing(verdicts)), clock_text(reconciled))
     streams = control.streams.withColumn("reconciled_watermark", F.coalesce(raised, F.col("reconciled_watermark")))
 
     succeeded = is_true(F.col("status") == OK)
@@ -131,6 +133,14 @@ def _checked_definitions(plan: FeedPlan) -> list[Row]:
     return check_mappings(plan).collect()
 
 
+def _contested_tables(plan: FeedPlan) -> dict[tuple[str, str], str]:
+    """Two mappings that wrote one table would delete each other's rows."""
+    listings = [(mapping, label) for mapping in plan.mappings.values() for label in mapping.table_labels]
+    writers = Counter((mapping.db_name, label) for mapping, label in listings)
+    contested = ((mapping.mapping_id, label) for mapping, label in listings if writers[mapping.db_name, label] > 1)
+    return dict.fromkeys(contested, "another mapping writes the same table")
+
+
 def _first_per_table(violations: DataFrame, wording: str) -> list[Row]:
     first = F.min(F.struct("column_name", "value_text"))
     problem = F.format_string(wording, first["column_name"], first["value_text"])

@@ -5,13 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-# Spark's default formats would cut timestamps to milliseconds.
-LOSSLESS_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timeZone": "UTC",
-    "ignoreNullFields": "false",
-}
+from evenkeel.functions.values import LOSSLESS_JSON
 
 _PLAIN_IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from evenkeel.functions.expressions import column
+from evenkeel.functions.values import LOSSLESS_JSON
 from evenkeel.operators.frames import union_all
 from evenkeel.plans.copies import SIDES, CopiedTable
-from evenkeel.sources.export import LOSSLESS_JSON
 
 _SEEDS = (1, 2)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.feed.control import ControlRecords
 from evenkeel.functions.clock import clock_text
-from evenkeel.functions.expressions import all_matches, is_true, literal
+from evenkeel.functions.expressions import all_matches, is_among, is_true
 from evenkeel.functions.text import table_label
 from evenkeel.plans.copies import CopiedTable
 from evenkeel.plans.feeds import FeedPlan
@@ -20,16 +20,17 @@ def verification_gate(plan: FeedPlan, tables: Sequence[CopiedTable]) -> DataFram
 
     An empty database therefore never passes, and neither does a run that merely ends without error.
     """
-    listed = {mapping.db_name: mapping.table_labels for mapping in plan.mappings.values()}
-    labels = literal(listed, "map<string,array<string>>")[F.col("db_name")]
-    catalog = plan.catalog.where(F.col("db_name").isin(list(listed)))
-    totals = verify(catalog, tables, F.array_contains(labels, table_label())).per_database(plan.feeds)
-    counts = plan.with_feed(totals, "db_name", "mapping_id").select(
-        "mapping_id",
-        F.size(labels).cast("bigint").alias("tables_expected"),
-        F.col("tables_verified").alias("tables_checked"),
-        "rows_checked",
-        "findings",
+    catalog = plan.catalog.where(is_among("db_name", plan.databases))
+    checked = verify(catalog, tables, table_label().isin(plan.labels)).per_table()
+    listed = plan.listed.join(checked.withColumn("table_label", table_label()), ["db_name", "table_label"], "left")
+    counts = (
+        union_all([listed, plan.feeds])
+        .groupBy("mapping_id")
+        .agg(
+            F.count_distinct("table_label").alias("tables_expected"),
+            F.count_if("row_verifiable").alias("tables_checked"),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_checked", "findings")),
+        )
     )
     return counts.withColumn("passed", F.expr("tables_checked = tables_expected AND rows_checked > 0 AND findings = 0"))
 

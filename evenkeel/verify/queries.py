@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from evenkeel.feed.admission import watermark_messages
 from evenkeel.feed.control import ControlRecords
 from evenkeel.feed.shadows import ShadowTimeline
-from evenkeel.functions.expressions import all_matches
+from evenkeel.functions.expressions import all_matches, is_among
 from evenkeel.logs.verification import reported_ids
 from evenkeel.operators.diff import count_pairs, differences, differing_values, pair_rows, row_counters
 from evenkeel.operators.frames import union_all
@@ -202,10 +202,11 @@ def verify_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify the customers after every hour of the feed, and keep the counters of each numbered run."""
     data = Dataset(spark, data_dir)
     table, shadow = data.copied(CUSTOMERS), ShadowTimeline(data.requests(), data.plan, CUSTOMERS)
+    is_mapped = is_among("db_name", data.plan.databases)
 
     def count(run_no: int) -> DataFrame:
         pairs = table.pairs(shadow.before(dataset.HOURLY_CUTOFFS[run_no - 1]), with_generated=False)
-        return data.plan.feeds.select("db_name").join(count_pairs(pairs, "db_name"), "db_name", "left").fillna(0)
+        return count_pairs(union_all([pairs, data.plan.feeds]).where(is_mapped), "db_name")
 
     return moving.verify_repeatedly(TableStore.in_scratch(spark), len(dataset.HOURLY_CUTOFFS), count)
 

@@ -13,8 +13,6 @@ from evenkeel.session import materialize
 PAGE_SIZE = 1000
 REPORT_EVERY = 10_000
 
-_REPORTS_PER_SLICE = 1_000_000
-
 
 def page_index(
     rows: DataFrame, group: Sequence[str], key: Sequence[str], page_size: int = PAGE_SIZE, **totals: Column
@@ -68,5 +66,5 @@ def progress_reports(pairs: DataFrame, order: Sequence[str], every: int = REPORT
 
     counters = {name: F.col(name) for name in row_counters()}
     steps = materialize(count_pairs(placed, "report_no")).withColumn("new_rows", F.col("num_verified"))
-    totals = running_sums(steps, [], ["report_no"], counters, F.expr(f"report_no div {_REPORTS_PER_SLICE}"))
+    totals = running_sums(steps, [], ["report_no"], counters)
     return totals.withColumn("is_final", F.col("report_no") == final_no)

@@ -15,7 +15,7 @@ from evenkeel.functions.text import matches
 from evenkeel.functions.values import UUID, sql_literal, sql_name
 from evenkeel.operators.frames import union_all, with_settled
 from evenkeel.operators.lookup import Lookup
-from evenkeel.operators.running import cut_points
+from evenkeel.operators.running import Cuts
 from evenkeel.sources.database import Database, qualified
 
 SHARD = ("db_name", "shard_no")
@@ -46,7 +46,9 @@ class Shards:
         """
         _require_shards(count)
         key_type, value = rows.schema[key].dataType, column(key)
-        if isinstance(key_type, T.StringType):
+        if isinstance(key_type, T.FloatType):
+            key_type, value = T.DoubleType(), value.cast("double")
+        elif isinstance(key_type, T.StringType):
             value = F.when(matches(value, UUID), value)
         spans = rows.groupBy("db_name").agg(F.min(value).alias("low"), F.max(value).alias("high"))
         cuts = _equal_cuts(F.col("low"), F.col("high"), key_type, count).cast(T.ArrayType(key_type))
@@ -57,7 +59,7 @@ class Shards:
         """Cut one database's table at the quantiles of a sample, for keys that crowd together."""
         _require_shards(count)
         keys = rows.where(F.col("db_name") == db_name).select(column(key).alias("key"))
-        cuts, _ = cut_points(keys, ["key"], count, BALANCING_SAMPLE / max(keys.count(), 1))
+        cuts = Cuts.from_sample(keys, ["key"], count, BALANCING_SAMPLE / max(keys.count(), 1)).keys
         only_row = rows.sparkSession.range(1).select(F.lit(db_name).alias("db_name"), cuts["key"].alias("cuts"))
         return cls(key, Lookup.of(only_row))
 
@@ -122,8 +124,8 @@ def _require_shards(count: int) -> None:
 
 def _equal_cuts(low: Column, high: Column, key_type: T.DataType, count: int) -> Column:
     numbers = F.slice(F.sequence(F.lit(0), F.lit(count)), 2, count - 1)
-    if isinstance(key_type, (T.FloatType, T.DoubleType)):
-        width = (high.cast("double") - low.cast("double")) / count
+    if isinstance(key_type, T.DoubleType):
+        width = (high - low) / count
         return F.when((width > 0) & (width < float("inf")), F.transform(numbers, lambda number: low + width * number))
     if isinstance(key_type, T.IntegralType):
         cuts = _whole_cuts(low.cast(_WIDE), high.cast(_WIDE), numbers, count)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from evenkeel.operators.diff import count_pairs, differing_values, pair_rows
 from evenkeel.operators.keyed import latest_per_key
 from evenkeel.operators.lookup import Lookup, salted_join
-from evenkeel.operators.running import SLICE, max_before, row_numbers, running_sums, with_slices
+from evenkeel.operators.running import SLICE, Cuts, max_before, row_numbers, running_sums
 from evenkeel.plans.load_order import row_levels, table_levels
 from evenkeel.sources.dataset import CATALOG_SCHEMA
 from tests.support import bag, definition, frame, reference
@@ -35,7 +35,12 @@ def test_running_totals_equal_those_of_a_plain_window(skewed, group):
 
 
 def test_no_slice_holds_much_of_a_hot_group(skewed):
-    assert max(bag(with_slices(skewed, ["grp", "at"]), SLICE).values()) < 450
+    assert max(bag(Cuts.for_tasks(skewed, ["grp", "at"]).assign(skewed), SLICE).values()) < 450
+
+
+def test_totals_are_carried_across_slices_that_ties_leave_empty(spark):
+    rows = frame(spark, "at int", [(min(max(at, 100), 900) if at % 9 else 500,) for at in range(1000)])
+    assert bag(row_numbers(rows, [], ["at"], "number"), "number") == bag(zip(range(1, 1001)))
 
 
 def test_no_rows_can_be_numbered(skewed):

@@ -13,6 +13,7 @@ from evenkeel.reconcile import constraints
 from evenkeel.reconcile.destination import APPLY_STEP, change_log, read_destination
 from evenkeel.reconcile.passes import pass_history, run_pass, run_passes
 from evenkeel.reconcile.resume import resume_feed
+from evenkeel.reconcile.verdicts import judge_mappings, passing
 from evenkeel.sources.landing import land_requests
 from tests.support import (
     CHILDREN,
@@ -21,8 +22,10 @@ from tests.support import (
     batch,
     copied,
     delete,
+    family_catalog,
     family_plan,
     frame,
+    plan_of,
     requests_of,
     upsert,
     watermark,
@@ -132,6 +135,12 @@ def test_the_first_incremental_pass_compares_everything(plan, store, feed):
     assert bag(result.actions(), "key_text", "action") == bag([("2", "delete"), ("3", "delete")])
 
 
+def test_two_mappings_may_share_a_database_but_not_a_table(spark):
+    listed, shared = {"a": [PARENTS], "b": [CHILDREN], "c": [CHILDREN]}, {"db_name": "db_a"}
+    verdicts = judge_mappings({}, plan_of(spark, listed, family_catalog("db_a"), b=shared, c=shared))
+    assert passing(verdicts) == ["a"]
+
+
 def test_resuming_skips_what_the_cursor_covers_and_can_be_repeated(spark, plan, store, feed):
     changes = (
         parent(1, "covered") | {"updated": "5.0"},

@@ -14,7 +14,7 @@ from evenkeel.feed.ingest import ingest_files
 from evenkeel.jobs import ready_made_jobs
 from evenkeel.logs.verification import table_summaries
 from evenkeel.migration import migrate, prepare_store
-from evenkeel.plans.copies import DESTINATION
+from evenkeel.plans.copies import DESTINATION, CopiedTable
 from evenkeel.plans.selection import JobRequest
 from evenkeel.plans.table_order import check_mappings
 from evenkeel.reconcile.passes import PASS_NO, run_passes
@@ -78,7 +78,8 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
 def _migrate(spark: SparkSession, args: argparse.Namespace) -> int:
     """Ingest, reconcile and verify. After a stop, run it again with the same store."""
     data, store = Dataset(spark, args.data), TableStore(spark, args.store)
-    counters = migrate(store, data.plan, _landing(data, args), data.shop_tables(), data.shop_paths(DESTINATION))
+    tables, paths = _listed_tables(data)
+    counters = migrate(store, data.plan, _landing(data, args), tables, paths)
     return _verdict(counters, "NOT reconciled OR num_success < num_verified OR num_extraneous > 0")
 
 
@@ -95,7 +96,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run timed reconcile passes. Ingest may go on alongside."""
     data, store = Dataset(spark, args.data), TableStore(spark, args.store)
-    last_pass = prepare_store(store, data.plan, data.shop_paths(DESTINATION)).notes.get(PASS_NO, 0) + args.passes
+    _, paths = _listed_tables(data)
+    last_pass = prepare_store(store, data.plan, paths).notes.get(PASS_NO, 0) + args.passes
     run_passes(store, data.plan, last_pass, interval_seconds=args.interval, incremental=args.incremental)
 
 
@@ -122,6 +124,12 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> None:
     write_history(TableStore(spark, args.store)).orderBy("version", ascending=False).show(SHOWN_ROWS, truncate=False)
 
 
+def _listed_tables(data: Dataset) -> tuple[list[CopiedTable], dict[str, str]]:
+    """The tables with rows that some mapping lists, and where their destination rows lie."""
+    tables = [table for table in data.all_tables() if table.label in data.plan.labels]
+    return tables, data.paths(DESTINATION, (table.label for table in tables))
+
+
 def _landing(data: Dataset, args: argparse.Namespace) -> str:
     return args.landing or data.path("feed_requests")
 

@@ -9,19 +9,17 @@ hands each of them the verdict. That window is as large as one request, whatever
 feed, and bodies never enter its shuffle.
 """
 
-from collections.abc import Sequence
-from functools import lru_cache
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenkeel.feed.messages import DELETE, UPSERT, Steps, add_steps, read_bodies, split_events
-from evenkeel.functions.expressions import all_of, first_match, record
-from evenkeel.functions.values import SqlType, value_text
-from evenkeel.functions.variants import as_json, as_object, may_mention, restore_numbers
-from evenkeel.operators.frames import small_frame, with_settled
+from evenkeel.feed.decoding import decode_events
+from evenkeel.feed.messages import read_bodies, split_events
+from evenkeel.functions.expressions import first_match, record
+from evenkeel.functions.variants import may_mention
+from evenkeel.operators.frames import Steps, add_steps, with_settled
 from evenkeel.plans.feeds import FeedPlan
-from evenkeel.plans.tables import Cell, cells_field
 
 # The checks in order of precedence, each with its stage and the status that the sender gets.
 CHECKS = {
@@ -33,30 +31,16 @@ CHECKS = {
     "value_error": ("store", 500),
 }
 
-_ROUTE = (
-    "mappings array<string>, table_label string, op string, table_no int, key_columns array<string>, "
-    "table_columns array<string>, wanted array<array<struct<column_name:string,required:boolean>>>"
-)
-
 
 def check_events(requests: DataFrame, plan: FeedPlan, mixed_tables: bool = False) -> DataFrame:
-    """The rows of ``split_events``, routed and decoded, each with the verdict on its request.
-
-    About the request: ``mapping_id``, ``db_name``, ``accepted``, and for a rejected one ``stage``,
-    ``error_code``, ``http_status`` and ``error_pos``.
-
-    About the event: ``table_label``; ``table_no``, its table's place in ``plan.tables``; the typed
-    ``cells``, of which a delete fills only the key; ``key``, the key values as texts if the event
-    names a row; and its ``violations`` of the table's definition.
+    """The rows of ``split_events`` after ``decode_events``, each with the verdict on its request.
 
-    With ``mixed_tables`` a batch may hold events of several tables.
+    That is its ``mapping_id`` and ``db_name``, whether it is ``accepted``, and if not, the ``stage``,
+    ``error_code``, ``http_status`` and ``error_pos``. With ``mixed_tables`` a batch may hold events
+    of several tables.
     """
-    types = tuple(sorted({spec.type for table in plan.tables for spec in table.columns} or {SqlType("text")}))
-    keys = tuple(tuple(table.cells[name] for name in table.key) for table in plan.tables)
-    events = split_events(plan.with_feed(read_bodies(requests), "url_path", "mapping_id", "db_name"))
-    # The plan has checked the number of listed columns, which bounds the routes.
-    routed = events.join(F.broadcast(_routes(plan, types)), ["mapping_id", "table_label", "op"], "left")
-    return add_steps(routed, _decode_steps(types, keys) + _verdict_steps(mixed_tables))
+    bodies = plan.with_feed(read_bodies(requests), "url_path", "mapping_id", "db_name")
+    return add_steps(decode_events(split_events(bodies), plan), _verdict_steps(mixed_tables))
 
 
 def is_first_of_request() -> Column:
@@ -76,93 +60,7 @@ def watermark_messages(requests: DataFrame, plan: FeedPlan) -> DataFrame:
     return messages.where("is_message").select("mapping_id", "request_seq", "received_at", "watermark")
 
 
-def key_members() -> Column:
-    """An event's key as a map from column name to text, whichever form it came in."""
-    fits = F.array_size("positional_key") == F.array_size("key_columns")
-    by_position = F.map_from_arrays("key_columns", "positional_key")
-    return F.when(fits, by_position).otherwise(as_object(F.col("entry.key"), "string"))
-
-
-def _routes(plan: FeedPlan, types: Sequence[SqlType]) -> DataFrame:
-    """Per mapping, listed table and operation: the columns to read, by type and in the order of their cells."""
-    rows = (
-        {
-            "mappings": list(table.constraints),
-            "table_label": table.label,
-            "op": op,
-            "table_no": table_no,
-            "key_columns": table.key,
-            "table_columns": table.column_names,
-            "wanted": [
-                [
-                    {"column_name": spec.name, "required": spec.not_null and op == UPSERT}
-                    for spec in table.columns_by_type.get(sql_type, ())
-                    if op == UPSERT or spec.name in table.key
-                ]
-                for sql_type in types
-            ],
-        }
-        for table_no, table in enumerate(plan.tables)
-        for op in (UPSERT, DELETE)
-    )
-    return small_frame(plan.spark, rows, _ROUTE).withColumn("mapping_id", F.explode("mappings"))
-
-
-@lru_cache(maxsize=8)
-def _decode_steps(types: tuple[SqlType, ...], keys: tuple[tuple[Cell, ...], ...]) -> Steps:
-    is_upsert = F.col("op") == UPSERT
-    wanted = [F.get("wanted", place) for place in range(len(types))]
-    texts = [F.get("texts", place) for place in range(len(types))]
-    values = {cells_field(sql_type): F.transform(given, sql_type.read) for sql_type, given in zip(types, texts)}
-    problems = (_problems(*parts) for parts in zip(wanted, texts, (F.col("cells")[name] for name in values)))
-    is_keyless_delete = ~is_upsert & (F.array_size("key_columns") == 0)
-    by_column = F.zip_with(F.flatten("wanted")["column_name"], "problems", _violation)
-    violations = first_match(
-        (is_keyless_delete, F.array(_violation(F.lit(""), F.col("value_error")))),
-        (F.col("value_error").isNotNull(), F.filter(by_column, lambda violation: violation["problem"].isNotNull())),
-    )
-    return [
-        {"members": F.when(is_upsert, F.col("row")).otherwise(key_members())},
-        {"texts": F.array(*map(_texts, wanted, types))},
-        {"cells": record(**values)},
-        {"key": _key(keys), "problems": F.concat(*problems)},
-        # bad_value sorts before null_value, and that is also their precedence within an event.
-        {"value_error": F.when(is_keyless_delete, "keyless_delete").otherwise(F.array_min("problems"))},
-        {"violations": violations},
-    ]
-
-
-def _violation(column_name: Column, problem: Column) -> Column:
-    return record(column_name=column_name, problem=problem)
-
-
-def _texts(wanted: Column, sql_type: SqlType) -> Column:
-    """What the event gives for each wanted column. Only a JSON column keeps the quotes of a string."""
-    if sql_type.is_json:
-        return F.transform(wanted, lambda spec: as_json(as_object(F.col("entry.after"))[spec["column_name"]]))
-    return F.transform(F.transform(wanted, lambda spec: F.col("members")[spec["column_name"]]), restore_numbers)
-
-
-def _problems(wanted: Column, texts: Column, values: Column) -> Column:
-    def problem(value: Column, index: Column) -> Column:
-        was_given, is_required = F.get(texts, index).isNotNull(), F.get(wanted, index)["required"]
-        return F.when(value.isNull(), first_match((was_given, "bad_value"), (is_required, "null_value")))
-
-    return F.transform(values, problem)
-
-
-def _key(keys: Sequence[tuple[Cell, ...]]) -> Column:
-    """The key values as texts, given the key cells of each table. Tables with like keys share a branch."""
-    branches = []
-    for cells in dict.fromkeys(filter(None, keys)):
-        has_these = F.col("table_no").isin([table_no for table_no, key in enumerate(keys) if key == cells])
-        names_a_row = (F.col("op") == UPSERT) | all_of(cell.value().isNotNull() for cell in cells)
-        texts = F.array(*(value_text(cell.value(), cell.type.spark_type) for cell in cells))
-        branches.append((has_these & names_a_row, texts))
-    return first_match(*branches).cast("array<string>")
-
-
-@lru_cache(maxsize=2)
+@cache
 def _verdict_steps(mixed_tables: bool) -> Steps:
     request, pos, table_no = Window.partitionBy("request_seq"), F.col("event_pos"), F.col("table_no")
     own_errors = {

@@ -1,6 +1,6 @@
 """Applying requests to the stored shadows."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 from urllib.parse import unquote
 
@@ -24,10 +24,13 @@ from evenkeel.sources.store import Commit, Snapshot, TableStore
 QUARANTINE = "quarantine"
 LOADED_FILES = "loaded_files"
 
+FILES_PER_BATCH = 10_000
+
 REASON = ("stage", "error_code", "http_status", "error_pos")
 
 _REJECTED = "rejected"
 _WATERMARKS = "watermarks"
+_KEPT = ("mapping_id", "table_no", *ARRIVAL, "op", "cells", "watermark", *REASON)
 
 
 def rejections(checked: DataFrame) -> DataFrame:
@@ -36,7 +39,10 @@ def rejections(checked: DataFrame) -> DataFrame:
 
 
 def quarantined(requests: DataFrame, rejected: Lookup) -> DataFrame:
-    """The rejected requests exactly as they came, each with its reason."""
+    """The rejected requests exactly as they came, each with its reason.
+
+    Bodies are shuffled, evenly by their request_seq, only if the rejections are too many to broadcast.
+    """
     return requests.join(rejected.hinted, "request_seq")
 
 
@@ -63,23 +69,28 @@ def ingest(commit: Commit, plan: FeedPlan, requests: DataFrame, labels: Collecti
     return commit.base.store.compact()
 
 
-def ingest_files(store: TableStore, plan: FeedPlan, path: str) -> Snapshot:
-    """Ingest the landed Parquet files that the store has not loaded yet. Landed files must not change."""
-    snapshot = store.snapshot()
-    paths = read_requests(store.spark, path).inputFiles()
-    files = small_frame(store.spark, ({"path": name} for name in paths), "path string")
+def ingest_files(store: TableStore, plan: FeedPlan, path: str, files_per_batch: int = FILES_PER_BATCH) -> Snapshot:
+    """Ingest the landed Parquet files that the store has not loaded yet. Landed files must not change.
+
+    Each batch is committed with the names of its files, so a long backfill resumes where it stopped.
+    """
+
+    def listing(paths: Sequence[str]) -> DataFrame:
+        return small_frame(store.spark, ({"path": each} for each in paths), "path string")
+
+    snapshot, pending = store.snapshot(), sorted(read_requests(store.spark, path).inputFiles())
     if snapshot.has_data(LOADED_FILES):
-        files = files.join(snapshot.read(LOADED_FILES), "path", "left_anti")
-        paths = [row.path for row in files.collect()]
-    if not paths:
-        return snapshot
-    commit = snapshot.begin("ingest")
-    commit.append(LOADED_FILES, files)
-    return ingest(commit, plan, read_requests(store.spark, *map(unquote, paths)))
+        not_loaded = listing(pending).join(snapshot.read(LOADED_FILES), "path", "left_anti")
+        pending = sorted(row.path for row in not_loaded.collect())
+    for first in range(0, len(pending), files_per_batch):
+        batch, commit = pending[first : first + files_per_batch], store.begin("ingest")
+        commit.append(LOADED_FILES, listing(batch))
+        snapshot = ingest(commit, plan, read_requests(store.spark, *map(unquote, batch)))
+    return snapshot
 
 
 def _net_effect(checked: DataFrame, path: str) -> dict[str, Lookup]:
-    """Parse a batch once and reduce it in one shuffle to what has to be stored, in one folder per part.
+    """Parse a batch once and reduce it by one aggregation to what has to be stored, in one folder per part.
 
     A table's part has the last change of each key, or every event if the table has no key. The other
     parts have each mapping's greatest watermark and one row per rejected request.
@@ -92,10 +103,10 @@ def _net_effect(checked: DataFrame, path: str) -> dict[str, Lookup]:
     rows = checked.select(
         part.otherwise(F.col("table_no").cast("string")).alias("part"),
         subject.otherwise(F.col("key")).alias("key"),
-        *("mapping_id", "table_no", *ARRIVAL, "op", "cells", "watermark", *REASON),
+        *_KEPT,
     )
     latest = latest_per_key(rows, ["part", "mapping_id", "key"], ["watermark", *ARRIVAL])
     latest.write.partitionBy("part").parquet(path)
     spark, schema = checked.sparkSession, latest.drop("part").schema
-    folders = Folder(spark, path).subfolders()
+    folders = Folder(spark, path).names("part=*")
     return {name.removeprefix("part="): Lookup.read(spark, f"{path}/{name}", schema) for name in folders}

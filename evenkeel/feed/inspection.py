@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.feed.admission import key_members, one_per_request
+from evenkeel.feed.admission import one_per_request
 from evenkeel.feed.changes import ARRIVAL, TABLE
+from evenkeel.feed.decoding import key_members
 from evenkeel.feed.messages import UPSERT, read_bodies, split_events
 from evenkeel.functions.expressions import first_match, is_true, record
 from evenkeel.functions.variants import restore_numbers

@@ -5,7 +5,7 @@ names its table in a ``source`` object or a ``topic`` string, and carries a ``ke
 row in ``after`` and optionally an ``op``. Nothing here needs to know the mappings.
 """
 
-from functools import cache, reduce
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from evenkeel.functions.clock import clock_value
 from evenkeel.functions.expressions import all_of, first_match, is_true
 from evenkeel.functions.text import matches, table_label, trim, unquote
 from evenkeel.functions.variants import ROOT, as_array, as_fields, as_object, as_string, is_object
-from evenkeel.operators.frames import spread, with_settled
+from evenkeel.operators.frames import Steps, add_steps, spread, with_settled
 
 UPSERT = "U"
 DELETE = "D"
@@ -27,14 +27,6 @@ DELETE_OP = "d"
 _EVENT_TYPE = variants.fields_type("source", "topic", "op", "key", "after", "updated")
 _NAME_FIELDS = ("database_name", "schema_name", "table_name")
 
-# Columns to add, step by step; each step may use the columns of the steps before it. Streams run
-# the same steps for every batch, so they are built once.
-Steps = list[dict[str, Column]]
-
-
-def add_steps(rows: DataFrame, steps: Steps) -> DataFrame:
-    return reduce(lambda frame, columns: frame.withColumns(columns), steps, rows)
-
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
     """Add ``document``, the body as a variant; null unless it is strict JSON."""

@@ -1,6 +1,7 @@
 """Pairing two copies of a table by key, and counting how they differ."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,39 @@ UPDATE = "update"
 DELETE = "delete"
 
 
+@dataclass(frozen=True)
+class _Pair:
+    """One column on both sides of the join, and the SQL conditions about it."""
+
+    name: str
+    place: int
+    rule: Comparison = EXACT
+
+    @property
+    def left(self) -> str:
+        return f"_source_{self.place}"
+
+    @property
+    def right(self) -> str:
+        return f"_destination_{self.place}"
+
+    @property
+    def same(self) -> str:
+        """A comparison by meaning is costly, so its verdict is kept in a column of its own."""
+        return f"{self.left} <=> {self.right}" if self.rule is EXACT else f"_same_{self.place}"
+
+    @property
+    def differs(self) -> str:
+        return self._where_counted(f"NOT ({self.same})")
+
+    @property
+    def has_values(self) -> str:
+        return self._where_counted(f"{self.left} IS NOT NULL AND {self.right} IS NOT NULL")
+
+    def _where_counted(self, condition: str) -> str:
+        return f"{condition} AND (_only IS NULL OR array_contains(_only, {text_literal(self.name)}))"
+
+
 def pair_rows(
     source: DataFrame,
     destination: DataFrame,
@@ -43,39 +77,34 @@ def pair_rows(
     if columns is None:
         columns = [name for name in source.columns if name not in key]
     rules = dict(columns) if isinstance(columns, Mapping) else dict.fromkeys(columns, EXACT)
-    left, right = ({name: f"_{side}_{place}" for place, name in enumerate([*key, *rules])} for side in "sd")
-
-    def side(rows: DataFrame, renamed: dict[str, str], *more: str) -> DataFrame:
-        return rows.selectExpr(*more, *(f"{quoted(name)} AS {new}" for name, new in renamed.items()))
-
-    def counts(name: str) -> str:
-        return f"array_contains(_only, {text_literal(name)})" if only else "true"
-
-    same_key = " AND ".join(f"{left[name]} {'<=>' if name in nullable_key else '='} {right[name]}" for name in key)
-    left_rows = side(source, left, "true AS _in_source", f"{quoted(only) if only else 'NULL'} AS _only")
-    joined = left_rows.join(side(destination, right, "true AS _in_destination"), F.expr(same_key), "full")
-
-    unequal, unjudged, by_meaning = {}, {}, {}
-    for name, rule in sorted(rules.items()):
-        same = f"{left[name]} <=> {right[name]}"
-        if rule is not EXACT:
-            same = f"_same{left[name]}"
-            by_meaning[same] = rule.same(F.col(left[name]), F.col(right[name]))
-        unequal[name] = f"NOT ({same}) AND {counts(name)}"
-        if not rule.conclusive:
-            unjudged[name] = f"isnotnull({left[name]}) AND isnotnull({right[name]}) AND {counts(name)}"
-    if by_meaning:
-        joined = with_settled(joined, **by_meaning)
+    keys = [_Pair(name, place) for place, name in enumerate(key)]
+    others = [_Pair(name, place, rule) for place, (name, rule) in enumerate(rules.items(), start=len(keys))]
 
+    left = source.selectExpr(
+        "true AS _in_source",
+        f"{quoted(only) if only else 'CAST(NULL AS ARRAY<STRING>)'} AS _only",
+        *(f"{quoted(pair.name)} AS {pair.left}" for pair in keys + others),
+    )
+    right = destination.selectExpr(
+        "true AS _in_destination", *(f"{quoted(pair.name)} AS {pair.right}" for pair in keys + others)
+    )
+    same_key = " AND ".join(f"{pair.left} {'<=>' if pair.name in nullable_key else '='} {pair.right}" for pair in keys)
+    joined = left.join(right, F.expr(same_key), "full")
+    if by_meaning := [pair for pair in others if pair.rule is not EXACT]:
+        verdicts = {pair.same: pair.rule.same(F.col(pair.left), F.col(pair.right)) for pair in by_meaning}
+        joined = with_settled(joined, **verdicts)
+
+    unequal = {pair.name: pair.differs for pair in others}
+    unjudged = {pair.name: pair.has_values for pair in others if not pair.rule.conclusive}
     differs = f"_in_source AND _in_destination AND ({' OR '.join(unequal.values()) or 'false'})"
     return joined.selectExpr(
-        *(f"coalesce({left[name]}, {right[name]}) AS {quoted(name)}" for name in key),
-        f"struct({', '.join(f'{left[name]} AS {quoted(name)}' for name in rules)}) AS source",
-        f"struct({', '.join(f'{right[name]} AS {quoted(name)}' for name in rules)}) AS destination",
+        *(f"coalesce({pair.left}, {pair.right}) AS {quoted(pair.name)}" for pair in keys),
+        f"struct({', '.join(f'{pair.left} AS {quoted(pair.name)}' for pair in others)}) AS source",
+        f"struct({', '.join(f'{pair.right} AS {quoted(pair.name)}' for pair in others)}) AS destination",
         f"if({differs}, {_names_where(unequal)}, array()) AS mismatching_columns",
         f"{_names_where(unjudged)} AS inconclusive_columns",
-        f"CASE WHEN _in_destination IS NULL THEN '{MISSING}' WHEN _in_source IS NULL THEN '{EXTRANEOUS}' "
-        f"WHEN {differs} THEN '{MISMATCHING}' ELSE '{MATCHING}' END AS kind",
+        f"""CASE WHEN _in_destination IS NULL THEN '{MISSING}' WHEN _in_source IS NULL THEN '{EXTRANEOUS}'
+                 WHEN {differs} THEN '{MISMATCHING}' ELSE '{MATCHING}' END AS kind""",
     )
 
 
@@ -132,6 +161,6 @@ def differing_values(pairs: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _names_where(conditions: Mapping[str, str]) -> str:
-    """SQL for the array of the names whose condition holds."""
-    parts = (f", if({holds}, array({text_literal(name)}), array())" for name, holds in conditions.items())
+    """SQL for the sorted array of the names whose condition holds."""
+    parts = (f", if({holds}, array({text_literal(name)}), array())" for name, holds in sorted(conditions.items()))
     return f"concat(CAST(array() AS ARRAY<STRING>){''.join(parts)})"

@@ -9,6 +9,10 @@ from pyspark.sql.types import StructType
 
 from evenkeel.functions.expressions import literal, record
 
+# Columns to add, step by step; each step may use the columns of the steps before it. Unlike a chain
+# of calls, such a list can be built once and used for every batch of a stream.
+Steps = list[dict[str, Column]]
+
 
 def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, object]], ddl: str) -> DataFrame:
     """Configuration records as a DataFrame that needs no Python worker."""
@@ -27,6 +31,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def add_steps(rows: DataFrame, steps: Steps) -> DataFrame:
+    return reduce(lambda frame, columns: frame.withColumns(columns), steps, rows)
+
+
 def with_settled(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed once, however they are filtered or joined later.
 

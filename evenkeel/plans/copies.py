@@ -4,8 +4,10 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from evenkeel.functions.equality import EXACT, Comparison, comparison_for
+from evenkeel.functions.text import table_label
 from evenkeel.operators.diff import pair_rows
 
 SOURCE = "source"
@@ -28,6 +30,18 @@ class CopiedTable:
     types: Mapping[str, tuple[str, str]] | None = None
     generated: Mapping[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def from_catalog(cls, catalog: DataFrame, label: str, read: Callable[[str], DataFrame]) -> "CopiedTable":
+        """Take key, types and generated columns from the definitions that most databases have."""
+        definition = F.mode(F.struct("pk_position", "type_name", "generated_as"), deterministic=True)
+        usual = catalog.where(table_label() == label).groupBy("side", "column_name").agg(definition).collect()
+        source, destination = ({name: found for on, name, found in usual if on == side} for side in SIDES)
+        key = sorted((found.pk_position, name) for name, found in source.items() if found.pk_position is not None)
+        shared = sorted(name for name in source if name in destination and source[name].pk_position is None)
+        types = {name: (source[name].type_name, destination[name].type_name) for name in shared}
+        generated = {name: found.generated_as for name, found in destination.items() if found.generated_as}
+        return cls(label, [name for _, name in key], read, types, generated)
+
     @property
     def row_key(self) -> list[str]:
         """What identifies a row among all databases. The name goes last, so that sorts rarely reach it."""

@@ -27,7 +27,7 @@ from evenkeel.reconcile.destination import (
 from evenkeel.reconcile.verdicts import Verdicts, after_pass, judge_mappings, passing, verdict_rows
 from evenkeel.sources.store import Snapshot, TableStore
 
-# Notes in the store: the number of the last pass, its verdicts and version, and for each mapping
+# Notes in the store: the number of the last pass, its status per mapping, and for each mapping
 # the version of the shadows that its destination equals.
 PASS_NO = "reconcile_pass_no"
 _LAST_PASS = "reconcile_last_pass"

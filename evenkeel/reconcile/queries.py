@@ -33,7 +33,7 @@ def migrate_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole migration: ingest the feeds, reconcile every destination, verify it against the source."""
     data = Dataset(spark, data_dir)
     store = TableStore.in_scratch(spark)
-    return migrate(store, data.plan, data.path("feed_requests"), data.shop_tables(), data.shop_paths(DESTINATION))
+    return migrate(store, data.plan, data.path("feed_requests"), data.shop_tables(), data.paths(DESTINATION))
 
 
 def reconcile_pass(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def reconcile_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a pass after every hour of the feed; a failed pass is recorded and tried again at the next."""
     data = Dataset(spark, data_dir)
     plan, store = data.plan, TableStore.in_scratch(spark)
-    prepare_store(store, plan, data.shop_paths(DESTINATION), import_progress=False)
+    prepare_store(store, plan, data.paths(DESTINATION), import_progress=False)
     hours = split_by_arrival(data.requests(), HOURLY_CUTOFFS)
     run_passes(store, plan, len(hours), lambda pass_no: ingest(store.begin("ingest"), plan, hours[pass_no - 1]))
     return pass_history(store, plan, ORDERS).withColumnRenamed("rows_after", "order_rows")
@@ -91,7 +91,7 @@ def resume_from_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart from the stored cursors: merge only the later changes into a stored copy of the orders."""
     data = Dataset(spark, data_dir)
     store = TableStore.in_scratch(spark)
-    prepare_store(store, data.plan, data.shop_paths(DESTINATION, [ORDERS]))
+    prepare_store(store, data.plan, data.paths(DESTINATION, [ORDERS]))
     snapshot = resume_feed(store, data.plan, data.requests(), [ORDERS])
     orders = read_destination(snapshot, data.plan, ORDERS, mark_changed=True)
     return orders.select("db_name", "id", *dataset.ORDER_COLUMNS, F.col(CHANGED).alias("touched"))
@@ -174,6 +174,6 @@ def _shadows(data: Dataset) -> Shadows:
 def _pass_after_feed(data: Dataset, *filled_labels: str) -> PassResult:
     """Ingest the whole feed and run one pass. Only the named destination tables start with their rows."""
     store = TableStore.in_scratch(data.spark)
-    prepare_store(store, data.plan, data.shop_paths(DESTINATION, filled_labels))
+    prepare_store(store, data.plan, data.paths(DESTINATION, filled_labels))
     ingest(store.begin("ingest"), data.plan, data.requests())
     return run_pass(store, data.plan)

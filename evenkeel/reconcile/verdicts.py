@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import groupby
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -57,7 +58,7 @@ def judge_mappings(shadows: Shadows, plan: FeedPlan) -> Verdicts:
         failure: {(row.mapping_id, row.table_label): row.problem for row in rows if row.problem}
         for failure, rows in zip(FAILURES, (definitions, repeats, absences))
     }
-    problems["definition"] |= _contested_tables(plan)
+    problems["definition"] |= _contested_tables(plan) | _uncomputable_tables(shadows)
     verdicts = dict.fromkeys(plan.mappings, Verdict(OK, ()))
     in_order = sorted(definitions, key=lambda row: (row.mapping_id, row.upsert_rank or row.list_position))
     for mapping_id, rows in groupby(in_order, key=lambda row: row.mapping_id):
@@ -141,6 +142,18 @@ def _contested_tables(plan: FeedPlan) -> dict[tuple[str, str], str]:
     return dict.fromkeys(contested, "another mapping writes the same table")
 
 
+def _uncomputable_tables(shadows: Shadows) -> dict[tuple[str, str], str]:
+    """A generated column that Spark cannot compute must not fail the mappings that do without it."""
+    problems = {}
+    for table, rows in shadows.items():
+        for (name, sql), mapping_ids in table.mappings_by(lambda rules: rules.generated).items():
+            try:
+                rows.selectExpr(sql)
+            except AnalysisException:
+                problems |= {(each, table.label): f"cannot compute column {name} as {sql}" for each in mapping_ids}
+    return problems
+
+
 def _first_per_table(violations: DataFrame, wording: str) -> list[Row]:
     first = F.min(F.struct("column_name", "value_text"))
     problem = F.format_string(wording, first["column_name"], first["value_text"])

@@ -1,7 +1,8 @@
 """A folder with the inputs of the shop migration, one Parquet table each.
 
-The ready-made jobs in the ``queries`` modules read this layout. Everything they are built from
-takes DataFrames and paths, and works for any tables.
+The ready-made jobs and the command line read this layout. The two sides of a table are ``src_<table>``
+and ``dst_<table>``, with ``<schema>.`` before the name unless the schema is ``public``. The shop tables
+and the payments are declared here; further tables are described by the catalog alone.
 """
 
 from collections.abc import Iterable
@@ -15,6 +16,7 @@ from evenkeel.operators.frames import with_settled
 from evenkeel.plans.copies import DESTINATION, SOURCE, CopiedTable
 from evenkeel.plans.feeds import FeedPlan
 from evenkeel.plans.tables import ForeignKey
+from evenkeel.sources.folders import Folder
 from evenkeel.sources.landing import read_requests
 from evenkeel.sources.log_files import LOG_SCHEMA
 
@@ -144,21 +146,26 @@ class Dataset:
         read = partial(self.rows, label=label)
         if label == PAYMENTS:
             return CopiedTable(label, ("payment_id",), read, types=PAYMENT_TYPES)
-        return CopiedTable(label, SHOP_KEYS[label], read, generated=SHOP_GENERATED.get(label, {}))
+        if label in SHOP_KEYS:
+            return CopiedTable(label, SHOP_KEYS[label], read, generated=SHOP_GENERATED.get(label, {}))
+        return CopiedTable.from_catalog(self.catalog(), label, read)
 
     def shop_tables(self) -> list[CopiedTable]:
         return [self.copied(label) for label in SHOP_KEYS]
 
     def all_tables(self) -> list[CopiedTable]:
-        """The tables that have rows. All others in the catalog are empty."""
-        return [*self.shop_tables(), self.copied(PAYMENTS)]
+        """The declared tables and all others that have rows in the folder. The rest of the catalog is empty."""
+        files = Folder(self.spark, self.folder).names("{src,dst}_*.parquet")
+        names = (file.partition("_")[2].removesuffix(".parquet") for file in files)
+        found = (name if "." in name else f"public.{name}" for name in names)
+        return [self.copied(label) for label in dict.fromkeys([*SHOP_KEYS, PAYMENTS, *found])]
 
     def shop(self, side: str) -> dict[str, DataFrame]:
         """One side's shop tables by label."""
         return {label: self.rows(side, label) for label in SHOP_KEYS}
 
-    def shop_paths(self, side: str, labels: Iterable[str] = tuple(SHOP_KEYS)) -> dict[str, str]:
-        """Where one side's shop tables lie, by label."""
+    def paths(self, side: str, labels: Iterable[str] = tuple(SHOP_KEYS)) -> dict[str, str]:
+        """Where one side's tables lie, by label; by default the shop tables."""
         return {label: self.path(_table_name(side, label)) for label in labels}
 
 

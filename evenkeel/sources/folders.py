@@ -20,8 +20,10 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._path, name))
 
-    def subfolders(self) -> list[str]:
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path) if entry.isDirectory()]
+    def names(self, pattern: str) -> list[str]:
+        """The files and subfolders whose names match a glob."""
+        matching = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path, matching))
 
     def size(self) -> int:
         """The bytes of all files below the folder."""

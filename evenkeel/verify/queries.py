@@ -14,7 +14,7 @@ from evenkeel.feed.shadows import ShadowTimeline
 from evenkeel.functions.expressions import all_matches, is_among
 from evenkeel.logs.verification import reported_ids
 from evenkeel.operators.diff import count_pairs, differences, differing_values, pair_rows, row_counters
-from evenkeel.operators.frames import union_all
+from evenkeel.operators.frames import small_frame, union_all
 from evenkeel.operators.keyed import with_keys
 from evenkeel.operators.lookup import Lookup
 from evenkeel.plans.copies import DESTINATION, SIDES, SOURCE
@@ -170,7 +170,7 @@ def typed_row_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_and_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair a stored copy of the destination's shop tables from the source, then verify it again."""
     data = Dataset(spark, data_dir)
-    return repair.repair_stored_tables(TableStore.in_scratch(spark), data.shop_tables(), data.shop_paths(DESTINATION))
+    return repair.repair_stored_tables(TableStore.in_scratch(spark), data.shop_tables(), data.paths(DESTINATION))
 
 
 def repair_typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +221,9 @@ def shard_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_bounds_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the payments into equal-width ranges of their UUID key, and count the rows in each."""
     payments = Dataset(spark, data_dir).rows(SOURCE, PAYMENTS).select("db_name", "payment_id")
-    return Shards.equal_width(payments, "payment_id", SHARD_COUNT).sizes(payments).drop("db_name")
+    # A row without a key gives even an empty table its one shard.
+    no_key = small_frame(spark, [{"db_name": dataset.PAYMENTS_DATABASE}], "db_name string")
+    return Shards.equal_width(union_all([payments, no_key]), "payment_id", SHARD_COUNT).sizes(payments).drop("db_name")
 
 
 def balanced_shard_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,18 @@
 import pytest
 
 from evenkeel import cli
+from evenkeel.plans.copies import SIDES
 from evenkeel.reconcile.passes import PASS_NO
+from evenkeel.sources.dataset import CATALOG_SCHEMA, MAPPINGS_SCHEMA
+from tests.support import batch, definition, frame, key, requests_of, upsert
 
 
 @pytest.fixture
 def run(spark, data_root, monkeypatch):
-    """A function that runs a command on the smallest dataset in the tests' session."""
+    """A function that runs a command in the tests' session, by default on the smallest dataset."""
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    return lambda *words: cli.main([*map(str, words), "--data", str(data_root / "sf0.001")])
+    smallest = data_root / "sf0.001"
+    return lambda *words, data=smallest: cli.main([*map(str, words), "--data", str(data)])
 
 
 def test_jobs_are_listed_with_their_purpose(capsys):
@@ -35,6 +39,23 @@ def test_a_verification_of_nothing_that_differs_passes(run, tmp_path):
     assert run("verify", "--request", tmp_path / "request.json", "--out", tmp_path / "job") == 0
 
 
+def test_a_table_that_only_the_catalog_describes_is_migrated_and_verified(spark, run, store, tmp_path):
+    label, rows = "sales.prices", "db_name string, id bigint, amount string"
+    mapping = {"mapping_id": "a", "db_name": "db_a", "table_labels": [label]}
+    catalog = [row for side in SIDES for row in definition("db_a", side, label, id=key(), amount="numeric")]
+    tables = {
+        "feed_mappings": frame(spark, MAPPINGS_SCHEMA, [mapping]),
+        "catalog_columns": frame(spark, CATALOG_SCHEMA, catalog),
+        "feed_requests": requests_of(spark, batch("a", upsert(label, id=1, amount=1.5))),
+        f"src_{label}": frame(spark, rows, [("db_a", 1, "1.50")]),
+        f"dst_{label}": frame(spark, rows, [("db_a", 1, "9")]),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/data/{name}.parquet")
+    assert run("verify", "--out", tmp_path / "job", data=tmp_path / "data") == 1
+    assert run("migrate", "--store", store.path, data=tmp_path / "data") == 0
+
+
 def test_ingest_and_reconcile_share_a_store(run, store):
     assert run("ingest", "--store", store.path) == run("reconcile", "--store", store.path) == 0
     assert store.snapshot().notes[PASS_NO] == 1

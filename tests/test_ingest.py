@@ -67,8 +67,10 @@ def test_only_new_files_are_loaded(spark, plan, store, tmp_path):
     landing.mkdir()
     with pytest.raises(FileNotFoundError):
         ingest_files(store, plan, str(landing))
-    land_requests(requests_of(spark, batch("a", parent(1, "first"))), str(landing))
-    first = ingest_files(store, plan, str(landing))
+    for _ in range(2):
+        requests_of(spark, batch("a", parent(1, "first"))).write.mode("append").parquet(str(landing))
+    first = ingest_files(store, plan, str(landing), files_per_batch=1)
+    assert first.version == 2
     assert ingest_files(store, plan, str(landing)).version == first.version
 
     land_requests(requests_of(spark, batch("a", parent(2, "second")), first_seq=2), str(landing))

@@ -141,6 +141,13 @@ def test_two_mappings_may_share_a_database_but_not_a_table(spark):
     assert passing(verdicts) == ["a"]
 
 
+def test_an_expression_that_spark_cannot_read_fails_only_its_own_mapping(spark):
+    foreign = [row | {"generated_as": row.get("generated_as") and "name ->> 'x'"} for row in family_catalog("db_b")]
+    plan = plan_of(spark, {"a": [PARENTS], "b": [PARENTS]}, family_catalog("db_a") + foreign)
+    shadows = shadows_after(final_changes(check_events(requests_of(spark, batch("a", parent(1, "x"))), plan)), plan)
+    assert passing(judge_mappings(shadows, plan)) == ["a"]
+
+
 def test_resuming_skips_what_the_cursor_covers_and_can_be_repeated(spark, plan, store, feed):
     changes = (
         parent(1, "covered") | {"updated": "5.0"},

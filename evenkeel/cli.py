@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from evenkeel.feed.control import STREAMS, ControlRecords
 from evenkeel.feed.ingest import ingest_files
 from evenkeel.jobs import ready_made_jobs
 from evenkeel.logs.verification import table_summaries
@@ -23,7 +24,7 @@ from evenkeel.sources.dataset import Dataset
 from evenkeel.sources.export import write_records
 from evenkeel.sources.landing import stream_requests
 from evenkeel.sources.log_files import read_log_files
-from evenkeel.sources.store import TableStore, write_history
+from evenkeel.sources.store import TableStore, write_totals
 from evenkeel.streaming.shadows import ShadowStream
 from evenkeel.verify.jobs import SUCCEEDED, request_stop, run_job
 
@@ -119,9 +120,15 @@ def _summarize_logs(spark: SparkSession, args: argparse.Namespace) -> None:
     write_records(table_summaries(read_log_files(spark, args.logs)), args.out)
 
 
-def _history(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show a store's latest writes with their sizes and durations."""
-    write_history(TableStore(spark, args.store)).orderBy("version", ascending=False).show(SHOWN_ROWS, truncate=False)
+def _status(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show a store's watermarks, the tables with an error, and what its writes have cost."""
+    store = TableStore(spark, args.store)
+    if store.snapshot().has_data(STREAMS):
+        records = ControlRecords.from_snapshot(store.snapshot())
+        records.streams.orderBy("mapping_id").show(SHOWN_ROWS, truncate=False)
+        errors = records.tables.select("mapping_id", "table_label", "last_error").dropna()
+        errors.orderBy("mapping_id").show(SHOWN_ROWS, truncate=False)
+    write_totals(store).orderBy("table_name", "operation").show(SHOWN_ROWS, truncate=False)
 
 
 def _listed_tables(data: Dataset) -> tuple[list[CopiedTable], dict[str, str]]:
@@ -152,5 +159,5 @@ _COMMANDS = {
     "verify": (_verify, "--data", "--out", "--request", "--waves"),
     "stop": (_stop, "--out"),
     "summarize-logs": (_summarize_logs, "--logs", "--out"),
-    "history": (_history, "--store"),
+    "status": (_status, "--store"),
 }

@@ -8,6 +8,7 @@ from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, TimestampType
 
 from evenkeel.feed.messages import DELETE, UPSERT
 from evenkeel.functions.expressions import all_of, first_match, record
@@ -73,12 +74,9 @@ def _wanted_columns(table: FeedTable, sql_type: SqlType, op: str) -> list[dict[s
 
 @lru_cache(maxsize=8)
 def _steps(types: tuple[SqlType, ...], keys: tuple[tuple[Cell, ...], ...]) -> Steps:
-    texts, values, problems = [], {}, []
-    for place, sql_type in enumerate(types):
-        wanted, given, field = F.get("wanted", place), F.get("texts", place), cells_field(sql_type)
-        texts.append(_texts(wanted, sql_type))
-        values[field] = F.transform(given, sql_type.read)
-        problems.append(_problems(wanted, given, F.col("cells")[field]))
+    wanted = {sql_type: F.get("wanted", place) for place, sql_type in enumerate(types)}
+    values = {cells_field(sql_type): _values(columns, sql_type) for sql_type, columns in wanted.items()}
+    problems = (_problems(columns, sql_type) for sql_type, columns in wanted.items())
 
     is_upsert, value_error = F.col("op") == UPSERT, F.col("value_error")
     is_keyless_delete = ~is_upsert & (F.array_size("key_columns") == 0)
@@ -89,7 +87,6 @@ def _steps(types: tuple[SqlType, ...], keys: tuple[tuple[Cell, ...], ...]) -> St
     )
     return [
         {"members": F.when(is_upsert, F.col("row")).otherwise(key_members())},
-        {"texts": F.array(*texts)},
         {"cells": record(**values)},
         {"key": _key(keys), "problems": F.concat(*problems)},
         # bad_value sorts before null_value, and that is also their precedence within an event.
@@ -102,19 +99,26 @@ def _violation(column_name: Column, problem: Column) -> Column:
     return record(column_name=column_name, problem=problem)
 
 
-def _texts(wanted: Column, sql_type: SqlType) -> Column:
-    """What the event gives for each wanted column. Only a JSON column keeps the quotes of a string."""
+def _given(spec: Column, sql_type: SqlType) -> Column:
+    """The text that an event gives for a column. Only a JSON column keeps the quotes of a string."""
     if sql_type.is_json:
-        return F.transform(wanted, lambda spec: as_json(as_object(F.col("entry.after"))[spec["column_name"]]))
-    return F.transform(F.transform(wanted, lambda spec: F.col("members")[spec["column_name"]]), restore_numbers)
+        return as_json(as_object(F.col("entry.after"))[spec["column_name"]])
+    text = F.col("members")[spec["column_name"]]
+    # A number that needs restoring fits neither an integer nor a time, however it is spelled.
+    return text if isinstance(sql_type.spark_type, (IntegralType, TimestampType)) else restore_numbers(text)
 
 
-def _problems(wanted: Column, texts: Column, values: Column) -> Column:
+def _values(wanted: Column, sql_type: SqlType) -> Column:
+    return F.transform(wanted, lambda spec: sql_type.read(_given(spec, sql_type)))
+
+
+def _problems(wanted: Column, sql_type: SqlType) -> Column:
     def problem(value: Column, index: Column) -> Column:
-        was_given, is_required = F.get(texts, index).isNotNull(), F.get(wanted, index)["required"]
-        return F.when(value.isNull(), first_match((was_given, "bad_value"), (is_required, "null_value")))
+        spec = F.get(wanted, index)
+        why_empty = first_match((_given(spec, sql_type).isNotNull(), "bad_value"), (spec["required"], "null_value"))
+        return F.when(value.isNull(), why_empty)
 
-    return F.transform(values, problem)
+    return F.transform(F.col("cells")[cells_field(sql_type)], problem)
 
 
 def _key(keys: Sequence[tuple[Cell, ...]]) -> Column:

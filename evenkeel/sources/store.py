@@ -16,7 +16,7 @@ import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +53,8 @@ class TableStore:
         self.path = path.rstrip("/")
         self.log = Folder(spark, f"{self.path}/versions")
         self._known_version = 0
+        # A published version never changes.
+        self._load = lru_cache(maxsize=16)(self._read_version)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "TableStore":
@@ -63,13 +65,7 @@ class TableStore:
         """All tables as of one version, the latest by default. Version 0 is the empty store."""
         if version is None:
             version = self._latest_version()
-        if version == 0:
-            return Snapshot(self, 0, {}, {})
-        if not self.log.contains(_version_file(version)):
-            raise LookupError(f"the store has no version {version}")
-        stored = json.loads(self.log.read_text(_version_file(version)))
-        tables = {name: StoredTable(**table) for name, table in stored["tables"].items()}
-        return Snapshot(self, version, tables, stored["notes"])
+        return self._load(version)
 
     def begin(self, operation: str) -> "Commit":
         """Start a commit on top of the latest version."""
@@ -96,6 +92,15 @@ class TableStore:
             # Another writer has folded the same segments.
             return self.snapshot()
 
+    def _read_version(self, version: int) -> "Snapshot":
+        if version == 0:
+            return Snapshot(self, 0, {}, {})
+        if not self.log.contains(_version_file(version)):
+            raise LookupError(f"the store has no version {version}")
+        stored = json.loads(self.log.read_text(_version_file(version)))
+        tables = {name: StoredTable(**table) for name, table in stored["tables"].items()}
+        return Snapshot(self, version, tables, stored["notes"])
+
     def _latest_version(self) -> int:
         """Versions have no gaps, so the last is found by doubling steps instead of a listing."""
         version, step = self._known_version, 1
@@ -273,5 +278,20 @@ def write_history(store: TableStore) -> DataFrame:
     return versions.select("version", "operation", committed_at, F.inline("writes"))
 
 
+def write_totals(store: TableStore) -> DataFrame:
+    """Per table and operation: how often and how much was written, how long that took, and when last."""
+    return (
+        write_history(store)
+        .groupBy("table_name", "operation")
+        .agg(
+            F.count("*").alias("writes"),
+            F.sum("bytes").alias("bytes"),
+            F.sum("duration_us").alias("total_duration_us"),
+            F.max_by("duration_us", "version").alias("last_duration_us"),
+            F.max("committed_at").alias("last_written_at"),
+        )
+    )
+
+
 def _version_file(version: int) -> str:
     return f"{version:012d}.json"

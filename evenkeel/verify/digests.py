@@ -8,7 +8,10 @@ from pyspark.sql import types as T
 
 from evenkeel.functions.expressions import column
 from evenkeel.functions.values import LOSSLESS_JSON
+from evenkeel.operators.diff import differences, pair_rows
 from evenkeel.operators.frames import union_all
+from evenkeel.operators.keyed import with_keys
+from evenkeel.operators.lookup import Lookup
 from evenkeel.plans.copies import SIDES, CopiedTable
 
 _SEEDS = (1, 2)
@@ -21,10 +24,8 @@ def digest(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     therefore do not matter, repeated rows do, and only partial sums are shuffled. This detects
     accidents; it is no defence against someone who crafts collisions.
     """
-    fields = sorted((field for field in rows.schema if field.name not in group), key=lambda field: field.name)
-    parts = [part for field in fields for part in _hashed_parts(field)]
-    hashes = (F.xxhash64(F.lit(seed), *parts).cast("decimal(28,0)") for seed in _SEEDS)
-    text = F.concat_ws(":", F.count("*"), *(F.sum(row_hash) for row_hash in hashes))
+    hashes = _row_hashes(rows, [name for name in rows.columns if name not in group])
+    text = F.concat_ws(":", F.count("*"), *(F.sum(row_hash.cast("decimal(28,0)")) for row_hash in hashes))
     short_form = F.substring(F.sha2(text, 256), 1, 32)
     return rows.groupBy(*group).agg(F.count("*").alias("row_count"), short_form.alias("digest"))
 
@@ -51,6 +52,24 @@ def table_digests(tables: Sequence[CopiedTable]) -> DataFrame:
     )
 
 
+def differences_by_hash(source: DataFrame, destination: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The differing pairs of two tables with the same columns, for wide tables that are nearly equal.
+
+    Only keys and 128 bits of hash per row are joined. Whole rows are then read for the keys that
+    differ; the others are not shuffled while those keys are few enough to broadcast.
+    """
+    others = [name for name in source.columns if name not in key]
+    keys = [column(name) for name in key]
+    hashed = (rows.select(*keys, F.struct(*_row_hashes(rows, others)).alias("_hash")) for rows in (source, destination))
+    suspects = Lookup.of(differences(pair_rows(*hashed, key)).select(*keys)).hinted
+    return differences(pair_rows(with_keys(source, suspects), with_keys(destination, suspects), key))
+
+
+def _row_hashes(rows: DataFrame, names: Sequence[str]) -> list[Column]:
+    parts = [part for name in sorted(names) for part in _hashed_parts(rows.schema[name])]
+    return [F.xxhash64(F.lit(seed), *parts) for seed in _SEEDS]
+
+
 def _hashed_parts(field: T.StructField) -> tuple[Column, Column]:
     """Spark's hash skips nulls, so every value goes in with a flag, and nested values as JSON."""
     value = column(field.name)

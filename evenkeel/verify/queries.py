@@ -28,7 +28,7 @@ from evenkeel.sources.store import TableStore
 from evenkeel.verify import catalog, gates, keys, moving, outcomes, repair, scans
 from evenkeel.verify.catalog import TABLE_NAME
 from evenkeel.verify.databases import FINDING_COUNTERS, verify
-from evenkeel.verify.digests import compare_digests, table_digests
+from evenkeel.verify.digests import compare_digests, differences_by_hash, table_digests
 from evenkeel.verify.jobs import request_stop, run_job
 from evenkeel.verify.shards import SHARD, Shards, read_sharded
 
@@ -150,6 +150,12 @@ def row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return differing_values(Dataset(spark, data_dir).copied(ORDERS).pairs(), ["db_name", "id"])
 
 
+def row_diff_by_hash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the same differences of the orders, but join only row hashes and fetch just the rows that differ."""
+    table = Dataset(spark, data_dir).copied(ORDERS)
+    return differing_values(differences_by_hash(*map(table.read, SIDES), table.row_key), ["db_name", "id"])
+
+
 def row_diff_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the two copies of the order items by their composite key and list the keys that differ."""
     pairs = Dataset(spark, data_dir).copied(ORDER_ITEMS).pairs()

@@ -20,8 +20,8 @@ from evenkeel.sources.database import Database, qualified
 
 SHARD = ("db_name", "shard_no")
 
-# With this many sampled keys, the standard error of a shard's share of the rows is below 0.2%.
-BALANCING_SAMPLE = 100_000
+# With this many sampled keys, the standard error of a shard's share of the rows is below 0.4%.
+BALANCING_SAMPLE = 20_000
 
 _WIDE = "decimal(21,0)"
 _LARGEST_KEY = {T.ByteType: 2**7 - 1, T.ShortType: 2**15 - 1, T.IntegerType: 2**31 - 1, T.LongType: 2**63 - 1}

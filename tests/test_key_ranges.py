@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from evenkeel.verify import scans
-from evenkeel.verify.digests import compare_digests
+from evenkeel.verify.digests import compare_digests, differences_by_hash
 from evenkeel.verify.keys import key_findings, key_problems
 from evenkeel.verify.shards import Shards
 from tests.support import bag, frame
@@ -95,6 +95,15 @@ def test_digests_ignore_order_and_nothing_else(spark):
     assert bag(compared, "case", "is_equal") == bag((case, case == "reordered") for case in changed)
 
 
+def test_hashes_miss_no_difference_that_involves_nulls(spark):
+    ddl = "id int, first string, second string"
+    source = frame(spark, ddl, [(1, "a", None), (2, "a", None), (3, None, None), (4, "a", "b")])
+    destination = frame(spark, ddl, [(1, "a", None), (2, None, "a"), (3, "", None), (5, None, None)])
+    assert bag(differences_by_hash(source, destination, ["id"]), "id", "mismatching_columns") == bag(
+        [(2, ["first", "second"]), (3, ["first"]), (4, []), (5, [])]
+    )
+
+
 def test_keys_that_do_not_identify_a_row_become_findings(spark):
     rows = [(1, "fine"), (2, None), (2, None), (3, None), (3, "other"), (3, "other"), (None, "alone")]
     problems = key_problems(frame(spark, "id int, value string", rows), ["id"])

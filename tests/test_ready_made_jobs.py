@@ -29,7 +29,7 @@ def result(spark, data_root):
     def run(name):
         return JOBS[name](spark, str(data_root / "sf0.01")).toArrow()
 
-    pool = ThreadPoolExecutor(3)
+    pool = ThreadPoolExecutor(4)
     futures = {name: pool.submit(run, name) for name in JOBS}
     yield lambda name: run(name) if futures[name].cancel() else futures[name].result()
     pool.shutdown(cancel_futures=True)

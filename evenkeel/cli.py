@@ -7,6 +7,7 @@ import argparse
 import json
 from collections.abc import Sequence
 from pathlib import Path
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,15 +15,16 @@ from evenkeel.feed.control import STREAMS, ControlRecords
 from evenkeel.feed.ingest import ingest_files
 from evenkeel.jobs import ready_made_jobs
 from evenkeel.logs.verification import table_summaries
-from evenkeel.migration import migrate, prepare_store
+from evenkeel.migration import judge_cutover, migrate, prepare_store
 from evenkeel.plans.copies import DESTINATION, CopiedTable
 from evenkeel.plans.selection import JobRequest
 from evenkeel.plans.table_order import check_mappings
+from evenkeel.reconcile.destination import read_destinations
 from evenkeel.reconcile.passes import PASS_NO, run_passes
-from evenkeel.session import build_session, scratch_scope
+from evenkeel.session import build_session, materialize, scratch_scope
 from evenkeel.sources.dataset import Dataset
 from evenkeel.sources.export import write_records
-from evenkeel.sources.landing import stream_requests
+from evenkeel.sources.landing import read_requests, stream_requests
 from evenkeel.sources.log_files import read_log_files
 from evenkeel.sources.store import TableStore, write_totals
 from evenkeel.streaming.shadows import ShadowStream
@@ -38,6 +40,7 @@ _OPTIONS = {
     "--logs": {"required": True, "help": "the folder with the log files"},
     "--landing": {"help": "the folder with landed requests, if not the dataset's"},
     "--request": {"type": Path, "help": "a JSON file that selects databases and tables"},
+    "--version": {"type": int, "help": "the version of the store, if not the latest"},
     "--waves": {"type": int, "default": 1, "help": "into how many waves the databases are divided"},
     "--passes": {"type": int, "default": 1, "help": "how many passes to run"},
     "--incremental": {"action": "store_true", "help": "compare only keys that changed since the last pass"},
@@ -102,6 +105,20 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     run_passes(store, data.plan, last_pass, interval_seconds=args.interval, incremental=args.incremental)
 
 
+def _cutover(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Decide from a store whether traffic may switch, and say why not."""
+    data, store = Dataset(spark, args.data), TableStore(spark, args.store)
+    tables, _ = _listed_tables(data)
+    return _verdict(judge_cutover(store, data.plan, read_requests(spark, _landing(data, args)), tables), "NOT ready")
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a store's destination tables as plain Parquet, one folder each."""
+    snapshot = TableStore(spark, args.store).snapshot(args.version)
+    for label, rows in read_destinations(snapshot, Dataset(spark, args.data).plan).items():
+        rows.write.parquet(f"{args.out}/{quote(label, safe='')}")
+
+
 def _verify(spark: SparkSession, args: argparse.Namespace) -> int:
     """Compare source and destination, and write findings, counters and verdicts."""
     data = Dataset(spark, args.data)
@@ -142,7 +159,7 @@ def _landing(data: Dataset, args: argparse.Namespace) -> str:
 
 
 def _verdict(report: DataFrame, is_failure: str) -> int:
-    failures = report.where(is_failure)
+    failures = materialize(report.where(is_failure))
     if failures.isEmpty():
         print("passed")
         return 0
@@ -156,6 +173,8 @@ _COMMANDS = {
     "migrate": (_migrate, "--data", "--store", "--landing"),
     "ingest": (_ingest, "--data", "--store", "--landing", "--interval"),
     "reconcile": (_reconcile, "--data", "--store", "--passes", "--interval", "--incremental"),
+    "cutover": (_cutover, "--data", "--store", "--landing"),
+    "export": (_export, "--data", "--store", "--out", "--version"),
     "verify": (_verify, "--data", "--out", "--request", "--waves"),
     "stop": (_stop, "--out"),
     "summarize-logs": (_summarize_logs, "--logs", "--out"),

@@ -6,7 +6,7 @@ arrival position of its event and deleted keys leave a marker. A request that is
 twice therefore neither overwrites newer rows nor brings back deleted ones.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from evenkeel.feed.changes import ARRIVAL, POS, ROW, SEQ, merge_rows, row_changes, table_changes, typed_rows
 from evenkeel.feed.messages import UPSERT
-from evenkeel.functions.expressions import quoted
+from evenkeel.functions.expressions import first_match, in_range, quoted
 from evenkeel.operators.frames import union_all
 from evenkeel.operators.keyed import DELETED, latest_per_key, with_keys
 from evenkeel.plans.feeds import FeedPlan
@@ -88,25 +88,26 @@ def shadows_after(final: DataFrame, plan: FeedPlan) -> Shadows:
 
 
 class ShadowTimeline:
-    """One table's shadows as they stood at any time, from a single pass over a captured feed."""
-
-    def __init__(self, requests: DataFrame, plan: FeedPlan, label: str):
-        changes = table_changes(requests, plan, label)
-        keep = ("db_name", F.col("received_at").alias("_received_at"))
-        self._changes = {
-            table: materialize(merge_rows(changes, plan, table, *keep).drop("mapping_id"))
-            for table in plan.require_tables(label)
-        }
-
-    def before(self, cutoff: datetime | None, keys: DataFrame | None = None) -> DataFrame:
-        """The rows by db_name that requests received before the cutoff leave; with None, all requests."""
+    """One table's shadows as they stood at several times, from a single pass over a captured feed.
+
+    The ``cutoffs`` are rising times of arrival; the last may be None, for the end of the feed. Only a
+    key's last change before each cutoff is kept, so a key that changes all the time is reduced once.
+    """
+
+    def __init__(self, requests: DataFrame, plan: FeedPlan, label: str, cutoffs: Sequence[datetime | None]):
+        received_at = F.col("received_at")
+        step = first_match(*((in_range(received_at, None, cutoff), no) for no, cutoff in enumerate(cutoffs)))
+        changes = table_changes(requests, plan, label).withColumn("_step", step)
+        self._changes = {}
+        for table in plan.require_tables(label):
+            rows = merge_rows(changes, plan, table, "db_name", "_step")
+            self._changes[table] = materialize(latest_per_key(rows, [*shadow_key(table), "_step"], (SEQ, POS)))
+
+    def at(self, cutoff_no: int, keys: DataFrame | None = None) -> DataFrame:
+        """The rows with their db_name at one of the cutoffs, from 0; optionally only those with given keys."""
         parts = []
-        for table, rows in self._changes.items():
-            if cutoff is not None:
-                rows = rows.where(F.col("_received_at") < F.lit(cutoff))
-            if keys is not None:
-                rows = with_keys(rows, keys)
-            if table.key:
-                rows = latest_per_key(rows, [*table.key, "db_name"], (SEQ, POS))
-            parts.append(rows.where(~F.col(DELETED)).drop("_received_at", SEQ, POS, DELETED))
+        for table, changes in self._changes.items():
+            rows = changes.where(F.col("_step") <= cutoff_no)
+            latest = latest_per_key(rows if keys is None else with_keys(rows, keys), shadow_key(table), (SEQ, POS))
+            parts.append(latest.where(~F.col(DELETED)).drop("mapping_id", "_step", SEQ, POS, DELETED))
         return union_all(parts)

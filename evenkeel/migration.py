@@ -1,4 +1,4 @@
-"""The whole migration as one job: ingest, reconcile, verify."""
+"""The whole migration as one job (ingest, reconcile, verify), and the decision that ends it."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.feed.control import bootstrap
+from evenkeel.feed.admission import watermark_messages
+from evenkeel.feed.control import ControlRecords, bootstrap
 from evenkeel.feed.ingest import ingest_files
 from evenkeel.functions.expressions import is_among
 from evenkeel.functions.text import table_label
@@ -14,11 +15,12 @@ from evenkeel.operators.diff import row_counters
 from evenkeel.operators.frames import union_all
 from evenkeel.plans.copies import CopiedTable
 from evenkeel.plans.feeds import FeedPlan
-from evenkeel.reconcile.destination import adopt_destination
+from evenkeel.reconcile.destination import adopt_destination, read_destination
 from evenkeel.reconcile.passes import run_pass
 from evenkeel.reconcile.verdicts import passing
 from evenkeel.session import run_together, scratch_scope
 from evenkeel.sources.store import Snapshot, TableStore
+from evenkeel.verify.gates import cutover_verdicts, verification_gate
 from evenkeel.verify.outcomes import finding_records, row_outcomes, table_counters
 
 FINDINGS = "verification/findings"
@@ -52,7 +54,7 @@ def migrate(
     result = run_pass(store, plan)
 
     def compare(table: CopiedTable) -> DataFrame:
-        return row_outcomes(table.pairs(result.destination(table)), table)
+        return row_outcomes(table.with_destination(result.destination(table)).pairs(), table)
 
     with scratch_scope(store.spark):
         outcomes = union_all(run_together(store.spark, [partial(compare, table) for table in tables]))
@@ -68,3 +70,11 @@ def migrate(
         is_among("mapping_id", passing(result.verdicts)).alias("reconciled"),
         *(F.zeroifnull(name).alias(name) for name in row_counters()),
     )
+
+
+def judge_cutover(store: TableStore, plan: FeedPlan, requests: DataFrame, tables: Sequence[CopiedTable]) -> DataFrame:
+    """The cutover verdicts for a running migration, from one version of its destinations and control records."""
+    snapshot = store.snapshot()
+    published = [table.with_destination(read_destination(snapshot, plan, table.label)) for table in tables]
+    control, messages = ControlRecords.from_snapshot(snapshot), watermark_messages(requests, plan)
+    return cutover_verdicts(verification_gate(plan, published), control, messages, plan)

@@ -1,9 +1,9 @@
 """A table that exists on both sides, and how its two copies are compared."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.equality import EXACT, Comparison, comparison_for
@@ -21,7 +21,8 @@ class CopiedTable:
 
     ``key`` is the primary key within one database. ``types`` names the columns to compare, each with
     its catalog type in source and destination; without it, all columns are compared exactly.
-    ``generated`` holds the expressions of the columns that the destination computes itself.
+    ``generated`` holds the expressions of the columns that the destination computes itself. Unless
+    ``key_is_enforced``, a verification first checks the key, since repeats would multiply its join.
     """
 
     label: str
@@ -29,6 +30,7 @@ class CopiedTable:
     read: Callable[[str], DataFrame]
     types: Mapping[str, tuple[str, str]] | None = None
     generated: Mapping[str, str] = field(default_factory=dict)
+    key_is_enforced: bool = True
 
     @classmethod
     def from_catalog(cls, catalog: DataFrame, label: str, read: Callable[[str], DataFrame]) -> "CopiedTable":
@@ -40,13 +42,20 @@ class CopiedTable:
         shared = sorted(name for name in source if name in destination and source[name].pk_position is None)
         types = {name: (source[name].type_name, destination[name].type_name) for name in shared}
         generated = {name: found.generated_as for name, found in destination.items() if found.generated_as}
-        return cls(label, [name for _, name in key], read, types, generated)
+        return cls(label, [name for _, name in key], read, types, generated, key_is_enforced=False)
 
     @property
     def row_key(self) -> list[str]:
         """What identifies a row among all databases. The name goes last, so that sorts rarely reach it."""
         return [*self.key, "db_name"]
 
+    def name_columns(self) -> dict[str, Column]:
+        return dict(zip(("schema_name", "table_name"), map(F.lit, self.label.split(".", 1))))
+
+    def with_destination(self, rows: DataFrame) -> "CopiedTable":
+        """The same table with another version of the destination's rows."""
+        return replace(self, read=lambda side: rows if side == DESTINATION else self.read(side))
+
     def comparisons(self, with_generated: bool = True) -> dict[str, Comparison]:
         """The compared columns outside the key."""
         if self.types is None:
@@ -55,8 +64,6 @@ class CopiedTable:
             rules = {name: comparison_for(*pair) for name, pair in self.types.items()}
         return {name: rule for name, rule in rules.items() if with_generated or name not in self.generated}
 
-    def pairs(self, destination: DataFrame | None = None, with_generated: bool = True) -> DataFrame:
-        """The source's rows paired with the destination's, or with another version of those."""
-        if destination is None:
-            destination = self.read(DESTINATION)
-        return pair_rows(self.read(SOURCE), destination, self.row_key, self.comparisons(with_generated))
+    def pairs(self, with_generated: bool = True) -> DataFrame:
+        """The source's rows paired with the destination's."""
+        return pair_rows(*map(self.read, SIDES), self.row_key, self.comparisons(with_generated))

@@ -183,7 +183,7 @@ def repair_typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the payments in the destination's own types, touching only the values that really differ."""
     table = Dataset(spark, data_dir).copied(PAYMENTS)
     plan = materialize(repair.plan_repair(table), "repair-plan")
-    repaired = materialize(repair.apply_repair(table, table.read(DESTINATION), plan), "payments")
+    repaired = materialize(repair.apply_repair(table, plan), "payments")
     shown = "attempt_no captured fee_rate amount payer_ref details booked_at flag_bits risk_score load_batch".split()
     with_action = repaired.join(plan.select("payment_id", "action"), "payment_id", "left").fillna("none", "action")
     return with_action.select("payment_id", "action", *shown)
@@ -192,13 +192,13 @@ def repair_typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_live_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify orders that are still catching up: recheck the suspects and report only lasting differences."""
     data = Dataset(spark, data_dir)
-    source, shadow = data.rows(SOURCE, ORDERS), ShadowTimeline(data.requests(), data.plan, ORDERS)
-    key = data.copied(ORDERS).row_key
+    source, key = data.rows(SOURCE, ORDERS), data.copied(ORDERS).row_key
+    shadow = ShadowTimeline(data.requests(), data.plan, ORDERS, RECHECK_CUTOFFS)
 
     def compare(try_no: int, suspects: DataFrame) -> DataFrame:
-        return pair_rows(with_keys(source, suspects), shadow.before(RECHECK_CUTOFFS[try_no], suspects), key)
+        return pair_rows(with_keys(source, suspects), shadow.at(try_no, suspects), key)
 
-    first_scan = pair_rows(source, shadow.before(RECHECK_CUTOFFS[0]), key)
+    first_scan = pair_rows(source, shadow.at(0), key)
     rechecked = moving.recheck(first_scan, key, compare, moving.Retries(first_pause_seconds=0))
     write_records(moving.lasting_differences(rechecked), scratch_path(spark, "findings"))
     return rechecked.select("db_name", "id", "first_kind", "outcome", "tries")
@@ -207,11 +207,11 @@ def verify_live_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify the customers after every hour of the feed, and keep the counters of each numbered run."""
     data = Dataset(spark, data_dir)
-    table, shadow = data.copied(CUSTOMERS), ShadowTimeline(data.requests(), data.plan, CUSTOMERS)
-    is_mapped = is_among("db_name", data.plan.databases)
+    table, is_mapped = data.copied(CUSTOMERS), is_among("db_name", data.plan.databases)
+    shadow = ShadowTimeline(data.requests(), data.plan, CUSTOMERS, dataset.HOURLY_CUTOFFS)
 
     def count(run_no: int) -> DataFrame:
-        pairs = table.pairs(shadow.before(dataset.HOURLY_CUTOFFS[run_no - 1]), with_generated=False)
+        pairs = table.with_destination(shadow.at(run_no - 1)).pairs(with_generated=False)
         return count_pairs(union_all([pairs, data.plan.feeds]).where(is_mapped), "db_name")
 
     return moving.verify_repeatedly(TableStore.in_scratch(spark), len(dataset.HOURLY_CUTOFFS), count)

@@ -14,13 +14,13 @@ from evenkeel.sources.store import Snapshot, TableStore
 _ACTIONS = {MISSING: INSERT, MISMATCHING: UPDATE, EXTRANEOUS: DELETE}
 
 
-def plan_repair(table: CopiedTable, destination: DataFrame | None = None) -> DataFrame:
+def plan_repair(table: CopiedTable) -> DataFrame:
     """One ``action`` per differing key, with the ``changed_columns`` of an update.
 
     ``new_values`` holds the source's values in the destination's types. Generated columns are left out.
     """
     rules = table.comparisons(with_generated=False)
-    return differences(table.pairs(destination, with_generated=False)).select(
+    return differences(table.pairs(with_generated=False)).select(
         F.lit(table.label).alias("table_label"),
         *map(column, table.row_key),
         translate(F.col("kind"), _ACTIONS).alias("action"),
@@ -29,12 +29,12 @@ def plan_repair(table: CopiedTable, destination: DataFrame | None = None) -> Dat
     )
 
 
-def apply_repair(table: CopiedTable, destination: DataFrame, plan: DataFrame) -> DataFrame:
+def apply_repair(table: CopiedTable, plan: DataFrame) -> DataFrame:
     """The destination after a plan, with all its columns and types. Applying a plan twice does no harm.
 
     Inserted rows have nulls in the columns that are not compared. Generated columns are computed anew.
     """
-    steps = plan.select(F.struct("*").alias("_step"))
+    destination, steps = table.read(DESTINATION), plan.select(F.struct("*").alias("_step"))
     step, action = F.col("_step"), F.col("_step.action")
     compared = plan.schema["new_values"].dataType.names
 
@@ -68,13 +68,12 @@ def repair_stored_tables(store: TableStore, tables: Sequence[CopiedTable], paths
 
     commit = before.begin("plan repair")
     for table in tables:
-        commit.replace(_plan_table(table), plan_repair(table, before.read(repaired_table(table))))
+        commit.replace(_plan_table(table), plan_repair(_stored(table, before)))
     planned = commit.publish()
 
     commit = planned.begin("repair")
     for table in tables:
-        current, plan = planned.read(repaired_table(table)), planned.read(_plan_table(table))
-        commit.replace(repaired_table(table), apply_repair(table, current, plan))
+        commit.replace(repaired_table(table), apply_repair(_stored(table, planned), planned.read(_plan_table(table))))
     return _report(commit.publish(), tables)
 
 
@@ -87,10 +86,14 @@ def _plan_table(table: CopiedTable) -> str:
     return f"repair/plan/{table.label}"
 
 
+def _stored(table: CopiedTable, snapshot: Snapshot) -> CopiedTable:
+    return table.with_destination(snapshot.read(repaired_table(table)))
+
+
 def _report(snapshot: Snapshot, tables: Sequence[CopiedTable]) -> DataFrame:
     facts = []
     for table in tables:
-        compared_again = table.pairs(snapshot.read(repaired_table(table)), with_generated=False)
+        compared_again = _stored(table, snapshot).pairs(with_generated=False)
         facts.append(compared_again.select("db_name", F.lit(table.label).alias("table_label"), "kind"))
         facts.append(snapshot.read(_plan_table(table)).select("db_name", "table_label", "action", "changed_columns"))
     action, kind = F.col("action"), F.col("kind")

@@ -6,7 +6,7 @@ from evenkeel import cli
 from evenkeel.plans.copies import SIDES
 from evenkeel.reconcile.passes import PASS_NO
 from evenkeel.sources.dataset import CATALOG_SCHEMA, MAPPINGS_SCHEMA
-from tests.support import batch, definition, frame, key, requests_of, upsert
+from tests.support import bag, batch, definition, frame, key, requests_of, upsert, watermark
 
 
 @pytest.fixture
@@ -39,14 +39,14 @@ def test_a_verification_of_nothing_that_differs_passes(run, tmp_path):
     assert run("verify", "--request", tmp_path / "request.json", "--out", tmp_path / "job") == 0
 
 
-def test_a_table_that_only_the_catalog_describes_is_migrated_and_verified(spark, run, store, tmp_path):
+def test_a_table_that_only_the_catalog_describes_goes_through_a_whole_migration(spark, run, store, tmp_path):
     label, rows = "sales.prices", "db_name string, id bigint, amount string"
     mapping = {"mapping_id": "a", "db_name": "db_a", "table_labels": [label]}
     catalog = [row for side in SIDES for row in definition("db_a", side, label, id=key(), amount="numeric")]
     tables = {
         "feed_mappings": frame(spark, MAPPINGS_SCHEMA, [mapping]),
         "catalog_columns": frame(spark, CATALOG_SCHEMA, catalog),
-        "feed_requests": requests_of(spark, batch("a", upsert(label, id=1, amount=1.5))),
+        "feed_requests": requests_of(spark, batch("a", upsert(label, id=1, amount=1.5)), watermark("a", "1")),
         f"src_{label}": frame(spark, rows, [("db_a", 1, "1.50")]),
         f"dst_{label}": frame(spark, rows, [("db_a", 1, "9")]),
     }
@@ -54,6 +54,9 @@ def test_a_table_that_only_the_catalog_describes_is_migrated_and_verified(spark,
         table.write.parquet(f"{tmp_path}/data/{name}.parquet")
     assert run("verify", "--out", tmp_path / "job", data=tmp_path / "data") == 1
     assert run("migrate", "--store", store.path, data=tmp_path / "data") == 0
+    assert run("cutover", "--store", store.path, data=tmp_path / "data") == 0
+    run("export", "--store", store.path, "--out", tmp_path / "out", data=tmp_path / "data")
+    assert bag(spark.read.parquet(f"{tmp_path}/out/{label}")) == bag([("db_a", 1, "1.5")])
 
 
 def test_ingest_and_reconcile_share_a_store(run, store):

@@ -62,6 +62,15 @@ def test_an_unjudged_column_is_reported_once_at_its_smallest_key(spark):
     assert bag(verification.counters(), *counters) == bag([(1, 1, 2, 1)])
 
 
+def test_a_repeated_key_is_a_finding_instead_of_a_multiplied_join(spark):
+    rows = [("twice", 1, "a", 1), ("twice", 1, "b", 1), ("once", 1, "a", 1)]
+    table = copied(spark, "s.t", ROWS, rows, rows, key_is_enforced=False)
+    verification = verify(frame(spark, CATALOG_SCHEMA, both_sides("twice") + both_sides("once")), [table])
+    assert bag(verification.outcomes, "db_name", "kind", "detail") == bag(
+        [("twice", "mismatching_table_definition", "unusable_key"), ("once", "matching_row", "")]
+    )
+
+
 def test_an_unreadable_table_fails_only_the_databases_that_have_it(spark, tmp_path):
     catalog = frame(spark, CATALOG_SCHEMA, both_sides("good") + both_sides("bad") + both_sides("bad", "s.broken"))
     table = copied(spark, "s.t", ROWS, [("good", 1, "a", 1)], [("good", 1, "a", 1)])
@@ -166,9 +175,9 @@ def test_a_repair_touches_only_what_differs_and_may_be_applied_twice(spark):
     types = {"name": ("numeric", "numeric"), "size": ("int8", "int8")}
     table = copied(spark, "s.t", ROWS, source, destination, types=types)
     plan = repair.plan_repair(table)
-    once = repair.apply_repair(table, table.read(DESTINATION).withColumn("own", F.lit(7)), plan)
+    once = repair.apply_repair(table.with_destination(table.read(DESTINATION).withColumn("own", F.lit(7))), plan)
     expected = bag([("x", 1, "1.50", 1, 7), ("x", 2, None, 2, 7), ("x", 3, "3", 3, None)])
-    assert bag(once) == bag(repair.apply_repair(table, once, plan)) == expected
+    assert bag(once) == bag(repair.apply_repair(table.with_destination(once), plan)) == expected
 
 
 def test_a_second_repair_changes_nothing(spark, store, tmp_path):

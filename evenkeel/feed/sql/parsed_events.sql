@@ -12,12 +12,11 @@ WITH entries AS (
                          '$.source.ts_hlc', '$.updated']] AS given
     FROM entries
 ), meanings AS (
-    SELECT *, CASE WHEN source_type IS NOT NULL THEN given[1:3]
-                   ELSE [nullif(name, '') FOR name IN [split_part(given[4], '.', 1), split_part(given[4], '.', 2),
-                                                       regexp_extract(given[4], '(?s)^[^.]*\.[^.]*\.(.*)', 1)]] END
-                                                           AS names,
-           CASE WHEN given[5] IN ('c', 'u', 'r') THEN 'U' WHEN given[5] = 'd' THEN 'D' WHEN given[5] IS NOT NULL
-               THEN NULL
+    SELECT *, [nullif(regexp_extract(given[4], pattern, 1), '')
+               FOR pattern IN ['^([^.]*)', '^[^.]*\.([^.]*)', '(?s)^[^.]*\.[^.]*\.(.*)']] AS topic_pieces,
+           if(source_type IS NULL, topic_pieces, given[1:3]) AS names,
+           CASE WHEN given[5] IN ('c', 'u', 'r') THEN 'U' WHEN given[5] = 'd' THEN 'D'
+                WHEN given[5] IS NOT NULL THEN NULL
                 WHEN after_type = 'OBJECT' THEN 'U' WHEN after_type = 'NULL' THEN 'D' END AS op
     FROM texts
 ), unquoted AS (

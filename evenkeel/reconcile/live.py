@@ -22,12 +22,16 @@ from evenkeel.operators.frames import small_frame
 from evenkeel.plans.feeds import FeedPlan
 from evenkeel.plans.tables import FeedTable
 from evenkeel.reconcile.actions import REFRESH, Actions, list_actions
-from evenkeel.reconcile.verdicts import OK, Verdicts
+from evenkeel.reconcile.verdicts import OK, Verdict, Verdicts
 from evenkeel.session import JOB_FAILURES, failure_text, run_together, scratch_path, write_table
 from evenkeel.sources.database import Database, qualified
 
 UPSERT = "upsert"
 
+PLANNED = "planned"
+APPLIED = "applied"
+ROLLED_BACK = "rolled_back"
+
 _REPORT = "mapping_id string, step_no int, table_label string, phase string, status string, error string"
 
 log = logging.getLogger(__name__)
@@ -74,27 +78,18 @@ def write_to_databases(actions: Actions, verdicts: Verdicts, plan: FeedPlan, ser
     ``planned``, ``rolled_back``, or the reason why its pass was refused. A mapping that fails does
     not stop the others.
     """
-    store = partial(_store_by_mapping, plan)
-    stored = dict(zip(actions, run_together(plan.spark, [partial(store, rows) for rows in actions.values()])))
-
-    def run(mapping_id: str) -> list[dict[str, object]]:
-        verdict = verdicts[mapping_id]
-        order = [(label, UPSERT) for label in verdict.order] + [(label, DELETE) for label in reversed(verdict.order)]
-        status, error = "planned" if verdict.status == OK else verdict.status, verdict.error
-        if server and verdict.status == OK:
-            tables = {table.label: table for table in stored if mapping_id in table.constraints}
-            steps = [Step(mapping_id, tables[label], phase) for label, phase in order if label in tables]
-            try:
-                _run_transaction(plan, server.named(plan.mappings[mapping_id].db_name), steps, stored)
-                status = "applied"
-            except JOB_FAILURES as failure:
-                log.warning("the transaction of %s was rolled back", mapping_id)
-                status, error = "rolled_back", failure_text(failure)
+    writes = [partial(_store_by_mapping, rows) for rows in actions.values()]
+    stored = dict(zip(actions, run_together(plan.spark, writes)))
+
+    def run(mapping_id: str, verdict: Verdict) -> list[dict[str, object]]:
+        status, error = verdict.status, verdict.error
+        if status == OK:
+            status, error = _apply(server, plan, mapping_id, verdict, stored) if server else (PLANNED, None)
         outcome = {"mapping_id": mapping_id, "status": status, "error": error}
-        numbered = enumerate(order, start=1)
+        numbered = enumerate(_phases(verdict), start=1)
         return [outcome | {"step_no": no, "table_label": label, "phase": phase} for no, (label, phase) in numbered]
 
-    results = run_together(plan.spark, [partial(run, mapping_id) for mapping_id in verdicts])
+    results = run_together(plan.spark, [partial(run, *entry) for entry in verdicts.items()])
     steps = small_frame(plan.spark, (step for result in results for step in result), _REPORT)
     phase = F.when(F.col("action") == DELETE, DELETE).otherwise(UPSERT).alias("phase")
     counts = list_actions(stored, plan).groupBy("mapping_id", "table_label", phase).agg(F.count("*").alias("row_count"))
@@ -102,9 +97,27 @@ def write_to_databases(actions: Actions, verdicts: Verdicts, plan: FeedPlan, ser
     return report.select(*steps.columns, "row_count").withColumn("error", redact_uris(F.col("error")))
 
 
-def _store_by_mapping(plan: FeedPlan, actions: DataFrame) -> DataFrame:
+def _store_by_mapping(actions: DataFrame) -> DataFrame:
     """Compute the actions once, so that each transaction reads only the files of its own mapping."""
-    return write_table(actions, scratch_path(plan.spark, "actions"), "mapping_id")
+    return write_table(actions, scratch_path(actions.sparkSession, "actions"), "mapping_id")
+
+
+def _phases(verdict: Verdict) -> list[tuple[str, str]]:
+    return [(label, UPSERT) for label in verdict.order] + [(label, DELETE) for label in reversed(verdict.order)]
+
+
+def _apply(
+    server: Database, plan: FeedPlan, mapping_id: str, verdict: Verdict, actions: Actions
+) -> tuple[str, str | None]:
+    """Run one mapping's transaction, and return its status and error."""
+    tables = {table.label: table for table in actions if mapping_id in table.constraints}
+    steps = [Step(mapping_id, tables[label], phase) for label, phase in _phases(verdict) if label in tables]
+    try:
+        _run_transaction(plan, server.named(plan.mappings[mapping_id].db_name), steps, actions)
+    except JOB_FAILURES as failure:
+        log.warning("the transaction of %s was rolled back", mapping_id)
+        return ROLLED_BACK, failure_text(failure)
+    return APPLIED, None
 
 
 def _run_transaction(plan: FeedPlan, database: Database, steps: list[Step], actions: Actions) -> None:
@@ -130,5 +143,9 @@ def _staging_table(plan: FeedPlan, database: Database, step: Step) -> Iterator[s
     try:
         yield name
     finally:
-        with database.transaction(plan.spark) as execute:
-            execute(f"DROP TABLE {name}")
+        # Failing to tidy up must not make a committed transaction look as if it had been rolled back.
+        try:
+            with database.transaction(plan.spark) as execute:
+                execute(f"DROP TABLE {name}")
+        except JOB_FAILURES:
+            log.warning("the staging table %s was left behind", name)

@@ -2,8 +2,8 @@
 -- uses: table_pairs
 WITH definitions AS (
     SELECT *, CASE WHEN pk_position IS NOT NULL THEN row_number() OVER (
-                  PARTITION BY db_name, side, schema_name, table_name ORDER BY pk_position NULLS LAST, column_name) END
-                      AS key_no,
+                  PARTITION BY db_name, side, schema_name, table_name
+                  ORDER BY pk_position NULLS LAST, column_name) END AS key_no,
            type_name LIKE '%[]' AS is_array,
            MAP {'int2': 1, 'int4': 1, 'int8': 1, 'float4': 2, 'float8': 2, 'text': 3, 'varchar': 3, 'bpchar': 3,
                 'json': 4, 'jsonb': 4, 'bit': 5, 'varbit': 5}[regexp_replace(type_name, '\[\]$', '')] AS family

@@ -17,7 +17,7 @@ MASK = "redacted"
 
 # The look-behind makes the scheme start once per word, which keeps long words linear.
 _SCHEME = r"(?<![A-Za-z0-9+.-])[0-9+.-]*+[A-Za-z][A-Za-z0-9+.-]*+://"
-_URI = _SCHEME + r"""(?:[^\s'"]*[^\s'".,;)\]}])?"""
+_URI = _SCHEME + r"""(?U:[^\s'"]*[^\s'".,;)\]}])?"""
 _AROUND_QUERY = r"(?s)^([^?]*)([^#]*)(.*)"
 
 

@@ -44,6 +44,14 @@ def with_settled(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record(**columns))))
 
 
+def unused_name(rows: DataFrame, wish: str) -> str:
+    """A name for a helper column that no column of ``rows`` has, in any case."""
+    taken, name = {column.lower() for column in rows.columns}, f"_{wish}"
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def spread(scan: DataFrame, *by: str) -> DataFrame:
     """Use all cores for a file scan that is small but costly per row. Large scans stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -45,17 +45,22 @@ def build_session(name: str = "evenkeel") -> SparkSession:
     return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path below the shared folder that ``spark.checkpoint.dir`` names.
+def scratch_root(spark: SparkSession) -> str:
+    """The shared folder that ``spark.checkpoint.dir`` names.
 
     Only a session on a single machine may go without that setting.
     """
-    root = _scope.get() or spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         root = _single_machine_scratch()
-    return f"{root.rstrip('/')}/evenkeel-{purpose}-{uuid.uuid4().hex}"
+    return root.rstrip("/")
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new path in shared scratch space."""
+    return f"{_scope.get() or scratch_root(spark)}/evenkeel-{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from evenkeel.functions.expressions import column
 from evenkeel.session import scratch_path
 from evenkeel.sources.folders import Folder
 
@@ -54,6 +55,17 @@ class Lookup:
         return rows.join(self.hinted, list(on), how) if self.is_small else salted_join(rows, self.rows, on, how)
 
 
+def adaptive_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join with a table that is not written out first, left to adaptive execution.
+
+    That broadcasts the table if it turns out small, and otherwise splits the partitions of hot keys.
+    It can only split if both sides are shuffled for the join itself, which the wrapped key ensures even
+    for a table that was just aggregated by the same columns. Null keys match each other.
+    """
+    key = F.struct(*on)
+    return rows.withColumn("_key", key).join(table.withColumn("_key", key).drop(*on), "_key", how).drop("_key")
+
+
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join that spreads the rows of each frequent key over many tasks.
 
@@ -65,13 +77,19 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     key = F.xxhash64(*on)
     frequent = rows.select(key.alias("key")).stat.freqItems(["key"], HOT_KEY_SHARE).first()[0]
     is_hot = F.expr(f"_key IN ({', '.join(f'{value}L' for value in frequent) or 'NULL'})")
-    row_salt = F.when(is_hot, F.pmod(F.hash(F.struct("*")), F.lit(salts))).otherwise(0)
+    hashable = (column(name) for name, kind in rows.dtypes if not re.search(r"\b(variant|map)\b", kind))
+    row_salt = F.when(is_hot, F.pmod(F.hash(*hashable), F.lit(salts))).otherwise(0)
     table_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     left = rows.withColumn("_key", key).withColumn("_salt", row_salt).drop("_key")
     right = table.withColumn("_key", key).withColumn("_salt", F.explode(table_salts)).drop("_key")
     return left.join(right.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(spark: SparkSession, file_bytes: int) -> bool:
+    """Whether the rows of Parquet files of this size stay within the session's broadcast threshold."""
+    return file_bytes * _GROWTH_IN_MEMORY <= _broadcast_limit(spark)
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasts are switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

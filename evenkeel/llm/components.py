@@ -1,14 +1,22 @@
 """Connected components of a graph that lives in a table."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.llm.tasks import Columns, per_partition
 from evenkeel.operators.lookup import Lookup
 from evenkeel.session import materialize
 
+# Up to this many distinct links are not worth a series of shuffles: one task merges them.
+LINKS_IN_ONE_TASK = 10_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """The ``component``, which is its smallest node, of every ``node`` that is linked with a smaller one.
+def connected_components(links: DataFrame, links_in_one_task: int = LINKS_IN_ONE_TASK) -> DataFrame:
+    """The ``component``, which is its smallest node, of every ``node`` that is connected with a smaller one.
 
     ``links`` has two columns of nodes. In each step a node takes its smallest neighbour as its parent;
     the link to the parent moves up to the grandparent, and every other link moves to the parents of its
@@ -16,6 +24,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     only meet in partial aggregates and salted joins.
     """
     edges = _oriented(links.toDF("one", "other").withColumn("moved", F.lit(True)))
+    if edges.count() <= links_in_one_task:
+        node = edges.schema["low"].dataType.simpleString()
+        return materialize(per_partition(edges.repartition(1), _merge_links, f"node {node}, component {node}"), "roots")
     while not edges.where("moved").isEmpty():
         parents = Lookup.of(edges.groupBy("high").agg(F.min("low").alias("above_high")))
         grandparents = Lookup(parents.rows.toDF("low", "above_low"), parents.size)
@@ -30,6 +41,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
+def ranked_nodes(nodes: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct nodes, which may be structs, in ascending order; and each node's place among them."""
+    values = [tuple(node.values()) if isinstance(node, dict) else node for node in nodes.to_pylist()]
+    ranks = {value: rank for rank, value in enumerate(sorted(set(values)))}
+    places = np.array([ranks[value] for value in values], np.int64)
+    return nodes.take(np.unique(places, return_index=True)[1]), places
+
+
 def _oriented(links: DataFrame) -> DataFrame:
     ends = F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")
     return materialize(links.where("one != other").groupBy(*ends).agg(F.bool_or("moved").alias("moved")), "edges")
+
+
+def _merge_links(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    if batches := list(batches):
+        nodes, ends = ranked_nodes(pa.concat_arrays([batch[end] for end in ("high", "low") for batch in batches]))
+        roots, (one, other) = np.arange(len(nodes)), ends.reshape(2, -1)
+        while (roots[one] != roots[other]).any():
+            np.minimum.at(roots, np.maximum(roots[one], roots[other]), np.minimum(roots[one], roots[other]))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        merged = np.flatnonzero(roots != np.arange(len(nodes)))
+        yield nodes.take(merged), nodes.take(roots[merged])

@@ -1,10 +1,11 @@
 """Groups of near-duplicate documents, from bottom-k MinHash sketches.
 
-1. Every text is sketched. Of texts with equal shingle sets, one stands for all.
+1. Every text is sketched, and the retained values are inverted into lists.
 2. Near duplicates share most of their sketches, so they share one of the few rarest values of each.
-   Only those enter the inverted lists, which keeps boilerplate out of them.
-3. Every listed text is compared, in bounded tiles, with the most typical text of its lists and with
-   that text's other followers. This joins a group of copies of any size at linear cost.
+   Only those lists matter for a text, which keeps boilerplate out. Texts with too few overlaps are done,
+   and are never shuffled.
+3. The others gather around a hub, the text that heads most of their lists, and are compared there in
+   bounded tiles. This joins a group of copies of any size at linear cost.
 4. Lists that still hold several components are settled exhaustively, block against block. A component
    is never compared with itself, and two blocks meet once, however many lists they share.
 
@@ -13,25 +14,30 @@ Tiles return which groups merged, never pairs of texts. Step 4 is quadratic only
 that share most of their shingles without being linked.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.expressions import record
-from evenkeel.llm.components import connected_components
+from evenkeel.llm.components import connected_components, ranked_nodes
+from evenkeel.llm.sieve import Sieve
 from evenkeel.llm.sketches import Similarity
 from evenkeel.llm.tasks import Columns, per_group, per_text, row_key, utf8, with_fields
 from evenkeel.operators.frames import unused_name
-from evenkeel.operators.lookup import Lookup
+from evenkeel.operators.lookup import adaptive_join
 from evenkeel.session import materialize, scratch_path, scratch_scope, write_table
 
 # A block holds about this many shingles, each text counting for some more; a tile is up to two blocks.
 BLOCK_SHINGLES = 1 << 19
 _SHINGLES_PER_TEXT = 256
 
+# A value is hot if it is in a thousandth of a sample of the sketches. That bounds how many can be.
+_SAMPLED_SKETCHES = 20_000
+_HOT_IN_SAMPLE = 20
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -46,8 +52,12 @@ def near_duplicate_groups(
     with nothing. Rows with the same id are separate documents, and all whose id is their component's
     are kept. A null id never names a component that has another.
     """
-    groups = _groups(docs, similarity, id_column, text_column, block_shingles)
-    return groups.select(F.col("doc.id").alias(id_column), "n_shingles", "component_id", "kept")
+    texts = docs.select(row_key(id_column, text_column).alias("doc"), utf8(text_column).alias("text"))
+    sketches = _sketches(texts, similarity)
+    found = sketches.join(_components(texts, sketches, similarity, block_shingles), "doc", "left")
+    own_id, component_id = F.col("doc.id"), F.coalesce("component", "doc")["id"]
+    verdict = {"component_id": component_id, "kept": own_id.eqNullSafe(component_id)}
+    return found.withColumns(verdict).select(own_id.alias(id_column), "n_shingles", *verdict)
 
 
 def drop_near_duplicates(
@@ -58,141 +68,138 @@ def drop_near_duplicates(
     block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """Exactly one row of each group, one with its smallest id, and all rows without words; columns unchanged."""
-    groups = _groups(docs, similarity, id_column, text_column, block_shingles).where("group IS NOT NULL")
-    firsts = groups.where("kept").groupBy("group").agg(F.min("doc").alias("doc"), F.count("*").alias("rows"))
-    ties = Lookup.of(firsts.where("rows > 1").select("group", "doc"))
-    tied = groups.where("kept").join(ties.hinted, "group", "left_semi")
-    losers = Lookup.of(groups.where("NOT kept").unionByName(tied).select("doc").distinct())
-    key = unused_name(docs, "doc")
+    key, path = unused_name(docs, "doc"), scratch_path(docs.sparkSession, "copies")
     keyed = docs.withColumn(key, row_key(id_column, text_column))
-    kept = keyed.join(losers.hinted.toDF(key), key, "left_anti")
-    if not ties.rows.isEmpty():
-        winners = keyed.join(ties.hinted.select(F.col("doc").alias(key)), key, "left_semi")
-        kept = kept.union(winners.dropDuplicates([key]))
-    return kept.drop(key)
-
+    texts = keyed.select(F.col(key).alias("doc"), utf8(text_column).alias("text"))
+    with scratch_scope(docs.sparkSession):
+        found = _components(texts, _sketches(texts, similarity), similarity, block_shingles)
+        copies = found.where("doc != component OR rows > 1").selectExpr(f"doc AS {key}", "doc = component AS is_first")
+        copies = write_table(copies, path)
+    may_be_copy, repeated = Sieve.of(copies, F.xxhash64(key)).may_hold(F.xxhash64(key)), copies.where("is_first")
+    parts = [keyed.where(~may_be_copy), keyed.where(may_be_copy).join(copies, key, "left_anti")]
+    if not repeated.isEmpty():
+        parts.append(keyed.where(may_be_copy).join(repeated, key, "left_semi").dropDuplicates([key]))
+    return reduce(lambda some, more: some.union(more), (part.drop(key) for part in parts))
+
+
+def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    sketch = per_text(texts.sparkSession, similarity.sketch, "n_shingles long, sketch array<long>, needed int")
+    sketched = with_fields(texts, sketch(F.col("text"))).drop("text")
+    return materialize(sketched.withColumn("row_no", F.monotonically_increasing_id()), "sketches")
+
+
+def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    """For every ``doc`` that may have a partner, the number of its ``rows`` and its ``component``'s smallest doc."""
+    result = scratch_path(texts.sparkSession, "components")
+    with scratch_scope(texts.sparkSession):
+        overlapping = materialize(_rarest_lists(sketches), "overlapping")
+        likely = texts.where(Sieve.of(overlapping, F.xxhash64("doc")).may_hold(F.xxhash64("doc")))
+        both = overlapping.unionByName(likely, allowMissingColumns=True).groupBy("doc")
+        about = (F.first(name, ignorenulls=True).alias(name) for name in ("weight", "values", "hubs", "text"))
+        members = materialize(both.agg(F.count("weight").alias("rows"), *about).where("rows > 0"), "members")
+
+        labels = _compare(_seats_around_hubs(members, block_shingles), similarity).groupBy(F.col("before").alias("doc"))
+        labels = labels.agg(F.min("after").alias("component"), F.max("after").alias("also_in"))
+        labelled = materialize(members.drop("text").join(labels, "doc"), "labels")
+        labelled = _merged(labelled.drop("also_in"), labelled.select("component", "also_in"))
+
+        seats = _seats_in_open_lists(labelled, block_shingles).join(members.select("doc", "text"), "doc")
+        return write_table(_merged(labelled, _compare(seats, similarity)).select("doc", "rows", "component"), result)
+
+
+def _rarest_lists(sketches: DataFrame) -> DataFrame:
+    """For each row with enough overlaps, the ``values`` of the lists that must hold its partners, and two ``hubs``.
+
+    Any order of the values finds all partners as long as every row uses the same. So the few hot values
+    take their rank from a sample, and their lists are never brought together in one task.
+    """
 
-def _groups(
-    docs: DataFrame, similarity: Similarity, id_column: str, text_column: str, block_shingles: int
-) -> DataFrame:
-    """Per row ``doc``, ``n_shingles``, ``component_id``, ``kept``, and a ``group`` number unless it is alone."""
-    spark = docs.sparkSession
-    texts = docs.select(row_key(id_column, text_column).alias("doc"), utf8(text_column).alias("text"))
-    sketch = per_text(spark, similarity.sketch, "n_shingles long, fingerprint binary, sketch array<long>, needed int")
-    result = scratch_path(spark, "groups")
-    with scratch_scope(spark):
-        sketched = with_fields(texts, sketch(F.col("text"))).drop("text")
-        sketches = materialize(sketched.withColumn("node", F.monotonically_increasing_id()), "sketches")
-        copies = _equal_sets(sketches)
-        members = _list_members(sketches, copies)
-        wanted = Lookup.of(members.select("doc", "node"))
-        member_texts = materialize(texts.join(wanted.hinted, "doc").drop("doc").dropDuplicates(["node"]), "texts")
-
-        links = _compare(_seats_around_hubs(members, block_shingles), member_texts, similarity)
-        components = connected_components(links)
-        seats = _seats_in_open_lists(_with_components(members, components), block_shingles)
-        links = materialize(_compare(seats, member_texts, similarity), "links")
-        if not links.isEmpty():
-            components = connected_components(components.union(links))
-
-        names = _group_names(_with_components(members, components), copies)
-        named = names.join_to(sketches.select("doc", "n_shingles", "fingerprint", "node"), ["fingerprint"], "left")
-        named = named.select("doc", "n_shingles", "group", F.coalesce("first_id", "doc.id").alias("component_id"))
-        return write_table(named.withColumn("kept", F.col("doc.id").eqNullSafe(F.col("component_id"))), result)
-
-
-def _equal_sets(sketches: DataFrame) -> Lookup:
-    """For every set that several rows have, the node of their ``group`` that stands for them and their ``first_id``."""
-    sets = sketches.where("n_shingles > 0").groupBy("fingerprint")
-    summed = sets.agg(F.min("node").alias("group"), F.min("doc.id").alias("first_id"), F.count("*").alias("rows"))
-    return Lookup.of(summed.where("rows > 1").drop("rows"))
-
-
-def _list_members(sketches: DataFrame, copies: Lookup) -> DataFrame:
-    """The texts that share an inverted list with another, with the ``values`` of those lists and their ``hub``."""
-    postings = sketches.select("node", "needed", F.explode("sketch").alias("value"))
-    # Written out first, so that adaptive execution is free to split the join on a hot value.
-    shared = materialize(postings.groupBy("value").count().where("count > 1"), "values")
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "value")))["value"]
-    overlaps = postings.join(shared, "value").groupBy("node", "needed")
-    overlaps = overlaps.agg(by_rarity.alias("values"), F.sum(F.log("count")).alias("typicality"))
-    spare = F.size("values") - F.col("needed")
-    prefixes = overlaps.where(spare >= 0).select("node", "typicality", F.slice("values", 1, spare + 1).alias("values"))
-    prefixes = materialize(prefixes.join(sketches.drop("sketch", "needed"), "node"), "prefixes")
-
-    standing = copies.join_to(prefixes, ["fingerprint"], "left").where("group IS NULL OR group = node")
-    standing = materialize(standing.withColumn("first_id", F.coalesce("first_id", "doc.id")), "prefixes")
-    entries = standing.select("node", "typicality", F.explode("values").alias("value"))
-    lists = entries.groupBy("value").agg(F.max(F.struct("typicality", "node")).alias("leader"), F.count("*").alias("n"))
-    listed = Lookup.of(lists.where("n > 1").drop("n")).join_to(entries, ["value"]).groupBy("node")
-    listed = listed.agg(F.max("leader")["node"].alias("hub"), F.collect_list("value").alias("values"))
-    weight = (F.col("n_shingles") + _SHINGLES_PER_TEXT).alias("weight")
-    described = standing.select("node", "doc", "fingerprint", "first_id", weight)
-    return materialize(listed.join(described, "node"), "members")
-
-
-def _blocks(block_shingles: int) -> Column:
-    return F.ceil(F.sum("weight") / block_shingles).alias("blocks")
+    def postings(rows: DataFrame) -> DataFrame:
+        return rows.select("row_no", F.explode("sketch").alias("value"))
+
+    sample = sketches.sample(min(1.0, _SAMPLED_SKETCHES / max(sketches.count(), 1)), seed=0)
+    hot = postings(sample).groupBy("value").agg(F.count("*").alias("hot_size"), F.min("row_no").alias("hot_head"))
+    marked = postings(sketches).join(F.broadcast(hot.where(F.col("hot_size") >= _HOT_IN_SAMPLE)), "value", "left")
+    is_hot = F.col("hot_size").isNotNull()
+    in_list = Window.partitionBy("value", "salt")
+    lists = marked.withColumn("salt", F.when(is_hot, F.col("row_no"))).select(
+        "row_no",
+        is_hot.alias("is_hot"),
+        F.coalesce("hot_size", F.count("*").over(in_list)).alias("size"),
+        "value",
+        F.coalesce("hot_head", F.min("row_no").over(in_list)).alias("head"),
+    )
+    by_rarity = F.sort_array(F.collect_list(F.struct("is_hot", "size", "value", "head"))).alias("lists")
+    overlaps = lists.where("size > 1").groupBy("row_no").agg(by_rarity).join(sketches.drop("sketch"), "row_no")
+    spare = F.size("lists") - F.col("needed")
+    rarest = F.slice("lists", 1, spare + 1)
+    heads = F.sort_array(rarest["head"])
+    return overlaps.where(spare >= 0).select(
+        "doc",
+        (F.col("n_shingles") + _SHINGLES_PER_TEXT).alias("weight"),
+        rarest["value"].alias("values"),
+        F.array(heads[(spare / 2).cast("int")], heads[0]).alias("hubs"),
+    )
+
+
+def _divided(rows: DataFrame, key: list[str], block_shingles: int) -> DataFrame:
+    """The number of ``blocks`` of each key that needs more than one."""
+    return rows.groupBy(*key).agg(F.ceil(F.sum("weight") / block_shingles).alias("blocks")).where("blocks > 1")
+
+
+def _block(*drawn_from: str) -> Column:
+    return F.pmod(F.xxhash64(*drawn_from), F.coalesce("blocks", F.lit(1)))
 
 
 def _seats_around_hubs(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Seat each text with its hub. Where that takes several tiles a text sits in two, which ties them together."""
-    hubs = Lookup.of(members.groupBy("hub").agg(_blocks(block_shingles)))
-    draws = F.array(*(F.pmod(F.xxhash64("node", F.lit(draw)), F.col("blocks")) for draw in range(2)))
-    followers = hubs.join_to(members.select("hub", "node"), ["hub"]).select("hub", "node", F.explode(draws))
-    leaders = hubs.rows.selectExpr("hub", "hub AS node", "explode(sequence(0, blocks - 1)) AS block")
-    seats = leaders.union(followers).distinct()
-    return seats.selectExpr("xxhash64(hub, block) AS tile", "false AS is_right", "node", "node AS component")
+    """Seat each text at both its hubs. Where a hub needs several tiles, the two draws tie these together."""
+    drawn = members.select("doc", "text", "weight", "hubs", F.posexplode("hubs").alias("draw", "hub"))
+    sized = adaptive_join(drawn, _divided(drawn, ["hub"], 2 * block_shingles), ["hub"], "left")
+    seats = sized.where("draw = 0 OR blocks > 1 OR hub != hubs[0]")
+    tile = record(hub=F.col("hub"), block=_block("doc", "draw"))
+    return seats.withColumns({"tile": tile, "is_right": F.lit(False), "component": F.col("doc")})
 
 
-def _seats_in_open_lists(members: DataFrame, block_shingles: int) -> DataFrame:
+def _seats_in_open_lists(labelled: DataFrame, block_shingles: int) -> DataFrame:
     """Seat together every two texts that share a list but no component.
 
-    Texts meet as parties: a large component is one, and so are all other followers of a hub.
+    Texts meet as parties: a large component is one, and so are all other texts of a hub.
     """
-    weights = members.groupBy("component").agg(F.sum("weight").alias("total"))
-    large = Lookup.of(weights.where(F.col("total") > block_shingles // 4))
-    party = F.when(F.col("total").isNull(), -1 - F.col("hub")).otherwise(F.col("component")).alias("party")
-    placed = large.join_to(members, ["component"], "left").select("node", "component", "weight", "values", party)
-    entries = materialize(placed, "parties").withColumn("value", F.explode("values")).drop("values")
+    sized = adaptive_join(labelled, _divided(labelled, ["component"], block_shingles // 4), ["component"], "left")
+    party = F.when(F.col("blocks").isNull(), F.col("hubs")[0]).otherwise(F.xxhash64("component"))
+    entries = sized.select("doc", "component", "weight", party.alias("party"), F.explode("values").alias("value"))
     only = F.when(F.min("component") == F.max("component"), F.min("component")).alias("only_component")
-    present = Lookup.of(entries.groupBy("value", F.col("party").alias("other")).agg(only))
-    meetings = present.join_to(entries, ["value"]).where("NOT component <=> only_component")
-    meetings = materialize(meetings.select("party", "other", "node", "component", "weight").distinct(), "meetings")
-
-    own = Lookup.of(meetings.groupBy("party", "other").agg(_blocks(block_shingles)))
-    both = Lookup.of(own.rows.join(own.hinted.toDF("other", "party", "other_blocks"), ["party", "other"]))
-    seats = both.join_to(meetings, ["party", "other"])
-    seats = seats.withColumn("block", F.expr("explode(sequence(0, other_blocks - 1))"))
-    here = record(party=F.col("party"), block=F.pmod(F.xxhash64("node"), F.col("blocks")))
-    there = record(party=F.col("other"), block=F.col("block"))
+    present = entries.groupBy("value", F.col("party").alias("other")).agg(only)
+    meetings = entries.join(present, "value").where("NOT component <=> only_component")
+    meetings = materialize(meetings.select("party", "other", "doc", "component", "weight").distinct(), "meetings")
+
+    sides = _divided(meetings, ["party", "other"], block_shingles)
+    seats = adaptive_join(meetings, sides, ["party", "other"], "left")
+    seats = adaptive_join(seats, sides.toDF("other", "party", "other_blocks"), ["other", "party"], "left")
+    seats = seats.withColumn("other_block", F.expr("explode(sequence(0, coalesce(other_blocks, 1) - 1))"))
+    here = record(party=F.col("party"), block=_block("doc"))
+    there = record(party=F.col("other"), block=F.col("other_block"))
     tile = record(left=F.least(here, there), right=F.greatest(here, there))
-    return seats.select(tile.alias("tile"), (here > there).alias("is_right"), "node", "component")
-
-
-def _compare(seats: DataFrame, member_texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between the components that some tile finds to belong together."""
-    tiles = seats.join(member_texts, "node").drop("node")
-    return per_group(tiles, "tile", partial(_tile_links, similarity), "node long, component long")
+    return seats.withColumns({"tile": tile, "is_right": here > there})
 
 
-def _tile_links(similarity: Similarity, tile: pa.Table) -> Columns:
-    is_right = tile["is_right"].to_numpy()
-    order = np.argsort(is_right, kind="stable")
-    before = tile["component"].to_numpy()[order]
-    after = similarity.merge_groups(tile["text"].take(order).to_pylist(), before, np.count_nonzero(~is_right))
-    merged, firsts = np.unique(before[before != after], return_index=True)
-    return merged, after[before != after][firsts]
+def _compare(seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each tile, every component's label ``before`` and ``after`` its near duplicates there are merged."""
+    label = seats.schema["component"].dataType.simpleString()
+    tiles = seats.select("tile", "is_right", "component", "text")
+    return per_group(tiles, "tile", partial(_merge_tile, similarity), f"before {label}, after {label}")
 
 
-def _with_components(members: DataFrame, components: DataFrame) -> DataFrame:
-    joined = members.join(components, "node", "left")
-    return materialize(joined.withColumn("component", F.coalesce("component", "node")), "members")
+def _merge_tile(similarity: Similarity, tile: pa.Table) -> Columns:
+    tile = tile.sort_by("is_right")
+    labels, before = ranked_nodes(tile["component"].combine_chunks())
+    after, n_left = np.arange(len(labels)), np.count_nonzero(~tile["is_right"].to_numpy())
+    if len(labels) > 1:
+        after[before] = similarity.merge_groups(tile["text"].to_pylist(), before, n_left)
+    return labels, labels.take(after)
 
 
-def _group_names(members: DataFrame, copies: Lookup) -> Lookup:
-    """For the fingerprint of every row that may not be alone, its ``group`` and that group's ``first_id``."""
-    firsts = Lookup.of(members.groupBy("component").agg(F.min("first_id").alias("first_id")))
-    linked = firsts.join_to(members.select("fingerprint", "component"), ["component"])
-    unlinked = copies.rows.join(members, "fingerprint", "left_anti")
-    return Lookup.of(linked.withColumnRenamed("component", "group").unionByName(unlinked))
+def _merged(labelled: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows with their ``component`` after merging the linked ones."""
+    joined = adaptive_join(labelled, connected_components(links).toDF("component", "merged"), ["component"], "left")
+    return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.expressions import record
 from evenkeel.llm.mentions import MENTIONS, context_keys, find_mentions
+from evenkeel.llm.sieve import Sieve
 from evenkeel.llm.tasks import Columns, per_partition, per_text, row_key, text_portions, utf8, with_fields
 from evenkeel.llm.words import ALPHANUMERIC, Words
 from evenkeel.operators.frames import unused_name
@@ -28,7 +29,6 @@ from evenkeel.operators.lookup import Lookup
 from evenkeel.session import materialize
 
 _SIEVE_BITS_PER_PATTERN = 1024
-_MAX_SIEVE_BITS = 1 << 28
 
 
 @dataclass(frozen=True)
@@ -114,23 +114,14 @@ def _selective_edges(texts: DataFrame, mentions: DataFrame, settings: Bootstrap)
 
 
 def _occurrences(texts: DataFrame, patterns: DataFrame) -> DataFrame:
-    """How often the words of each pattern occur in the whole corpus.
-
-    Tasks sift keys through a bitmap of at most 32 MB. What passes it wrongly is merely counted in vain.
-    """
-    n_bits = min(_MAX_SIEVE_BITS, _SIEVE_BITS_PER_PATTERN << patterns.count().bit_length())
-    places = patterns.selectExpr(f"key & {n_bits - 1} AS place").groupBy(F.expr("int(place div 64)"))
-    cells = places.agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))")).toArrow()
-    bitmap = np.zeros(n_bits // 64, np.int64)
-    bitmap[cells[0].to_numpy()] = cells[1].to_numpy()
-    sieve = texts.sparkSession.sparkContext.broadcast(bitmap)
+    """How often the words of each pattern occur in the whole corpus. A few others are counted in vain."""
+    sieve = Sieve.of(patterns, F.col("key"), _SIEVE_BITS_PER_PATTERN)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for _, portion in text_portions(batch["text"]):
                 for keys in context_keys(Words.of(portion, ALPHANUMERIC)):
-                    passes = sieve.value[(keys & n_bits - 1) >> 6] >> (keys & 63) & 1 == 1
-                    yield np.unique(keys[passes], return_counts=True)
+                    yield np.unique(keys[sieve.passes(keys)], return_counts=True)
 
     counted = per_partition(texts.select("text"), count, "key long, n long")
     return counted.groupBy("key").agg(F.sum("n").alias("n_occurrences"))

@@ -6,7 +6,6 @@ from fractions import Fraction
 from functools import cached_property
 
 import numpy as np
-import xxhash
 
 from evenkeel.llm.arrays import GOLDEN, as_lists, bounds_of, distinct, ranges, scramble
 from evenkeel.llm.tasks import Columns
@@ -62,14 +61,13 @@ class Similarity:
         return [distinct(shingles[first : first + count]) for first, count in zip(firsts.tolist(), counts.tolist())]
 
     def sketch(self, texts: list[bytes]) -> Columns:
-        """Per text its set's size, 128-bit fingerprint and sketch, and the values that a partner must share."""
+        """Per text its set's size, its sketch, and how many values of that a partner's sketch must hold."""
         sets = self.shingle_sets(texts)
         sizes = np.array([len(shingles) for shingles in sets])
         values = np.concatenate([shingles[: self.sketch_size] for shingles in sets])
         least_overlap = -(-sizes * self.ratio.numerator // self.ratio.denominator)
         needed = np.minimum(least_overlap, self.sketch_size - self.tolerance)
-        fingerprints = [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets]
-        return sizes, fingerprints, as_lists(values, bounds_of(np.minimum(sizes, self.sketch_size))), needed
+        return sizes, as_lists(values, bounds_of(np.minimum(sizes, self.sketch_size))), needed
 
     def merge_groups(self, texts: list[bytes], groups: np.ndarray, n_left: int) -> np.ndarray:
         """Merge the groups of near duplicates under their smallest label.

@@ -8,7 +8,7 @@ WITH split AS MATERIALIZED (
     SELECT DISTINCT least(len(words), 10) AS n FROM split WHERE is_item AND len(words) > 0
 ), windows AS MATERIALIZED (
     SELECT is_item, id, n, unnest(range(1, len(words) - n + 2)) AS first_word,
-           unnest(list_transform(range(1, len(words) - n + 2), i -> array_to_string(words[i:i + n - 1], ' '))) AS wording
+           unnest(list_transform(range(1, len(words) - n + 2), lambda i: array_to_string(words[i:i + n - 1], ' '))) AS wording
     FROM split JOIN lengths ON NOT is_item OR n = least(len(words), 10)
 ), hits AS (
     SELECT d.id, b.id::VARCHAR AS item, unnest(range(d.first_word, d.first_word + d.n)) AS word_no

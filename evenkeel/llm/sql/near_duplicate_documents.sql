@@ -5,7 +5,7 @@ WITH RECURSIVE split AS (
     FROM documents
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, unnest(
-        list_transform(range(1, greatest(len(words) - 1, 2)), i -> concat_ws(' ', words[i], words[i + 1], words[i + 2]))
+        list_transform(range(1, greatest(len(words) - 1, 2)), lambda i: concat_ws(' ', words[i], words[i + 1], words[i + 2]))
     ) AS shingle
     FROM split WHERE len(words) > 0
 ), sizes AS MATERIALIZED (

@@ -34,23 +34,25 @@ def utf8(name: str) -> Column:
 
 
 def row_key(id_column: str, text_column: str) -> Column:
-    """A join key that finds a document again even where ids are null or repeated."""
-    return record(id=column(id_column), text_hash=F.xxhash64(utf8(text_column)))
+    """A join key that finds a document again even where ids are null or repeated. It sorts by id, null last."""
+    return record(is_null=column(id_column).isNull(), id=column(id_column), text_hash=F.xxhash64(utf8(text_column)))
 
 
-def text_portions(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
-    """Whole texts, about ``PORTION_BYTES`` at a time, with the rows that they come from."""
-    for rows in portions(pc.binary_length(texts).to_numpy(), PORTION_BYTES):
+def text_portions(texts: pa.Array, portion_bytes: int = PORTION_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
+    """Whole texts, about ``portion_bytes`` at a time, with the rows that they come from."""
+    for rows in portions(pc.binary_length(texts).to_numpy(), portion_bytes):
         yield rows, texts[rows].to_pylist()
 
 
-def per_text(spark: SparkSession, compute: Callable[[list[bytes]], Columns], ddl: str) -> Callable[[Column], Column]:
+def per_text(
+    spark: SparkSession, compute: Callable[[list[bytes]], Columns], ddl: str, portion_bytes: int = PORTION_BYTES
+) -> Callable[[Column], Column]:
     """A column function from bytes to a struct. Only that one column leaves the JVM."""
     build = batch_builder(spark, ddl)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for _, texts in text_portions(batch):
+            for _, texts in text_portions(batch, portion_bytes):
                 yield build(compute(texts)).to_struct_array()
 
     # The flag only keeps the optimizer from copying the call into filters, which would run it twice.
@@ -73,7 +75,7 @@ def per_group(rows: DataFrame, key: str, compute: Callable[[pa.Table], Columns],
 
 def batch_builder(spark: SparkSession, ddl: str) -> Callable[[Columns], pa.RecordBatch]:
     """A function for tasks that gives columns their declared names and types."""
-    _ship_library(spark)
+    ship_library(spark)
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def build(columns: Columns) -> pa.RecordBatch:
@@ -90,7 +92,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-def _ship_library(spark: SparkSession) -> None:
+def ship_library(spark: SparkSession) -> None:
     """Make this library importable in tasks, unless it came to the cluster as an archive already."""
     package = Path(__file__).parents[1]
     if not package.is_dir() or any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):

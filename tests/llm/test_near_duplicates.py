@@ -73,11 +73,12 @@ def test_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
 
-def test_components_of_paths_and_a_hub(spark):
+@pytest.mark.parametrize("links_in_one_task", [0, 1000])
+def test_components_of_paths_and_a_hub(spark, links_in_one_task):
     shuffled = random.Random(1).sample(range(100, 160), 60)
     links = [*itertools.pairwise(range(40)), *itertools.pairwise(shuffled), *((999, leaf) for leaf in range(200, 300))]
     labels = smallest_reachable(itertools.chain(*links), links)
-    found = connected_components(frame(spark, "a long, b long", [*links, (5, 5), (1, 0)]))
+    found = connected_components(frame(spark, "a long, b long", [*links, (5, 5), (1, 0)]), links_in_one_task)
     assert bag(found) == bag([pair for pair in labels.items() if pair[0] != pair[1]])
 
 

@@ -40,6 +40,9 @@ _FRAME = struct.Struct("<IIQI")
 _ORDER = ("doc_id", "checksum", "row_no")
 _SAMPLES_PER_SHARD = 100
 
+# An encoder goes through its whole memo for each portion of text, so these are larger than usual.
+_TEXT_BYTES_AT_ONCE = 10 << 20
+
 
 def write_token_files(
     docs: DataFrame,
@@ -104,7 +107,8 @@ def _tokenized(texts: DataFrame, encoder: TextEncoder) -> DataFrame:
         ids, bounds = shared.value.encode(portion)
         return np.diff(bounds), as_blobs(ids, bounds)
 
-    rows = with_fields(texts, per_text(spark, encode, "n_tokens long, ids binary")(F.col("text"))).drop("text")
+    tokenize = per_text(spark, encode, "n_tokens long, ids binary", _TEXT_BYTES_AT_ONCE)
+    rows = with_fields(texts, tokenize(F.col("text"))).drop("text")
     rows = rows.withColumns({"checksum": F.xxhash64("ids"), "row_no": F.monotonically_increasing_id()})
     path = scratch_path(spark, "ids")
     rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="zstd")

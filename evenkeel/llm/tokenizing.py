@@ -1,20 +1,27 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from itertools import chain
+import string
+from array import array
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from evenkeel.llm.arrays import bounds_of, ranges
+from evenkeel.llm.arrays import as_blobs, bounds_of
 from evenkeel.llm.words import Words
 
 # A worker forgets the words that it has encoded when they take more room than this.
 MEMO_BYTES = 64 << 20
 
-_WORDS_PER_CALL = 256
+# A plain word is Latin-1 letters, here as text and as UTF-8, and at most one of the marks.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_LETTER_SET = frozenset(_LETTERS)
+_MARKS = ".,"
+_PLAIN_WORD = rf"\A(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+[{_MARKS}]?\z"
+
+_NOTHING = pa.scalar(b"", pa.large_binary())
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -42,54 +49,71 @@ class TextEncoder:
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
     def _encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        decoded = (text.decode(errors="replace") for text in texts)
-        encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in decoded]
-        return np.fromiter(chain.from_iterable(encoded), self.dtype), bounds_of(list(map(len, encoded)))
+        ids, bounds = array("I"), [0]
+        for text in texts:
+            ids.fromlist(self._ids_of(text.decode(errors="replace")))
+            bounds.append(len(ids))
+        return np.array(ids, self.dtype), np.array(bounds)
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 class WordEncoder(TextEncoder):
-    """Gives the same ids several times faster, for tokenizers that split at white space and drop it.
+    """Gives the same ids many times faster, for tokenizers that lower-case, drop white space and split off marks.
 
-    There, a text's ids are those of its words in a row, so each worker encodes a word only once.
+    There, a text's ids are those of its words in a row, so each worker encodes a word only once. A plain
+    word shares its entry with its other cases and endings, and goes straight to the tokenizer's model.
+    A probe makes sure that the tokenizer is of this kind.
     """
 
     def __init__(self, path: str, end_id: int):
         super().__init__(path, end_id)
         self._forget()
-        probe = [b" Two  words,\tand\nmore. "]
-        if not np.array_equal(self._encode(probe)[0], super()._encode(probe)[0]):
-            raise ValueError(f"{path} encodes white space; use a TextEncoder")
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        self._model_alphabet = str.maketrans({letter: split(letter)[0][0] for letter in _LETTERS})
+        probe = f" Two  words,\tand\nmore. {_LETTERS}, {' '.join(_LETTERS)} it's 42!"
+        if self._encode([probe.encode()])[0].tolist() != super()._ids_of(probe):
+            raise ValueError(f"{path} does not encode word by word, ignoring case and white space; use a TextEncoder")
 
     def _forget(self) -> None:
-        self._known, self._ids, self._bounds = pa.array([], pa.large_binary()), np.zeros(0, self.dtype), bounds_of([])
+        self._known = self._known_ids = pa.array([], pa.large_binary())
 
     def _encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts, lower=False)
         vocabulary, numbers = words.numbered()
-        entries = self._entries(vocabulary)
-        starts = self._bounds[entries]
-        sizes = (self._bounds[entries + 1] - starts)[numbers]
-        return self._ids[ranges(starts[numbers], sizes)], bounds_of(sizes)[words.bounds]
-
-    def _entries(self, vocabulary: pa.Array) -> np.ndarray:
-        """The places of distinct words in the memo, after adding those that it lacks."""
-        if self._known.nbytes + self._ids.nbytes + self._bounds.nbytes > MEMO_BYTES:
+        halves = pa.concat_arrays(_stems_and_marks(vocabulary)).dictionary_encode()
+        ids = self._remembered(halves.dictionary).take(halves.indices)
+        encoded = pc.binary_join_element_wise(ids[: len(vocabulary)], ids[len(vocabulary) :], _NOTHING).take(numbers)
+        bounds = bounds_of(pc.binary_length(encoded).to_numpy())[words.bounds] // self.dtype.itemsize
+        return np.frombuffer(encoded.buffers()[2], self.dtype, bounds[-1]), bounds
+
+    def _remembered(self, wanted: pa.Array) -> pa.Array:
+        """The ids of distinct words as bytes. Those that the memo lacks are encoded and added."""
+        if self._known.nbytes + self._known_ids.nbytes > MEMO_BYTES:
             self._forget()
-        places = pc.index_in(self._known, vocabulary).fill_null(-1).to_numpy()
-        entries, found = np.full(len(vocabulary), -1), np.flatnonzero(places >= 0)
-        entries[places[found]] = found
+        places = pc.index_in(self._known, wanted)
+        entries = np.full(len(wanted), -1)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
         missing = np.flatnonzero(entries < 0)
         entries[missing] = len(self._known) + np.arange(len(missing))
-        self._learn(vocabulary.take(missing))
-        return entries
-
-    def _learn(self, new: pa.Array) -> None:
-        words, ids, sizes = [word.decode(errors="replace") for word in new.to_pylist()], [], np.zeros(len(new), int)
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            sizes[start : start + len(some)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
+        new = wanted.take(missing)
+        self._known_ids = pa.concat_arrays([self._known_ids, as_blobs(*super()._encode(new.to_pylist()))])
         self._known = pa.concat_arrays([self._known, new])
-        self._bounds = np.concatenate([self._bounds, len(self._ids) + np.cumsum(sizes)])
-        self._ids = np.concatenate([self._ids, np.array(ids, self.dtype)])
+        return self._known_ids.take(entries)
+
+    def _ids_of(self, text: str) -> list[int]:
+        if not text.islower() or not _LETTER_SET.issuperset(text):
+            return super()._ids_of(text)
+        spelled = text if text.isascii() else text.translate(self._model_alphabet)
+        return [token.id for token in self._tokenizer.model.tokenize(spelled)]
+
+
+def _stems_and_marks(words: pa.Array) -> list[pa.Array]:
+    """Each plain word as its lower-cased letters and its mark. Any other word stays whole, with no mark."""
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    plain = pc.if_else(is_plain, words, _NOTHING)
+    stems, marks = pc.utf8_lower(pc.ascii_rtrim(plain.view(pa.large_string()), _MARKS)), _NOTHING
+    for mark in _MARKS:
+        marks = pc.if_else(pc.ends_with(plain, mark), pa.scalar(mark, words.type), marks)
+    return [pc.if_else(is_plain, stems.view(words.type), words), marks]

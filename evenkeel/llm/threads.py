@@ -50,7 +50,7 @@ def link_replies(
 
     links = materialize(parsed.select("node").join(_parents(parsed, min_quoted_share), "node", "left"), "links")
     placed = chain_depths(links, []).join(links, "node")
-    placed = materialize(placed.selectExpr("root.id AS thread_id", "node", "parent.id AS parent_id", "depth"), "threads")
+    placed = materialize(placed.selectExpr("root.id AS thread_id", "node", "parent.id AS parent_id", "depth"))
     numbered = row_numbers(placed, ["thread_id"], ["node"], "position").join(parsed, "node")
     return numbered.selectExpr("thread_id", "position", "node.id AS message_id", "parent_id", "depth", "role", "text")
 

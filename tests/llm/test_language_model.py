@@ -71,7 +71,8 @@ def test_scores_follow_the_formula(spark, order):
 def test_a_model_too_large_to_broadcast_scores_the_same(spark, tmp_path):
     train_ngram_model(documents(spark, TAUGHT), 3, str(tmp_path / "model"))
     model = NgramModel.from_table(spark.read.parquet(str(tmp_path / "model")))
-    docs = frame(spark, "doc_id long, text string", [*enumerate(SCORED), (None, "x"), (3, "x"), (4, "far " * 1_100_000)])
+    rows = [*enumerate(SCORED), (None, "x"), (3, "x"), (4, "far " * 1_100_000)]
+    docs = frame(spark, "doc_id long, text string", rows)
     assert bag(score_texts(docs, model, max_broadcast_bytes=0)) == bag(score_texts(docs, model))
 
 

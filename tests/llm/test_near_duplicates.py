@@ -28,7 +28,8 @@ def brute_force(texts, similarity):
     sets = [shingles(text, similarity.shingle_words) for text in texts]
     pairs = itertools.combinations([no for no, found in enumerate(sets) if found], 2)
     links = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= similarity.ratio * len(sets[a] | sets[b])]
-    return [(no, len(sets[no]), label, no == label) for no, label in smallest_reachable(range(len(sets)), links).items()]
+    labels = smallest_reachable(range(len(sets)), links)
+    return [(no, len(sets[no]), label, no == label) for no, label in labels.items()]
 
 
 def hard_corpus():
@@ -45,7 +46,8 @@ def hard_corpus():
 
 
 @pytest.mark.parametrize(
-    ("similarity", "block_shingles", "broadcast_limit"), [(Similarity(3, 0.85), 6000, "-1"), (Similarity(), 1 << 19, "10m")]
+    ("similarity", "block_shingles", "broadcast_limit"),
+    [(Similarity(3, 0.85), 6000, "-1"), (Similarity(), 1 << 19, "10m")],
 )
 def test_groups_equal_those_of_comparing_all_pairs(spark, setting, similarity, block_shingles, broadcast_limit):
     setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
@@ -62,7 +64,8 @@ def test_one_tile_finds_every_link():
 
 def test_exactly_one_row_of_each_group_stays(spark):
     first, second = prose(5, 200), prose(6, 200)
-    rows = [(7, first), (3, edited(first, 1, 1)), (None, first), (9, second), (9, second), (3, "alone"), *[(1, None)] * 2]
+    rows = [(7, first), (3, edited(first, 1, 1)), (None, first), (9, second), (9, second), (3, "alone")]
+    rows += [(1, None)] * 2
     docs = with_clashing(frame(spark, "doc_id long, text string", rows), "doc", "_doc", "kept", "group")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -41,7 +41,7 @@ def plain_spans(text):
     return sorted(found, key=lambda span: span[0])
 
 
-FRAGMENTS = ["a", "é", "🙂", "@", ".", "-", " ", "+", "(", "0", "256", "10.0.0.1", "4111 1111 1111 1111", "x@y.z", "+1555"]
+FRAGMENTS = [*"aé🙂@.- +(0", "256", "10.0.0.1", "4111 1111 1111 1111", "x@y.z", "+1555"]
 
 
 @settings(deadline=None, max_examples=500, database=None)

@@ -102,7 +102,7 @@ def test_other_tokenizers_no_rows_and_damage(spark, tmp_path):
 
 def test_the_index_of_a_corpus(spark, data_root, ids_of):
     folder, expected, start = data_root / "sf0.001", [], 0
-    for doc_id, text in sorted(spark.read.parquet(str(folder / "documents.parquet")).select("doc_id", "text").collect()):
+    for doc_id, text in sorted(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()):
         ids = np.array(ids_of(text), "<u4")
         expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)

@@ -24,7 +24,8 @@ def test_round_trip_with_revisits(spark, tmp_path, either_join):
     for page_id, _, html in rows:
         payload, row, is_revisit = (html or "").encode(), found[page_id], html == LARGE and page_id != last
         assert (row["payload_bytes"], row["payload_digest"]) == (len(payload), hashlib.sha1(payload).hexdigest())
-        expected = ("revisit", last, found[last]["record_id"], None) if is_revisit else ("response", None, None, payload)
+        revisit = ("revisit", last, found[last]["record_id"], None)
+        expected = revisit if is_revisit else ("response", None, None, payload)
         assert (row["record_type"], row["refers_to"], row["refers_to_record"], row["payload"]) == expected
         assert restored[page_id]["payload"] == payload
         with open(row["path"].removeprefix("file:"), "rb") as archive:

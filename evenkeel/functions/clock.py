@@ -7,6 +7,7 @@ text but is held as an exact decimal, because as text ``9.0`` would sort after `
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from evenkeel.functions.expressions import let
 from evenkeel.functions.text import matches, trim
 
 CLOCK_TYPE = "decimal(29,10)"
@@ -14,6 +15,11 @@ CLOCK_TYPE = "decimal(29,10)"
 _MINUTE = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
 _SECOND = r":\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_BASIC_MINUTE = r"(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)"
+
+# Where hours, minutes and seconds start in a time of day, and how many characters of them count.
+_TIME_PARTS = ((1, 2), (4, 2), (7, 9))
+_MICROS_PER_DAY = 86_400_000_000
 
 
 def clock_value(text: Column) -> Column:
@@ -39,14 +45,38 @@ def millis_between(earlier: Column, later: Column) -> Column:
 
 
 def parse_instant(text: Column) -> Column:
-    """An ISO 8601 date and time as a timestamp, in UTC unless it has an offset; else null."""
-    with_seconds = F.regexp_replace(text, f"^({_MINUTE})(?!:)", "$1:00")
-    complete = (
-        F.when(matches(text, _MINUTE + _SECOND + _OFFSET), text)
-        .when(matches(text, _MINUTE + _OFFSET), with_seconds)
-        .when(matches(text, f"{_MINUTE}(?:{_SECOND})?"), F.concat(with_seconds, F.lit("Z")))
-    )
-    return complete.try_cast("timestamp")
+    """An ISO 8601 calendar date and time as a timestamp, in UTC unless it has an offset; else null.
+
+    It may be in the extended or the basic format, with a dot or a comma before a fraction of a second.
+    """
+
+    def completed(extended: Column) -> Column:
+        with_seconds = F.regexp_replace(extended, f"^({_MINUTE})(?!:)", "$1:00")
+        in_utc = F.when(matches(extended, f"{_MINUTE}(?:{_SECOND})?"), F.concat(with_seconds, F.lit("Z")))
+        return F.when(matches(extended, f"{_MINUTE}(?:{_SECOND})?{_OFFSET}"), with_seconds).otherwise(in_utc)
+
+    is_complete = matches(text, _MINUTE + _SECOND + _OFFSET)
+    return F.when(is_complete, text).otherwise(let(extended_format(text), completed)).try_cast("timestamp")
+
+
+def extended_format(text: Column) -> Column:
+    """An ISO 8601 date and time with the hyphens, colons and decimal point that Spark's casts need."""
+    with_seconds = F.regexp_replace(text, rf"^{_BASIC_MINUTE}(\d\d)", "$1-$2-$3T$4:$5:$6")
+    return F.translate(F.regexp_replace(with_seconds, f"^{_BASIC_MINUTE}(?!:)", "$1-$2-$3T$4:$5"), ",", ".")
+
+
+def parse_time_of_day(text: Column) -> Column:
+    """The microseconds of a time from ``00:00`` to ``24:00:00``; null for any other text."""
+    hours, minutes, seconds = (F.substring(text, start, size).try_cast("decimal(8,6)") for start, size in _TIME_PARTS)
+    micros = ((hours * 3600 + minutes * 60 + F.zeroifnull(seconds)) * 1_000_000).cast("bigint")
+    return F.when(matches(text, r"\d\d:[0-5]\d(?::[0-5]\d(?:\.\d+)?)?") & (micros <= _MICROS_PER_DAY), micros)
+
+
+def time_of_day_text(micros: Column) -> Column:
+    """Microseconds of the day written like ``04:05:06.000000``."""
+    seconds = F.floor(micros / 1_000_000)
+    parts = F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60, micros % 1_000_000
+    return F.when(micros.isNotNull(), F.format_string("%02d:%02d:%02d.%06d", *parts))
 
 
 def utc_wall_time(instant: Column) -> Column:

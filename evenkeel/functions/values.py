@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from evenkeel.functions.clock import instant_text, parse_instant
+from evenkeel.functions.clock import extended_format, instant_text, parse_instant, parse_time_of_day
 from evenkeel.functions.expressions import column, let
 from evenkeel.functions.text import matches
 from evenkeel.functions.variants import ROOT, as_array, as_json, parse_document, restore_numbers
@@ -28,7 +28,7 @@ LOSSLESS_JSON = {
 _NUMBER = rf"{PLAIN_DECIMAL}(?:[eE][+-]?\d+)?|NaN|-?Infinity"
 _MAX_DECIMAL_DIGITS = 38
 
-# Database types with a Spark type of their own. All others are held as text.
+# Database types with a Spark type of their own. A time is its microseconds; all others are held as text.
 _SPARK_TYPES = {
     "bool": T.BooleanType(),
     "bytea": T.BinaryType(),
@@ -39,6 +39,7 @@ _SPARK_TYPES = {
     "int4": T.IntegerType(),
     "int8": T.LongType(),
     "oid": T.LongType(),
+    "time": T.LongType(),
     "timestamp": T.TimestampNTZType(),
     "timestamptz": T.TimestampType(),
 }
@@ -102,9 +103,11 @@ class SqlType:
             return F.when(matches(text, f"(?i){UUID}"), _lower_hex(text))
         if self.name == "bytea":
             return F.when(matches(text, r"\\x(?:[0-9a-fA-F]{2})*+"), F.unhex(F.substr(text, F.lit(3))))
-        value = text.try_cast(self.spark_type)
+        if self.name == "time":
+            return parse_time_of_day(text)
         if self.name == "timestamp":
-            return F.when(parse_instant(text).isNotNull(), value)
+            return F.when(parse_instant(text).isNotNull(), extended_format(text).try_cast(self.spark_type))
+        value = text.try_cast(self.spark_type)
         return F.when(matches(text, _SPELLINGS[self.name]), value) if self.name in _SPELLINGS else value
 
     def _read_array(self, text: Column) -> Column:

@@ -1,9 +1,10 @@
 """Strict and lossless JSON on top of Spark's VARIANT type.
 
-``parse_json`` alone falls short in two ways. It stops reading after the first value, so it takes
-``{}}`` for valid. It also respells numbers: ``12.50`` becomes ``12.5`` and forty digits become a
-double. ``parse_document`` closes both gaps, and the accessors below read what it returns. Each
-accessor gives null for a value of another JSON type instead of converting it.
+``parse_json`` alone falls short in three ways. It stops reading after the first value, so it takes
+``{}}`` for valid. It respells numbers: ``12.50`` becomes ``12.5`` and forty digits become a double.
+And it refuses strings of over 20 million characters. ``parse_document`` closes these gaps, and the
+accessors below read what it returns. Each accessor gives null for a value of another JSON type
+instead of converting it.
 """
 
 import uuid
@@ -26,6 +27,15 @@ _BEFORE_VALUE = r"[:,\[]\s*+"
 _HARMLESS_TEXT = rf'(?:{JSON_STRING}|[^":,\[]++|{_BEFORE_VALUE}(?!{_FRAGILE_NUMBER}))*+'
 _UP_TO_FRAGILE_NUMBER = rf"\G({_HARMLESS_TEXT}{_BEFORE_VALUE})({_FRAGILE_NUMBER})"
 
+# A string of more bytes than this may be too long for the parser. It is parsed as an array of pieces,
+# which end neither inside an escape nor between the halves of a surrogate pair.
+_LONG_STRING_BYTES = 16_000_000
+_PIECE = r"(?:[^\\]{1,1000}+|\\u[dD][89abAB]..\\u....|\\u....|\\.){1,1000}+"
+_OPENING, _SEAM, _CLOSING = f'["{_MARK}",null,"', f'","{_MARK}","', f'","{_MARK}"]'
+
+# Spark holds no variant of more bytes than this.
+MAX_DOCUMENT_BYTES = 128 << 20
+
 
 def allow_repeated_members(spark: SparkSession) -> None:
     """Let the last of repeated member names count. Spark offers this only as a session setting."""
@@ -38,18 +48,22 @@ def parse_document(text: Column, keep_spellings: bool = True) -> Column:
     The text is parsed as the first element of an array. The mark that follows it is found as the
     second element only if nothing else came after the value. With ``keep_spellings``, the few
     documents that hold a fragile number are parsed again with it written as ``[mark, "spelling"]``.
+    A text that is unreadable and too large for a variant fails the job rather than count as invalid.
     """
     enclosed = F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":0}}]'))
 
-    def checked(document: Column) -> Column:
+    def checked(source: Column, document: Column) -> Column:
         is_one_value = has_member(document, f"$[1].{_MARK}")
         if keep_spellings:
-            verbatim = F.try_parse_json(F.regexp_replace(enclosed, _UP_TO_FRAGILE_NUMBER, f'$1["{_MARK}","$2"]'))
+            verbatim = F.try_parse_json(F.regexp_replace(source, _UP_TO_FRAGILE_NUMBER, f'$1["{_MARK}","$2"]'))
             may_be_respelled = F.schema_of_variant(document).rlike("DECIMAL|DOUBLE|VARIANT")
             document = F.when(may_be_respelled, verbatim).otherwise(document)
-        return F.when(is_one_value, document)
+        is_too_large = document.isNull() & (F.octet_length(source) > MAX_DOCUMENT_BYTES)
+        refusal = F.raise_error(f"a JSON text of more than {MAX_DOCUMENT_BYTES} bytes cannot be parsed")
+        return F.when(is_one_value, document).when(is_too_large, refusal)
 
-    return let(F.try_parse_json(enclosed), checked)
+    parsable = F.when(F.octet_length(text) > _LONG_STRING_BYTES, _in_pieces(enclosed)).otherwise(enclosed)
+    return let(parsable, lambda source: let(F.try_parse_json(source), lambda document: checked(source, document)))
 
 
 def may_mention(text: Column, word: str) -> Column:
@@ -107,8 +121,22 @@ def as_json(value: Column) -> Column:
 
 def restore_numbers(text: Column) -> Column:
     """For a value read as ``string``: a string's content, and anything else as in ``as_json``."""
-    return F.when(text.contains(_MARK), _unmark(text)).otherwise(text)
+    pieces = F.array_remove(F.try_parse_json(text).try_cast("array<string>"), _MARK)
+    restored = F.when(text.startswith(_OPENING), F.concat_ws("", pieces)).otherwise(_unmark(text))
+    return F.when(text.contains(_MARK), restored).otherwise(text)
+
+
+def _in_pieces(json_text: Column) -> Column:
+    def divided(token: Column) -> Column:
+        content = F.substr(token, F.lit(2), F.length(token) - 2)
+        pieces = F.array_join(F.regexp_extract_all(content, F.lit(_PIECE), 0), _SEAM)
+        is_long = token.startswith('"') & (F.octet_length(token) > _LONG_STRING_BYTES)
+        return F.when(is_long, F.concat(F.lit(_OPENING), pieces, F.lit(_CLOSING))).otherwise(token)
+
+    return F.concat_ws("", F.transform(F.regexp_extract_all(json_text, F.lit(f'{JSON_STRING}|[^"]++|"'), 0), divided))
 
 
 def _unmark(json_text: Column) -> Column:
+    for marked, plain in ((_OPENING, '"'), (_CLOSING, '"'), (_SEAM, "")):
+        json_text = F.replace(json_text, F.lit(marked), F.lit(plain))
     return F.regexp_replace(json_text, rf'\["{_MARK}","([^"]*)"\]', "$1")

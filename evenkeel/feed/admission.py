@@ -4,19 +4,18 @@ A request is taken or rejected as a whole. The checks run in five stages, and th
 an error decides: ``mapping`` (the path names one), ``body``, ``event``, ``route`` (one listed table
 of the mapping's database) and ``store`` (values fit the table).
 
-Events are checked one by one against the broadcast table definitions, and a window over the request
-hands each of them the verdict. That window is as large as one request, whatever the skew of the
-feed, and bodies never enter its shuffle.
+The events are checked as an array in their request's own row, and become rows only once its verdict
+is known. Admission therefore shuffles nothing.
 """
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.feed.decoding import decode_events
-from evenkeel.feed.messages import read_bodies, split_events
-from evenkeel.functions.expressions import first_match, record
+from evenkeel.feed.messages import Fields, per_event, read_bodies, read_events
+from evenkeel.functions.expressions import first_match, let, record
 from evenkeel.functions.variants import may_mention
 from evenkeel.operators.frames import Steps, add_steps, with_settled
 from evenkeel.plans.feeds import FeedPlan
@@ -31,16 +30,23 @@ CHECKS = {
     "value_error": ("store", 500),
 }
 
+_EVENT_COLUMNS = (
+    *("event_pos", "event_error", "source_database", "table_label", "op", "commit_time"),
+    *("table_no", "key_columns", "key", "cells", "violations"),
+)
+_AS_SENT = ("row", "positional_key", "key_members", "table_columns")
 
-def check_events(requests: DataFrame, plan: FeedPlan, mixed_tables: bool = False) -> DataFrame:
-    """The rows of ``split_events`` after ``decode_events``, each with the verdict on its request.
+
+def check_events(requests: DataFrame, plan: FeedPlan, mixed_tables: bool = False, as_sent: bool = False) -> DataFrame:
+    """One row per decoded event, or per request that has none, with the verdict on the request.
 
     That is its ``mapping_id`` and ``db_name``, whether it is ``accepted``, and if not, the ``stage``,
     ``error_code``, ``http_status`` and ``error_pos``. With ``mixed_tables`` a batch may hold events
-    of several tables.
+    of several tables. ``as_sent`` also keeps the members of each event's row and key as texts.
     """
-    bodies = plan.with_feed(read_bodies(requests), "url_path", "mapping_id", "db_name")
-    return add_steps(decode_events(split_events(bodies), plan), _verdict_steps(mixed_tables))
+    bodies = plan.join_per_mapping(read_bodies(requests), plan.routes, "url_path")
+    events = add_steps(decode_events(read_events(bodies), plan), _route_steps())
+    return events.select("*", _judged_events(mixed_tables, as_sent)).drop("events")
 
 
 def is_first_of_request() -> Column:
@@ -61,35 +67,53 @@ def watermark_messages(requests: DataFrame, plan: FeedPlan) -> DataFrame:
 
 
 @cache
-def _verdict_steps(mixed_tables: bool) -> Steps:
-    request, pos, table_no = Window.partitionBy("request_seq"), F.col("event_pos"), F.col("table_no")
-    own_errors = {
-        "mapping_error": F.when(F.col("mapping_id").isNull(), "unknown_mapping"),
-        "table_error": first_match(
-            (F.col("source_database") != F.col("db_name"), "source_database_mismatch"),
-            (pos.isNotNull() & table_no.isNull(), "source_table_not_mapped"),
-        ),
-        "key_error": F.when(F.array_size("positional_key") != F.array_size("key_columns"), "invalid_primary_key_count"),
-    }
-    first_table = table_no if mixed_tables else F.max(F.when(pos == 0, table_no)).over(request)
-    mixed_error = F.when(table_no != F.col("first_table"), "mixed_source_tables")
-    # The least of these records is the error of the earliest check at the earliest event.
-    ranked = (
-        (F.col(name).isNotNull(), record(check=F.lit(check), pos=pos, code=F.col(name)))
-        for check, name in enumerate(CHECKS)
-    )
-    verdict = F.col("verdict")
-    stage, status = (F.get(F.lit(list(values)), verdict["check"]) for values in zip(*CHECKS.values()))
-    return [
-        own_errors,
-        {"first_table": first_table},
-        {"table_error": F.coalesce("table_error", mixed_error)},
-        {"verdict": F.min(first_match(*ranked)).over(request)},
-        {
-            "accepted": verdict.isNull(),
+def _route_steps() -> Steps:
+    def errors(event: Column) -> Fields:
+        table_error = first_match(
+            (event["source_database"] != F.col("db_name"), "source_database_mismatch"),
+            (event["table_no"].isNull(), "source_table_not_mapped"),
+        )
+        has_wrong_size = F.array_size(event["positional_key"]) != F.array_size(event["key_columns"])
+        return {"table_error": table_error, "key_error": F.when(has_wrong_size, "invalid_primary_key_count")}
+
+    return per_event(errors)
+
+
+@cache
+def _judged_events(mixed_tables: bool, as_sent: bool) -> Column:
+    def rows(events: Column, error: Column) -> Column:
+        stage, status = (F.get(F.lit(list(values)), error["check"]) for values in zip(*CHECKS.values()))
+        verdict = {
+            "accepted": error.isNull(),
             "stage": stage,
-            "error_code": verdict["code"],
+            "error_code": error["code"],
             "http_status": status,
-            "error_pos": F.when(stage != "mapping", verdict["pos"]),
-        },
-    ]
+            "error_pos": error["pos"],
+        }
+        names = _EVENT_COLUMNS + _AS_SENT * as_sent
+        at_least_one = F.coalesce(events, F.array(F.lit(None)))
+        return F.transform(at_least_one, lambda event: record(**{name: event[name] for name in names}, **verdict))
+
+    def judged(events: Column) -> Column:
+        return let(_first_error(events, mixed_tables), lambda error: rows(events, error))
+
+    return F.inline(let(F.col("events"), judged))
+
+
+def _first_error(events: Column, mixed_tables: bool) -> Column:
+    """The ``check``, ``pos`` and ``code`` of the earliest check's error at the earliest event; null if none."""
+
+    def ranked(pos: Column, **codes: Column) -> Column:
+        errors = {name: record(check=F.lit([*CHECKS].index(name)), pos=pos, code=code) for name, code in codes.items()}
+        return first_match(*((codes[name].isNotNull(), error) for name, error in errors.items()))
+
+    def of_event(event: Column) -> Column:
+        codes = {name: event[name] for name in ("event_error", "table_error", "key_error", "value_error")}
+        if not mixed_tables:
+            is_other_table = event["table_no"] != F.get(events, 0)["table_no"]
+            codes["table_error"] = F.coalesce(codes["table_error"], F.when(is_other_table, "mixed_source_tables"))
+        return ranked(event["event_pos"], **codes)
+
+    mapping_error = F.when(F.col("mapping_id").isNull(), "unknown_mapping")
+    of_request = ranked(F.lit(None).cast("int"), mapping_error=mapping_error, body_error=F.col("body_error"))
+    return F.coalesce(of_request, F.array_min(F.transform(events, of_event)))

@@ -13,6 +13,7 @@ from evenkeel.operators.frames import union_all
 from evenkeel.operators.keyed import DELETED, latest_per_key
 from evenkeel.plans.feeds import FeedPlan
 from evenkeel.plans.tables import FeedTable
+from evenkeel.session import materialize
 
 ARRIVAL = ("request_seq", "event_pos")
 TABLE = ("mapping_id", "table_label")
@@ -64,11 +65,16 @@ def merge_rows(changes: DataFrame, plan: FeedPlan, table: FeedTable, *keep: Colu
     return typed_rows(changes, plan, table, "mapping_id", *bookkeeping, *keep)
 
 
-def keyed_changes(requests: DataFrame, plan: FeedPlan, label: str) -> DataFrame:
-    """The last change of every key of one table, as ``merge_rows`` with their db_name."""
-    changes, key = table_changes(requests, plan, label), plan.key_of(label)
-    rows = (merge_rows(changes, plan, table, "db_name") for table in plan.tables_labelled(label) if table.key == key)
-    return latest_per_key(union_all(rows), [*key, "mapping_id"], (SEQ, POS))
+def keyed_changes(requests: DataFrame, plan: FeedPlan, label: str) -> dict[tuple[str, ...], DataFrame]:
+    """For each primary key that some destination gives a table, the last change of every row under it.
+
+    The changes are ``merge_rows`` with their db_name. Without a primary key a row has no last change.
+    """
+    changes, tables = table_changes(requests, plan, label), plan.tables_by_key(label)
+    if sum(map(len, tables.values())) > 1:
+        changes = materialize(changes, "changes")
+    merged = {key: union_all(merge_rows(changes, plan, table, "db_name") for table in tables[key]) for key in tables}
+    return {key: latest_per_key(rows, [*key, "mapping_id"], (SEQ, POS)) for key, rows in merged.items()}
 
 
 def change_history(requests: DataFrame, plan: FeedPlan, label: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Fitting the values of events to the columns of their tables.
 
-The table definitions are joined in as data, so one plan decodes the events of all tables.
+The table definitions come in as data, so one plan decodes the events of all tables.
 """
 
 from collections.abc import Sequence
@@ -10,58 +10,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, TimestampType
 
-from evenkeel.feed.messages import DELETE, UPSERT
-from evenkeel.functions.expressions import all_of, first_match, record
+from evenkeel.feed.messages import DELETE, UPSERT, Fields, per_event
+from evenkeel.functions.expressions import all_of, first_match, literal, record
 from evenkeel.functions.values import SqlType, value_text
 from evenkeel.functions.variants import as_json, as_object, restore_numbers
-from evenkeel.operators.frames import Steps, add_steps, small_frame
+from evenkeel.operators.frames import Steps, add_steps
 from evenkeel.plans.feeds import FeedPlan
 from evenkeel.plans.tables import Cell, FeedTable, cells_field
 
-_DEFINITION = (
-    "mappings array<string>, table_label string, op string, table_no int, key_columns array<string>, "
-    "table_columns array<string>, wanted array<array<struct<column_name:string,required:boolean>>>"
-)
+_WANTED = "array<array<struct<column_name:string,required:boolean>>>"
+_DEFINITIONS = f"array<struct<key_columns:array<string>,table_columns:array<string>,wanted:map<string,{_WANTED}>>>"
 
 
-def decode_events(events: DataFrame, plan: FeedPlan) -> DataFrame:
-    """Add what an event means for the listed table of its mapping; all null if there is no such table.
+def decode_events(requests: DataFrame, plan: FeedPlan) -> DataFrame:
+    """Add to each of a routed request's ``events`` what it means for its listed table; all null without one.
 
     ``table_no`` is the table's place in ``plan.tables``, with its ``key_columns`` and ``table_columns``.
-    ``cells`` are the typed values, of which a delete has only the key. ``key`` has the key values as
-    texts if the event names a row. ``violations`` lists each column whose value a shadow would refuse,
-    and ``value_error`` is the gravest of them.
+    ``key_members`` is the key as sent, by column. ``cells`` are the typed values, of which a delete has
+    only the key. ``key`` has the key values as texts if the event names a row. ``violations`` lists each
+    column whose value a shadow would refuse, and ``value_error`` is the gravest of them.
     """
     types = tuple(sorted({spec.type for table in plan.tables for spec in table.columns} or {SqlType("text")}))
     keys = tuple(tuple(table.cells[name] for name in table.key) for table in plan.tables)
-    # The plan has checked the number of listed columns, which bounds the broadcast.
-    routed = events.join(F.broadcast(_definitions(plan, types)), ["mapping_id", "table_label", "op"], "left")
-    return add_steps(routed, _steps(types, keys))
+    defined = requests.withColumn("definitions", _definitions(plan, types))
+    return add_steps(defined, _steps(types, keys)).drop("definitions", "table_nos")
 
 
-def key_members() -> Column:
-    """An event's key as a map from column name to text, whichever form it came in."""
-    fits = F.array_size("positional_key") == F.array_size("key_columns")
-    by_position = F.map_from_arrays("key_columns", "positional_key")
-    return F.when(fits, by_position).otherwise(as_object(F.col("entry.key"), "string"))
-
-
-def _definitions(plan: FeedPlan, types: Sequence[SqlType]) -> DataFrame:
-    """One row per mapping, listed table and operation."""
-    rows = (
+def _definitions(plan: FeedPlan, types: Sequence[SqlType]) -> Column:
+    definitions = [
         {
-            "mappings": list(table.constraints),
-            "table_label": table.label,
-            "op": op,
-            "table_no": table_no,
             "key_columns": table.key,
             "table_columns": table.column_names,
-            "wanted": [_wanted_columns(table, sql_type, op) for sql_type in types],
+            "wanted": {op: [_wanted_columns(table, sql_type, op) for sql_type in types] for op in (UPSERT, DELETE)},
         }
-        for table_no, table in enumerate(plan.tables)
-        for op in (UPSERT, DELETE)
-    )
-    return small_frame(plan.spark, rows, _DEFINITION).withColumn("mapping_id", F.explode("mappings")).drop("mappings")
+        for table in plan.tables
+    ]
+    return literal(definitions, _DEFINITIONS)
 
 
 def _wanted_columns(table: FeedTable, sql_type: SqlType, op: str) -> list[dict[str, object]]:
@@ -74,59 +58,75 @@ def _wanted_columns(table: FeedTable, sql_type: SqlType, op: str) -> list[dict[s
 
 @lru_cache(maxsize=8)
 def _steps(types: tuple[SqlType, ...], keys: tuple[tuple[Cell, ...], ...]) -> Steps:
-    wanted = {sql_type: F.get("wanted", place) for place, sql_type in enumerate(types)}
-    values = {cells_field(sql_type): _values(columns, sql_type) for sql_type, columns in wanted.items()}
-    problems = (_problems(columns, sql_type) for sql_type, columns in wanted.items())
+    def cells(event: Column) -> Fields:
+        return {"cells": record(**{cells_field(kind): _values(event, place, kind) for place, kind in enumerate(types)})}
+
+    def key_and_problems(event: Column) -> Fields:
+        problems = (_problems(event, place, kind) for place, kind in enumerate(types))
+        return {"key": _key(event, keys), "problems": F.concat(*problems)}
+
+    return per_event(_definition, _members, cells, key_and_problems, _value_errors)
 
-    is_upsert, value_error = F.col("op") == UPSERT, F.col("value_error")
-    is_keyless_delete = ~is_upsert & (F.array_size("key_columns") == 0)
-    by_column = F.zip_with(F.flatten("wanted")["column_name"], "problems", _violation)
+
+def _definition(event: Column) -> Fields:
+    table_no = F.when(event["op"].isNotNull(), F.col("table_nos")[event["table_label"]])
+    definition = F.get("definitions", table_no)
+    columns = {name: definition[name] for name in ("key_columns", "table_columns")}
+    return {"table_no": table_no, **columns, "wanted": definition["wanted"][event["op"]]}
+
+
+def _members(event: Column) -> Fields:
+    fits = F.array_size(event["positional_key"]) == F.array_size(event["key_columns"])
+    by_position = F.map_from_arrays(event["key_columns"], event["positional_key"])
+    return {"key_members": F.when(fits, by_position).otherwise(as_object(event["entry"]["key"], "string"))}
+
+
+def _value_errors(event: Column) -> Fields:
+    is_keyless_delete = (event["op"] == DELETE) & (F.array_size(event["key_columns"]) == 0)
+    # bad_value sorts before null_value, and that is also their precedence within an event.
+    gravest = F.array_min(event["problems"])
+    by_column = F.zip_with(F.flatten(event["wanted"])["column_name"], event["problems"], _violation)
     violations = first_match(
-        (is_keyless_delete, F.array(_violation(F.lit(""), value_error))),
-        (value_error.isNotNull(), F.filter(by_column, lambda violation: violation["problem"].isNotNull())),
+        (is_keyless_delete, F.array(_violation(F.lit(""), F.lit("keyless_delete")))),
+        (gravest.isNotNull(), F.filter(by_column, lambda violation: violation["problem"].isNotNull())),
     )
-    return [
-        {"members": F.when(is_upsert, F.col("row")).otherwise(key_members())},
-        {"cells": record(**values)},
-        {"key": _key(keys), "problems": F.concat(*problems)},
-        # bad_value sorts before null_value, and that is also their precedence within an event.
-        {"value_error": F.when(is_keyless_delete, "keyless_delete").otherwise(F.array_min("problems"))},
-        {"violations": violations},
-    ]
+    return {"value_error": F.when(is_keyless_delete, "keyless_delete").otherwise(gravest), "violations": violations}
 
 
 def _violation(column_name: Column, problem: Column) -> Column:
     return record(column_name=column_name, problem=problem)
 
 
-def _given(spec: Column, sql_type: SqlType) -> Column:
+def _given(event: Column, spec: Column, sql_type: SqlType) -> Column:
     """The text that an event gives for a column. Only a JSON column keeps the quotes of a string."""
     if sql_type.is_json:
-        return as_json(as_object(F.col("entry.after"))[spec["column_name"]])
-    text = F.col("members")[spec["column_name"]]
-    # A number that needs restoring fits neither an integer nor a time, however it is spelled.
+        return as_json(as_object(event["entry"]["after"])[spec["column_name"]])
+    text = F.when(event["op"] == UPSERT, event["row"]).otherwise(event["key_members"])[spec["column_name"]]
+    # A value that needs restoring fits neither an integer nor a time, however it is spelled.
     return text if isinstance(sql_type.spark_type, (IntegralType, TimestampType)) else restore_numbers(text)
 
 
-def _values(wanted: Column, sql_type: SqlType) -> Column:
-    return F.transform(wanted, lambda spec: sql_type.read(_given(spec, sql_type)))
+def _values(event: Column, place: int, sql_type: SqlType) -> Column:
+    texts = F.transform(F.get(event["wanted"], place), lambda spec: _given(event, spec, sql_type))
+    return F.transform(texts, sql_type.read)
 
 
-def _problems(wanted: Column, sql_type: SqlType) -> Column:
+def _problems(event: Column, place: int, sql_type: SqlType) -> Column:
     def problem(value: Column, index: Column) -> Column:
-        spec = F.get(wanted, index)
-        why_empty = first_match((_given(spec, sql_type).isNotNull(), "bad_value"), (spec["required"], "null_value"))
-        return F.when(value.isNull(), why_empty)
+        spec = F.get(F.get(event["wanted"], place), index)
+        is_given = _given(event, spec, sql_type).isNotNull()
+        return F.when(value.isNull(), first_match((is_given, "bad_value"), (spec["required"], "null_value")))
 
-    return F.transform(F.col("cells")[cells_field(sql_type)], problem)
+    return F.transform(event["cells"][cells_field(sql_type)], problem)
 
 
-def _key(keys: Sequence[tuple[Cell, ...]]) -> Column:
+def _key(event: Column, keys: Sequence[tuple[Cell, ...]]) -> Column:
     """The key values as texts, given the key cells of each table. Tables with like keys share a branch."""
     branches = []
     for cells in dict.fromkeys(filter(None, keys)):
-        has_these = F.col("table_no").isin([table_no for table_no, key in enumerate(keys) if key == cells])
-        names_a_row = (F.col("op") == UPSERT) | all_of(cell.value().isNotNull() for cell in cells)
-        texts = F.array(*(value_text(cell.value(), cell.type.spark_type) for cell in cells))
+        has_these = event["table_no"].isin([table_no for table_no, key in enumerate(keys) if key == cells])
+        values = [F.get(event["cells"][cells_field(cell.type)], cell.index) for cell in cells]
+        names_a_row = (event["op"] == UPSERT) | all_of(value.isNotNull() for value in values)
+        texts = F.array(*(value_text(value, cell.type.spark_type) for value, cell in zip(values, cells)))
         branches.append((has_these & names_a_row, texts))
     return first_match(*branches).cast("array<string>")

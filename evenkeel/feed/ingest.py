@@ -78,16 +78,14 @@ def ingest_files(store: TableStore, plan: FeedPlan, path: str, files_per_batch:
     def listing(paths: Sequence[str]) -> DataFrame:
         return small_frame(store.spark, ({"path": each} for each in paths), "path string")
 
-    snapshot, landed = store.snapshot(), sorted(read_requests(store.spark, path).inputFiles())
-    for first in range(0, len(landed), files_per_batch):
-        batch = landed[first : first + files_per_batch]
-        if snapshot.has_data(LOADED_FILES):
-            not_loaded = listing(batch).join(snapshot.read(LOADED_FILES), "path", "left_anti")
-            batch = [row.path for row in not_loaded.collect()]
-        if batch:
-            commit = store.begin("ingest")
-            commit.append(LOADED_FILES, listing(batch))
-            snapshot = ingest(commit, plan, read_requests(store.spark, *map(unquote, batch)))
+    snapshot, new = store.snapshot(), read_requests(store.spark, path).inputFiles()
+    if snapshot.has_data(LOADED_FILES):
+        new = [row.path for row in listing(new).join(snapshot.read(LOADED_FILES), "path", "left_anti").collect()]
+    new.sort()
+    for first in range(0, len(new), files_per_batch):
+        batch, commit = new[first : first + files_per_batch], store.begin("ingest")
+        commit.append(LOADED_FILES, listing(batch))
+        snapshot = ingest(commit, plan, read_requests(store.spark, *map(unquote, batch)))
     return snapshot
 
 

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.feed.admission import one_per_request
 from evenkeel.feed.changes import ARRIVAL, TABLE
-from evenkeel.feed.decoding import key_members
-from evenkeel.feed.messages import UPSERT, read_bodies, split_events
+from evenkeel.feed.messages import UPSERT, read_bodies, read_events
 from evenkeel.functions.expressions import first_match, is_true, record
 from evenkeel.functions.variants import restore_numbers
 
@@ -22,7 +21,8 @@ def request_kinds(requests: DataFrame) -> DataFrame:
 
 def event_headers(requests: DataFrame) -> DataFrame:
     """The table and operation of every event in a row batch, or why they cannot be read."""
-    events = split_events(read_bodies(requests)).where(F.col("event_pos").isNotNull())
+    events = read_events(read_bodies(requests)).select("request_seq", F.inline_outer("events"))
+    events = events.where(F.col("event_pos").isNotNull())
     events = events.withColumnsRenamed({"source_database": "db_name", "event_error": "error_code"})
     header = ("db_name", "schema_name", "table_name", "op")
     fields = (F.when(F.col("error_code").isNull(), F.col(name)).alias(name) for name in header)
@@ -50,7 +50,10 @@ def refused_values(checked: DataFrame) -> DataFrame:
 
 
 def key_values(checked: DataFrame) -> DataFrame:
-    """One row per accepted event and key column: the key's value, the row's, and whether they agree."""
+    """One row per accepted event and key column: the key's value, the row's, and whether they agree.
+
+    Like ``schema_drift``, this needs events that were checked ``as_sent``.
+    """
     name, is_upsert = F.col("column_name"), F.col("op") == UPSERT
     values = {
         "key_form": F.when(F.col("positional_key").isNull(), "named").otherwise("positional"),
@@ -59,7 +62,6 @@ def key_values(checked: DataFrame) -> DataFrame:
     }
     return (
         checked.where("accepted")
-        .withColumn("key_members", key_members())
         .withColumn("column_name", F.explode("key_columns"))
         .withColumns(values)
         .withColumn("agrees", F.when(is_upsert, is_true(F.col("key_value") == F.col("row_value"))))

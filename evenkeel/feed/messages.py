@@ -5,17 +5,18 @@ names its table in a ``source`` object or a ``topic`` string, and carries a ``ke
 row in ``after`` and optionally an ``op``. Nothing here needs to know the mappings.
 """
 
-from functools import cache
+from collections.abc import Callable
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions import variants
 from evenkeel.functions.clock import clock_value
-from evenkeel.functions.expressions import all_of, first_match, is_true
-from evenkeel.functions.text import matches, table_label, trim, unquote
+from evenkeel.functions.expressions import all_of, first_match, is_true, record
+from evenkeel.functions.text import matches, trim, unquote
 from evenkeel.functions.variants import ROOT, as_array, as_fields, as_object, as_string, is_object
-from evenkeel.operators.frames import Steps, add_steps, spread, with_settled
+from evenkeel.operators.frames import Steps, add_steps, spread
 
 UPSERT = "U"
 DELETE = "D"
@@ -24,6 +25,8 @@ DELETE = "D"
 UPSERT_OPS = ("c", "u", "r")
 DELETE_OP = "d"
 
+Fields = dict[str, Column]
+
 _EVENT_TYPE = variants.fields_type("source", "topic", "op", "key", "after", "updated")
 _NAME_FIELDS = ("database_name", "schema_name", "table_name")
 
@@ -43,17 +46,27 @@ def read_bodies(requests: DataFrame) -> DataFrame:
     return add_steps(parse_bodies(requests), _body_steps()).drop("document", "head", "length")
 
 
-def split_events(bodies: DataFrame) -> DataFrame:
-    """One row per event of the row batches; every other request keeps one row with no ``event_pos``.
+def read_events(bodies: DataFrame) -> DataFrame:
+    """Replace body and payload by the array ``events``, which is null unless the request is a row batch.
 
-    An event has ``event_error``, ``source_database``, ``schema_name``, ``table_name``,
+    An event has ``event_pos``, ``event_error``, ``source_database``, ``schema_name``, ``table_name``,
     ``table_label``, ``op`` and ``commit_time``. ``entry`` holds its members as variants, ``row`` those
     of its ``after`` as texts, and ``positional_key`` the values of a key that is an array.
     """
-    members, meanings, names, *conclusions = _event_steps()
-    entries = bodies.selectExpr("* EXCEPT (body, payload)", "posexplode_outer(payload) AS (event_pos, entry)")
-    # Settling also cuts the generated code in two. As one method it is too long for the JVM to compile.
-    return add_steps(with_settled(add_steps(entries, [members, meanings]), **names), conclusions)
+    return add_steps(bodies, _event_steps()).drop("body", "payload")
+
+
+def per_event(*steps: Callable[[Column], Fields]) -> Steps:
+    """Steps that each add fields to every element of ``events``, or replace fields of the same names."""
+
+    def extended(step: Callable[[Column], Fields]) -> Column:
+        return F.transform("events", lambda event: reduce(_with_field, step(event).items(), event))
+
+    return [{"events": extended(step)} for step in steps]
+
+
+def _with_field(struct: Column, field: tuple[str, Column]) -> Column:
+    return struct.withField(*field)
 
 
 @cache
@@ -84,59 +97,71 @@ def _body_steps() -> Steps:
 
 @cache
 def _event_steps() -> Steps:
-    entry, source, stated_op = map(F.col, ("entry", "source", "stated_op"))
-    has_source = entry["source"].isNotNull()
-    source_names = F.array(*(as_string(source[name]) for name in _NAME_FIELDS))
-    database, schema, table = (F.get("names", place) for place in range(3))
-    op = first_match(
-        (stated_op.isin(*UPSERT_OPS), UPSERT),
-        (stated_op == DELETE_OP, DELETE),
-        (stated_op != "", None),
-        (F.col("row").isNotNull(), UPSERT),
-        (F.is_variant_null(entry["after"]), DELETE),
+    return [{"events": F.transform("payload", _members)}, *per_event(_meanings, _names, _conclusions)]
+
+
+def _members(entry: Column, event_pos: Column) -> Column:
+    return record(
+        event_pos=event_pos,
+        entry=entry,
+        source=as_fields(entry["source"], *_NAME_FIELDS, "ts_hlc"),
+        topic=trim(as_string(entry["topic"])),
+        stated_op=trim(as_string(entry["op"])),
+        row=as_object(entry["after"], "string"),
+        positional_key=as_array(entry["key"], "string"),
     )
-    return [
-        {
-            "source": as_fields(entry["source"], *_NAME_FIELDS, "ts_hlc"),
-            "topic": trim(as_string(entry["topic"])),
-            "stated_op": trim(as_string(entry["op"])),
-            "row": as_object(entry["after"], "string"),
-            "positional_key": as_array(entry["key"], "string"),
-        },
-        {
-            "names": F.when(has_source, source_names).otherwise(F.split("topic", r"\.", 3)),
-            "stamp": as_string(F.when(has_source, source["ts_hlc"]).otherwise(entry["updated"])),
-            "op": op,
-        },
-        {
-            "source_database": F.when(has_source, trim(database)).otherwise(database),
-            "schema_name": trim(schema),
-            "table_name": trim(table),
-        },
-        {
-            "event_error": _event_error(),
-            "schema_name": unquote(F.col("schema_name")),
-            "table_name": unquote(F.col("table_name")),
-            "commit_time": clock_value(F.col("stamp")),
-        },
-        {"table_label": table_label()},
-    ]
 
 
-def _event_error() -> Column:
-    entry, op = F.col("entry"), F.col("op")
+def _meanings(event: Column) -> Fields:
+    entry, source, stated_op = event["entry"], event["source"], event["stated_op"]
+    has_source = entry["source"].isNotNull()
+    source_names = F.array(*(as_string(source[name]) for name in _NAME_FIELDS))
+    return {
+        "names": F.when(has_source, source_names).otherwise(F.split(event["topic"], r"\.", 3)),
+        "stamp": as_string(F.when(has_source, source["ts_hlc"]).otherwise(entry["updated"])),
+        "op": first_match(
+            (stated_op.isin(*UPSERT_OPS), UPSERT),
+            (stated_op == DELETE_OP, DELETE),
+            (stated_op != "", None),
+            (event["row"].isNotNull(), UPSERT),
+            (F.is_variant_null(entry["after"]), DELETE),
+        ),
+    }
+
+
+def _names(event: Column) -> Fields:
+    database, schema, table = (F.get(event["names"], place) for place in range(3))
+    return {
+        "source_database": F.when(event["entry"]["source"].isNotNull(), trim(database)).otherwise(database),
+        "schema_name": trim(schema),
+        "table_name": trim(table),
+    }
+
+
+def _conclusions(event: Column) -> Fields:
+    schema, table = unquote(event["schema_name"]), unquote(event["table_name"])
+    return {
+        "event_error": _event_error(event),
+        "schema_name": schema,
+        "table_name": table,
+        "table_label": F.concat(schema, F.lit("."), table),
+        "commit_time": clock_value(event["stamp"]),
+    }
+
+
+def _event_error(event: Column) -> Column:
+    entry, op, names = event["entry"], event["op"], event["names"]
     has_source, has_key, has_after = (entry[name].isNotNull() for name in ("source", "key", "after"))
-    has_names = is_true(all_of(F.col(name) != "" for name in ("source_database", "schema_name", "table_name")))
+    has_names = is_true(all_of(event[name] != "" for name in ("source_database", "schema_name", "table_name")))
     return first_match(
-        (F.col("event_pos").isNull(), None),
         (entry.isNull(), "invalid_row_event"),
-        (has_source & F.col("source").isNull(), "invalid_source"),
+        (has_source & event["source"].isNull(), "invalid_source"),
         (has_source & ~has_names, "missing_source_field"),
-        (~has_source & ~is_true(F.col("topic") != ""), "missing_source"),
-        ((F.size("names") < 3) | F.array_contains("names", ""), "invalid_topic"),
-        (op.isNull() & (F.col("stated_op") != ""), "unsupported_operation"),
+        (~has_source & ~is_true(event["topic"] != ""), "missing_source"),
+        ((F.size(names) < 3) | F.array_contains(names, ""), "invalid_topic"),
+        (op.isNull() & (event["stated_op"] != ""), "unsupported_operation"),
         (op.isNull(), F.when(has_after, "invalid_after").otherwise("missing_operation")),
         (~has_key, "missing_key"),
-        (F.col("positional_key").isNull() & ~is_object(entry["key"]), "invalid_key"),
-        ((op == UPSERT) & F.col("row").isNull(), F.when(has_after, "invalid_after").otherwise("missing_after")),
+        (event["positional_key"].isNull() & ~is_object(entry["key"]), "invalid_key"),
+        ((op == UPSERT) & event["row"].isNull(), F.when(has_after, "invalid_after").otherwise("missing_after")),
     )

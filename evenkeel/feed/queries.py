@@ -20,9 +20,9 @@ from evenkeel.sources.landing import split_by_arrival
 from evenkeel.sources.store import TableStore
 
 
-def checked_feed(data: Dataset) -> DataFrame:
+def checked_feed(data: Dataset, as_sent: bool = False) -> DataFrame:
     """All events of a dataset, with the verdicts on their requests."""
-    return check_events(data.requests(), data.plan)
+    return check_events(data.requests(), data.plan, as_sent=as_sent)
 
 
 def classify_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_event_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring named and positional keys into one form, and show where a key disagrees with its row."""
-    return inspection.key_values(checked_feed(Dataset(spark, data_dir)))
+    return inspection.key_values(checked_feed(Dataset(spark, data_dir), as_sent=True))
 
 
 def decode_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def decode_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_payload_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find schema drift: members that ingest drops silently, and columns that senders leave out."""
-    return inspection.schema_drift(checked_feed(Dataset(spark, data_dir)))
+    return inspection.schema_drift(checked_feed(Dataset(spark, data_dir), as_sent=True))
 
 
 def ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

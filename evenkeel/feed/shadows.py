@@ -6,6 +6,7 @@ arrival position of its event and deleted keys leave a marker. A request that is
 twice therefore neither overwrites newer rows nor brings back deleted ones.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 
@@ -15,13 +16,13 @@ from pyspark.sql.types import StructType
 
 from evenkeel.feed.changes import ARRIVAL, POS, ROW, SEQ, merge_rows, row_changes, table_changes, typed_rows
 from evenkeel.feed.messages import UPSERT
-from evenkeel.functions.expressions import first_match, in_range, quoted
+from evenkeel.functions.expressions import first_match, in_range, is_among, quoted
 from evenkeel.operators.frames import union_all
 from evenkeel.operators.keyed import DELETED, latest_per_key, with_keys
 from evenkeel.plans.feeds import FeedPlan
 from evenkeel.plans.tables import FeedTable
 from evenkeel.session import materialize
-from evenkeel.sources.store import Commit, Snapshot
+from evenkeel.sources.store import Commit, Snapshot, TableStore
 
 # The live rows of each table with their mapping_id. A table that is left out has no rows.
 Shadows = dict[FeedTable, DataFrame]
@@ -42,18 +43,56 @@ def shadow_key(table: FeedTable) -> list[str]:
 def create_shadows(commit: Commit, plan: FeedPlan) -> None:
     """Create an empty shadow for each listed table that the destination has; leave existing ones.
 
-    A definition that has changed is refused. Its shadow would start empty, and the next reconcile
-    pass would delete every row of the destination.
+    A definition that has changed is refused until ``redefine_shadows`` has run. Its shadow would start
+    empty, and the next reconcile pass would delete every row of the destination.
     """
-    layouts = dict(commit.base.notes.get(_LAYOUTS, {}))
-    bookkeeping = StructType.fromDDL(f"mapping_id string, {SEQ} bigint, {POS} int, {DELETED} boolean")
+    for (_, table), mapping_ids in _changed_layouts(commit.base, plan).items():
+        raise ValueError(f"columns or key of {table.label} in {mapping_ids[0]} differ from its stored shadow")
+    _record_layouts(commit, plan)
+
+
+def redefine_shadows(store: TableStore, plan: FeedPlan) -> Snapshot:
+    """Move the stored shadows whose definition has changed to the new one, with all rows and delete markers.
+
+    Columns may be reordered, dropped or allowed to be null. Any other change is refused, since the
+    stored rows are then no longer those that the feed would give.
+    """
+    commit = store.begin("redefine")
+    changed, base = _changed_layouts(commit.base, plan), commit.base
+    _record_layouts(commit, plan)
+    for (old, table), mapping_ids in changed.items():
+        fields = StructType.fromJson(base.tables[old].schema)
+        fitting = [*fields, *fields.toNullable()]
+        if base.tables[old].key != shadow_key(table) or any(spec.field not in fitting for spec in table.columns):
+            raise ValueError(f"{table.label} in {mapping_ids[0]} has changed too much: load its feed anew")
+        moving = base.latest(old).where(is_among("mapping_id", mapping_ids))
+        commit.append(shadow_table(table), moving.select(*map(quoted, _schema(table).names)))
+    for old in {old for old, _ in changed}:
+        moved = [each for (name, _), mapping_ids in changed.items() if name == old for each in mapping_ids]
+        commit.replace(old, base.latest(old).where(~is_among("mapping_id", moved)))
+    return commit.publish()
+
+
+def _changed_layouts(snapshot: Snapshot, plan: FeedPlan) -> dict[tuple[str, FeedTable], list[str]]:
+    """The mappings whose shadow lies in another stored table than its definition now asks for."""
+    layouts, changed = snapshot.notes.get(_LAYOUTS, {}), defaultdict(list)
     for table in plan.tables:
         for mapping_id in table.constraints:
-            if layouts.setdefault(f"{mapping_id}/{table.label}", table.name) != table.name:
-                raise ValueError(f"columns or key of {table.label} in {mapping_id} differ from its stored shadow")
-        schema = StructType([*bookkeeping, *(spec.field for spec in table.columns)])
-        commit.create(shadow_table(table), schema, shadow_key(table), (SEQ, POS))
-    commit.note(_LAYOUTS, layouts)
+            if (stored := layouts.get(f"{mapping_id}/{table.label}", table.name)) != table.name:
+                changed[f"shadow/{stored}", table].append(mapping_id)
+    return changed
+
+
+def _record_layouts(commit: Commit, plan: FeedPlan) -> None:
+    for table in plan.tables:
+        commit.create(shadow_table(table), _schema(table), shadow_key(table), (SEQ, POS))
+    layouts = {f"{each}/{table.label}": table.name for table in plan.tables for each in table.constraints}
+    commit.note(_LAYOUTS, commit.base.notes.get(_LAYOUTS, {}) | layouts)
+
+
+def _schema(table: FeedTable) -> StructType:
+    bookkeeping = StructType.fromDDL(f"mapping_id string, {SEQ} bigint, {POS} int, {DELETED} boolean")
+    return StructType([*bookkeeping, *(spec.field for spec in table.columns)])
 
 
 def read_shadows(snapshot: Snapshot, tables: Iterable[FeedTable]) -> Shadows:

@@ -56,3 +56,8 @@ def spread(scan: DataFrame, *by: str) -> DataFrame:
     """Use all cores for a file scan that is small but costly per row. Large scans stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan if scan.rdd.getNumPartitions() * 2 > cores else scan.repartition(cores, *by)
+
+
+def as_one_if_single(scan: DataFrame) -> DataFrame:
+    """Tell the planner if a scan is one task anyway, which spares every shuffle after it."""
+    return scan.coalesce(1) if scan.rdd.getNumPartitions() == 1 else scan

@@ -4,8 +4,9 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, TimestampType
 
-from evenkeel.functions.expressions import quoted
+from evenkeel.functions.expressions import column, quoted, record
 
 DELETED = "_deleted"
 
@@ -26,6 +27,19 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _match_keys(rows, keys, "left_semi")
 
 
+def look_up(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """As ``with_keys``, for keys that are cheap to read twice. Their range reaches the scan of ``rows``.
+
+    Files and row groups outside that range are skipped, so on clustered data few keys cost little.
+    """
+    ranged = (field for field in keys.schema if isinstance(field.dataType, (IntegralType, StringType, TimestampType)))
+    if values := [column(field.name) for field in ranged]:
+        spans = (record(low=F.min(value), high=F.max(value), has_null=F.bool_or(value.isNull())) for value in values)
+        for value, (span,) in zip(values, keys.agg(*spans).toArrow().to_pydict().values()):
+            rows = rows if span["has_null"] else rows.where(value.between(span["low"], span["high"]))
+    return with_keys(rows, keys)
+
+
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is not in ``keys``, a frame of just the key columns."""
     return _match_keys(rows, keys, "left_anti")

@@ -2,7 +2,7 @@
 
 A *mapping* ties one change feed to one database and lists the tables to keep level. Typed
 DataFrames need their schemas while a job is planned, so this configuration is read into plain
-objects. Its size is checked, and it does not grow with the feeds or the tables.
+objects: the mappings, and each distinct definition once. It does not grow with the feeds or the tables.
 """
 
 from collections import defaultdict
@@ -13,17 +13,23 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from evenkeel.functions.expressions import is_among, translate
+from evenkeel.functions.expressions import any_of, is_among, translate
 from evenkeel.functions.text import table_label
 from evenkeel.functions.values import SqlType
-from evenkeel.operators.frames import small_frame
+from evenkeel.operators.frames import as_one_if_single, small_frame
+from evenkeel.operators.lookup import salted_join
 from evenkeel.plans.tables import ColumnSpec, Constraints, FeedTable
 
-MAX_MAPPINGS = 10_000
-MAX_LISTED_COLUMNS = 500_000
+# Facts about up to this many mappings are broadcast; beyond it they are joined with salt.
+BROADCAST_MAPPINGS = 100_000
 
 PATH_PREFIX = "/ingest/"
 
+_COLUMN_FACTS = (
+    *("ordinal", "column_name", "schema_name", "type_name", "type_args", "not_null"),
+    *("pk_position", "is_unique", "generated_as", "ref_schema", "ref_table"),
+)
+
 
 @dataclass(frozen=True)
 class Mapping:
@@ -47,7 +53,7 @@ class FeedPlan:
     def mappings(self) -> dict[str, Mapping]:
         """The mappings by their id."""
         configured = self.mapping_rows.select("mapping_id", "db_name", "starting_cursor", "table_labels")
-        rows = sorted(_at_most(configured, MAX_MAPPINGS, "mappings"), key=lambda row: row.mapping_id)
+        rows = sorted(configured.collect(), key=lambda row: row.mapping_id)
         if len({row.mapping_id for row in rows}) < len(rows):
             raise ValueError("two mappings have the same mapping_id")
         return {row.mapping_id: Mapping(*row) for row in rows}
@@ -64,14 +70,16 @@ class FeedPlan:
     @cached_property
     def tables(self) -> list[FeedTable]:
         """The listed tables that the destinations have."""
-        definitions = defaultdict(list)
-        for row in _at_most(self.listed_columns(), MAX_LISTED_COLUMNS, "columns in listed tables"):
-            definitions[row.db_name, row.table_label].append(row)
+        in_order = F.sort_array(F.collect_list(F.struct(*_COLUMN_FACTS))).alias("columns")
+        per_table = as_one_if_single(self.listed_columns()).groupBy("db_name", "table_label").agg(in_order)
+        distinct, definitions = per_table.groupBy("table_label", "columns").agg(F.collect_list("db_name")), {}
+        for label, rows, databases in distinct.collect():
+            definitions |= dict.fromkeys(((db_name, label) for db_name in databases), _read_definition(rows))
         shared = defaultdict(dict)
         for mapping in self.mappings.values():
             for label in mapping.table_labels:
-                if rows := definitions.get((mapping.db_name, label)):
-                    columns, key, constraints = _read_definition(rows)
+                if definition := definitions.get((mapping.db_name, label)):
+                    columns, key, constraints = definition
                     shared[label, columns, key][mapping.mapping_id] = constraints
         tables = (FeedTable(*layout, constraints) for layout, constraints in shared.items())
         return sorted(tables, key=lambda table: table.name)
@@ -86,13 +94,26 @@ class FeedPlan:
             return tables
         raise LookupError(f"no mapping lists a destination table {label}")
 
+    def tables_by_key(self, label: str) -> dict[tuple[str, ...], list[FeedTable]]:
+        """The definitions of a table that have a primary key, by that key."""
+        tables = [table for table in self.require_tables(label) if table.key]
+        return {table.key: [other for other in tables if other.key == table.key] for table in tables}
+
     def is_of(self, table: FeedTable) -> Column:
         """Whether a routed event belongs to the table."""
         return F.expr(f"table_no = {self.tables.index(table)}")
 
-    def key_of(self, label: str) -> tuple[str, ...]:
-        """The primary key that most destinations give a table."""
-        return max(self.require_tables(label), key=lambda table: len(table.constraints)).key
+    def mapped_catalog(self) -> DataFrame:
+        """Both sides of the catalog of the mapped databases."""
+        return self.catalog.where(is_among("db_name", self.databases))
+
+    def lists_table(self) -> Column:
+        """Whether the mapping of a catalog row's database lists its table."""
+        listing = defaultdict(set)
+        for mapping in self.mappings.values():
+            for label in mapping.table_labels:
+                listing[label].add(mapping.db_name)
+        return any_of((table_label() == label) & is_among("db_name", names) for label, names in listing.items())
 
     def listed_columns(self) -> DataFrame:
         """The destination catalog, cut down to the mapped databases and the listed labels."""
@@ -106,6 +127,16 @@ class FeedPlan:
         ddl = "mapping_id string, db_name string, url_path string, starting_cursor string"
         return small_frame(self.spark, rows, ddl)
 
+    @cached_property
+    def routes(self) -> DataFrame:
+        """One row per mapping: url_path, mapping_id, db_name, and by label its tables' places in ``tables``."""
+        rows = {name: vars(mapping) | {"url_path": PATH_PREFIX + name} for name, mapping in self.mappings.items()}
+        for table_no, table in enumerate(self.tables):
+            for mapping_id in table.constraints:
+                rows[mapping_id].setdefault("table_nos", {})[table.label] = table_no
+        ddl = "url_path string, mapping_id string, db_name string, table_nos map<string,int>"
+        return small_frame(self.spark, rows.values(), ddl)
+
     @cached_property
     def listed(self) -> DataFrame:
         """One row per mapping and listed table: mapping_id, db_name, table_label and list_position."""
@@ -127,20 +158,15 @@ class FeedPlan:
         return self.join_per_mapping(table.where(in_databases), owners, "db_name")
 
     def join_per_mapping(self, rows: DataFrame, facts: DataFrame, on: str = "mapping_id") -> DataFrame:
-        """Left-join at most one row of facts per mapping. ``MAX_MAPPINGS`` bounds the broadcast."""
+        """Left-join at most one row of facts per mapping."""
+        if len(self.mappings) > BROADCAST_MAPPINGS:
+            return salted_join(rows, facts, [on], "left")
         return rows.join(F.broadcast(facts), on, "left")
 
     def database_of(self, mapping_id: Column) -> Column:
         return translate(mapping_id, {mapping.mapping_id: mapping.db_name for mapping in self.mappings.values()})
 
 
-def _at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    found = rows.take(limit + 1)
-    if len(found) > limit:
-        raise ValueError(f"more than {limit} {what}: divide the mappings among several runs")
-    return found
-
-
 def _read_definition(rows: list[Row]) -> tuple[tuple[ColumnSpec, ...], tuple[str, ...], Constraints]:
     # Dots inside names can give two tables one label. The label's earliest dot then ends the schema.
     schema = min((row.schema_name for row in rows), key=len)

@@ -59,7 +59,7 @@ def _timeline(events: DataFrame, plan: FeedPlan, references: Sequence[ForeignKey
     """One row per order and per role of an event: as a parent's change, and as each reference of a child."""
     is_upsert = F.col("op") == UPSERT
     roles = [
-        _role(label, _value(plan, label, plan.key_of(label)[0]), is_child=False)
+        _role(label, _key_value(plan, label), is_child=False)
         for label in dict.fromkeys(reference.parent for reference in references)
     ]
     roles += [
@@ -83,6 +83,12 @@ def _value(plan: FeedPlan, label: str, name: str) -> Column:
     return first_match(*((plan.is_of(table), table.cells[name].value()) for table in tables))
 
 
+def _key_value(plan: FeedPlan, label: str) -> Column:
+    """What references to a table point at: the first key column of each destination's own definition."""
+    tables = (table for table in plan.require_tables(label) if table.key)
+    return first_match(*((plan.is_of(table), table.cells[table.key[0]].value()) for table in tables))
+
+
 def _look_back(timeline: DataFrame) -> DataFrame:
     """The children, each with its ``parent``'s latest earlier event and whether the parent ``is_absent``."""
     moment = ["request_seq", "position"]

@@ -7,6 +7,8 @@ version lists, such as those of a job that died, are invisible.
 
 A keyed table is merged by adding a segment with just the changes; readers take the latest row of
 each key. A write therefore costs as much as its changes, and writing them twice does no harm.
+While the changes to a large table are few enough to broadcast, a read ranks only their keys and lets
+all other rows pass unshuffled. Files are sorted by key, so a lookup skips most row groups.
 """
 
 import copy
@@ -24,7 +26,8 @@ from pyspark.sql.types import StructType
 
 from evenkeel.functions.expressions import quoted
 from evenkeel.operators.frames import empty_frame
-from evenkeel.operators.keyed import DELETED, with_keys
+from evenkeel.operators.keyed import DELETED, look_up, with_keys, without_keys
+from evenkeel.operators.lookup import fits_broadcast
 from evenkeel.session import run_together, scratch_path
 from evenkeel.sources.folders import Folder
 
@@ -44,6 +47,12 @@ class StoredTable:
     order: list[str]
     segments: dict[str, int] = field(default_factory=dict)
 
+    def newest(self, rows: DataFrame) -> DataFrame:
+        """The latest row of each key. A segment holds a key once, so the window is small; it lets Spark prune."""
+        key, newest_first = ", ".join(map(quoted, self.key)), ", ".join(f"{quoted(name)} DESC" for name in self.order)
+        aged = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {newest_first}) AS _age")
+        return aged.where("_age = 1").drop("_age")
+
 
 class TableStore:
     """A folder of versioned tables."""
@@ -92,6 +101,20 @@ class TableStore:
             # Another writer has folded the same segments.
             return self.snapshot()
 
+    def expired_segments(self, oldest_kept: int) -> list[str]:
+        """The store's own segments that no version from ``oldest_kept`` on reads.
+
+        The store never deletes a file. Whoever removes these gives up reading the versions before that one.
+        A segment that has left the store never returns, so later versions need not be looked at.
+        """
+
+        def own_segments(version: int) -> set[str]:
+            paths = (path for table in self.snapshot(version).tables.values() for path in table.segments)
+            return {path for path in paths if path.startswith(f"{self.path}/tables/")}
+
+        earlier = {path for version in range(1, oldest_kept) for path in own_segments(version)}
+        return sorted(earlier - own_segments(oldest_kept))
+
     def _read_version(self, version: int) -> "Snapshot":
         if version == 0:
             return Snapshot(self, 0, {}, {})
@@ -134,15 +157,17 @@ class Snapshot:
         paths = list(table.segments if segments is None else segments)
         if not paths:
             return empty_frame(self.store.spark, schema)
-        rows = self.store.spark.read.schema(schema).parquet(*paths)
-        if keys is not None:
-            rows = with_keys(rows, keys)
+        read = self.store.spark.read.schema(schema).parquet
+        rows = read(*paths) if keys is None else look_up(read(*paths), keys)
         if not table.key or len(paths) == 1:
             return rows
-        # A segment holds each key once, so the window is small. It lets Spark prune unused columns.
-        key, newest_first = ", ".join(map(quoted, table.key)), ", ".join(f"{quoted(name)} DESC" for name in table.order)
-        aged = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {newest_first}) AS _age")
-        return aged.where("_age = 1").drop("_age")
+        *others, largest = sorted(paths, key=table.segments.get)
+        is_small = partial(fits_broadcast, self.store.spark)
+        if keys is not None or is_small(table.segments[largest]) or not is_small(sum(map(table.segments.get, others))):
+            return table.newest(rows)
+        base, changes = read(largest), read(*others)
+        changed = F.broadcast(changes.select(*map(quoted, table.key)))
+        return without_keys(base, changed).union(table.newest(with_keys(base, changed).union(changes)))
 
     def written_since(self, earlier: "Snapshot", name: str) -> DataFrame:
         """The latest rows among the segments that an earlier version lacks."""
@@ -203,6 +228,8 @@ class Commit:
         self.create(name, rows.schema)
         if segments is None:
             segments = list(self.base.tables[name].segments) if name in self.base.tables else ()
+        if key := (self._created | self.base.tables)[name].key:
+            rows = rows.sortWithinPartitions(*map(quoted, key))
         folder = re.sub(r"[^A-Za-z0-9-]", "_", name)
         path = f"{self.base.store.path}/tables/{folder}/{self.base.version + 1:08d}-{uuid.uuid4().hex}"
         self._writes.append(_Write(name, rows, path, segments))

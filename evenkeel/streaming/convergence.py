@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.feed.changes import POS, SEQ, keyed_changes
-from evenkeel.functions.expressions import column, is_true
+from evenkeel.functions.equality import EXACT
+from evenkeel.functions.expressions import column, is_among, is_true
 from evenkeel.operators.diff import MATCHING, MISSING, pair_rows
-from evenkeel.operators.keyed import DELETED, with_keys
+from evenkeel.operators.frames import union_all
+from evenkeel.operators.keyed import DELETED, look_up
 from evenkeel.plans.copies import SOURCE, CopiedTable
 from evenkeel.plans.feeds import FeedPlan
 from evenkeel.session import materialize, scratch_scope
@@ -24,32 +26,50 @@ class ConvergenceStream(StreamJob):
 
     def __init__(self, store: TableStore, plan: FeedPlan, table: CopiedTable):
         super().__init__(store, plan)
-        self.name = f"convergence-{table.label}"
-        self.table = table
-        self.shadow_table, self.findings_table = f"{self.name}/shadow", f"{self.name}/findings"
+        self.name, self.label = f"convergence-{table.label}", table.label
+        self.sources = self._sources_by_key(table)
+        self.comparisons = dict.fromkeys(table.key, EXACT) | table.comparisons(with_generated=False)
         commit = store.begin(self.name)
-        if self.findings_table not in commit.base.tables:
-            nowhere = {SEQ: F.lit(None).cast("bigint"), POS: F.lit(None).cast("int"), "kind": F.lit(MISSING)}
-            self._add_findings(commit, table.read(SOURCE).withColumns(nowhere))
-            commit.publish()
+        nowhere = {SEQ: F.lit(None).cast("bigint"), POS: F.lit(None).cast("int"), "kind": F.lit(MISSING)}
+        for key, source in self.sources.items():
+            if self._stored("findings", key) not in commit.base.tables:
+                self._add_findings(commit, key, source.withColumns(nowhere))
+        commit.publish()
 
     def apply(self, commit: Commit, requests: DataFrame) -> None:
-        key = self.table.row_key
         with scratch_scope(self.store.spark):
-            changes = materialize(keyed_changes(requests, self.plan, self.table.label))
-            touched = changes.select(*map(column, key), SEQ, POS)
-            source = with_keys(self.table.read(SOURCE), touched.drop(SEQ, POS))
-            pairs = pair_rows(source, changes.where(~F.col(DELETED)), key, self.table.comparisons(with_generated=False))
-            self._add_findings(commit, touched.join(pairs, key, "left"))
-            commit.upsert(self.shadow_table, changes, key, (SEQ, POS))
+            for key, changes in keyed_changes(requests, self.plan, self.label).items():
+                row_key, changes = [*key, "db_name"], materialize(changes)
+                touched = changes.select(*map(column, row_key), SEQ, POS)
+                source = look_up(self.sources[key], touched.drop(SEQ, POS))
+                rules = {name: rule for name, rule in self.comparisons.items() if name not in key}
+                pairs = pair_rows(source, changes.where(~F.col(DELETED)), row_key, rules)
+                self._add_findings(commit, key, touched.join(pairs, row_key, "left"))
+                commit.upsert(self._stored("shadow", key), changes, row_key, (SEQ, POS))
             commit.publish()
 
     def open_findings(self) -> DataFrame:
         """The keys that differ now: their ``kind``, and the ``last_seq`` that named them, if any did."""
-        findings = self.store.snapshot().read(self.findings_table)
-        return findings.select("db_name", *map(column, self.table.key), "kind", F.col(SEQ).alias("last_seq"))
+        snapshot = self.store.snapshot()
+        findings = union_all(snapshot.read(self._stored("findings", key)) for key in self.sources)
+        key_columns = dict.fromkeys(name for key in self.sources for name in key)
+        return findings.select("db_name", *map(column, key_columns), "kind", F.col(SEQ).alias("last_seq"))
+
+    def _sources_by_key(self, table: CopiedTable) -> dict[tuple[str, ...], DataFrame]:
+        """A database is compared under its destination's primary key, or without a feed under the table's."""
+        source, sources = table.read(SOURCE), {}
+        usual = source
+        for key, definitions in self.plan.tables_by_key(table.label).items():
+            if key != tuple(table.key):
+                names = (self.plan.mappings[each].db_name for listed in definitions for each in listed.constraints)
+                has_key = is_among("db_name", names)
+                sources[key], usual = source.where(has_key), usual.where(~has_key)
+        return {tuple(table.key): usual} | sources
+
+    def _stored(self, what: str, key: tuple[str, ...]) -> str:
+        return f"{self.name}/{what}/{','.join(key)}"
 
-    def _add_findings(self, commit: Commit, compared: DataFrame) -> None:
-        is_settled = ~is_true(F.col("kind") != MATCHING)
-        findings = compared.select(*map(column, self.table.row_key), SEQ, POS, "kind", is_settled.alias(DELETED))
-        commit.upsert(self.findings_table, findings, self.table.row_key, (SEQ, POS))
+    def _add_findings(self, commit: Commit, key: tuple[str, ...], compared: DataFrame) -> None:
+        row_key, is_settled = [*key, "db_name"], ~is_true(F.col("kind") != MATCHING)
+        findings = compared.select(*map(column, row_key), SEQ, POS, "kind", is_settled.alias(DELETED))
+        commit.upsert(self._stored("findings", key), findings, row_key, (SEQ, POS))

@@ -7,6 +7,7 @@ from evenkeel.feed.admission import check_events, is_first_of_request
 from evenkeel.feed.messages import DELETE, UPSERT
 from evenkeel.functions.clock import clock_at, millis_between
 from evenkeel.plans.feeds import FeedPlan
+from evenkeel.session import materialize, scratch_scope
 from evenkeel.sources.store import Commit, TableStore
 from evenkeel.streaming.jobs import StreamJob
 
@@ -28,14 +29,15 @@ class LagStream(StreamJob):
 
     def apply(self, commit: Commit, requests: DataFrame) -> None:
         counts = self._count(requests).withColumn("version", F.lit(commit.base.version + 1))
-        if commit.base.has_data(self.name):
-            stored = commit.base.read(self.name).drop("version")
-            totals = (F.sum(name).alias(name) for name in _COUNTERS)
-            greatest = (F.max(name).alias(name) for name in ("watermark", "version"))
-            both = counts.unionByName(stored, allowMissingColumns=True)
-            counts = both.groupBy(*_KEY).agg(*totals, *greatest).dropna(subset="version")
-        commit.upsert(self.name, counts, _KEY, ["version"])
-        commit.publish()
+        with scratch_scope(self.store.spark):
+            if commit.base.has_data(self.name):
+                counts = materialize(counts)
+                stored = commit.base.read(self.name, keys=counts.select(*_KEY)).drop("version")
+                totals = (F.sum(name).alias(name) for name in _COUNTERS)
+                greatest = (F.max(name).alias(name) for name in ("watermark", "version"))
+                counts = counts.unionByName(stored, allowMissingColumns=True).groupBy(*_KEY).agg(*totals, *greatest)
+            commit.upsert(self.name, counts, _KEY, ["version"])
+            commit.publish()
 
     def metrics(self) -> DataFrame:
         """The counters of every window, and ``lag_ms`` from its greatest watermark to its end."""

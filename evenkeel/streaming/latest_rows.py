@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.feed.changes import POS, SEQ, keyed_changes
 from evenkeel.functions.expressions import column
+from evenkeel.operators.frames import union_all
 from evenkeel.operators.keyed import DELETED, newer_than
 from evenkeel.plans.feeds import FeedPlan
 from evenkeel.session import materialize, scratch_scope
@@ -19,30 +20,35 @@ class LatestRowStream(StreamJob):
 
     Each batch appends one segment to the output table, with deletes as marked records. Since only
     changes that win are emitted, the output is also the job's state and cannot fall out of step
-    with it. Consumers follow it with ``emitted_since``.
+    with it. Consumers follow it with ``emitted_since``. Destinations that give the table another primary
+    key get an output table of their own.
     """
 
     def __init__(self, store: TableStore, plan: FeedPlan, label: str):
         super().__init__(store, plan)
         self.name = f"latest_rows-{label}"
         self.label = label
-        self.key = [*plan.key_of(label), "mapping_id"]
 
     def apply(self, commit: Commit, requests: DataFrame) -> None:
+        batch_no = commit.base.notes.get(self.name, 0) + 1
+        commit.note(self.name, batch_no)
         with scratch_scope(self.store.spark):
-            changes = keyed_changes(requests, self.plan, self.label)
-            if commit.base.has_data(self.name):
-                changes = materialize(changes)
-                known = commit.base.latest(self.name, keys=changes.select(*map(column, self.key)))
-                changes = newer_than(changes, known, self.key, (SEQ, POS))
-            batch_no = commit.base.notes.get(self.name, 0) + 1
-            commit.note(self.name, batch_no)
-            commit.upsert(self.name, changes.withColumn(_BATCH_NO, F.lit(batch_no)), self.key, (SEQ, POS))
+            for table_key, changes in keyed_changes(requests, self.plan, self.label).items():
+                output, key = self._output(table_key), [*table_key, "mapping_id"]
+                if commit.base.has_data(output):
+                    changes = materialize(changes)
+                    known = commit.base.latest(output, keys=changes.select(*map(column, key)))
+                    changes = newer_than(changes, known, key, (SEQ, POS))
+                commit.upsert(output, changes.withColumn(_BATCH_NO, F.lit(batch_no)), key, (SEQ, POS))
             commit.publish()
 
     def emitted_since(self, version: int = 0) -> DataFrame:
         """The last record of each key among those emitted after a version of the store."""
-        earlier = self.store.snapshot(version)
-        records = self.store.snapshot().written_since(earlier, self.name)
+        earlier, now = self.store.snapshot(version), self.store.snapshot()
+        outputs = map(self._output, self.plan.tables_by_key(self.label))
+        records = union_all(now.written_since(earlier, output) for output in outputs)
         records = records.where(F.col(_BATCH_NO) > earlier.notes.get(self.name, 0)).drop(_BATCH_NO)
         return records.withColumnsRenamed({SEQ: "request_seq", POS: "event_pos", DELETED: "is_deleted"})
+
+    def _output(self, key: tuple[str, ...]) -> str:
+        return f"{self.name}/{','.join(key)}"

@@ -145,7 +145,8 @@ def test_all_mappings_are_checked_and_ordered(spark):
     )
 
 
-def test_a_configuration_too_large_for_one_run_is_refused(spark, monkeypatch):
-    monkeypatch.setattr("evenkeel.plans.feeds.MAX_MAPPINGS", 1)
-    with pytest.raises(ValueError, match="divide the mappings"):
-        check_mappings(plan_of(spark, {"a": [], "b": []}, []))
+def test_any_number_of_mappings_shares_one_definition(spark):
+    names = [f"m{number}" for number in range(10_001)]
+    catalog = [row for name in names for row in definition(f"db_{name}", "destination", "s.t", id=key())]
+    (table,) = plan_of(spark, dict.fromkeys(names, ["s.t"]), catalog).tables
+    assert len(table.constraints) == 10_001

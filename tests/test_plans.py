@@ -8,6 +8,7 @@ from evenkeel.jobs import ready_made_jobs
 from evenkeel.plans.copies import SOURCE
 from evenkeel.sources.dataset import ORDER_ITEMS, SHOP_KEYS, Dataset
 from evenkeel.verify.scans import read_page
+from tests.support import bag
 
 
 @pytest.fixture
@@ -33,8 +34,8 @@ def shuffled_columns(plan):
     [
         ("classify_requests", 0),
         ("parse_row_events", 0),
-        ("column_violations", 1),
-        ("collapse_events", 2),
+        ("column_violations", 0),
+        ("collapse_events", 1),
         ("delivery_audit", 2),
         ("comparable_columns", 1),
         ("row_diff", 2),
@@ -61,3 +62,23 @@ def test_a_cursor_reaches_the_scan(spark, data_root, explain):
     items = Dataset(spark, data_root / "sf0.001").rows(SOURCE, ORDER_ITEMS)
     plan = explain(read_page(items, SHOP_KEYS[ORDER_ITEMS], after=(1005, 2)))
     assert "GreaterThanOrEqual(order_id,1005)" in plan and "TakeOrderedAndProject" in plan
+
+
+def test_a_small_change_leaves_the_base_unshuffled_and_lookups_reach_the_scan(spark, store, explain, setting):
+    base = spark.range(100_000).selectExpr("id", "sha2(string(id), 256) AS value", "1 AS version")
+    changes = spark.sql("VALUES (5L, 'newer', 2), (6L, 'older', 0), (-1L, 'added', 2)").toDF(*base.columns).coalesce(1)
+    for rows in (base, changes):
+        commit = store.begin("write")
+        commit.upsert("t", rows, ["id"], ["version"])
+        snapshot = commit.publish()
+    setting("spark.sql.autoBroadcastJoinThreshold", "1m")
+    rows = snapshot.read("t")
+    passing_branch = re.search(r"(?s)Union.*?LeftAnti.*?Scan parquet", explain(rows))[0]
+    assert "Exchange" not in passing_branch
+    assert rows.count() == 100_001 and bag(rows.where("version <> 1"), "value") == bag([("newer",), ("added",)])
+    plan = explain(snapshot.read("t", keys=spark.range(5, 7)))
+    assert "GreaterThanOrEqual(id,5)" in plan and "LessThanOrEqual(id,6)" in plan
+
+    compacted = store.compact(max_segments=1)
+    assert store.expired_segments(snapshot.version) == []
+    assert store.expired_segments(compacted.version) == sorted(snapshot.tables["t"].segments)

@@ -13,7 +13,20 @@ from evenkeel.streaming.convergence import ConvergenceStream
 from evenkeel.streaming.lag import LagStream
 from evenkeel.streaming.latest_rows import LatestRowStream
 from evenkeel.streaming.shadows import ShadowStream
-from tests.support import PARENTS, bag, batch, copied, delete, family_plan, requests_of, upsert, watermark
+from tests.support import (
+    PARENTS,
+    bag,
+    batch,
+    copied,
+    definition,
+    delete,
+    family_plan,
+    key,
+    plan_of,
+    requests_of,
+    upsert,
+    watermark,
+)
 
 
 @pytest.fixture(scope="module")
@@ -87,3 +100,19 @@ def test_findings_open_and_close_as_the_feed_drains(spark, plan, store, deliver)
     assert bag(job.open_findings()) == bag(
         [("db_a", 2, "mismatching_row", 5), ("db_a", 3, "missing_row", None), ("db_a", 4, "extraneous_row", 5)]
     )
+
+
+def test_a_destination_with_another_key_is_streamed_by_its_own(spark, store):
+    layouts = {"a": {"id": key(), "name": "text"}, "c": {"id": "int8", "name": key("text")}}
+    layouts["b"] = layouts["a"]
+    catalog = [row for name in layouts for row in definition(f"db_{name}", "destination", PARENTS, **layouts[name])]
+    plan = plan_of(spark, dict.fromkeys(layouts, [PARENTS]), catalog)
+    requests = requests_of(spark, *(batch(name, parent(1, "old"), parent(1, "new")) for name in layouts))
+    source = [(f"db_{name}", 1, "new") for name in layouts]
+    table = copied(spark, PARENTS, "db_name string, id bigint, name string", source, [])
+    latest, converging = LatestRowStream(store, plan, PARENTS), ConvergenceStream(store, plan, table)
+    for job in (latest, converging):
+        job.run_batch(requests, 0)
+    emitted = bag(latest.emitted_since(), "mapping_id", "name")
+    assert emitted == bag([("a", "new"), ("b", "new"), ("c", "old"), ("c", "new")])
+    assert bag(converging.open_findings(), "db_name", "name", "kind") == bag([("db_c", "old", "extraneous_row")])

@@ -10,27 +10,27 @@ from pathlib import Path
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from evenkeel.feed.control import STREAMS, ControlRecords
 from evenkeel.feed.ingest import ingest_files
 from evenkeel.jobs import ready_made_jobs
 from evenkeel.logs.verification import table_summaries
-from evenkeel.migration import judge_cutover, migrate, prepare_store
+from evenkeel.migration import CUTOVER, judge_cutover, migrate, prepare_store
 from evenkeel.plans.copies import DESTINATION, CopiedTable
 from evenkeel.plans.selection import JobRequest
 from evenkeel.plans.table_order import check_mappings
 from evenkeel.reconcile.destination import read_destinations
 from evenkeel.reconcile.passes import PASS_NO, run_passes
-from evenkeel.session import build_session, materialize, scratch_scope
+from evenkeel.session import build_session, scratch_scope
 from evenkeel.sources.dataset import Dataset
 from evenkeel.sources.export import write_records
 from evenkeel.sources.landing import read_requests, stream_requests
 from evenkeel.sources.log_files import read_log_files
 from evenkeel.sources.store import TableStore, write_totals
 from evenkeel.streaming.shadows import ShadowStream
-from evenkeel.verify.jobs import SUCCEEDED, request_stop, run_job
-
-SHOWN_ROWS = 100
+from evenkeel.verify.jobs import SUCCEEDED, repeat_job, request_stop, run_job
+from evenkeel.verify.moving import Retries
 
 _OPTIONS = {
     "job": {"help": "the name of a ready-made job"},
@@ -38,13 +38,16 @@ _OPTIONS = {
     "--store": {"required": True, "help": "the folder with shadows, destination changes and progress"},
     "--out": {"required": True, "help": "the output folder, which must be new"},
     "--logs": {"required": True, "help": "the folder with the log files"},
+    "--report": {"help": "a new folder for the whole report as JSON"},
+    "--recheck": {"type": int, "default": 0, "help": "how many further tries a differing key gets"},
+    "--runs": {"type": int, "default": 1, "help": "the number of the last run"},
     "--landing": {"help": "the folder with landed requests, if not the dataset's"},
     "--request": {"type": Path, "help": "a JSON file that selects databases and tables"},
     "--version": {"type": int, "help": "the version of the store, if not the latest"},
     "--waves": {"type": int, "default": 1, "help": "into how many waves the databases are divided"},
     "--passes": {"type": int, "default": 1, "help": "how many passes to run"},
     "--incremental": {"action": "store_true", "help": "compare only keys that changed since the last pass"},
-    "--interval": {"type": float, "default": 0, "help": "seconds from one batch or pass to the next"},
+    "--interval": {"type": float, "default": 0, "help": "seconds from one batch, pass or run to the next"},
 }
 
 
@@ -76,7 +79,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check all mappings against the destination catalog, changing nothing."""
-    return _verdict(check_mappings(Dataset(spark, args.data).plan), "problem IS NOT NULL")
+    return _verdict(check_mappings(Dataset(spark, args.data).plan), "problem IS NOT NULL", args.report)
 
 
 def _migrate(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -84,7 +87,7 @@ def _migrate(spark: SparkSession, args: argparse.Namespace) -> int:
     data, store = Dataset(spark, args.data), TableStore(spark, args.store)
     tables, paths = _listed_tables(data)
     counters = migrate(store, data.plan, _landing(data, args), tables, paths)
-    return _verdict(counters, "NOT reconciled OR num_success < num_verified OR num_extraneous > 0")
+    return _verdict(counters, "NOT reconciled OR num_success < num_verified OR num_extraneous > 0", args.report)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -106,10 +109,12 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _cutover(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Decide from a store whether traffic may switch, and say why not."""
+    """Decide from a store whether traffic may switch, say why not, and keep the verdicts in the store."""
     data, store = Dataset(spark, args.data), TableStore(spark, args.store)
     tables, _ = _listed_tables(data)
-    return _verdict(judge_cutover(store, data.plan, read_requests(spark, _landing(data, args)), tables), "NOT ready")
+    commit = store.begin("cutover")
+    commit.replace(CUTOVER, judge_cutover(store, data.plan, read_requests(spark, _landing(data, args)), tables))
+    return _verdict(commit.publish().read(CUTOVER), "NOT ready", args.report)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -122,11 +127,16 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 def _verify(spark: SparkSession, args: argparse.Namespace) -> int:
     """Compare source and destination, and write findings, counters and verdicts."""
     data = Dataset(spark, args.data)
-    request = JobRequest.from_json(json.loads(args.request.read_text()) if args.request else {})
-    result = run_job(request, data.catalog(), data.all_tables(), args.out, args.waves)
+    result = run_job(_request(args), data.catalog(), data.all_tables(), args.out, args.waves, recheck=_retries(args))
     return _verdict(result, f"status <> '{SUCCEEDED}'")
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Verify again and again, keeping every run's findings and a history of the counters. It can be resumed."""
+    data, options = Dataset(spark, args.data), {"pause_seconds": args.interval, "recheck": _retries(args)}
+    _print(repeat_job(_request(args), data.catalog(), lambda _: data.all_tables(), args.out, args.runs, **options))
+
+
 def _stop(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stop the verification that writes to a folder."""
     request_stop(spark, args.out)
@@ -142,10 +152,9 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
     store = TableStore(spark, args.store)
     if store.snapshot().has_data(STREAMS):
         records = ControlRecords.from_snapshot(store.snapshot())
-        records.streams.orderBy("mapping_id").show(SHOWN_ROWS, truncate=False)
-        errors = records.tables.select("mapping_id", "table_label", "last_error").dropna()
-        errors.orderBy("mapping_id").show(SHOWN_ROWS, truncate=False)
-    write_totals(store).orderBy("table_name", "operation").show(SHOWN_ROWS, truncate=False)
+        _print(records.streams.orderBy("mapping_id"))
+        _print(records.tables.select("mapping_id", "table_label", "last_error").dropna().orderBy("mapping_id"))
+    _print(write_totals(store).orderBy("table_name", "operation"))
 
 
 def _listed_tables(data: Dataset) -> tuple[list[CopiedTable], dict[str, str]]:
@@ -158,24 +167,40 @@ def _landing(data: Dataset, args: argparse.Namespace) -> str:
     return args.landing or data.path("feed_requests")
 
 
-def _verdict(report: DataFrame, is_failure: str) -> int:
-    failures = materialize(report.where(is_failure))
-    if failures.isEmpty():
-        print("passed")
-        return 0
-    failures.show(SHOWN_ROWS, truncate=False)
-    return 1
+def _request(args: argparse.Namespace) -> JobRequest:
+    return JobRequest.from_json(json.loads(args.request.read_text()) if args.request else {})
+
+
+def _retries(args: argparse.Namespace) -> Retries | None:
+    return Retries(args.recheck) if args.recheck else None
+
+
+def _verdict(report: DataFrame, is_failure: str, path: str | None = None) -> int:
+    """Print every failure and their number, after writing the whole report if there is a path for it."""
+    failures = _print((write_records(report, path) if path else report).where(is_failure))
+    print(f"{failures} failed" if failures else "passed")
+    return int(failures > 0)
+
+
+def _print(rows: DataFrame) -> int:
+    """Print all rows as JSON lines, holding one partition at a time, and return their number."""
+    printed = 0
+    for (line,) in rows.select(F.to_json(F.struct("*"))).toLocalIterator():
+        print(line)
+        printed += 1
+    return printed
 
 
 _COMMANDS = {
     "run": (_run, "job", "--data", "--out"),
-    "check": (_check, "--data"),
-    "migrate": (_migrate, "--data", "--store", "--landing"),
+    "check": (_check, "--data", "--report"),
+    "migrate": (_migrate, "--data", "--store", "--landing", "--report"),
     "ingest": (_ingest, "--data", "--store", "--landing", "--interval"),
     "reconcile": (_reconcile, "--data", "--store", "--passes", "--interval", "--incremental"),
-    "cutover": (_cutover, "--data", "--store", "--landing"),
+    "cutover": (_cutover, "--data", "--store", "--landing", "--report"),
     "export": (_export, "--data", "--store", "--out", "--version"),
-    "verify": (_verify, "--data", "--out", "--request", "--waves"),
+    "verify": (_verify, "--data", "--out", "--request", "--waves", "--recheck"),
+    "watch": (_watch, "--data", "--out", "--request", "--recheck", "--runs", "--interval"),
     "stop": (_stop, "--out"),
     "summarize-logs": (_summarize_logs, "--logs", "--out"),
     "status": (_status, "--store"),

@@ -25,6 +25,7 @@ from evenkeel.verify.outcomes import finding_records, row_outcomes, table_counte
 
 FINDINGS = "verification/findings"
 COUNTERS = "verification/counters"
+CUTOVER = "verification/cutover"
 
 
 def prepare_store(
@@ -54,7 +55,7 @@ def migrate(
     result = run_pass(store, plan)
 
     def compare(table: CopiedTable) -> DataFrame:
-        return row_outcomes(table.with_destination(result.destination(table)).pairs(), table)
+        return row_outcomes(table.with_destination(result.destination(table.label)).pairs(), table)
 
     with scratch_scope(store.spark):
         outcomes = union_all(run_together(store.spark, [partial(compare, table) for table in tables]))
@@ -63,7 +64,7 @@ def migrate(
         commit.replace(COUNTERS, table_counters(outcomes))
         counters = commit.publish().read(COUNTERS).withColumn("table_label", table_label())
 
-    expected = plan.feeds.withColumn("table_label", F.explode(F.lit([table.label for table in tables])))
+    expected = plan.feeds.withColumn("table_label", F.explode(F.lit(sorted({table.label for table in tables}))))
     return expected.join(counters, ["db_name", "table_label"], "left").select(
         "mapping_id",
         "table_label",

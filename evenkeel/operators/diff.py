@@ -1,6 +1,6 @@
 """Pairing two copies of a table by key, and counting how they differ."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.equality import EXACT, Comparison
 from evenkeel.functions.expressions import quoted, record, text_literal
 from evenkeel.functions.values import NULL_TEXT, value_text
+from evenkeel.functions.variants import allow_repeated_members
 from evenkeel.operators.frames import with_settled
 
 MATCHING = "matching_row"
@@ -21,6 +22,8 @@ INSERT = "insert"
 UPDATE = "update"
 DELETE = "delete"
 
+COLUMN_SET = "_column_set"
+
 
 @dataclass(frozen=True)
 class _Pair:
@@ -29,6 +32,7 @@ class _Pair:
     name: str
     place: int
     rule: Comparison = EXACT
+    skipped_in: Sequence[int] = ()
 
     @property
     def left(self) -> str:
@@ -52,7 +56,7 @@ class _Pair:
         return self._where_counted(f"{self.left} IS NOT NULL AND {self.right} IS NOT NULL")
 
     def _where_counted(self, condition: str) -> str:
-        return f"{condition} AND (_only IS NULL OR array_contains(_only, {text_literal(self.name)}))"
+        return " AND ".join([condition, *(f"{COLUMN_SET} != {number}" for number in self.skipped_in)])
 
 
 def pair_rows(
@@ -61,7 +65,7 @@ def pair_rows(
     key: Sequence[str],
     columns: Mapping[str, Comparison] | Sequence[str] | None = None,
     nullable_key: Sequence[str] = (),
-    only: str | None = None,
+    column_sets: Sequence[Collection[str]] = (),
 ) -> DataFrame:
     """One row per key on either side, from a single full outer join.
 
@@ -71,18 +75,22 @@ def pair_rows(
 
     ``columns`` defaults to all other columns of the source, compared exactly; nothing else is read.
     The key must be unique on each side, so the join spreads evenly however the data is skewed. Null
-    pairs with null only in the key columns named in ``nullable_key``. ``only`` may name an array column
-    of the source that says for each row which of the columns count.
+    pairs with null only in the key columns named in ``nullable_key``. Given ``column_sets``, only the
+    columns count that are in the set whose number the source's row has in ``COLUMN_SET``.
     """
+    allow_repeated_members(source.sparkSession)
     if columns is None:
         columns = [name for name in source.columns if name not in key]
     rules = dict(columns) if isinstance(columns, Mapping) else dict.fromkeys(columns, EXACT)
     keys = [_Pair(name, place) for place, name in enumerate(key)]
-    others = [_Pair(name, place, rule) for place, (name, rule) in enumerate(rules.items(), start=len(keys))]
+    others = [
+        _Pair(name, place, rule, [number for number, names in enumerate(column_sets) if name not in names])
+        for place, (name, rule) in enumerate(rules.items(), start=len(keys))
+    ]
 
     left = source.selectExpr(
         "true AS _in_source",
-        f"{quoted(only) if only else 'CAST(NULL AS ARRAY<STRING>)'} AS _only",
+        *([COLUMN_SET] if column_sets else []),
         *(f"{quoted(pair.name)} AS {pair.left}" for pair in keys + others),
     )
     right = destination.selectExpr(

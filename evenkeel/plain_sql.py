@@ -15,13 +15,13 @@ def sql_files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def plain_sql(name: str) -> str:
-    """One self-contained query over the tables of a dataset."""
+def plain_sql(name: str, statement: str | None = None) -> str:
+    """One self-contained query over the tables of a dataset: the named file's, or the given statement."""
     files, parts = sql_files(), {}
 
     def include(part: str) -> None:
         if part not in parts:
-            text = files[part].read_text()
+            text = statement if statement and part == name else files[part].read_text()
             for used in re.findall(r"\w+", " ".join(_USES.findall(text))):
                 include(used)
             parts[part] = text

@@ -1,6 +1,6 @@
 """A table that exists on both sides, and how its two copies are compared."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
@@ -9,11 +9,17 @@ from pyspark.sql import functions as F
 from evenkeel.functions.equality import EXACT, Comparison, comparison_for
 from evenkeel.functions.text import table_label
 from evenkeel.operators.diff import pair_rows
+from evenkeel.operators.keyed import look_up
+from evenkeel.operators.lookup import Lookup
+from evenkeel.session import materialize
 
 SOURCE = "source"
 DESTINATION = "destination"
 SIDES = (SOURCE, DESTINATION)
 
+# What the name of a database and a number take at most in a hash table.
+BYTES_PER_DATABASE = 200
+
 
 @dataclass(frozen=True)
 class CopiedTable:
@@ -23,6 +29,9 @@ class CopiedTable:
     its catalog type in source and destination; without it, all columns are compared exactly.
     ``generated`` holds the expressions of the columns that the destination computes itself. Unless
     ``key_is_enforced``, a verification first checks the key, since repeats would multiply its join.
+
+    ``databases`` lists those that have this definition, if not all do. ``ignored`` columns are not compared.
+    ``read_again(side, try_no, keys)`` serves rechecks where calling ``read`` anew would not.
     """
 
     label: str
@@ -31,18 +40,38 @@ class CopiedTable:
     types: Mapping[str, tuple[str, str]] | None = None
     generated: Mapping[str, str] = field(default_factory=dict)
     key_is_enforced: bool = True
+    databases: Lookup | None = None
+    ignored: Collection[str] = ()
+    read_again: Callable[[str, int, DataFrame], DataFrame] | None = None
 
     @classmethod
-    def from_catalog(cls, catalog: DataFrame, label: str, read: Callable[[str], DataFrame]) -> "CopiedTable":
-        """Take key, types and generated columns from the definitions that most databases have."""
-        definition = F.mode(F.struct("pk_position", "type_name", "generated_as"), deterministic=True)
-        usual = catalog.where(table_label() == label).groupBy("side", "column_name").agg(definition).collect()
-        source, destination = ({name: found for on, name, found in usual if on == side} for side in SIDES)
-        key = sorted((found.pk_position, name) for name, found in source.items() if found.pk_position is not None)
-        shared = sorted(name for name in source if name in destination and source[name].pk_position is None)
-        types = {name: (source[name].type_name, destination[name].type_name) for name in shared}
-        generated = {name: found.generated_as for name, found in destination.items() if found.generated_as}
-        return cls(label, [name for _, name in key], read, types, generated, key_is_enforced=False)
+    def from_catalog(cls, catalog: DataFrame, label: str, read: Callable[[str], DataFrame]) -> list["CopiedTable"]:
+        """One table for each distinct definition of a label, so that every database is compared by its own."""
+        facts = F.struct("side", "pk_position", "column_name", "type_name", "generated_as")
+        defined = catalog.where(table_label() == label).groupBy("db_name")
+        defined = defined.agg(F.sort_array(F.collect_list(facts)).alias("columns"))
+        defined = materialize(defined.withColumn("digest", F.sha2(F.to_json("columns"), 256)), "definitions")
+        tables = []
+        for digest, columns, n_databases in sorted(defined.groupBy("digest", "columns").count().collect()):
+            source, destination = ({row.column_name: row for row in columns if row.side == side} for side in SIDES)
+            key = [name for name, row in source.items() if row.pk_position is not None]
+            shared = sorted(source.keys() & destination.keys() - set(key))
+            types = {name: (source[name].type_name, destination[name].type_name) for name in shared}
+            generated = {name: row.generated_as for name, row in destination.items() if row.generated_as}
+            names = defined.where(F.col("digest") == digest).select("db_name")
+            table = cls(label, key, read, types, generated, False, Lookup(names, n_databases * BYTES_PER_DATABASE))
+            tables.append(replace(table, read=lambda side, table=table: table.in_own_databases(read(side))))
+        return tables
+
+    def in_own_databases(self, rows: DataFrame) -> DataFrame:
+        return self.databases.join_to(rows, ["db_name"]) if self.databases else rows
+
+    def present_rows(self, side: str, try_no: int, keys: DataFrame) -> DataFrame:
+        """The rows of some keys as they are at a later try."""
+        return self.read_again(side, try_no, keys) if self.read_again else look_up(self.read(side), keys)
+
+    def without_generated(self) -> "CopiedTable":
+        return replace(self, ignored=self.generated.keys())
 
     @property
     def row_key(self) -> list[str]:
@@ -54,7 +83,7 @@ class CopiedTable:
 
     def with_destination(self, rows: DataFrame) -> "CopiedTable":
         """The same table with another version of the destination's rows."""
-        return replace(self, read=lambda side: rows if side == DESTINATION else self.read(side))
+        return replace(self, read=lambda side: self.in_own_databases(rows) if side == DESTINATION else self.read(side))
 
     def comparisons(self, with_generated: bool = True) -> dict[str, Comparison]:
         """The compared columns outside the key."""
@@ -62,7 +91,8 @@ class CopiedTable:
             rules = {name: EXACT for name in self.read(SOURCE).columns if name not in self.row_key}
         else:
             rules = {name: comparison_for(*pair) for name, pair in self.types.items()}
-        return {name: rule for name, rule in rules.items() if with_generated or name not in self.generated}
+        left_out = {*self.ignored, *(() if with_generated else self.generated)}
+        return {name: rule for name, rule in rules.items() if name not in left_out}
 
     def pairs(self, with_generated: bool = True) -> DataFrame:
         """The source's rows paired with the destination's."""

@@ -1,15 +1,16 @@
 """The destination's constraints, checked on the shadows before anything is written."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.feed.shadows import Shadows
-from evenkeel.functions.expressions import column, is_true, record
+from evenkeel.functions.expressions import column, is_among, is_true, record
 from evenkeel.functions.values import key_text, value_text
 from evenkeel.operators.frames import empty_frame, union_all
+from evenkeel.operators.keyed import with_keys
 from evenkeel.operators.lookup import Lookup
 from evenkeel.plans.feeds import FeedPlan
 from evenkeel.plans.tables import FeedTable, ForeignKey
@@ -33,10 +34,30 @@ class _Check(NamedTuple):
     parent_label: str | None = None
 
 
-def repeated_values(shadows: Shadows, plan: FeedPlan) -> DataFrame:
+class Recent(NamedTuple):
+    """Mappings whose shadows met all constraints at some time, and per table the keys written since.
+
+    Whatever is wrong with them now must involve one of those keys, so only such values are shuffled.
+    """
+
+    mapping_ids: Collection[str]
+    keys: Mapping[FeedTable, DataFrame]
+
+    def rows_of(self, shadows: Shadows) -> Shadows:
+        return {table: with_keys(shadows[table], keys) for table, keys in self.keys.items() if table in shadows}
+
+    def narrow(self, values: DataFrame, suspects: DataFrame, on: list[str]) -> DataFrame:
+        """All values of the other mappings, and of these mappings only the suspects."""
+        is_known = is_among("mapping_id", self.mapping_ids)
+        return values.where(~is_known).unionByName(values.where(is_known).join(suspects, on, "left_semi"))
+
+
+def repeated_values(shadows: Shadows, plan: FeedPlan, recent: Recent | None = None) -> DataFrame:
     """The values that several rows hold in a unique column, with their ``row_count``."""
-    counts = _unique_values(shadows, plan).groupBy(*_VALUE).agg(F.count("*").alias("row_count"))
-    return counts.where(F.col("row_count") > 1)
+    values = _unique_values(shadows, plan)
+    if recent:
+        values = recent.narrow(values, _unique_values(recent.rows_of(shadows), plan), _VALUE)
+    return values.groupBy(*_VALUE).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
 
 
 def unique_violations(shadows: Shadows, plan: FeedPlan) -> DataFrame:
@@ -52,19 +73,26 @@ def unique_violations(shadows: Shadows, plan: FeedPlan) -> DataFrame:
     )
 
 
-def absent_parents(shadows: Shadows, plan: FeedPlan) -> DataFrame:
+def absent_parents(shadows: Shadows, plan: FeedPlan, recent: Recent | None = None) -> DataFrame:
     """Each referenced value that is no key in the parent's shadow, once per referencing column.
 
     References are made distinct before the join, so a parent with many children costs one row.
     """
-    wanted = _references(shadows, plan).select(*_VALUE, "parent_label").distinct()
-    parents = {parent for table in shadows for _, parent in table.mappings_by(lambda rules: rules.references)}
-    present = [
-        rows.select(key_text(rows, table.key), F.lit(table.label), "mapping_id").toDF(*_PARENT)
-        for table, rows in shadows.items()
-        if table.label in parents and len(table.key) == 1
-    ]
-    return wanted.join(union_all(present), _PARENT, "left_anti") if present else wanted
+    parents = {parent for table in plan.tables for _, parent in table.mappings_by(lambda rules: rules.references)}
+
+    def parent_keys(tables: Mapping[FeedTable, DataFrame]) -> DataFrame:
+        keys = (
+            rows.select(key_text(rows, table.key), F.lit(table.label), "mapping_id").toDF(*_PARENT)
+            for table, rows in tables.items()
+            if table.label in parents and len(table.key) == 1
+        )
+        return union_all([empty_frame(plan.spark, _USES).select(*_PARENT), *keys])
+
+    wanted, present = _references(shadows, plan), parent_keys(shadows)
+    if recent:
+        suspects = _references(recent.rows_of(shadows), plan).select(*_PARENT).union(parent_keys(recent.keys))
+        wanted, present = (recent.narrow(values, suspects, _PARENT) for values in (wanted, present))
+    return wanted.select(*_VALUE, "parent_label").distinct().join(present, _PARENT, "left_anti")
 
 
 def orphans(shadows: Shadows, plan: FeedPlan) -> DataFrame:

@@ -7,6 +7,7 @@ upserts parents first, then deletes children first.
 
 import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -15,16 +16,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.feed.shadows import Shadows
 from evenkeel.functions.text import redact_uris
 from evenkeel.functions.values import sql_name
 from evenkeel.operators.diff import DELETE
-from evenkeel.operators.frames import small_frame
+from evenkeel.operators.frames import small_frame, union_all
 from evenkeel.plans.feeds import FeedPlan
 from evenkeel.plans.tables import FeedTable
-from evenkeel.reconcile.actions import REFRESH, Actions, list_actions
-from evenkeel.reconcile.verdicts import OK, Verdict, Verdicts
-from evenkeel.session import JOB_FAILURES, failure_text, run_together, scratch_path, write_table
+from evenkeel.reconcile.actions import REFRESH, Actions, list_actions, planned_actions
+from evenkeel.reconcile.verdicts import OK, Verdict, Verdicts, passing, with_errors
+from evenkeel.session import JOB_FAILURES, failure_text, materialize, run_together, scratch_path, write_table
 from evenkeel.sources.database import Database, qualified
+from evenkeel.verify.shards import read_sharded
 
 UPSERT = "upsert"
 
@@ -32,6 +35,9 @@ PLANNED = "planned"
 APPLIED = "applied"
 ROLLED_BACK = "rolled_back"
 
+READS_PER_TABLE = 8
+
+_TAG = "evenkeel_tag"
 _REPORT = "mapping_id string, step_no int, table_label string, phase string, status string, error string"
 
 log = logging.getLogger(__name__)
@@ -58,6 +64,12 @@ class Step:
         values = (F.col("row")[name].alias(name) for name in self.columns)
         return actions.where((F.col("mapping_id") == self.mapping_id) & in_phase).select(*values)
 
+    def one_per_key(self, loaded: str, staging: str) -> str:
+        """The statement that copies one tagged row of each key into a staging table."""
+        key, names = (", ".join(map(sql_name, columns)) for columns in (self.table.key, self.columns))
+        firsts = f"SELECT MIN({sql_name(_TAG)}) FROM {loaded} GROUP BY {key}"
+        return f"INSERT INTO {staging} SELECT {names} FROM {loaded} WHERE {sql_name(_TAG)} IN ({firsts})"
+
     def statement(self, staging: str) -> str:
         """A standard MERGE from the staging table into the real one."""
         key, names = [sql_name(name) for name in self.table.key], [sql_name(name) for name in self.columns]
@@ -71,6 +83,29 @@ class Step:
         return f"{merge} WHEN NOT MATCHED THEN INSERT ({', '.join(names)}) VALUES ({values})"
 
 
+def reconcile_databases(shadows: Shadows, verdicts: Verdicts, plan: FeedPlan, server: Database) -> DataFrame:
+    """As ``write_to_databases``, with the actions planned against the rows that the databases hold now."""
+    errors = {}
+
+    def read(table: FeedTable, mapping_id: str) -> DataFrame | None:
+        db_names, others = [plan.mappings[mapping_id].db_name], set(table.column_names) - {table.key[0]}
+        try:
+            rows, _ = read_sharded(plan.spark, server, db_names, table.label, table.key[0], [*others], READS_PER_TABLE)
+            return materialize(rows, "live")
+        except JOB_FAILURES as failure:
+            errors[mapping_id] = failure_text(failure)
+            return None
+
+    succeeding = set(passing(verdicts))
+    wanted = [(table, mapping_id) for table in plan.tables for mapping_id in table.constraints.keys() & succeeding]
+    copies = defaultdict(list)
+    for (table, _), rows in zip(wanted, run_together(plan.spark, [partial(read, *entry) for entry in wanted])):
+        if rows is not None:
+            copies[table.label].append(rows)
+    verdicts, destination = with_errors(verdicts, errors), {label: union_all(rows) for label, rows in copies.items()}
+    return write_to_databases(planned_actions(shadows, destination, plan, passing(verdicts)), verdicts, plan, server)
+
+
 def write_to_databases(actions: Actions, verdicts: Verdicts, plan: FeedPlan, server: Database | None) -> DataFrame:
     """Run one transaction for each mapping whose verdict is ok; without a ``server``, only plan them.
 
@@ -125,9 +160,13 @@ def _run_transaction(plan: FeedPlan, database: Database, steps: list[Step], acti
         statements = []
         for step in steps:
             loaded, distinct = (staging_tables.enter_context(_staging_table(plan, database, step)) for _ in range(2))
-            database.append(step.rows(actions[step.table]), loaded)
-            # A task that was run again after an executor was lost may have loaded its rows twice.
-            statements += [f"INSERT INTO {distinct} SELECT DISTINCT * FROM {loaded}", step.statement(distinct)]
+            # A task that was run again after an executor was lost may have loaded its rows twice. Each load
+            # tags its rows anew, so that one can be picked by key even where values cannot be compared.
+            with database.transaction(plan.spark) as execute:
+                execute(f"ALTER TABLE {loaded} ADD COLUMN {sql_name(_TAG)} VARCHAR(36)")
+            tag = F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID"))
+            database.append(step.rows(actions[step.table]).withColumn(_TAG, tag), loaded)
+            statements += [step.one_per_key(loaded, distinct), step.statement(distinct)]
         with database.transaction(plan.spark) as execute:
             for statement in statements:
                 execute(statement)

@@ -1,7 +1,7 @@
 """Reconcile passes: make each mapping's destination tables equal to its shadows, or change nothing."""
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from evenkeel.feed.control import STREAMS, ControlRecords
 from evenkeel.feed.shadows import keys_written, read_shadows
-from evenkeel.functions.expressions import column, is_among, literal
+from evenkeel.functions.expressions import literal
 from evenkeel.operators.diff import DELETE, INSERT, UPDATE
 from evenkeel.operators.frames import union_all
-from evenkeel.plans.copies import CopiedTable
+from evenkeel.operators.isolation import isolate_failures
 from evenkeel.plans.feeds import FeedPlan
 from evenkeel.plans.tables import FeedTable
 from evenkeel.reconcile.actions import list_actions, planned_actions
+from evenkeel.reconcile.constraints import Recent
 from evenkeel.reconcile.destination import (
     destination_sizes,
     published_actions,
@@ -24,7 +25,16 @@ from evenkeel.reconcile.destination import (
     stamp,
     write_changes,
 )
-from evenkeel.reconcile.verdicts import Verdicts, after_pass, judge_mappings, passing, verdict_rows
+from evenkeel.reconcile.verdicts import (
+    Verdicts,
+    after_pass,
+    judge_mappings,
+    passing,
+    unchecked,
+    verdict_rows,
+    with_errors,
+)
+from evenkeel.session import JOB_FAILURES, failure_text
 from evenkeel.sources.store import Snapshot, TableStore
 
 # Notes in the store: the number of the last pass, its status per mapping, and for each mapping
@@ -43,18 +53,9 @@ class PassResult:
     after: Snapshot
     verdicts: Verdicts
 
-    def destination(self, table: CopiedTable) -> DataFrame:
-        """A destination table after the pass.
-
-        Where it was reconciled, the columns that ``table`` declares as generated are computed even if
-        a database's catalog does not mark them.
-        """
-        reconciled = (name for name in passing(self.verdicts) if table.label in self.verdicts[name].order)
-        in_reconciled = is_among("db_name", (self.plan.mappings[name].db_name for name in reconciled))
-        computed = {
-            name: F.when(in_reconciled, F.expr(sql)).otherwise(column(name)) for name, sql in table.generated.items()
-        }
-        return read_destination(self.after, self.plan, table.label).withColumns(computed)
+    def destination(self, label: str) -> DataFrame:
+        """A destination table exactly as it is stored after the pass."""
+        return read_destination(self.after, self.plan, label)
 
     def actions(self) -> DataFrame:
         """The inserts, updates and deletes that were published."""
@@ -81,31 +82,44 @@ def run_pass(
     more than was applied. Tables and control records are published in one commit.
 
     A full pass compares every row and so also undoes edits made by hand. An ``incremental`` pass
-    compares only the keys that were ingested since a mapping's last ok pass, if it has had one.
-    ``verdicts`` replaces the constraint checks.
+    checks and compares only what was ingested since a mapping's last ok pass, if it has had one.
+    ``verdicts`` replaces the constraint checks. If working out the changes fails, the mappings that cause
+    it are singled out and get the error, and the others are published.
     """
     snapshot = store.snapshot()
-    shadows = read_shadows(snapshot, plan.tables)
+    shadows, destination = read_shadows(snapshot, plan.tables), read_destinations(snapshot, plan)
+    since = snapshot.notes.get(_RECONCILED_VERSIONS, {}) if incremental else {}
+    recent = Recent(since.keys(), keys_written(store.snapshot(min(since.values())), snapshot, plan)) if since else None
     if verdicts is None:
-        verdicts = judge_mappings(shadows, plan)
-    succeeding = passing(verdicts)
-    reconciled_versions = snapshot.notes.get(_RECONCILED_VERSIONS, {})
-    since = {name: reconciled_versions[name] for name in succeeding if incremental and name in reconciled_versions}
-    destination, work = read_destinations(snapshot, plan), []
-    if in_full := set(succeeding) - since.keys():
-        work.append(planned_actions(shadows, destination, plan, in_full))
-    if since:
-        touched = keys_written(store.snapshot(min(since.values())), snapshot, plan)
-        work.append(planned_actions(shadows, destination, plan, since.keys(), touched))
-
-    commit = snapshot.begin("reconcile")
-    pass_no = snapshot.notes.get(PASS_NO, 0) + 1
-    for actions in work:
-        for table, rows in actions.items():
-            write_changes(commit, plan, table, rows, stamp(pass_no), _apply_step(table, verdicts))
+        verdicts = judge_mappings(shadows, plan, recent)
+
+    def work_for(mapping_ids: Collection[str]) -> list[tuple[FeedTable, DataFrame]]:
+        work = [*planned_actions(shadows, destination, plan, set(mapping_ids) - since.keys()).items()]
+        if recent:
+            work += planned_actions(shadows, destination, plan, since.keys() & set(mapping_ids), recent.keys).items()
+        return work
+
+    def rehearse(mapping_ids: Collection[str]) -> None:
+        for _, rows in work_for(mapping_ids):
+            rows.write.format("noop").mode("append").save()
+
+    try:
+        return _publish(snapshot, plan, verdicts, work_for(passing(verdicts)))
+    except JOB_FAILURES as failure:
+        verdicts = with_errors(verdicts, isolate_failures(passing(verdicts), rehearse, failure)[1])
+    return _publish(snapshot, plan, verdicts, work_for(passing(verdicts)))
+
+
+def _publish(
+    snapshot: Snapshot, plan: FeedPlan, verdicts: Verdicts, work: list[tuple[FeedTable, DataFrame]]
+) -> PassResult:
+    commit, pass_no = snapshot.begin("reconcile"), snapshot.notes.get(PASS_NO, 0) + 1
+    for table, rows in work:
+        write_changes(commit, plan, table, rows, stamp(pass_no), _apply_step(table, verdicts))
     after_pass(ControlRecords.from_snapshot(snapshot), verdicts, plan).write(commit)
+    reconciled = dict.fromkeys(passing(verdicts), snapshot.version)
     commit.note(PASS_NO, pass_no)
-    commit.note(_RECONCILED_VERSIONS, reconciled_versions | dict.fromkeys(succeeding, snapshot.version))
+    commit.note(_RECONCILED_VERSIONS, snapshot.notes.get(_RECONCILED_VERSIONS, {}) | reconciled)
     commit.note(_LAST_PASS, {mapping_id: verdict.status for mapping_id, verdict in verdicts.items()})
     return PassResult(plan, snapshot, commit.publish(), verdicts)
 
@@ -122,14 +136,18 @@ def run_passes(
 
     ``before_pass`` may ingest what has arrived; a stream can also do so alongside. A pass that takes
     longer than the interval delays the next, so passes neither overlap nor pile up. A mapping that
-    fails is tried again at the next tick.
+    fails is tried again at the next tick, and so is a pass that fails as a whole; both are recorded.
     """
     next_tick = time.monotonic()
     for pass_no in range(store.snapshot().notes.get(PASS_NO, 0) + 1, last_pass + 1):
         time.sleep(max(0.0, next_tick - time.monotonic()))
         next_tick = time.monotonic() + interval_seconds
         before_pass(pass_no)
-        run_pass(store, plan, incremental)
+        try:
+            run_pass(store, plan, incremental)
+        except JOB_FAILURES as failure:
+            failed = with_errors(unchecked(plan), dict.fromkeys(plan.mappings, failure_text(failure)))
+            _publish(store.snapshot(), plan, failed, [])
         store.compact()
 
 

@@ -16,15 +16,17 @@ from evenkeel.operators.diff import DELETE
 from evenkeel.plans.copies import DESTINATION
 from evenkeel.reconcile import constraints, progress
 from evenkeel.reconcile.actions import list_actions, planned_actions
+from evenkeel.reconcile.delete_check import effects_of_planned_deletes
 from evenkeel.reconcile.destination import CHANGED, read_destination
-from evenkeel.reconcile.live import write_to_databases
+from evenkeel.reconcile.live import reconcile_databases, write_to_databases
 from evenkeel.reconcile.passes import PassResult, pass_history, run_pass, run_passes
 from evenkeel.reconcile.resume import resume_feed
 from evenkeel.reconcile.verdicts import judge_mappings, passing, unchecked, verdict_rows
-from evenkeel.session import materialize
+from evenkeel.session import materialize, scratch_path
 from evenkeel.sources import dataset
 from evenkeel.sources.database import Database
 from evenkeel.sources.dataset import CUSTOMERS, HOURLY_CUTOFFS, ORDERS, SHOP_KEYS, Dataset
+from evenkeel.sources.export import write_records
 from evenkeel.sources.landing import split_by_arrival
 from evenkeel.sources.store import TableStore
 
@@ -44,7 +46,7 @@ def reconcile_pass(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconciled_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the customers after a pass, with their generated column computed instead of copied."""
     data = Dataset(spark, data_dir)
-    customers = _pass_after_feed(data, CUSTOMERS).destination(data.copied(CUSTOMERS))
+    customers = _pass_after_feed(data, CUSTOMERS).destination(CUSTOMERS)
     return materialize(customers.select("db_name", "id", *dataset.CUSTOMER_COLUMNS), "customers")
 
 
@@ -106,8 +108,10 @@ def reconcile_into_live_database(spark: SparkSession, data_dir: str) -> DataFram
     data = Dataset(spark, data_dir)
     shadows = _shadows(data)
     verdicts = judge_mappings(shadows, data.plan)
+    if server := Database.from_session(spark, DESTINATION):
+        return reconcile_databases(shadows, verdicts, data.plan, server)
     actions = planned_actions(shadows, data.shop(DESTINATION), data.plan, passing(verdicts))
-    return write_to_databases(actions, verdicts, data.plan, Database.from_session(spark, DESTINATION))
+    return write_to_databases(actions, verdicts, data.plan, None)
 
 
 def reconcile_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +137,18 @@ def reconcile_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconcile_delete_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report which planned deletes foreign keys would block, cascade or turn into nulls, in unlisted tables too."""
+    data = Dataset(spark, data_dir)
+    effects = effects_of_planned_deletes(_shadows(data), data.all_tables(), data.plan, alone=SHOP_KEYS)
+    return write_records(effects, scratch_path(spark, "effects")).select(
+        *("mapping_id", "scope", "table_label", "key_text", "column_name", "parent_label"),
+        F.col("parent_key").try_cast("bigint").alias("parent_id"),
+        "effect",
+        F.col("error").isNotNull().alias("pass_blocked"),
+    )
+
+
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the shadow rows whose parent is absent, which would make a pass fail."""
     data = Dataset(spark, data_dir)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.feed.admission import check_events
-from evenkeel.feed.changes import CHANGE_COLUMNS, POS, SEQ, merge_rows, requests_about
+from evenkeel.feed.changes import CHANGE_COLUMNS, POS, SEQ, TABLE, merge_rows, requests_about
 from evenkeel.feed.control import STREAMS, ControlRecords
 from evenkeel.feed.shadows import shadow_key
 from evenkeel.functions.clock import clock_text, clock_value
-from evenkeel.functions.expressions import column, is_true
+from evenkeel.functions.expressions import any_of, column, is_among, is_true
 from evenkeel.operators.diff import DELETE
 from evenkeel.operators.keyed import DELETED, latest_per_key
 from evenkeel.plans.feeds import FeedPlan
@@ -20,13 +20,15 @@ from evenkeel.reconcile.passes import PASS_NO
 from evenkeel.session import cached
 from evenkeel.sources.store import Snapshot, TableStore
 
+TABLE_CURSORS = "control/resumed"
+
 
 def resume_feed(store: TableStore, plan: FeedPlan, requests: DataFrame, labels: Collection[str]) -> Snapshot:
     """Merge the changes after each mapping's reconciled watermark into the keyed tables with these labels.
 
-    A mapping has one cursor, so the labels must be all the tables that the store keeps level.
-    Events without a commit time always apply. Constraints are not checked. The cursor moves to the
-    greatest watermark among the requests in the same commit as the rows, so never before them.
+    Events without a commit time always apply. Constraints are not checked. Each table's own cursor moves
+    to the greatest watermark among the requests in the same commit as the rows, so never before them.
+    The mapping's cursor follows only as far as all its listed tables have come.
     Merged rows remember their arrival position, which makes a second run harmless.
     """
     commit = store.begin("resume")
@@ -41,15 +43,34 @@ def resume_feed(store: TableStore, plan: FeedPlan, requests: DataFrame, labels:
             table = plan.tables[table_no]
             write_changes(commit, plan, table, _last_actions(changes, plan, table), order, F.lit(None))
 
-        reached = changes.groupBy("mapping_id").agg(F.max("watermark").alias("reached"))
+        cursors = _table_cursors(commit.base, plan, changes, labels)
+        commit.replace(TABLE_CURSORS, cursors)
+        slowest = F.when(F.bool_and(F.col("cursor").isNotNull()), F.min("cursor"))
+        reached = cursors.groupBy("mapping_id").agg(F.max("cursor").alias("received"), slowest.alias("reconciled"))
         raised = {
-            name: clock_text(F.greatest(clock_value(F.col(name)), F.col("reached")))
-            for name in ("received_watermark", "reconciled_watermark")
+            f"{name}_watermark": clock_text(F.greatest(clock_value(F.col(f"{name}_watermark")), F.col(name)))
+            for name in ("received", "reconciled")
         }
-        commit.replace(STREAMS, plan.join_per_mapping(control.streams, reached).withColumns(raised).drop("reached"))
+        streams = plan.join_per_mapping(control.streams, reached).withColumns(raised)
+        commit.replace(STREAMS, streams.select(*control.streams.columns))
         return commit.publish()
 
 
+def _table_cursors(snapshot: Snapshot, plan: FeedPlan, changes: DataFrame, labels: Collection[str]) -> DataFrame:
+    """For every mapping and listed table, how far resuming has brought it with these changes; null if nowhere."""
+    is_resumed = any_of(
+        (F.col("table_label") == table.label) & is_among("mapping_id", table.constraints)
+        for table in plan.tables_labelled(*labels)
+        if table.key
+    )
+    reached = plan.join_per_mapping(plan.listed, changes.groupBy("mapping_id").agg(F.max("watermark").alias("cursor")))
+    cursors = reached.select(*TABLE, F.when(is_resumed, F.col("cursor")).alias("cursor"))
+    if not snapshot.has_data(TABLE_CURSORS):
+        return cursors
+    earlier = snapshot.read(TABLE_CURSORS).withColumnRenamed("cursor", "earlier")
+    return cursors.join(earlier, list(TABLE), "left").select(*TABLE, F.greatest("cursor", "earlier").alias("cursor"))
+
+
 def _last_actions(changes: DataFrame, plan: FeedPlan, table: FeedTable) -> DataFrame:
     latest = latest_per_key(merge_rows(changes, plan, table), shadow_key(table), (SEQ, POS))
     return with_generated(latest, table).select(

@@ -7,6 +7,8 @@ SELECT db_name, table_label, key_text, cells
 FROM shop_rows ANTI JOIN replaced USING (db_name, table_label) WHERE side = 'destination'
 UNION ALL
 SELECT db_name, table_label, key_text,
-       if(table_label = 'public.customers', map_concat(cells, MAP {'email_length': length(cells['email'])::VARCHAR}),
-           cells)
+       if((db_name, table_label) IN (
+              SELECT (db_name, schema_name || '.' || table_name) FROM catalog_columns
+              WHERE side = 'destination' AND column_name = 'email_length' AND generated_as IS NOT NULL
+          ), map_concat(cells, MAP {'email_length': length(cells['email'])::VARCHAR}), cells)
 FROM shadow_rows SEMI JOIN replaced USING (db_name, table_label)

@@ -1,6 +1,7 @@
 """Deciding for each mapping whether its shadows may be published, and recording the outcome."""
 
 from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import groupby
@@ -16,10 +17,12 @@ from evenkeel.functions.expressions import is_among, is_true
 from evenkeel.operators.frames import small_frame
 from evenkeel.plans.feeds import FeedPlan
 from evenkeel.plans.table_order import check_mappings
-from evenkeel.reconcile.constraints import absent_parents, repeated_values
+from evenkeel.reconcile.constraints import Recent, absent_parents, repeated_values
 from evenkeel.session import run_together
 
 OK = "ok"
+# The status of a mapping whose pass broke off while it ran.
+ERROR = "error"
 
 # Why a pass can fail, in order of precedence.
 FAILURES = ("definition", "unique", "foreign_key")
@@ -40,7 +43,7 @@ class Verdict:
 Verdicts = dict[str, Verdict]
 
 
-def judge_mappings(shadows: Shadows, plan: FeedPlan) -> Verdicts:
+def judge_mappings(shadows: Shadows, plan: FeedPlan, recent: Recent | None = None) -> Verdicts:
     """Check definitions, unique columns and foreign keys. Mappings do not affect each other.
 
     The failing table is the first that a database would have stumbled over. Each check comes back
@@ -50,8 +53,8 @@ def judge_mappings(shadows: Shadows, plan: FeedPlan) -> Verdicts:
         plan.spark,
         [
             partial(_checked_definitions, plan),
-            lambda: _first_per_table(repeated_values(shadows, plan), "column %s holds %s more than once"),
-            lambda: _first_per_table(absent_parents(shadows, plan), "column %s references %s, which is absent"),
+            lambda: _first_per_table(repeated_values(shadows, plan, recent), "column %s holds %s more than once"),
+            lambda: _first_per_table(absent_parents(shadows, plan, recent), "column %s references %s, which is absent"),
         ],
     )
     problems = {
@@ -82,6 +85,16 @@ def unchecked(plan: FeedPlan) -> Verdicts:
     return {mapping_id: Verdict(OK, tuple(mapping.table_labels)) for mapping_id, mapping in plan.mappings.items()}
 
 
+def with_errors(verdicts: Verdicts, errors: Mapping[str, str]) -> Verdicts:
+    """The verdicts after the passes of some mappings broke off. An error stands on the mapping's first table."""
+
+    def broken(verdict: Verdict, error: str) -> Verdict:
+        label = next(iter(verdict.order), None)
+        return Verdict(ERROR, verdict.order, label, f"reconcile upsert failed for {label}: {error}")
+
+    return verdicts | {mapping_id: broken(verdicts[mapping_id], error) for mapping_id, error in errors.items()}
+
+
 def passing(verdicts: Verdicts) -> list[str]:
     """The mappings whose pass is ok."""
     return [mapping_id for mapping_id, verdict in verdicts.items() if verdict.status == OK]

@@ -43,21 +43,21 @@ def load_steps(events: DataFrame, plan: FeedPlan, labels: Sequence[str]) -> Data
     return numbered.select(*TABLE, key_text, "step_no", *ARRIVAL, sql_text)
 
 
-def write_scripts(steps: DataFrame, orders: Mapping[str, str], path: str) -> None:
-    """Write one script per mapping and order; ``orders`` names the column with each order's step numbers.
+def write_scripts(steps: DataFrame, orders: Mapping[str, str], path: str, owner: str = "mapping_id") -> None:
+    """Write one script per ``owner`` and order; ``orders`` names the column with each order's step numbers.
 
-    A script is the folder ``order=O/mapping_id=M`` below the path. Its files, taken in the order of
+    A script is the folder ``order=O/<owner>=X`` below the path. Its files, taken in the order of
     their paths, run from BEGIN to COMMIT. They are written in parallel however long the script is.
     """
     numbered = (record(order=F.lit(order), step=F.col(name)) for order, name in orders.items())
-    statements = steps.select("mapping_id", "sql_text", F.inline(F.array(*numbered)))
+    statements = steps.select(owner, "sql_text", F.inline(F.array(*numbered)))
     ends = F.array(
         record(step=F.lit(0).cast("bigint"), sql_text=F.lit("BEGIN;")),
         record(step=F.max("step") + 1, sql_text=F.lit("COMMIT;")),
     )
-    brackets = statements.groupBy("order", "mapping_id").agg(ends.alias("ends"))
-    lines = statements.unionByName(brackets.select("order", "mapping_id", F.inline("ends")))
-    file = ("order", "mapping_id", "part")
+    brackets = statements.groupBy("order", owner).agg(ends.alias("ends"))
+    lines = statements.unionByName(brackets.select("order", owner, F.inline("ends")))
+    file = ("order", owner, "part")
     part = F.lpad(F.expr(f"step div {STATEMENTS_PER_FILE}").cast("string"), 10, "0")
     in_order = lines.withColumn("part", part).repartition(*file).sortWithinPartitions(*file, "step")
     in_order.drop("step").write.partitionBy(*file).text(path)

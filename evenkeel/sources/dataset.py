@@ -142,23 +142,23 @@ class Dataset:
         return with_settled(rows, db_name=F.lit(PAYMENTS_DATABASE)) if label == PAYMENTS else rows
 
     def copied(self, label: str) -> CopiedTable:
-        """Both sides of a table."""
+        """Both sides of a declared table."""
         read = partial(self.rows, label=label)
         if label == PAYMENTS:
             return CopiedTable(label, ("payment_id",), read, types=PAYMENT_TYPES)
-        if label in SHOP_KEYS:
-            return CopiedTable(label, SHOP_KEYS[label], read, generated=SHOP_GENERATED.get(label, {}))
-        return CopiedTable.from_catalog(self.catalog(), label, read)
+        return CopiedTable(label, SHOP_KEYS[label], read, generated=SHOP_GENERATED.get(label, {}))
 
     def shop_tables(self) -> list[CopiedTable]:
         return [self.copied(label) for label in SHOP_KEYS]
 
     def all_tables(self) -> list[CopiedTable]:
-        """The declared tables and all others that have rows in the folder. The rest of the catalog is empty."""
+        """The declared tables, and each definition of the others that have rows here. The rest is empty."""
         files = Folder(self.spark, self.folder).names("{src,dst}_*.parquet")
         names = (file.partition("_")[2].removesuffix(".parquet") for file in files)
-        found = (name if "." in name else f"public.{name}" for name in names)
-        return [self.copied(label) for label in dict.fromkeys([*SHOP_KEYS, PAYMENTS, *found])]
+        tables = [self.copied(label) for label in (*SHOP_KEYS, PAYMENTS)]
+        for label in sorted({name if "." in name else f"public.{name}" for name in names} - {*SHOP_KEYS, PAYMENTS}):
+            tables += CopiedTable.from_catalog(self.catalog(), label, partial(self.rows, label=label))
+        return tables
 
     def shop(self, side: str) -> dict[str, DataFrame]:
         """One side's shop tables by label."""

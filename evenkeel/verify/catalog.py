@@ -11,6 +11,7 @@ from evenkeel.functions.expressions import all_matches, any_of, first_match, is_
 from evenkeel.functions.text import table_label
 from evenkeel.plans.copies import DESTINATION, SIDES, SOURCE
 from evenkeel.plans.selection import JobRequest
+from evenkeel.session import materialize
 
 TABLE_NAME = ("db_name", "schema_name", "table_name")
 
@@ -37,7 +38,10 @@ CONVERTIBLE_TYPES = (
     ("inet", "text"),
 )
 
-_DEFINITION = ("pk_position", "column_name", "ordinal", "type_name", "type_kind", "not_null", "collation_name")
+_DEFINITION = (
+    *("pk_position", "column_name", "ordinal", "type_name", "type_kind"),
+    *("not_null", "collation_name", "generated_as"),
+)
 
 
 def table_pairs(catalog: DataFrame) -> DataFrame:
@@ -76,6 +80,8 @@ def table_pairs(catalog: DataFrame) -> DataFrame:
         *(F.coalesce("source_name", "destination_name")[part].alias(part) for part in TABLE_NAME[1:]),
         status.otherwise(VERIFIED).alias("status"),
         table_label("destination_name.schema_name", "destination_name.table_name").alias("destination_label"),
+        "destination_name",
+        F.filter(DESTINATION, lambda each: each["generated_as"].isNotNull())["column_name"].alias("generated_columns"),
         _by_name(F.col(SOURCE), F.col(DESTINATION)).alias("columns"),
         *(_key_columns(F.col(side)).alias(f"{side}_key") for side in SIDES),
     )
@@ -168,6 +174,8 @@ def judge_pairs(pairs: DataFrame) -> DataFrame:
         .select(
             *TABLE_NAME,
             "status",
+            "destination_name",
+            "generated_columns",
             "key_collations",
             F.col("source_key.column_name").alias("key_columns"),
             _compared_columns(F.col("columns")).alias("compared_columns"),
@@ -177,6 +185,12 @@ def judge_pairs(pairs: DataFrame) -> DataFrame:
     )
 
 
+def judged_tables(catalog: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """All judged table pairs of a catalog, or only the ``wanted`` ones, kept in scratch space."""
+    pairs = table_pairs(catalog)
+    return materialize(judge_pairs(pairs if wanted is None else pairs.where(wanted)).drop("key_collations"), "tables")
+
+
 def definition_findings(judged: DataFrame) -> DataFrame:
     """One row per missing or extraneous table and per ``detail`` in which two definitions differ."""
     kinds = {VERIFIED: MISMATCHING_DEFINITION, "missing": MISSING_TABLE, "extraneous": EXTRANEOUS_TABLE}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.feed.control import ControlRecords
 from evenkeel.functions.clock import clock_text
-from evenkeel.functions.expressions import all_matches, is_among, is_true
+from evenkeel.functions.expressions import all_matches, is_true
 from evenkeel.functions.text import table_label
 from evenkeel.operators.frames import union_all
 from evenkeel.plans.copies import CopiedTable
@@ -21,8 +21,7 @@ def verification_gate(plan: FeedPlan, tables: Sequence[CopiedTable]) -> DataFram
 
     An empty database therefore never passes, and neither does a run that merely ends without error.
     """
-    catalog = plan.catalog.where(is_among("db_name", plan.databases))
-    checked = verify(catalog, tables, table_label().isin(plan.labels)).per_table()
+    checked = verify(plan.mapped_catalog(), tables, table_label().isin(plan.labels)).per_table()
     listed = plan.listed.join(checked.withColumn("table_label", table_label()), ["db_name", "table_label"], "left")
     counts = (
         union_all([listed, plan.feeds])

@@ -1,6 +1,7 @@
 """Ready-made verification jobs over a dataset folder."""
 
 import json
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 from importlib.resources import files
@@ -8,17 +9,19 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from evenkeel.feed.admission import watermark_messages
+from evenkeel.feed.admission import check_events, watermark_messages
 from evenkeel.feed.control import ControlRecords
 from evenkeel.feed.shadows import ShadowTimeline
 from evenkeel.functions.expressions import all_matches, is_among
+from evenkeel.functions.text import table_label
 from evenkeel.logs.verification import reported_ids
 from evenkeel.operators.diff import count_pairs, differences, differing_values, pair_rows, row_counters
 from evenkeel.operators.frames import small_frame, union_all
-from evenkeel.operators.keyed import with_keys
+from evenkeel.operators.keyed import look_up
 from evenkeel.operators.lookup import Lookup
-from evenkeel.plans.copies import DESTINATION, SIDES, SOURCE
+from evenkeel.plans.copies import DESTINATION, SIDES, SOURCE, CopiedTable
 from evenkeel.plans.selection import JobRequest, TableFilter
+from evenkeel.replay.scripts import write_scripts
 from evenkeel.session import materialize, run_together, scratch_path
 from evenkeel.sources import dataset
 from evenkeel.sources.database import Database
@@ -28,8 +31,10 @@ from evenkeel.sources.store import TableStore
 from evenkeel.verify import catalog, gates, keys, moving, outcomes, repair, scans
 from evenkeel.verify.catalog import TABLE_NAME
 from evenkeel.verify.databases import FINDING_COUNTERS, verify
+from evenkeel.verify.diagnosis import diagnose
 from evenkeel.verify.digests import compare_digests, differences_by_hash, table_digests
-from evenkeel.verify.jobs import request_stop, run_job
+from evenkeel.verify.jobs import repeat_job, request_stop, run_job
+from evenkeel.verify.repair_scripts import repair_statements
 from evenkeel.verify.shards import SHARD, Shards, read_sharded
 
 SHARD_COUNT = 8
@@ -39,8 +44,10 @@ TABLE_FILTERS = {
     "no_scratch": TableFilter(exclude_table="_(bak|tmp|log)$"),
 }
 
-# The first scan and the five tries of the live recheck; the last (None) sees the whole feed.
-RECHECK_CUTOFFS = (*(dataset.FEED_START + timedelta(hours=5, minutes=minute) for minute in range(10, 60, 10)), None)
+# When the live jobs look at the feed: two runs of a scan and five tries. The last (None) sees all of it.
+LIVE_RETRIES = moving.Retries(tries=5, first_pause_seconds=0)
+LOOKS_PER_RUN = 1 + LIVE_RETRIES.tries
+LIVE_CUTOFFS = (*(dataset.FEED_START + timedelta(hours=4, minutes=minute) for minute in range(10, 120, 10)), None)
 
 _JOB_RESULT = ("db_name", "status", "error_code", "findings", "affected_tables", "rows_checked", "job_status")
 
@@ -107,7 +114,7 @@ def mismatch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_row_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the row counters of a full verification for every table that holds rows."""
     data = Dataset(spark, data_dir)
-    return verify(data.catalog(), data.all_tables()).counters()
+    return verify(data.catalog(), data.all_tables()).counters().drop("num_live_retry")
 
 
 def mismatches_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,17 +196,50 @@ def repair_typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_action.select("payment_id", "action", *shown)
 
 
+def repair_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write for each database that differs a SQL script that repairs it in one transaction."""
+    data = Dataset(spark, data_dir)
+    steps = materialize(repair_statements(data.catalog(), data.all_tables()), "steps")
+    write_scripts(steps, {"repair": "step_no"}, scratch_path(spark, "scripts"), owner="db_name")
+    return steps
+
+
+def diagnose_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each differing shop row whether the feed, a pending pass or the destination is to blame."""
+    data = Dataset(spark, data_dir)
+    plan, control = data.plan, ControlRecords.from_mappings(data.plan.mapping_rows)
+    causes = diagnose(check_events(data.requests(), plan), control, plan, data.shop_tables())
+    return write_records(causes, scratch_path(spark, "diagnoses"))
+
+
+def verify_job_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the verification job twice with live recheck while the feed is applied, and keep all counters."""
+    data = Dataset(spark, data_dir)
+    plan = data.plan
+    listed = [table.without_generated() for table in data.shop_tables() if plan.tables_labelled(table.label)]
+    follow = partial(ShadowTimeline, data.requests(), plan, cutoffs=LIVE_CUTOFFS)
+    shadows = run_together(spark, [partial(follow, table.label) for table in listed])
+
+    def tables(run_no: int) -> list[CopiedTable]:
+        return [_following(*pair, first_look=(run_no - 1) * LOOKS_PER_RUN) for pair in zip(listed, shadows)]
+
+    path, runs = scratch_path(spark, "job"), len(LIVE_CUTOFFS) // LOOKS_PER_RUN
+    options = {"recheck": LIVE_RETRIES, "wanted": plan.lists_table() & table_label().isin(*SHOP_KEYS)}
+    history = repeat_job(JobRequest(), plan.mapped_catalog(), tables, path, runs, **options)
+    return history.select("run_no", "db_name", table_label().alias("table_label"), *row_counters(), "num_live_retry")
+
+
 def verify_live_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify orders that are still catching up: recheck the suspects and report only lasting differences."""
     data = Dataset(spark, data_dir)
     source, key = data.rows(SOURCE, ORDERS), data.copied(ORDERS).row_key
-    shadow = ShadowTimeline(data.requests(), data.plan, ORDERS, RECHECK_CUTOFFS)
+    shadow = ShadowTimeline(data.requests(), data.plan, ORDERS, LIVE_CUTOFFS[-LOOKS_PER_RUN:])
 
     def compare(try_no: int, suspects: DataFrame) -> DataFrame:
-        return pair_rows(with_keys(source, suspects), shadow.at(try_no, suspects), key)
+        return pair_rows(look_up(source, suspects), shadow.at(try_no, suspects), key)
 
     first_scan = pair_rows(source, shadow.at(0), key)
-    rechecked = moving.recheck(first_scan, key, compare, moving.Retries(first_pause_seconds=0))
+    rechecked = moving.recheck(first_scan, key, compare, LIVE_RETRIES)
     write_records(moving.lasting_differences(rechecked), scratch_path(spark, "findings"))
     return rechecked.select("db_name", "id", "first_kind", "outcome", "tries")
 
@@ -325,6 +365,15 @@ def _table_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.table_pairs(Dataset(spark, data_dir).catalog())
 
 
+def _following(table: CopiedTable, shadow: ShadowTimeline, first_look: int) -> CopiedTable:
+    """The table with a shadow as its destination, which is one cutoff further at each try."""
+
+    def read_again(side: str, try_no: int, suspects: DataFrame) -> DataFrame:
+        return shadow.at(first_look + try_no, suspects) if side == DESTINATION else look_up(table.read(side), suspects)
+
+    return replace(table.with_destination(shadow.at(first_look)), read_again=read_again)
+
+
 def _by_side(orders: dict[str, DataFrame]) -> DataFrame:
     sides = (rows.select(F.lit(side).alias("side"), "db_name", "id", *ORDER_COLUMNS) for side, rows in orders.items())
     return union_all(sides)

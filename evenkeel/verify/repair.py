@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from evenkeel.functions.expressions import all_of, column, is_true, record, translate
 from evenkeel.operators.diff import DELETE, EXTRANEOUS, INSERT, MATCHING, MISMATCHING, MISSING, UPDATE, differences
 from evenkeel.operators.frames import union_all
+from evenkeel.operators.keyed import DELETED, apply_changes, with_keys
 from evenkeel.plans.copies import DESTINATION, SOURCE, CopiedTable
 from evenkeel.sources.store import Snapshot, TableStore
 
-_ACTIONS = {MISSING: INSERT, MISMATCHING: UPDATE, EXTRANEOUS: DELETE}
+ACTIONS = {MISSING: INSERT, MISMATCHING: UPDATE, EXTRANEOUS: DELETE}
+
+_VERSION = "_version"
 
 
 def plan_repair(table: CopiedTable) -> DataFrame:
@@ -23,7 +26,7 @@ def plan_repair(table: CopiedTable) -> DataFrame:
     return differences(table.pairs(with_generated=False)).select(
         F.lit(table.label).alias("table_label"),
         *map(column, table.row_key),
-        translate(F.col("kind"), _ACTIONS).alias("action"),
+        translate(F.col("kind"), ACTIONS).alias("action"),
         F.col("mismatching_columns").alias("changed_columns"),
         record(**{name: rule.convert(F.col(SOURCE)[name]) for name, rule in rules.items()}).alias("new_values"),
     )
@@ -57,37 +60,51 @@ def apply_repair(table: CopiedTable, plan: DataFrame) -> DataFrame:
 def repair_stored_tables(store: TableStore, tables: Sequence[CopiedTable], paths: Mapping[str, str]) -> DataFrame:
     """Plan and apply the repair of a store's copy of each table, then verify the result.
 
-    The copies start from the files at ``paths``, which stay as they are. Plans and repaired tables
-    are each published as a whole, so a repair that was stopped is simply run again. Returns per
-    database and table what was done, the ``rows_after`` and the ``differences_after``.
+    The copies start from the files at ``paths``, which stay as they are: only the rows that change are
+    written, as keyed changes. Plans and changes are each published as a whole, so a repair that was
+    stopped is simply run again. Returns per database and table what was done, the ``rows_after`` and
+    the ``differences_after``.
     """
     commit = store.begin("adopt")
     for table in tables:
-        commit.adopt(repaired_table(table), paths[table.label], table.read(DESTINATION).schema)
+        commit.adopt(_stored_name("rows", table), paths[table.label], table.read(DESTINATION).schema)
     before = commit.publish()
 
     commit = before.begin("plan repair")
     for table in tables:
-        commit.replace(_plan_table(table), plan_repair(_stored(table, before)))
+        commit.replace(_stored_name("plan", table), plan_repair(_stored(table, before)))
     planned = commit.publish()
 
     commit = planned.begin("repair")
     for table in tables:
-        commit.replace(repaired_table(table), apply_repair(_stored(table, planned), planned.read(_plan_table(table))))
+        changes = _changes(_stored(table, planned), planned.read(_stored_name("plan", table)))
+        stamped = changes.withColumn(_VERSION, F.lit(planned.version))
+        commit.upsert(_stored_name("changes", table), stamped, table.row_key, [_VERSION])
     return _report(commit.publish(), tables)
 
 
-def repaired_table(table: CopiedTable) -> str:
-    """The name in a store of the repaired copy of a table."""
-    return f"repair/rows/{table.label}"
+def repaired_rows(snapshot: Snapshot, table: CopiedTable) -> DataFrame:
+    """A store's copy of a table, with all repairs so far."""
+    rows, changes = snapshot.read(_stored_name("rows", table)), _stored_name("changes", table)
+    if not snapshot.has_data(changes):
+        return rows
+    return apply_changes(rows, snapshot.latest(changes).drop(_VERSION), table.row_key)
 
 
-def _plan_table(table: CopiedTable) -> str:
-    return f"repair/plan/{table.label}"
+def _stored_name(what: str, table: CopiedTable) -> str:
+    return f"repair/{what}/{table.label}"
 
 
 def _stored(table: CopiedTable, snapshot: Snapshot) -> CopiedTable:
-    return table.with_destination(snapshot.read(repaired_table(table)))
+    return table.with_destination(repaired_rows(snapshot, table))
+
+
+def _changes(table: CopiedTable, plan: DataFrame) -> DataFrame:
+    """The whole new row, or a delete marker, for each key of a plan."""
+    key = [column(name) for name in table.row_key]
+    planned_rows = table.with_destination(with_keys(table.read(DESTINATION), plan.select(*key)))
+    markers = plan.where(F.col("action") == DELETE).select(*key, F.lit(True).alias(DELETED))
+    return union_all([apply_repair(planned_rows, plan).withColumn(DELETED, F.lit(False)), markers])
 
 
 def _report(snapshot: Snapshot, tables: Sequence[CopiedTable]) -> DataFrame:
@@ -95,7 +112,8 @@ def _report(snapshot: Snapshot, tables: Sequence[CopiedTable]) -> DataFrame:
     for table in tables:
         compared_again = _stored(table, snapshot).pairs(with_generated=False)
         facts.append(compared_again.select("db_name", F.lit(table.label).alias("table_label"), "kind"))
-        facts.append(snapshot.read(_plan_table(table)).select("db_name", "table_label", "action", "changed_columns"))
+        plan = snapshot.read(_stored_name("plan", table))
+        facts.append(plan.select("db_name", "table_label", "action", "changed_columns"))
     action, kind = F.col("action"), F.col("kind")
     return (
         union_all(facts)

@@ -3,6 +3,7 @@
 Comparisons on Spark do not need them, since a join spreads rows by hash.
 """
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -60,7 +61,11 @@ class Shards:
         _require_shards(count)
         keys = rows.where(F.col("db_name") == db_name).select(column(key).alias("key"))
         cuts = Cuts.from_sample(keys, ["key"], count, BALANCING_SAMPLE / max(keys.count(), 1)).keys
-        only_row = rows.sparkSession.range(1).select(F.lit(db_name).alias("db_name"), cuts["key"].alias("cuts"))
+        # An empty table is balanced wherever it is cut.
+        key_type = keys.schema["key"].dataType
+        anywhere = F.lit(str(uuid.UUID(int=0)) if isinstance(key_type, T.StringType) else "0").try_cast(key_type)
+        cuts = F.when(F.size(cuts) > 0, cuts["key"]).otherwise(F.array_compact(F.array_repeat(anywhere, count - 1)))
+        only_row = rows.sparkSession.range(1).select(F.lit(db_name).alias("db_name"), cuts.alias("cuts"))
         return cls(key, Lookup.of(only_row))
 
     def ranges(self) -> DataFrame:

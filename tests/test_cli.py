@@ -34,6 +34,16 @@ def test_a_failed_check_exits_with_one_and_says_why(run, capsys):
     assert "missing_table" in capsys.readouterr().out
 
 
+def test_every_failure_is_printed_and_written(spark, run, tmp_path, capsys):
+    mappings = [{"mapping_id": f"m{no}", "db_name": f"db{no}", "table_labels": ["s.absent"]} for no in range(150)]
+    frame(spark, MAPPINGS_SCHEMA, mappings).write.parquet(f"{tmp_path}/feed_mappings.parquet")
+    frame(spark, CATALOG_SCHEMA, []).write.parquet(f"{tmp_path}/catalog_columns.parquet")
+    assert run("check", "--report", tmp_path / "report", data=tmp_path) == 1
+    printed = capsys.readouterr().out
+    assert printed.count("missing_table") == spark.read.json(f"{tmp_path}/report").count() == 150
+    assert printed.endswith("150 failed\n")
+
+
 def test_a_verification_of_nothing_that_differs_passes(run, tmp_path):
     (tmp_path / "request.json").write_text('{"databases": ["treasury"], "default_table_match": "none"}')
     assert run("verify", "--request", tmp_path / "request.json", "--out", tmp_path / "job") == 0

@@ -50,6 +50,12 @@ def test_sampled_shards_are_balanced_although_keys_crowd(spark):
     assert sizes == pytest.approx([50_000] * 8, abs=4000)
 
 
+def test_an_empty_table_still_has_all_its_balanced_shards(spark):
+    rows = frame(spark, "db_name string, key string", [])
+    sizes = Shards.equal_size(rows, "key", 8, "x").sizes(rows)
+    assert bag(sizes, "shard_no", "source_rows") == bag([(shard_no, 0) for shard_no in range(1, 9)])
+
+
 def test_following_the_cursors_reads_every_row_once(spark):
     keys = [(order_id, line_no) for order_id in (-1, 9, 10) for line_no in (1, 2, 10)]
     rows, key = frame(spark, "order_id bigint, line_no bigint", keys[::-1]), ["order_id", "line_no"]

@@ -6,13 +6,12 @@ import pytest
 
 from evenkeel.feed.admission import check_events
 from evenkeel.feed.shadows import final_changes, shadows_after
-from evenkeel.reconcile.actions import planned_actions
-from evenkeel.reconcile.live import write_to_databases
-from evenkeel.reconcile.verdicts import judge_mappings, passing
+from evenkeel.reconcile.live import reconcile_databases
+from evenkeel.reconcile.verdicts import judge_mappings
 from evenkeel.session import JOB_FAILURES
 from evenkeel.sources.database import Database, qualified
 from evenkeel.verify.shards import read_sharded
-from tests.support import CHILDREN, PARENTS, bag, batch, family_plan, frame, requests_of, upsert
+from tests.support import CHILDREN, PARENTS, bag, batch, family_plan, requests_of, upsert
 
 SETUP = (
     """CREATE TABLE "public"."parents" ("id" BIGINT PRIMARY KEY, "name" VARCHAR(20) NOT NULL UNIQUE,
@@ -46,16 +45,9 @@ def test_each_mapping_is_written_whole_or_not_at_all(spark, server, monkeypatch)
         *(batch("a", upsert(CHILDREN, id=2, parent_id=2)), batch("a", *parents)),
         *(batch("b", upsert(CHILDREN, id=-2, parent_id=2)), batch("b", *parents)),
     )
-    destination = {
-        PARENTS: frame(spark, "id bigint, name string", [(1, "old"), (50, "gone")]),
-        CHILDREN: frame(spark, "id bigint, parent_id bigint", [(1, 50)]),
-    }
-    destination = {
-        label: rows.selectExpr("*", "explode(array('db_a', 'db_b')) db_name") for label, rows in destination.items()
-    }
     shadows = shadows_after(final_changes(check_events(requests, plan)), plan)
     verdicts = judge_mappings(shadows, plan)
-    report = write_to_databases(planned_actions(shadows, destination, plan, passing(verdicts)), verdicts, plan, server)
+    report = reconcile_databases(shadows, verdicts, plan, server)
     assert set(bag(report, "mapping_id", "status")) == {("a", "applied"), ("b", "rolled_back"), ("n", "definition")}
 
     def rows(db_name, label):

@@ -18,6 +18,7 @@ PARTLY_STATED = {
     "reconcile_tracking": ("tracked_progress", "last_error"),
     "replay_scripts": ("replay_order", "sql_text"),
     "replay_script_collapsed": ("load_order", "sql_text"),
+    "repair_script": ("repair_order", "sql_text"),
     "sharded_database_read": ("order_shards", "range_condition"),
 }
 

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from evenkeel.feed.admission import check_events
 from evenkeel.feed.control import ControlRecords
 from evenkeel.feed.ingest import ingest
-from evenkeel.feed.shadows import final_changes, shadows_after
+from evenkeel.feed.shadows import final_changes, read_shadows, shadows_after
 from evenkeel.migration import FINDINGS, migrate, prepare_store
 from evenkeel.plans.tables import ForeignKey
 from evenkeel.reconcile import constraints
+from evenkeel.reconcile.delete_check import effects_of_planned_deletes
 from evenkeel.reconcile.destination import APPLY_STEP, change_log, read_destination
 from evenkeel.reconcile.passes import pass_history, run_pass, run_passes
 from evenkeel.reconcile.resume import resume_feed
@@ -21,10 +22,12 @@ from tests.support import (
     bag,
     batch,
     copied,
+    definition,
     delete,
     family_catalog,
     family_plan,
     frame,
+    key,
     plan_of,
     requests_of,
     upsert,
@@ -160,7 +163,73 @@ def test_resuming_skips_what_the_cursor_covers_and_can_be_repeated(spark, plan,
         assert bag(read_destination(snapshot, plan, PARENTS, mark_changed=True)) == bag(
             [("db_a", 1, "same", 0, False), ("db_a", 2, "later", 5, True), ("db_b", 1, "b", 1, False)]
         )
-    assert bag(ControlRecords.from_snapshot(snapshot).cursors()) == bag([("a", 8), ("b", None), ("n", None)])
+
+
+def test_resuming_table_by_table_loses_nothing(spark, plan, store, feed):
+    events = parent(7, "seven"), upsert(CHILDREN, id=1, parent_id=7)
+    requests = requests_of(spark, *(batch("a", event | {"updated": "6"}) for event in events), watermark("a", "8"))
+    for label, cursor in ((PARENTS, 5), (CHILDREN, 8)):
+        snapshot = resume_feed(store, plan, requests, [label])
+        assert bag(ControlRecords.from_snapshot(snapshot).cursors()) == bag([("a", cursor), ("b", None), ("n", None)])
+    assert bag(read_destination(snapshot, plan, CHILDREN), "id", "parent_id") == bag([(1, 7)])
+
+
+def test_an_error_at_run_time_is_recorded_and_stops_neither_other_mappings_nor_the_loop(spark, store):
+    columns = {"id": key(), "share": ("int8", {"generated_as": "100 div id"})}
+    catalog = [row for name in ("db_a", "db_b") for row in definition(name, "destination", "s.t", **columns)]
+    plan = plan_of(spark, {"a": ["s.t"], "b": ["s.t"]}, catalog)
+    arrivals = {1: [batch("a", upsert("s.t", id=4)), batch("b", upsert("s.t", id=0))]}
+    arrivals[2] = [batch("b", delete("s.t", 0), upsert("s.t", id=5))]
+
+    def before_pass(pass_no):
+        ingest(store.begin("ingest"), plan, requests_of(spark, *arrivals[pass_no], first_seq=10 * pass_no))
+
+    prepare_store(store, plan, {})
+    run_passes(store, plan, 1, before_pass)
+    errors = dict(ControlRecords.from_snapshot(store.snapshot()).tables.select("mapping_id", "last_error").collect())
+    assert errors["a"] is None and errors["b"].startswith("reconcile upsert failed for s.t") and "ZERO" in errors["b"]
+    assert bag(read_destination(store.snapshot(), plan, "s.t")) == bag([("db_a", 4, 25)])
+    run_passes(store, plan, 2, before_pass)
+    assert bag(read_destination(store.snapshot(), plan, "s.t")) == bag([("db_a", 4, 25), ("db_b", 5, 20)])
+
+
+def test_an_incremental_pass_finds_what_a_full_check_finds(plan, store, feed):
+    family = [parent(1, "one"), parent(2, "two")], [upsert(CHILDREN, id=1, parent_id=2)]
+    feed(*(batch(mapping_id, *events) for mapping_id in "ab" for events in family))
+    assert passing(run_pass(store, plan).verdicts) == ["a", "b"]
+    feed(batch("a", parent(3, "one")), batch("b", delete(PARENTS, 2)))
+    verdicts = run_pass(store, plan, incremental=True).verdicts
+    assert [verdicts[name].status for name in "ab"] == ["unique", "foreign_key"]
+    assert verdicts == judge_mappings(read_shadows(store.snapshot(), plan.tables), plan)
+
+
+def test_a_migration_verifies_what_it_stored(spark, store, tmp_path):
+    catalog = definition("db_a", "destination", PARENTS, id=key(), name="text", size="int8")
+    land_requests(requests_of(spark, batch("a", parent(1, "one"))), str(tmp_path / "landing"))
+    table = copied(spark, PARENTS, PARENT_ROWS, [("db_a", 1, "one", 3)], [], generated={"size": "char_length(name)"})
+    counters = migrate(store, plan_of(spark, {"a": [PARENTS]}, catalog), str(tmp_path / "landing"), [table], {})
+    assert bag(counters, "num_success", "num_mismatch") == bag([(0, 1)])
+
+
+def test_unlisted_tables_cascade_and_block_planned_deletes(spark):
+    def refers(table_name, on_delete, **fields):
+        return "int8", {"ref_schema": "s", "ref_table": table_name, "on_delete": on_delete, **fields}
+
+    references = {
+        "s.top": refers("top", "set_null"),
+        "s.middle": refers("top", "cascade"),
+        "s.bottom": refers("middle", "set_null", not_null=True),
+    }
+    rows = {"s.top": [(1, None), (2, None)], "s.middle": [(10, 1), (11, 2)], "s.bottom": [(100, 10), (101, 11)]}
+    catalog = sum((definition("db_a", "destination", label, id=key(), up=up) for label, up in references.items()), [])
+    plan, ddl = plan_of(spark, {"a": ["s.top"]}, catalog), "db_name string, id bigint, up bigint"
+    tables = [copied(spark, label, ddl, [], [("db_a", *row) for row in rows[label]]) for label in rows]
+    checked = check_events(requests_of(spark, batch("a", upsert("s.top", id=2, up=1))), plan)
+    effects = effects_of_planned_deletes(shadows_after(final_changes(checked), plan), tables, plan)
+    error = "reconcile delete failed for s.middle: s.bottom.up of row (100) still references 10"
+    assert bag(effects, "table_label", "key_text", "effect", "error") == bag(
+        [("s.top", "2", "set_null", error), ("s.middle", "10", "cascade", error), ("s.bottom", "100", "block", error)]
+    )
 
 
 def test_a_migration_can_be_run_again(spark, plan, store, destination_paths, tmp_path):

@@ -3,19 +3,23 @@
 import time
 from dataclasses import replace
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from evenkeel.feed.admission import check_events
 from evenkeel.feed.control import ControlRecords
 from evenkeel.operators.diff import pair_rows
 from evenkeel.operators.keyed import with_keys
-from evenkeel.plans.copies import DESTINATION, SIDES
+from evenkeel.plans.copies import DESTINATION, SIDES, CopiedTable
 from evenkeel.plans.selection import JobRequest
 from evenkeel.sources.dataset import CATALOG_SCHEMA
 from evenkeel.verify import gates, moving, repair
 from evenkeel.verify.databases import verify
-from evenkeel.verify.jobs import request_stop, run_job
-from tests.support import bag, copied, definition, frame, key, plan_of
+from evenkeel.verify.diagnosis import diagnose
+from evenkeel.verify.jobs import repeat_job, request_stop, run_job
+from evenkeel.verify.repair_scripts import repair_statements
+from tests.support import bag, batch, copied, definition, frame, key, plan_of, requests_of, upsert
 
 ROWS = "db_name string, id bigint, name string, size bigint"
 
@@ -189,5 +193,100 @@ def test_a_second_repair_changes_nothing(spark, store, tmp_path):
         [("x", "s.t", 1, 1, 1, 0, 2, 0), ("y", "s.t", 0, 0, 0, 1, 0, 0)]
     )
     assert bag(repair.repair_stored_tables(store, [table], paths)) == bag([("x", "s.t", 0, 0, 0, 0, 2, 0)])
-    assert bag(store.snapshot().read(repair.repaired_table(table))) == bag([("x", 1, "né", 2), ("x", 2, "new", 3)])
+    assert bag(repair.repaired_rows(store.snapshot(), table)) == bag([("x", 1, "né", 2), ("x", 2, "new", 3)])
     assert bag(spark.read.parquet(paths["s.t"])) == bag(destination)
+
+
+def test_every_database_is_compared_by_its_own_key_and_types(spark):
+    layouts = {name: {"id": key(), "name": "numeric"} for name in "ab"}
+    layouts |= {"c": {"id": key(), "name": "text"}, "d": {"id": "int8", "name": key("text")}}
+    catalog = [row for name in layouts for side in SIDES for row in definition(name, side, "s.t", **layouts[name])]
+    sides = ([(name, 1, value, 0) for name in layouts] for value in ("007", "7.0"))
+    catalog, read = frame(spark, CATALOG_SCHEMA, catalog), copied(spark, "s.t", ROWS, *sides).read
+    outcomes = verify(catalog, CopiedTable.from_catalog(catalog, "s.t", read)).outcomes
+    assert bag(outcomes, "db_name", "kind", "key_text") == bag(
+        [
+            *(("a", "matching_row", ""), ("b", "matching_row", ""), ("c", "mismatching_row", "1")),
+            *(("d", "missing_row", "007"), ("d", "extraneous_row", "7.0")),
+        ]
+    )
+
+
+def test_repeated_json_members_compare_alike_in_any_session(spark):
+    fresh = spark.newSession()
+    fresh.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    sides = [("x", 1, '{"a":1,"a":2}', 0)], [("x", 1, '{"a":2}', 0)]
+    table = copied(fresh, "s.t", ROWS, *sides, types={"name": ("json", "jsonb")})
+    assert bag(table.pairs(), "kind") == bag([("matching_row",)])
+
+
+def test_a_damaged_file_in_a_shared_table_fails_only_its_database(spark, tmp_path):
+    rows = [(name, 1, "same", 1) for name in "abc"]
+    destination = frame(spark, ROWS, [rows[0], ("b", 1, "other", 1), rows[2]])
+    destination.write.partitionBy("db_name").parquet(str(tmp_path / "rows"))
+    # The file of one database is corrupted on purpose.
+    next((tmp_path / "rows/db_name=c").glob("*.parquet")).write_bytes(b"no Parquet file")
+    stored = spark.read.schema(ROWS).parquet(str(tmp_path / "rows"))
+    table = copied(spark, "s.t", ROWS, rows, []).with_destination(stored)
+    catalog = frame(spark, CATALOG_SCHEMA, [row for name in "abc" for row in both_sides(name)])
+    result = run_job(JobRequest(), catalog, [table], str(tmp_path / "job"))
+    assert bag(result, "db_name", "error_code", "rows_checked") == bag(
+        [("a", None, 1), ("b", "mismatch_detected", 1), ("c", "read_failed", 0)]
+    )
+
+
+def test_a_recheck_without_a_completed_try_fails(spark):
+    first_scan = copied(spark, "s.t", ROWS, [("x", 1, "a", 1)], []).pairs()
+    with pytest.raises(OSError):
+        moving.recheck(first_scan, ["id"], lambda *_: unreadable("source"), moving.Retries(2, first_pause_seconds=0))
+
+
+def test_a_repeated_job_reports_only_what_outlasts_the_recheck(spark, tmp_path):
+    source = [("x", 1, "fine", 1), ("x", 2, "slow", 1), ("x", 3, "wrong", 1)]
+    later = copied(spark, "s.t", ROWS, source, [source[1], ("x", 3, "WRONG", 1)])
+    table = copied(spark, "s.t", ROWS, source, [source[0], ("x", 4, "brief", 1)], read_again=later.present_rows)
+    catalog, recheck = frame(spark, CATALOG_SCHEMA, both_sides("x") + both_sides("x", "s.empty")), moving.Retries(1, 0)
+    for _ in range(2):
+        history = repeat_job(JobRequest(), catalog, lambda run_no: [table], str(tmp_path), runs=1, recheck=recheck)
+    counters = ("table_name", "num_verified", "num_success", "num_mismatch", "num_extraneous", "num_live_retry")
+    assert bag(history, "run_no", *counters) == bag([(1, "t", 3, 2, 1, 0, 3), (1, "empty", 0, 0, 0, 0, 0)])
+    assert bag(spark.read.json(f"{tmp_path}/run-*/wave=1/findings"), "key_text", "detail") == bag([("3", "name")])
+
+
+def test_repair_statements_make_the_destination_equal(spark):
+    source = [("x", 10, "it's\nNULL", 9), ("x", 9, None, 0), ("x", 3, "NULL", 4), ("x", 5, "same", 4)]
+    destination = [("x", 3, None, 0), ("x", 4, "extra", 5), ("x", 5, "same", 77)]
+    catalog = definition("x", "source", "s.t", id=key(), name="text", size="int8")
+    generated = "int8", {"generated_as": "length(name)"}
+    catalog += definition("x", "destination", "s.T", id=key(), name="text", size=generated)
+    steps = repair_statements(frame(spark, CATALOG_SCHEMA, catalog), [copied(spark, "s.t", ROWS, source, destination)])
+    steps = sorted(steps.collect(), key=lambda step: step.step_no)
+    assert [step[2:6] for step in steps] == [
+        ("3", "update", ["name"], 1),
+        ("9", "insert", ["id", "name"], 2),
+        ("10", "insert", ["id", "name"], 3),
+        ("4", "delete", [], 4),
+    ]
+    assert steps[-1].sql_text == 'DELETE FROM "s"."T" WHERE "id" = 4;'
+    database = duckdb.connect().execute("CREATE SCHEMA s; CREATE TABLE s.T (id BIGINT, name TEXT)")
+    database.executemany("INSERT INTO s.T VALUES (?, ?)", [row[1:3] for row in destination])
+    database.execute("".join(step.sql_text for step in steps))
+    assert bag(database.sql("FROM s.T").fetchall()) == bag([row[1:3] for row in source])
+
+
+def test_differences_are_traced_to_their_cause(spark):
+    plan = plan_of(spark, {"a": ["s.t"]}, both_sides("db_a"), a={"stream_state": {"reconciled_watermark": "5"}})
+    source = [("db_a", row_id, "right", 1) for row_id in (1, 2, 3, 4)]
+    destination = [source[0], ("db_a", 3, "edited", 1), source[3], ("db_a", 9, "added", 1)]
+    table = copied(spark, "s.t", ROWS, source, destination)
+    sent = (upsert("s.t", id=no, name="right", size=1) | {"updated": at} for no, at in ((1, "6"), (2, "6"), (3, "5")))
+    checked = check_events(requests_of(spark, batch("a", *sent)), plan)
+    found = diagnose(checked, ControlRecords.from_mappings(plan.mapping_rows), plan, [table])
+    assert bag(found.drop("mapping_id", "table_label")) == bag(
+        [
+            ("2", "missing_row", "match", "lag", 1),
+            ("3", "mismatching_row", "match", "destination", 1),
+            ("4", "match", "missing_row", "feed", None),
+            ("9", "extraneous_row", "match", "destination", None),
+        ]
+    )

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.expressions import column
 from evenkeel.llm.files import list_files, new_file, new_folder, open_file
+from evenkeel.llm.sieve import Sieve
 from evenkeel.llm.tasks import PORTION_BYTES, Columns, per_partition, utf8
 from evenkeel.llm.warc_records import DamagedRecord, Record, digest_field, pack_record, parse_digest, scan_records
-from evenkeel.operators.lookup import Lookup
+from evenkeel.operators.lookup import Lookup, adaptive_join
 from evenkeel.session import scratch_scope
 
 # The standard's name for a revisit that stands for a payload with the same digest.
@@ -66,7 +67,7 @@ def write_warc(
         groups = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
         latest = groups.agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
         originals = Lookup.of(latest.where("copies > 1").drop("copies"))
-        planned = originals.join_to(rows, ["content"], "left").drop("content")
+        planned = _with_originals(rows, originals).drop("content")
         written = per_partition(planned, partial(_write_archive, folder, date), "path string")
         written.write.format("noop").mode("append").save()
 
@@ -91,6 +92,15 @@ def restore_payloads(records: DataFrame) -> DataFrame:
     return restored.withColumn("payload", F.coalesce("payload", "original")).select(*records.columns)
 
 
+def _with_originals(rows: DataFrame, originals: Lookup) -> DataFrame:
+    """If the repeated payloads are too many to broadcast, only the pages that may be among them are shuffled."""
+    if originals.is_small:
+        return originals.join_to(rows, ["content"], "left")
+    may_repeat = Sieve.of(originals.rows, F.xxhash64("content")).may_hold(F.xxhash64("content"))
+    joined = adaptive_join(rows.where(may_repeat), originals.rows, ["content"], "left")
+    return joined.unionByName(rows.where(~may_repeat), allowMissingColumns=True)
+
+
 def _write_archive(folder: str, date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     first = next(batches, None)
     if first is None:

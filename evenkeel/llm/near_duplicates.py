@@ -38,6 +38,9 @@ _SHINGLES_PER_TEXT = 256
 _SAMPLED_SKETCHES = 20_000
 _HOT_IN_SAMPLE = 20
 
+# The parties in a list are gathered in one piece per this many texts, which bounds a piece.
+_TEXTS_PER_PIECE = 1_000_000
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -103,7 +106,8 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity, b
         labelled = materialize(members.drop("text").join(labels, "doc"), "labels")
         labelled = _merged(labelled.drop("also_in"), labelled.select("component", "also_in"))
 
-        seats = _seats_in_open_lists(labelled, block_shingles).join(members.select("doc", "text"), "doc")
+        seats = _seats_at_meetings(_meetings(labelled, members.count(), block_shingles), block_shingles)
+        seats = seats.join(members.select("doc", "text"), "doc")
         return write_table(_merged(labelled, _compare(seats, similarity)).select("doc", "rows", "component"), result)
 
 
@@ -134,11 +138,15 @@ def _rarest_lists(sketches: DataFrame) -> DataFrame:
     spare = F.size("lists") - F.col("needed")
     rarest = F.slice("lists", 1, spare + 1)
     heads = F.sort_array(rarest["head"])
+    hot_heads = F.sort_array(F.filter("lists", lambda entry: entry["is_hot"])["head"])
+    # Texts that cannot avoid a hot list gather by the boilerplate that they hold, not by chance overlaps.
+    is_crowded = F.get("lists", spare)["is_hot"]
+    hub = F.when(is_crowded, hot_heads[(F.size(hot_heads) / 4).cast("int")]).otherwise(heads[(spare / 2).cast("int")])
     return overlaps.where(spare >= 0).select(
         "doc",
         (F.col("n_shingles") + _SHINGLES_PER_TEXT).alias("weight"),
         rarest["value"].alias("values"),
-        F.array(heads[(spare / 2).cast("int")], heads[0]).alias("hubs"),
+        F.array(hub, heads[0]).alias("hubs"),
     )
 
 
@@ -160,25 +168,35 @@ def _seats_around_hubs(members: DataFrame, block_shingles: int) -> DataFrame:
     return seats.withColumns({"tile": tile, "is_right": F.lit(False), "component": F.col("doc")})
 
 
-def _seats_in_open_lists(labelled: DataFrame, block_shingles: int) -> DataFrame:
-    """Seat together every two texts that share a list but no component.
+def _meetings(labelled: DataFrame, n_texts: int, block_shingles: int) -> DataFrame:
+    """Each text with every ``other`` party that has a text in one of its lists but not in its component.
 
-    Texts meet as parties: a large component is one, and so are all other texts of a hub.
+    A large component is a ``party``, and so are all other texts of a hub. Most of a text's lists hold
+    the same parties, and are looked into only once.
     """
     sized = adaptive_join(labelled, _divided(labelled, ["component"], block_shingles // 4), ["component"], "left")
     party = F.when(F.col("blocks").isNull(), F.col("hubs")[0]).otherwise(F.xxhash64("component"))
     entries = sized.select("doc", "component", "weight", party.alias("party"), F.explode("values").alias("value"))
-    only = F.when(F.min("component") == F.max("component"), F.min("component")).alias("only_component")
-    present = entries.groupBy("value", F.col("party").alias("other")).agg(only)
-    meetings = entries.join(present, "value").where("NOT component <=> only_component")
-    meetings = materialize(meetings.select("party", "other", "doc", "component", "weight").distinct(), "meetings")
-
-    sides = _divided(meetings, ["party", "other"], block_shingles)
-    seats = adaptive_join(meetings, sides, ["party", "other"], "left")
-    seats = adaptive_join(seats, sides.toDF("other", "party", "other_blocks"), ["other", "party"], "left")
-    seats = seats.withColumn("other_block", F.expr("explode(sequence(0, coalesce(other_blocks, 1) - 1))"))
-    here = record(party=F.col("party"), block=_block("doc"))
-    there = record(party=F.col("other"), block=F.col("other_block"))
+    only = F.when(F.min("component") == F.max("component"), F.min("component")).alias("only")
+    piece = F.pmod("party", F.lit(n_texts // _TEXTS_PER_PIECE + 1))
+    lists = entries.groupBy("value", "party").agg(only).groupBy("value", piece)
+    lists = lists.agg(F.sort_array(F.collect_list(F.struct("party", "only"))).alias("present"))
+    texts = entries.join(lists, "value").groupBy("doc", "component", "weight", "party")
+    strangers = F.filter(F.flatten(F.collect_set("present")), lambda each: ~each["only"].eqNullSafe(F.col("component")))
+    met = texts.agg(F.array_distinct(strangers["party"]).alias("others"))
+    return materialize(met.withColumn("other", F.explode("others")).drop("others"), "meetings")
+
+
+def _seats_at_meetings(meetings: DataFrame, block_shingles: int) -> DataFrame:
+    """Seat every block of the texts that one party sends to a meeting with every block of the other's."""
+    party, other = F.col("party"), F.col("other")
+    paired = meetings.withColumn("pair", F.sort_array(F.array(party, other)))
+    sent = (F.ceil(F.sum(F.when(side, F.col("weight"))) / block_shingles) for side in (party <= other, party >= other))
+    divided = paired.groupBy("pair").agg(F.array(*sent).alias("sides")).where(F.array_max("sides") > 1)
+    own, theirs = (F.coalesce(F.col("sides")[side.cast("int")], F.lit(1)) for side in (party > other, party < other))
+    seats = adaptive_join(paired, divided, ["pair"], "left").withColumn("blocks", own)
+    seats = seats.withColumn("other_block", F.explode(F.sequence(F.lit(0), theirs - 1)))
+    here, there = record(party=party, block=_block("doc")), record(party=other, block=F.col("other_block"))
     tile = record(left=F.least(here, there), right=F.greatest(here, there))
     return seats.withColumns({"tile": tile, "is_right": here > there})
 

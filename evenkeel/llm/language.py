@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,10 @@ UNDETERMINED = "und"
 # The model is broadcast: 8 bytes per piece and language, so 200 MB at most with 50,000 pieces.
 MAX_LANGUAGES = 500
 
+# What a worker may spend on words that it has scored, and what a word's key and hash table slot take of it.
+MEMO_BYTES = 64 << 20
+_KEY_BYTES = 40
+
 _LETTER = r"[A-Za-z\x80-\xFF]"
 _PSEUDO_COUNT = 0.01
 _LANGUAGES_AT_ONCE = 8
@@ -71,13 +76,13 @@ def identify_language(docs: DataFrame, identifier: LanguageIdentifier, text_colu
     """
     if not identifier.languages:
         return with_fields(docs, record(lang_pred=F.lit(UNDETERMINED), score=F.lit(0.0)))
-    spark, vocabulary = docs.sparkSession, identifier.vocabulary
-    shared = spark.sparkContext.broadcast((vocabulary, vocabulary.weights(identifier.probabilities)))
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(Scorer(identifier.vocabulary, identifier.probabilities))
     names, log_priors = pa.array([*identifier.languages, UNDETERMINED]), np.log(identifier.priors)
 
     def predict(texts: list[bytes]) -> Columns:
         words = _words(texts)
-        evidence = _log_likelihoods(words, *shared.value) + log_priors
+        evidence = shared.value.log_likelihoods(words) + log_priors
         posterior = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
         has_words = words.sizes > 0
         return names.take(np.where(has_words, evidence.argmax(axis=1), len(names) - 1)), posterior * has_words
@@ -123,12 +128,38 @@ def _expected_counts(
     return expected
 
 
-def _log_likelihoods(words: Words, vocabulary: Vocabulary, weights: np.ndarray) -> np.ndarray:
-    """By text and language."""
-    strings, numbers = words.numbered()
-    lattice, sizes, columns = Lattice(vocabulary, strings), words.sizes, []
-    owners = np.repeat(np.arange(len(sizes)), sizes)
-    for first in range(0, weights.shape[1], _LANGUAGES_AT_ONCE):
-        some = np.ascontiguousarray(weights[:, first : first + _LANGUAGES_AT_ONCE])
-        columns += [np.bincount(owners, logs[numbers], len(sizes)) for logs in lattice.log_probabilities(some).T]
-    return np.column_stack(columns)
+class Scorer:
+    """Sums the log probabilities of words. Those of the words it meets first are kept, by 64-bit hash.
+
+    Frequent words come early, so few lattices are left to build. A word for which ``memo_bytes`` has no
+    room is computed anew each time, with the same result.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, probabilities: np.ndarray, memo_bytes: int = MEMO_BYTES):
+        n_languages = probabilities.shape[1]
+        self._vocabulary, self._weights = vocabulary, vocabulary.weights(probabilities)
+        self._capacity = memo_bytes // (_KEY_BYTES + 8 * n_languages)
+        self._known, self._logs = pd.Index([], dtype=np.uint64), np.zeros((n_languages, 0))
+
+    def log_likelihoods(self, words: Words) -> np.ndarray:
+        """By text and language."""
+        numbers, keys = pd.factorize(words.hashes())
+        places, examples = self._known.get_indexer(keys), np.zeros(len(keys), np.int64)
+        examples[numbers] = np.arange(len(numbers))
+        old, new, room = np.flatnonzero(places >= 0), np.flatnonzero(places < 0), self._capacity - len(self._known)
+        sizes, logs, columns, learned = words.sizes, np.zeros(len(keys)), [], []
+        owners = np.repeat(np.arange(len(sizes)), sizes)
+        for kept, computed in zip(self._logs, self._computed(words.strings(examples[new])), strict=True):
+            logs[old], logs[new] = kept[places[old]], computed
+            columns.append(np.bincount(owners, logs[numbers], len(sizes)))
+            learned.append(computed[:room].copy())
+        if room and len(new):
+            self._known, self._logs = self._known.append(pd.Index(keys[new[:room]])), np.hstack([self._logs, learned])
+        return np.column_stack(columns)
+
+    def _computed(self, words: pa.Array) -> Iterator[np.ndarray]:
+        """The log probabilities of the words, one language after another."""
+        lattice = Lattice(self._vocabulary, words)
+        for first in range(0, self._weights.shape[1], _LANGUAGES_AT_ONCE):
+            some = np.ascontiguousarray(self._weights[:, first : first + _LANGUAGES_AT_ONCE])
+            yield from lattice.log_probabilities(some).T

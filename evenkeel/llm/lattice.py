@@ -1,6 +1,7 @@
 """All the ways to spell words with the pieces of a byte vocabulary, and sums over them."""
 
 import base64
+import math
 import re
 from collections.abc import Callable, Sequence
 
@@ -72,9 +73,11 @@ class Lattice:
             nodes, length = np.zeros(len(sources), np.int64), 0
             while len(sources):
                 nodes = vocabulary.step(nodes, data[sources + length])
-                sources, nodes, length = sources[nodes > 0], nodes[nodes > 0], length + 1
+                going_on = np.flatnonzero(nodes > 0)
+                sources, nodes, length = sources[going_on], nodes[going_on], length + 1
                 pieces = vocabulary.piece_at[nodes]
-                self._edges.append((sources[pieces >= 0], length, pieces[pieces >= 0]))
+                complete = np.flatnonzero(pieces >= 0)
+                self._edges.append((sources[complete], length, pieces[complete]))
 
     def log_probabilities(self, weights: np.ndarray) -> np.ndarray:
         """By word and language, the natural logarithm of the sum over all segmentations."""
@@ -99,7 +102,10 @@ class Lattice:
     def _forward(self, weigh: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
         reached = np.zeros((self._n_states, *shape))
         reached[self._firsts] = 1.0
+        # NumPy scatters rows much faster when each is one opaque value.
+        row = np.dtype((np.void, reached.itemsize * math.prod(shape)))
         for sources, length, pieces in self._edges:
             targets = sources + length
-            reached[targets] = reached.take(targets, axis=0) + reached.take(sources, axis=0) * weigh(sources, pieces)
+            sums = reached.take(targets, axis=0) + reached.take(sources, axis=0) * weigh(sources, pieces)
+            reached.view(row).put(targets, sums.view(row))
         return reached

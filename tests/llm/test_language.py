@@ -5,10 +5,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from evenkeel.llm.language import identify_language, train_identifier
+from evenkeel.llm.language import MEMO_BYTES, Scorer, identify_language, train_identifier
 from evenkeel.llm.lattice import LONGEST_WORD, MIN_PROBABILITY, Lattice, Vocabulary
 from evenkeel.llm.queries import LANGUAGE_PIECES, document_languages
 from evenkeel.llm.tokenizing import vocabulary_file
+from evenkeel.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clashing
 from tests.support import bag, frame
 
@@ -44,6 +45,20 @@ def test_the_longest_and_unlikeliest_word_does_not_underflow():
     assert found[0, 0] == pytest.approx((LONGEST_WORD + 1) * math.log(MIN_PROBABILITY))
 
 
+@pytest.mark.parametrize("n_languages", [1, 11])
+@pytest.mark.parametrize("memo_bytes", [0, 260, MEMO_BYTES])
+def test_scores_do_not_depend_on_what_was_scored_before(n_languages, memo_bytes):
+    probabilities = np.random.default_rng(1).dirichlet(np.ones(len(PIECES)), n_languages).T.copy()
+    scorer = Scorer(PIECES, probabilities, memo_bytes)
+
+    def brute_force(text):
+        sums = (sum(probabilities[way].prod(axis=0) for way in segmentations(b" " + word)) for word in text.split())
+        return sum(map(np.log, sums), np.zeros(n_languages))
+
+    for texts in [[b""], [b"a abab a", b""], [b"abab"], [b"bb a b ba", b"aa bab bababab bb"], [b""]] * 2:
+        assert np.allclose(scorer.log_likelihoods(Words.of(texts)), list(map(brute_force, texts)))
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return Vocabulary.from_ranks(vocabulary_file(LANGUAGE_PIECES))

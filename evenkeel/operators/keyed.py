@@ -32,12 +32,19 @@ def look_up(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     Files and row groups outside that range are skipped, so on clustered data few keys cost little.
     """
+    return with_keys(rows.where(key_range(keys)), keys)
+
+
+def key_range(keys: DataFrame) -> Column:
+    """A condition for scans that all ``keys`` meet. A column in which some key is null is left unbounded."""
+    within = F.lit(True)
     ranged = (field for field in keys.schema if isinstance(field.dataType, (IntegralType, StringType, TimestampType)))
     if values := [column(field.name) for field in ranged]:
         spans = (record(low=F.min(value), high=F.max(value), has_null=F.bool_or(value.isNull())) for value in values)
         for value, (span,) in zip(values, keys.agg(*spans).toArrow().to_pydict().values()):
-            rows = rows if span["has_null"] else rows.where(value.between(span["low"], span["high"]))
-    return with_keys(rows, keys)
+            if not span["has_null"]:
+                within &= value.between(span["low"], span["high"])
+    return within
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from evenkeel.feed.shadows import final_changes, read_shadows, shadows_after
 from evenkeel.migration import FINDINGS, migrate, prepare_store
 from evenkeel.plans.tables import ForeignKey
 from evenkeel.reconcile import constraints
+from evenkeel.reconcile.actions import planned_actions
 from evenkeel.reconcile.delete_check import effects_of_planned_deletes
-from evenkeel.reconcile.destination import APPLY_STEP, change_log, read_destination
+from evenkeel.reconcile.destination import APPLY_STEP, change_log, read_destination, read_destinations
 from evenkeel.reconcile.passes import pass_history, run_pass, run_passes
 from evenkeel.reconcile.resume import resume_feed
 from evenkeel.reconcile.verdicts import judge_mappings, passing
@@ -132,6 +133,20 @@ def test_an_incremental_pass_writes_only_net_changes(plan, store, feed):
     assert run_pass(store, plan).actions().isEmpty()
 
 
+def test_the_keys_of_an_incremental_pass_reach_the_scans(spark, plan, store, feed, setting):
+    setting("spark.sql.maxMetadataStringLength", "10000")
+    feed(batch("a", parent(1, "one"), parent(2, "two"), parent(3, "three"), parent(4, "four")))
+    snapshot, (table,) = store.snapshot(), plan.tables_labelled(PARENTS)
+    keys = {table: frame(spark, "mapping_id string, id bigint", [("a", 2), ("a", 4)])}
+    shadows, destination = read_shadows(snapshot, plan.tables), read_destinations(snapshot, plan)
+    actions = planned_actions(shadows, destination, plan, keys=keys)[table]
+    steps = actions._jdf.queryExecution().executedPlan().toString().splitlines()
+    scans = [step for step in steps if "FileScan" in step]
+    assert len(scans) >= 2
+    assert all("GreaterThanOrEqual(id,2)" in scan and "LessThanOrEqual(id,4)" in scan for scan in scans)
+    assert bag(actions.select("row.id", "action")) == bag([(2, "update"), (4, "insert")])
+
+
 def test_the_first_incremental_pass_compares_everything(plan, store, feed):
     feed(batch("a", parent(1, "same")), batch("b", parent(1, "b")))
     result = run_pass(store, plan, incremental=True)

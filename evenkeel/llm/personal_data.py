@@ -33,7 +33,7 @@ _SIEVE_BITS_PER_PATTERN = 1024
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """When a pattern is trusted, and how often at most the graph is scored.
+    """When a pattern is trusted.
 
     It needs ``min_support`` known identifiers of one kind. Their confidences must add up to
     ``min_confidence`` of all its identifiers and one more. And ``min_selectivity`` of its occurrences
@@ -43,7 +43,6 @@ class Bootstrap:
     min_support: int = 3
     min_confidence: float = 0.5
     min_selectivity: float = 0.5
-    max_iterations: int = 5
 
 
 @dataclass(frozen=True)
@@ -128,9 +127,12 @@ def _occurrences(texts: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 def _bootstrap(edges: DataFrame, known: Lookup, settings: Bootstrap) -> tuple[Lookup, DataFrame]:
-    """All known identifiers as (value, kind, confidence), and the patterns that were trusted last."""
+    """All known identifiers as (value, kind, confidence), and the patterns that were trusted last.
+
+    Every step but the last adds one of the graph's identifiers or more, so the steps come to an end.
+    """
     trusted = _trusted_patterns(edges, known, settings)
-    for _ in range(settings.max_iterations):
+    while True:
         doubt = F.exp(F.sum(F.log1p(-F.col("confidence"))))
         offers = trusted.join_to(edges.select("key", "value"), ["key"]).groupBy("value", "kind")
         offers = offers.agg(F.round(1 - doubt, 9).alias("confidence"))
@@ -138,7 +140,7 @@ def _bootstrap(edges: DataFrame, known: Lookup, settings: Bootstrap) -> tuple[Lo
         new = Lookup.of(best.join(known.hinted, "value", "left_anti").select("value", "best.kind", "best.confidence"))
         if new.rows.isEmpty():
             break
-        known = Lookup(known.rows.union(new.rows), known.size + new.size)
+        known = Lookup.of(known.rows.union(new.rows))
         trusted = _trusted_patterns(edges, known, settings)
     return known, trusted.rows
 

@@ -70,6 +70,21 @@ def test_patterns_spread_from_seeds_but_not_through_common_words(spark):
     assert {"mailbox _", "alias _"} <= {row.wording for row in found.patterns.collect()} - {"the _"}
 
 
+def test_discovery_goes_on_until_nothing_new_is_found(spark):
+    names = [[f"user{no}@example.org" for no in range(40)]]
+    names += [[f"handle{hop}x{no}" for no in range(40)] for hop in range(7)]
+    labels = [[f"label{hop}{way}" for way in "ab"] for hop in "abcdefg"]
+    texts = [
+        f"{label}{group} {name}"
+        for ways, known, new in zip(labels, names, names[1:])
+        for label in ways
+        for place, group in enumerate("abcd")
+        for name in known + new[place::4]
+    ]
+    found = find_personal_data(documents(spark, texts)).documents
+    assert found.where(F.size("spans") != 1).count() == 0
+
+
 def test_given_seeds_and_odd_rows(spark):
     rows = [(no, f"badge AB-100{no}") for no in range(4)] + [(None, "1.2.3.4"), (None, "1.2.3.4"), (3, "other")]
     rows += [(9, text) for text in ODD_TEXTS]

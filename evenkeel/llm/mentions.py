@@ -1,8 +1,8 @@
 """Identifiers in texts: those that fixed rules recognise, other candidates, and the words around them."""
 
 import re
-from bisect import bisect_left
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -15,6 +15,9 @@ from evenkeel.llm.words import ALPHANUMERIC, Words
 _CONTEXTS = "array<struct<key: long, wording: string>>"
 MENTIONS = f"array<struct<start: long, `end`: long, kind: string, value: long, contexts: {_CONTEXTS}>>"
 
+# Start and end in bytes, and the kind if a rule gives one.
+Span = tuple[int, int, str | None]
+
 # Spark's xxhash64 uses this seed, so values hashed here can be joined with values hashed there.
 _SPARK_SEED = 42
 
@@ -55,22 +58,40 @@ CHECKED_KINDS = tuple(rule[0] for rule in _RULES)
 
 
 def find_mentions(texts: list[bytes]) -> Columns:
-    """For each text its ``MENTIONS``. The kind is null for a mere candidate; the value is only kept as a hash."""
-    marked = [row for row, text in enumerate(texts) if _MARKED.search(text)]
+    """For each text its ``MENTIONS``. The kind is null for a mere candidate; the value is only kept as a hash.
+
+    A candidate is an ASCII token of six or more characters with a digit or ``@``. ``phrases`` finds other shapes.
+    """
+    return describe_spans(texts, {row: shaped_spans(text) for row, text in enumerate(texts) if _MARKED.search(text)})
+
+
+def describe_spans(texts: list[bytes], spans: dict[int, list[Span]]) -> Columns:
+    """For each text the ``MENTIONS`` of the spans that are given for its row."""
+    marked = list(spans)
     words = Words.of([texts[row] for row in marked], ALPHANUMERIC)
-    found = [(number, *span) for number, row in enumerate(marked) for span in _spans(texts[row])]
+    found = [(number, *span) for number, row in enumerate(marked) for span in spans[row]]
     mentions = [[] for _ in texts]
     if found:
         numbers, starts, ends, kinds = zip(*found)
         numbers, keys = np.array(numbers), context_keys(words)
         offsets = np.array([starts, ends]) + words.origins[numbers]
         for number, kind, span, (start, end) in zip(numbers, kinds, offsets.T, words.code_points(numbers, offsets).T):
-            digest = xxhash.xxh64_digest(words.data[slice(*span)], _SPARK_SEED)
-            value, contexts = int.from_bytes(digest, "big", signed=True), list(_contexts(words, keys, number, *span))
+            value, contexts = value_of(words.data[slice(*span)]), list(_contexts(words, keys, number, *span))
             mentions[marked[number]].append((start, end, kind, value, contexts))
     return (mentions,)
 
 
+def value_of(lowered: bytes) -> int:
+    return int.from_bytes(xxhash.xxh64_digest(lowered, _SPARK_SEED), "big", signed=True)
+
+
+def covered_by(spans: list[Span]) -> Callable[[int, int], bool]:
+    """A test of whether a start and an end lie within one of the spans."""
+    ordered = sorted(span[:2] for span in spans)
+    starts, reach = [span[0] for span in ordered], [0, *accumulate((span[1] for span in ordered), max)]
+    return lambda start, end: reach[bisect_right(starts, start)] >= end
+
+
 def context_keys(words: Words) -> np.ndarray:
     """For each word ``b`` after a word ``a``, the keys of the patterns ``b _``, ``a b _`` and ``_ a b``."""
     hashes = words.hashes()
@@ -80,7 +101,8 @@ def context_keys(words: Words) -> np.ndarray:
     return np.stack([hashes, pairs, ~pairs]).view(np.int64)
 
 
-def _spans(text: bytes) -> list[tuple[int, int, str | None]]:
+def shaped_spans(text: bytes) -> list[Span]:
+    """The spans of the fixed rules, then those of the candidates outside them."""
     spans = [
         (*found.span(), kind)
         for kind, needed, pattern, passes in _RULES

@@ -9,10 +9,16 @@ graph of patterns and distinct identifiers, two steps alternate until nothing ne
 
 Patterns that mostly stand beside ordinary words anywhere in the corpus are ruled out beforehand, so
 that ``the _`` cannot start an avalanche.
+
+The graph begins with the seeds and the ASCII tokens that hold a digit or ``@``. Trusted patterns then propose
+what else fills their slots in all texts: any token, a run of capitalised words or a number in several groups.
+Fillers that mostly stand elsewhere are ordinary words; the others become known, and the steps go on.
+Anything under six characters, or of several lower-case words, is only found whole if it is given as a seed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +27,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.expressions import record
 from evenkeel.llm.mentions import MENTIONS, context_keys, find_mentions
+from evenkeel.llm.phrases import Phrases, slot_fillers
 from evenkeel.llm.sieve import Sieve
 from evenkeel.llm.tasks import Columns, per_partition, per_text, row_key, text_portions, utf8, with_fields
 from evenkeel.llm.words import ALPHANUMERIC, Words
@@ -37,7 +44,7 @@ class Bootstrap:
 
     It needs ``min_support`` known identifiers of one kind. Their confidences must add up to
     ``min_confidence`` of all its identifiers and one more. And ``min_selectivity`` of its occurrences
-    in the corpus must be next to an identifier.
+    in the corpus must be next to an identifier. The same share of a filler's occurrences must be in trusted slots.
     """
 
     min_support: int = 3
@@ -62,20 +69,28 @@ def find_personal_data(
 ) -> PersonalData:
     """Add ``spans``: start, end (exclusive, in code points), kind and confidence, in that order.
 
-    ``seeds`` may name further known identifiers as (value, kind). Discovered identifiers have kinds such as
+    ``seeds`` may name further known identifiers of any shape as (value, kind). Those found have kinds such as
     ``email_like`` and are marked wherever they occur. Spans of the fixed rules always stay and may overlap.
     A null or empty text has none, and repeated rows get equal spans. Of equally likely kinds the last by name wins.
     """
     texts = docs.select(row_key(id_column, text_column).alias("doc"), utf8(text_column).alias("text"))
-    found = with_fields(texts, per_text(docs.sparkSession, find_mentions, f"mentions {MENTIONS}")(F.col("text")))
-    mentions = materialize(found.select("doc", F.inline("mentions")), "mentions")
+    mentions = materialize(_mentions(texts, find_mentions), "mentions")
     certain = mentions.where("kind IS NOT NULL").withColumn("confidence", F.lit(1.0))
     known = certain.select("value", "kind")
     if seeds is not None:
-        lowered = F.translate("value", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-        known = known.union(seeds.dropna(subset=["value", "kind"]).select(F.xxhash64(lowered), "kind"))
-    known = known.groupBy("value").agg(F.max("kind").alias("kind"), F.lit(1.0).alias("confidence"))
-    known, patterns = _bootstrap(_selective_edges(texts, mentions, settings), Lookup.of(known), settings)
+        lowered = F.translate("value", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz").cast("binary")
+        seeds = materialize(seeds.dropna(subset=["value", "kind"]).select(lowered.alias("phrase"), "kind"), "seeds")
+        known = known.union(seeds.select(F.xxhash64("phrase"), "kind"))
+        mentions = mentions.unionByName(_mentions_of(texts, seeds))
+    known = Lookup.of(known.groupBy("value").agg(F.max("kind").alias("kind"), F.lit(1.0).alias("confidence")))
+    while True:
+        known, trusted = _bootstrap(_selective_edges(texts, mentions, settings), known, settings)
+        if (fillers := _selective_fillers(texts, trusted, known, settings)).isEmpty():
+            break
+        filled = _mentions_of(texts, fillers)
+        if (new := _pointed_at(filled.select("value", F.inline("contexts")).distinct(), trusted, known)).rows.isEmpty():
+            break
+        known, mentions = Lookup.of(known.rows.union(new.rows)), mentions.unionByName(filled)
 
     discovered = known.join_to(mentions.where("kind IS NULL").select("doc", "start", "end", "value"), ["value"])
     discovered = discovered.withColumn("kind", F.concat("kind", F.lit("_like")))
@@ -84,7 +99,8 @@ def find_personal_data(
     key, name = unused_name(docs, "doc"), unused_name(docs, "spans")
     keyed = docs.withColumn(key, row_key(id_column, text_column))
     joined = keyed.join(per_document.hinted.toDF(key, name), key, "left")
-    return PersonalData(joined.withColumn("spans", F.coalesce(name, F.array())).drop(key, name), patterns.drop("key"))
+    documents = joined.withColumn("spans", F.coalesce(name, F.array())).drop(key, name)
+    return PersonalData(documents, trusted.rows.drop("key"))
 
 
 def redacted(text: Column, spans: Column) -> Column:
@@ -101,6 +117,39 @@ def redacted(text: Column, spans: Column) -> Column:
     return F.aggregate(spans, record(text=F.lit(""), end=F.lit(0)), blank, finish)
 
 
+def _mentions(texts: DataFrame, find: Callable[[list[bytes]], Columns]) -> DataFrame:
+    found = with_fields(texts, per_text(texts.sparkSession, find, f"mentions {MENTIONS}")(F.col("text")))
+    return found.select("doc", F.inline("mentions"))
+
+
+def _mentions_of(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The mentions of each ``phrase`` that ``find_mentions`` does not give."""
+    values = Lookup.of(phrases.select(F.xxhash64("phrase").alias("value")).distinct())
+    return materialize(values.join_to(_mentions(texts, Phrases.of(phrases).mentions), ["value"]), "mentions")
+
+
+def _selective_fillers(texts: DataFrame, trusted: Lookup, known: Lookup, settings: Bootstrap) -> DataFrame:
+    """Each unknown ``phrase`` that has enough of its occurrences in the slots of trusted patterns."""
+
+    def scan(compute: Callable[[list[bytes]], Columns], ddl: str) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            return (compute(portion) for batch in batches for _, portion in text_portions(batch["text"]))
+
+        return per_partition(texts.select("text"), run, ddl)
+
+    sieve = Sieve.of(trusted.rows, F.col("key"), _SIEVE_BITS_PER_PATTERN)
+    slots = scan(partial(slot_fillers, sieve), "phrase binary, keys array<long>")
+    slots = materialize(slots.withColumn("slot", F.monotonically_increasing_id()), "slots")
+    slots = trusted.join_to(slots.select("phrase", "slot", F.explode("keys").alias("key")), ["key"])
+    fillers = slots.groupBy("phrase").agg(F.count_distinct("slot").alias("n_slots"))
+    fillers = fillers.withColumn("value", F.xxhash64("phrase")).join(known.hinted, "value", "left_anti")
+    if (fillers := materialize(fillers, "fillers")).isEmpty():
+        return fillers
+    counted = scan(Phrases.of(fillers).counts, "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
+    is_selective = F.col("n_slots") >= settings.min_selectivity * F.col("n")
+    return materialize(fillers.join(counted, "value").where(is_selective), "fillers")
+
+
 def _selective_edges(texts: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFrame:
     """The graph, as pattern ``key`` and identifier ``value``, of the patterns that could ever be trusted."""
     edges = mentions.select("value", F.inline("contexts")).groupBy("key", "wording", "value").count()
@@ -126,23 +175,25 @@ def _occurrences(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     return counted.groupBy("key").agg(F.sum("n").alias("n_occurrences"))
 
 
-def _bootstrap(edges: DataFrame, known: Lookup, settings: Bootstrap) -> tuple[Lookup, DataFrame]:
+def _bootstrap(edges: DataFrame, known: Lookup, settings: Bootstrap) -> tuple[Lookup, Lookup]:
     """All known identifiers as (value, kind, confidence), and the patterns that were trusted last.
 
     Every step but the last adds one of the graph's identifiers or more, so the steps come to an end.
     """
-    trusted = _trusted_patterns(edges, known, settings)
     while True:
-        doubt = F.exp(F.sum(F.log1p(-F.col("confidence"))))
-        offers = trusted.join_to(edges.select("key", "value"), ["key"]).groupBy("value", "kind")
-        offers = offers.agg(F.round(1 - doubt, 9).alias("confidence"))
-        best = offers.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
-        new = Lookup.of(best.join(known.hinted, "value", "left_anti").select("value", "best.kind", "best.confidence"))
-        if new.rows.isEmpty():
-            break
-        known = Lookup.of(known.rows.union(new.rows))
         trusted = _trusted_patterns(edges, known, settings)
-    return known, trusted.rows
+        if (new := _pointed_at(edges, trusted, known)).rows.isEmpty():
+            return known, trusted
+        known = Lookup.of(known.rows.union(new.rows))
+
+
+def _pointed_at(edges: DataFrame, trusted: Lookup, known: Lookup) -> Lookup:
+    """The unknown identifiers beside trusted patterns, as (value, kind, confidence)."""
+    doubt = F.exp(F.sum(F.log1p(-F.col("confidence"))))
+    offers = trusted.join_to(edges.select("key", "value"), ["key"]).groupBy("value", "kind")
+    offers = offers.agg(F.round(1 - doubt, 9).alias("confidence"))
+    best = offers.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
+    return Lookup.of(best.join(known.hinted, "value", "left_anti").select("value", "best.kind", "best.confidence"))
 
 
 def _trusted_patterns(edges: DataFrame, known: Lookup, settings: Bootstrap) -> Lookup:

@@ -85,6 +85,29 @@ def test_discovery_goes_on_until_nothing_new_is_found(spark):
     assert found.where(F.size("spans") != 1).count() == 0
 
 
+def masked_texts(spark, texts, seeds=None):
+    found = find_personal_data(documents(spark, texts), seeds).documents
+    return [row[0] for row in found.orderBy("doc_id").select(redacted(F.col("text"), F.col("spans"))).collect()]
+
+
+def test_trusted_patterns_propose_handles_names_and_spaced_numbers(spark):
+    fillers = ["jsmith", "Émile O'Neil", "555 123 4567", "Ann Marie Lee", "mmuster"]
+    cases = {f"mailbox: user{no}@example.org": "mailbox: [email]" for no in range(30)}
+    cases |= {f"{label} {filler}.": f"{label} [email_like]." for label in ("mailbox:", "alias") for filler in fillers}
+    cases |= {"alias secondhop": "alias [email_like]", "ask SecondHop": "ask [email_like]"}
+    cases |= {text: text for text in ("mailbox: disabled", "it is disabled", "disabled again")}
+    assert masked_texts(spark, cases) == list(cases.values())
+
+
+def test_seeds_of_any_shape_are_marked_but_not_inside_words(spark):
+    values = ["jo", "Ann Lee", "(555) 123 4567", "张三", ""]
+    cases = {"Jo, enjoy the job, Joë. jo": "[id_like], enjoy the job, Joë. [id_like]", "“ann lee”": "“[id_like]”"}
+    cases |= {"(555) 123 4567": "[id_like]", "请问张三吗": "请问[id_like]吗", "jo@example.org": "[email]"}
+    cases |= {"Ann": "Ann", "Lee": "Lee"}
+    seeds = frame(spark, "value string, kind string", [(value, "id") for value in values])
+    assert masked_texts(spark, cases, seeds) == list(cases.values())
+
+
 def test_given_seeds_and_odd_rows(spark):
     rows = [(no, f"badge AB-100{no}") for no in range(4)] + [(None, "1.2.3.4"), (None, "1.2.3.4"), (3, "other")]
     rows += [(9, text) for text in ODD_TEXTS]

@@ -14,9 +14,7 @@ _FOREIGN_KEYS = (ORDER_CUSTOMER, ITEM_ORDER)
 def replay_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feed as SQL scripts, in arrival order and with parents first within each batch."""
     data = Dataset(spark, data_dir)
-    steps = materialize(scripts.replay_steps(_events(data), data.plan, _TABLES))
-    scripts.write_scripts(steps, {"arrival": "arrival_step", "batch": "batch_step"}, scratch_path(spark, "scripts"))
-    return steps
+    return scripts.write_replay(_events(data), data.plan, _TABLES, scratch_path(spark, "scripts"))
 
 
 def replay_script_collapsed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """SQL scripts that apply a captured feed to a database, each as one transaction."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.feed.changes import ARRIVAL, ROW, TABLE
 from evenkeel.feed.messages import UPSERT
-from evenkeel.functions.expressions import first_match, record
+from evenkeel.functions.expressions import first_match, literal, record
 from evenkeel.functions.values import join_key, sql_literal, sql_name
 from evenkeel.operators.keyed import latest_per_key
 from evenkeel.operators.running import row_numbers
@@ -19,19 +20,33 @@ from evenkeel.sources.database import qualified
 
 STATEMENTS_PER_FILE = 50_000
 
+_DRAFT = "draft"
+
+
+class _Form(NamedTuple):
+    """The statements of one kind on one table. Only the ``arguments`` differ from event to event."""
+
+    opening: str
+    arguments: Column
+    closing: str
+
 
 def replay_steps(events: DataFrame, plan: FeedPlan, labels: Sequence[str]) -> DataFrame:
     """Every event's ``sql_text``, and its place within its mapping as ``arrival_step`` and ``batch_step``."""
-    about = (*ARRIVAL, *TABLE, "op")
-    moved_by = (F.col("batch_pos") - F.col("arrival_pos")).alias("moved_by")
-    stored = materialize(events.select(*about, "table_no", "key", "cells", moved_by))
-    return row_numbers(stored, ["mapping_id"], ARRIVAL, "arrival_step").select(
-        *about,
-        join_key(F.col("key")).alias("key_text"),
-        "arrival_step",
-        (F.col("arrival_step") + F.col("moved_by")).alias("batch_step"),
-        statement(plan, labels).alias("sql_text"),
-    )
+    forms = _forms(plan, labels)
+    return _drafted_steps(events, forms).withColumn("sql_text", _worded(forms)).drop(_DRAFT)
+
+
+def write_replay(events: DataFrame, plan: FeedPlan, labels: Sequence[str], path: str) -> DataFrame:
+    """Write the scripts of both orders, compressed with gzip, and return their ``replay_steps``.
+
+    Most of a statement is the same for all rows of its table. That part is added only as a line is
+    written, so it is never shuffled, sorted or kept in scratch space.
+    """
+    forms = _forms(plan, labels)
+    steps, text = materialize(_drafted_steps(events, forms)), _worded(forms)
+    write_scripts(steps, {"arrival": "arrival_step", "batch": "batch_step"}, path, text=text, compression="gzip")
+    return steps.withColumn("sql_text", text).drop(_DRAFT)
 
 
 def load_steps(events: DataFrame, plan: FeedPlan, labels: Sequence[str]) -> DataFrame:
@@ -39,57 +54,89 @@ def load_steps(events: DataFrame, plan: FeedPlan, labels: Sequence[str]) -> Data
     final = latest_per_key(events.select(*ROW, *ARRIVAL, "op", "cells"), ROW, ARRIVAL).where(F.col("op") == UPSERT)
     order = {"table_rank": table_rank(labels), **_typed_key(plan, labels)}
     numbered = row_numbers(materialize(final.withColumns(order)), ["mapping_id"], list(order), "step_no")
-    key_text, sql_text = join_key(F.col("key")).alias("key_text"), statement(plan, labels).alias("sql_text")
-    return numbered.select(*TABLE, key_text, "step_no", *ARRIVAL, sql_text)
-
-
-def write_scripts(steps: DataFrame, orders: Mapping[str, str], path: str, owner: str = "mapping_id") -> None:
+    forms = _forms(plan, labels)
+    key_text, sql_text = join_key(F.col("key")).alias("key_text"), _worded(forms).alias("sql_text")
+    return numbered.withColumn(_DRAFT, _draft(forms)).select(*TABLE, key_text, "step_no", *ARRIVAL, sql_text)
+
+
+def write_scripts(
+    steps: DataFrame,
+    orders: Mapping[str, str],
+    path: str,
+    owner: str = "mapping_id",
+    text: Column | str = "sql_text",
+    compression: str | None = None,
+) -> None:
     """Write one script per ``owner`` and order; ``orders`` names the column with each order's step numbers.
 
     A script is the folder ``order=O/<owner>=X`` below the path. Its files, taken in the order of
     their paths, run from BEGIN to COMMIT. They are written in parallel however long the script is.
     """
     numbered = (record(order=F.lit(order), step=F.col(name)) for order, name in orders.items())
-    statements = steps.select(owner, "sql_text", F.inline(F.array(*numbered)))
+    statements = steps.select("*", F.inline(F.array(*numbered)))
     ends = F.array(
-        record(step=F.lit(0).cast("bigint"), sql_text=F.lit("BEGIN;")),
-        record(step=F.max("step") + 1, sql_text=F.lit("COMMIT;")),
+        record(step=F.lit(0).cast("bigint"), bracket=F.lit("BEGIN;")),
+        record(step=F.max("step") + 1, bracket=F.lit("COMMIT;")),
     )
     brackets = statements.groupBy("order", owner).agg(ends.alias("ends"))
-    lines = statements.unionByName(brackets.select("order", owner, F.inline("ends")))
+    lines = statements.unionByName(brackets.select("order", owner, F.inline("ends")), allowMissingColumns=True)
     file = ("order", owner, "part")
     part = F.lpad(F.expr(f"step div {STATEMENTS_PER_FILE}").cast("string"), 10, "0")
     in_order = lines.withColumn("part", part).repartition(*file).sortWithinPartitions(*file, "step")
-    in_order.drop("step").write.partitionBy(*file).text(path)
+    worded = in_order.select(*file, F.coalesce("bracket", text).alias("line"))
+    worded.write.partitionBy(*file).text(path, compression=compression)
+
+
+def _drafted_steps(events: DataFrame, forms: Sequence[tuple[Column, _Form]]) -> DataFrame:
+    about, request = (*ARRIVAL, *TABLE, "op", "key_text"), Window.partitionBy("request_seq")
+    drafted = events.withColumns({"key_text": join_key(F.col("key")), _DRAFT: _draft(forms)})
+    in_batch, on_arrival = (F.row_number().over(request.orderBy(name)) for name in ("batch_pos", "arrival_pos"))
+    stored = materialize(drafted.select(*about, _DRAFT, (in_batch - on_arrival).alias("moved_by")))
+    numbered = row_numbers(stored, ["mapping_id"], ARRIVAL, "arrival_step")
+    batch_step = (F.col("arrival_step") + F.col("moved_by")).alias("batch_step")
+    return numbered.select(*about, "arrival_step", batch_step, _DRAFT)
 
 
-def statement(plan: FeedPlan, labels: Sequence[str]) -> Column:
-    """The PostgreSQL statement that upserts an event's whole row or deletes it by key."""
-    cases = []
+def _forms(plan: FeedPlan, labels: Sequence[str]) -> list[tuple[Column, _Form]]:
+    """The PostgreSQL statements that upsert a whole row or delete it by key, each with the events that it is for."""
+    forms = []
     for table in plan.tables_labelled(*labels):
         in_table = plan.is_of(table)
-        cases.append((in_table & (F.col("op") != UPSERT), _delete(table)))
+        forms.append((in_table & (F.col("op") != UPSERT), _delete(table)))
         for generated, mapping_ids in table.mappings_by(lambda rules: [tuple(dict(rules.generated))]).items():
-            cases.append((in_table & table.among(mapping_ids), _upsert(table, generated)))
-    return first_match(*cases).cast("string")
+            forms.append((in_table & table.among(mapping_ids), _upsert(table, generated)))
+    return forms
+
+
+def _draft(forms: Sequence[tuple[Column, _Form]]) -> Column:
+    """An event's statement in short: the place of its form, and its arguments."""
+    form_no = first_match(*((fits, place) for place, (fits, _) in enumerate(forms)))
+    arguments = first_match(*((fits, form.arguments) for fits, form in forms))
+    return record(form_no=form_no.cast("int"), arguments=arguments.cast("string"))
+
+
+def _worded(forms: Sequence[tuple[Column, _Form]]) -> Column:
+    """The whole statement that a draft stands for."""
+    draft, ends = F.col(_DRAFT), [{"opening": form.opening, "closing": form.closing} for _, form in forms]
+    around = F.get(literal(ends, "array<struct<opening:string,closing:string>>"), draft["form_no"])
+    return F.concat(around["opening"], draft["arguments"], around["closing"])
 
 
-def _upsert(table: FeedTable, generated: Sequence[str]) -> Column:
+def _upsert(table: FeedTable, generated: Sequence[str]) -> _Form:
     """A database refuses values for its generated columns, so they are written as DEFAULT."""
     values = (F.lit("DEFAULT") if name in generated else _literal(table, name) for name in table.column_names)
     others = [sql_name(name) for name in table.column_names if name not in (*table.key, *generated)]
     on_conflict = "UPDATE SET " + ", ".join(f"{name} = EXCLUDED.{name}" for name in others) if others else "NOTHING"
-    return F.concat(
-        F.lit(f"INSERT INTO {qualified(table.label)} ({', '.join(map(sql_name, table.column_names))}) VALUES ("),
+    return _Form(
+        f"INSERT INTO {qualified(table.label)} ({', '.join(map(sql_name, table.column_names))}) VALUES (",
         F.concat_ws(", ", *values),
-        F.lit(f") ON CONFLICT ({', '.join(map(sql_name, table.key))}) DO {on_conflict};"),
+        f") ON CONFLICT ({', '.join(map(sql_name, table.key))}) DO {on_conflict};",
     )
 
 
-def _delete(table: FeedTable) -> Column:
+def _delete(table: FeedTable) -> _Form:
     conditions = (F.concat(F.lit(f"{sql_name(name)} = "), _literal(table, name)) for name in table.key)
-    by_key = F.concat_ws(" AND ", *conditions)
-    return F.concat(F.lit(f"DELETE FROM {qualified(table.label)} WHERE "), by_key, F.lit(";"))
+    return _Form(f"DELETE FROM {qualified(table.label)} WHERE ", F.concat_ws(" AND ", *conditions), ";")
 
 
 def _literal(table: FeedTable, name: str) -> Column:

@@ -1,5 +1,6 @@
 """Replay scripts and order checks."""
 
+import gzip
 import random
 from datetime import datetime, timezone
 
@@ -63,6 +64,21 @@ def test_every_script_rebuilds_the_final_rows_in_a_database(spark, plan, tmp_pat
         assert bag(database.sql("FROM public.children").fetchall()) == bag([(1, 10, born_at)])
 
 
+def test_a_written_replay_is_a_fraction_of_its_text_and_unpacks_to_every_step(spark, plan, tmp_path, monkeypatch):
+    monkeypatch.setattr(scripts, "STATEMENTS_PER_FILE", 250)
+    families = [(upsert(CHILDREN, id=n, parent_id=n), upsert(PARENTS, id=n, name=f"it's {n}")) for n in range(200)]
+    requests = requests_of(spark, *(batch("a", delete(PARENTS, n), *family) for n, family in enumerate(families)))
+    steps = scripts.write_replay(replay_events(requests, plan, TABLES), plan, TABLES, str(tmp_path / "out")).collect()
+    assert bag((step.arrival_step, step.batch_step) for step in steps) == bag(
+        (3 * n + place, 3 * n + 4 - place) for n in range(200) for place in (1, 2, 3)
+    )
+    for order in ("arrival", "batch"):
+        packed = b"".join(path.read_bytes() for path in sorted(tmp_path.glob(f"out/order={order}/*/*/*.txt.gz")))
+        lines = [step.sql_text for step in sorted(steps, key=lambda step: step[f"{order}_step"])]
+        assert gzip.decompress(packed).decode().splitlines() == ["BEGIN;", *lines, "COMMIT;"]
+        assert len(packed) * 5 < sum(map(len, lines))
+
+
 def test_order_checks_agree_with_replaying_event_by_event(spark, plan):
     dice = random.Random(2)
     kinds = ("parent", "child", "child gone", "parent gone")

@@ -6,7 +6,7 @@ the upserts come first, parents before children, and then the deletes, children
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.feed.admission import check_events
@@ -14,9 +14,12 @@ from evenkeel.feed.changes import row_changes
 from evenkeel.feed.messages import UPSERT
 from evenkeel.plans.feeds import FeedPlan
 
-# Each order with the column that numbers the events of one request in it, from 1.
+# Each order with the column that sorts the events of one request into it. Its numbers have gaps.
 ORDERS = {"arrival": "arrival_pos", "batch": "batch_pos"}
 
+# An event_pos is an int, so it stays below this.
+_POSITIONS_PER_PHASE = 1 << 31
+
 
 def replay_events(requests: DataFrame, plan: FeedPlan, labels: Sequence[str]) -> DataFrame:
     """The changes that name a row of the tables, which are given parents first, with both positions.
@@ -25,13 +28,8 @@ def replay_events(requests: DataFrame, plan: FeedPlan, labels: Sequence[str]) ->
     """
     changes = row_changes(check_events(requests, plan, mixed_tables=True)).where(F.col("table_label").isin(*labels))
     phase = F.when(F.col("op") == UPSERT, table_rank(labels)).otherwise(2 * len(labels) + 1 - table_rank(labels))
-    request = Window.partitionBy("request_seq")
-    return changes.withColumns(
-        {
-            "arrival_pos": F.row_number().over(request.orderBy("event_pos")),
-            "batch_pos": F.row_number().over(request.orderBy(phase, "event_pos")),
-        }
-    )
+    position = F.col("event_pos").cast("bigint")
+    return changes.withColumns({"arrival_pos": position, "batch_pos": phase * _POSITIONS_PER_PHASE + position})
 
 
 def table_rank(labels: Sequence[str]) -> Column:

@@ -6,6 +6,7 @@ import pytest
 
 from evenkeel.jobs import ready_made_jobs
 from evenkeel.plans.copies import SOURCE
+from evenkeel.replay.events import replay_events
 from evenkeel.sources.dataset import ORDER_ITEMS, SHOP_KEYS, Dataset
 from evenkeel.verify.scans import read_page
 from tests.support import bag
@@ -82,3 +83,8 @@ def test_a_small_change_leaves_the_base_unshuffled_and_lookups_reach_the_scan(sp
     compacted = store.compact(max_segments=1)
     assert store.expired_segments(snapshot.version) == []
     assert store.expired_segments(compacted.version) == sorted(snapshot.tables["t"].segments)
+
+
+def test_events_get_their_places_in_both_replay_orders_without_a_shuffle(spark, data_root, explain):
+    data = Dataset(spark, data_root / "sf0.001")
+    assert not shuffled_columns(explain(replay_events(data.requests(), data.plan, list(SHOP_KEYS))))

@@ -32,3 +32,16 @@ def test_a_period_that_lies_in_one_task_is_parsed_by_all_cores(spark, feed):
 def test_even_or_slight_work_is_not_shuffled(feed):
     for scan in (feed, feed.where("request_seq < 10"), feed.withColumn("body", F.lit(None).cast("string"))):
         assert spread_texts(scan, "body", "request_seq") is scan
+
+
+def test_one_task_more_than_there_are_cores_does_not_take_a_second_wave(spark):
+    cores = spark.sparkContext.defaultParallelism
+
+    def scan(tasks):
+        return spark.range(0, 1000 * tasks, 1, tasks).selectExpr("id", "rpad(string(id), 10000, ' ') AS body")
+
+    dealt = spread_texts(scan(cores + 1), "body", "id").select(F.spark_partition_id().alias("task"), "id").toArrow()
+    assert bag(dealt, "id") == bag((n,) for n in range(1000 * (cores + 1)))
+    assert len(bag(dealt, "task")) == cores
+    full_waves = scan(2 * cores)
+    assert spread_texts(full_waves, "body", "id") is full_waves

@@ -14,7 +14,7 @@ from evenkeel.feed.shadows import create_shadows, shadow_table
 from evenkeel.functions.expressions import first_match
 from evenkeel.operators.frames import small_frame
 from evenkeel.operators.keyed import latest_per_key
-from evenkeel.operators.lookup import Lookup
+from evenkeel.operators.lookup import Lookup, sift
 from evenkeel.plans.feeds import FeedPlan
 from evenkeel.session import scratch_path, scratch_scope
 from evenkeel.sources.folders import Folder
@@ -42,8 +42,10 @@ def quarantined(requests: DataFrame, rejected: Lookup) -> DataFrame:
     """The rejected requests exactly as they came, each with its reason.
 
     Bodies are shuffled, evenly by their request_seq, only if the rejections are too many to broadcast.
+    Even then the accepted requests are sifted out first.
     """
-    return requests.join(rejected.hinted, "request_seq")
+    candidates = requests if rejected.is_small else sift(requests, rejected.rows, "request_seq")
+    return candidates.join(rejected.hinted, "request_seq")
 
 
 def ingest(commit: Commit, plan: FeedPlan, requests: DataFrame, labels: Collection[str] | None = None) -> Snapshot:

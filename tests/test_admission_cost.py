@@ -5,7 +5,7 @@ import json
 import pytest
 
 from evenkeel.feed.admission import check_events
-from evenkeel.feed.changes import row_changes
+from evenkeel.feed.changes import change_history, row_changes
 from evenkeel.feed.ingest import rejections
 from evenkeel.feed.inspection import event_headers
 from tests.support import PARENTS, bag, batch, family_plan, requests_of, upsert
@@ -60,3 +60,9 @@ def test_a_later_event_is_not_mistaken_for_the_first(spark, plan):
     assert bag(headers.selectExpr("request_seq", "schema_name || '.' || table_name")) == bag(
         (seq, label) for seq, (_, _, _, label) in numbered
     )
+
+
+def test_a_string_that_is_parsed_in_pieces_is_put_together_again(spark, plan):
+    name = ("x" * 1000 + '"é\\\n') * 21_000
+    requests = requests_of(spark, batch("a", upsert(PARENTS, id=1, name=name)))
+    assert [text == name for (text,) in bag(change_history(requests, plan, PARENTS), "name")] == [True]

@@ -13,7 +13,7 @@ from evenkeel.feed.control import record_watermarks
 from evenkeel.feed.shadows import create_shadows, shadow_table
 from evenkeel.functions.expressions import first_match
 from evenkeel.operators.frames import small_frame
-from evenkeel.operators.keyed import latest_per_key
+from evenkeel.operators.keyed import latest_per_long_key
 from evenkeel.operators.lookup import Lookup, sift
 from evenkeel.plans.feeds import FeedPlan
 from evenkeel.session import scratch_path, scratch_scope
@@ -107,7 +107,7 @@ def _net_effect(checked: DataFrame, path: str) -> dict[str, Lookup]:
         subject.otherwise(F.col("key")).alias("key"),
         *_KEPT,
     )
-    latest = latest_per_key(rows, ["part", "mapping_id", "key"], ["watermark", *ARRIVAL])
+    latest = latest_per_long_key(rows, "part", ["mapping_id", "key"], ["watermark", *ARRIVAL])
     latest.write.partitionBy("part").parquet(path)
     spark, schema = checked.sparkSession, latest.drop("part").schema
     folders = Folder(spark, path).names("part=*")

@@ -7,6 +7,7 @@ from evenkeel.feed.changes import TABLE, accepted_changes, row_changes
 from evenkeel.functions.clock import clock_at, clock_value, instant_text, millis_between
 from evenkeel.functions.expressions import is_true
 from evenkeel.functions.values import join_key
+from evenkeel.operators.frames import with_settled
 from evenkeel.plans.feeds import FeedPlan
 from evenkeel.session import materialize
 
@@ -21,10 +22,11 @@ _HOUR_US = 3_600_000_000
 
 def delivery_lag(checked: DataFrame, plan: FeedPlan) -> DataFrame:
     """Per mapping and table, the time from commit to arrival of the changes after the initial scan."""
-    commit_time = F.col("commit_time")
+    commit_time = F.col("committed")
     cursors = plan.feeds.select("mapping_id", clock_value(F.col("starting_cursor")).alias("cursor"))
+    changes = with_settled(accepted_changes(checked), committed=F.col("commit_time"))
     return (
-        plan.join_per_mapping(accepted_changes(checked), cursors)
+        plan.join_per_mapping(changes, cursors)
         .where(commit_time.isNotNull() & ~is_true(commit_time <= F.col("cursor")))
         .withColumn("lag_ms", millis_between(commit_time, clock_at(F.col("received_at"))))
         .groupBy(*TABLE)

@@ -93,5 +93,7 @@ def _look_back(timeline: DataFrame) -> DataFrame:
     """The children, each with its ``parent``'s latest earlier event and whether the parent ``is_absent``."""
     moment = ["request_seq", "position"]
     parent_event = F.when(~F.col("is_child"), F.struct(*moment, "is_upsert"))
-    children = max_before(timeline, ["order", *_PARENT], moment, {"parent": parent_event}).where("is_child")
-    return children.withColumn("is_absent", ~is_true(F.col("parent.is_upsert")))
+    # Most timelines share their leading names. A hash in front spares slicing and sorting the comparison of these.
+    hashed = timeline.withColumn("_lead", F.hash("order", *_PARENT))
+    children = max_before(hashed, ["_lead", "order", *_PARENT], moment, {"parent": parent_event}).where("is_child")
+    return children.drop("_lead").withColumn("is_absent", ~is_true(F.col("parent.is_upsert")))

@@ -46,7 +46,7 @@ class LagStream(StreamJob):
 
     def _count(self, requests: DataFrame) -> DataFrame:
         accepted, op = F.col("accepted"), F.col("op")
-        mapped = check_events(requests, self.plan).where(F.col("mapping_id").isNotNull())
+        mapped = check_events(requests, self.plan, keep_values=False).where(F.col("mapping_id").isNotNull())
         counts = mapped.groupBy("mapping_id", F.window("received_at", self.window)).agg(
             F.count_if(is_first_of_request()).alias("requests"),
             F.count_if(is_first_of_request() & ~accepted).alias("rejected"),

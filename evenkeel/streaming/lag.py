@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.feed.admission import check_events, is_first_of_request
-from evenkeel.feed.messages import DELETE, UPSERT
+from evenkeel.feed.admission import check_events
 from evenkeel.functions.clock import clock_at, millis_between
 from evenkeel.plans.feeds import FeedPlan
 from evenkeel.session import materialize, scratch_scope
@@ -45,13 +44,13 @@ class LagStream(StreamJob):
         return self.store.snapshot().read(self.name).select("mapping_id", "window_start", *_COUNTERS, lag)
 
     def _count(self, requests: DataFrame) -> DataFrame:
-        accepted, op = F.col("accepted"), F.col("op")
-        mapped = check_events(requests, self.plan, keep_values=False).where(F.col("mapping_id").isNotNull())
+        checked, deletes = check_events(requests, self.plan, keep_values=False, per_request=True), F.col("delete_count")
+        mapped = checked.where(F.col("mapping_id").isNotNull())
         counts = mapped.groupBy("mapping_id", F.window("received_at", self.window)).agg(
-            F.count_if(is_first_of_request()).alias("requests"),
-            F.count_if(is_first_of_request() & ~accepted).alias("rejected"),
-            F.count_if(accepted & (op == UPSERT)).alias("upserts"),
-            F.count_if(accepted & (op == DELETE)).alias("deletes"),
+            F.count("*").alias("requests"),
+            F.count_if(~F.col("accepted")).alias("rejected"),
+            F.zeroifnull(F.sum(F.col("event_count") - deletes)).alias("upserts"),
+            F.zeroifnull(F.sum(deletes)).alias("deletes"),
             F.max("watermark").alias("watermark"),
         )
         return counts.withColumns({f"window_{end}": F.col("window")[end] for end in ("start", "end")}).drop("window")

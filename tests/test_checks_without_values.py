@@ -1,7 +1,7 @@
 """Jobs that only count events have their values checked but not kept. All requests are made up."""
 
 from evenkeel.feed.admission import check_events
-from tests.support import CHILDREN, PARENTS, bag, batch, delete, family_plan, requests_of, upsert
+from tests.support import CHILDREN, PARENTS, bag, batch, delete, family_plan, requests_of, upsert, watermark
 
 
 def test_values_that_are_not_kept_still_decide_the_verdict(spark):
@@ -17,3 +17,18 @@ def test_values_that_are_not_kept_still_decide_the_verdict(spark):
     assert bag(checked, "request_seq", "op", "error_code") == bag(
         [(1, "U", None), (1, "D", None), (2, "U", "bad_value"), (3, "U", "null_value"), (4, "D", "bad_value")]
     )
+
+
+def test_events_that_get_no_row_are_still_checked_and_counted(spark):
+    fitting = upsert(PARENTS, id=1, name="n")
+    requests = requests_of(
+        spark,
+        batch("a", fitting, fitting, delete(PARENTS, 1)),
+        batch("a", upsert(PARENTS, id="+1", name="n"), delete(PARENTS, 1), delete(PARENTS, None)),
+        batch("a", delete(PARENTS, 1), upsert(PARENTS, id=2)),
+        watermark("a", "5"),
+    )
+    checked = check_events(requests, family_plan(spark), keep_values=False, per_request=True)
+    assert bag(checked, "request_seq", "event_count", "delete_count", "error_code") == bag(
+        [(1, 3, 1, None), (2, 3, 2, None), (3, 2, None, "null_value"), (4, None, None, None)]
+    )

@@ -3,7 +3,9 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from evenkeel.feed import decoding
 from evenkeel.feed.admission import check_events
 from evenkeel.feed.changes import change_history, row_changes
 from evenkeel.feed.ingest import rejections
@@ -66,3 +68,10 @@ def test_a_string_that_is_parsed_in_pieces_is_put_together_again(spark, plan):
     name = ("x" * 1000 + '"é\\\n') * 21_000
     requests = requests_of(spark, batch("a", upsert(PARENTS, id=1, name=name)))
     assert [text == name for (text,) in bag(change_history(requests, plan, PARENTS), "name")] == [True]
+
+
+def test_a_regular_batch_gets_no_copy_of_the_table_definitions(spark, plan, monkeypatch):
+    refused = F.when(F.raise_error("the definitions were copied").isNull(), decoding.definitions(plan))
+    monkeypatch.setattr(decoding, "definitions", lambda plan: refused)
+    checked = check_events(requests_of(spark, batch("a", upsert(PARENTS, id=1, name="n"))), plan)
+    assert bag(row_changes(checked), "table_label", "key") == bag([(PARENTS, ["1"])])

@@ -108,6 +108,8 @@ def _net_effect(checked: DataFrame, path: str) -> dict[str, Lookup]:
         *_KEPT,
     )
     latest = latest_per_long_key(rows, "part", ["mapping_id", "key"], ["watermark", *ARRIVAL])
+    # The cells hold the key's values, so from here on it only matters whether there is a key.
+    latest = latest.withColumn("key", F.slice("key", 1, 0))
     latest.write.partitionBy("part").parquet(path)
     spark, schema = checked.sparkSession, latest.drop("part").schema
     folders = Folder(spark, path).names("part=*")

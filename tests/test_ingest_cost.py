@@ -6,7 +6,7 @@ from pyspark.sql import DataFrameWriter
 
 from evenkeel.feed.ingest import ingest
 from evenkeel.feed.shadows import read_shadow
-from tests.support import PARENTS, bag, batch, family_plan, requests_of, upsert
+from tests.support import PARENTS, bag, batch, delete, family_plan, requests_of, upsert
 
 
 def test_a_batch_is_sorted_by_a_number_before_its_names(spark, store, monkeypatch, capsys):
@@ -21,3 +21,17 @@ def test_a_batch_is_sorted_by_a_number_before_its_names(spark, store, monkeypatc
     snapshot = ingest(store.begin("ingest"), plan, requests)
     assert set(re.findall(r"Sort \[(\w+)#", capsys.readouterr().out)) == {"_lead"}
     assert bag(read_shadow(snapshot, plan, PARENTS), "id", "name") == bag([(1, "new")])
+
+
+def test_key_values_are_written_once(spark, store, monkeypatch):
+    partition_by, plan, written = DataFrameWriter.partitionBy, family_plan(spark), []
+
+    def observed(writer, *columns):
+        written.append(bag(writer._df, "key"))
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", observed)
+    requests = requests_of(spark, batch("a", upsert(PARENTS, id=1, name="n"), delete(PARENTS, None)))
+    snapshot = ingest(store.begin("ingest"), plan, requests)
+    assert bag([([],), (None,)]) in written
+    assert bag(read_shadow(snapshot, plan, PARENTS), "id", "name") == bag([(1, "n")])

@@ -20,9 +20,9 @@ from evenkeel.sources.landing import split_by_arrival
 from evenkeel.sources.store import TableStore
 
 
-def checked_feed(data: Dataset, as_sent: bool = False, keep_values: bool = True) -> DataFrame:
+def checked_feed(data: Dataset, as_sent: bool = False, keep_values: bool = True, **options: bool) -> DataFrame:
     """All events of a dataset, with the verdicts on their requests."""
-    return check_events(data.requests(), data.plan, as_sent=as_sent, keep_values=keep_values)
+    return check_events(data.requests(), data.plan, as_sent=as_sent, keep_values=keep_values, **options)
 
 
 def classify_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +152,7 @@ def received_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
 def initial_scan_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell when each feed's initial scan was complete, and how many changes came before and after."""
     data = Dataset(spark, data_dir)
-    return watermarks.scan_completion(checked_feed(data, keep_values=False), data.plan)
+    return watermarks.scan_completion(checked_feed(data, keep_values=False, per_request=True), data.plan)
 
 
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:

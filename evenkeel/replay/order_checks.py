@@ -42,8 +42,10 @@ def compare_orders(events: DataFrame, plan: FeedPlan, foreign_keys: Sequence[For
     """Per mapping and child table: the upserts that fail in each order, and how many batch order has ``cured``."""
     checks = _look_back(_timeline(events, plan, foreign_keys, list(ORDERS)))
     fails_in = (F.bool_or(F.col("is_absent") & (F.col("order") == order)).alias(order) for order in ORDERS)
+    # Every upsert has a check in arrival order, so one that passes in batch order adds nothing.
     return (
-        checks.groupBy(*TABLE, *ARRIVAL)
+        checks.where((F.col("order") == "arrival") | F.col("is_absent"))
+        .groupBy(*TABLE, *ARRIVAL)
         .agg(*fails_in)
         .groupBy(*TABLE)
         .agg(

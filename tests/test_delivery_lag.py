@@ -1,7 +1,10 @@
 """The time from commit to arrival. All requests are made up."""
 
+from pyspark.sql import functions as F
+
 from evenkeel.feed.admission import check_events
 from evenkeel.feed.workload import delivery_lag
+from evenkeel.functions.clock import clock_value, millis_between
 from evenkeel.sources.dataset import FEED_START
 from tests.support import PARENTS, bag, batch, family_plan, requests_of, upsert
 
@@ -16,3 +19,20 @@ def test_each_commit_time_is_read_once(spark, capsys):
     nodes = capsys.readouterr().out.split("\n\n(")
     assert sum("_stamp#" in node and "decimal(29,10)" in node for node in nodes) == 1
     assert bag(lags, "event_count", "max_ms", "p50_ms") == bag([(1, 60_000, 60_000)])
+
+
+def test_lags_are_rounded_down_exactly_without_a_division(spark, capsys):
+    greatest = "9" * 19 + "." + "9" * 10
+    cases = [("0", "999999.9999999999"), ("0", "1000000"), ("0.0000000001", "0"), ("0", greatest), (greatest, "0")]
+    clocks = (clock_value(F.get(F.lit(list(texts)), F.col("id").cast("int"))) for texts in zip(*cases))
+    lags = spark.range(len(cases)).select("id", millis_between(*clocks))
+    lags.explain()
+    assert " / " not in capsys.readouterr().out
+    assert bag(lags) == bag(enumerate([0, 1, -1, 10**13 - 1, -(10**13)]))
+
+
+def test_lags_need_no_values(spark):
+    plan, stamp = family_plan(spark), str(int(FEED_START.timestamp()) * 10**9)
+    requests = requests_of(spark, batch("a", upsert(PARENTS, id=1, name="n") | {"updated": stamp}))
+    lags = delivery_lag(check_events(requests, plan, keep_values=False), plan)
+    assert bag(lags, "table_label", "event_count", "max_ms") == bag([(PARENTS, 1, 60_000)])

@@ -16,7 +16,7 @@ from evenkeel.operators.frames import small_frame
 from evenkeel.operators.keyed import latest_per_long_key
 from evenkeel.operators.lookup import Lookup, sift
 from evenkeel.plans.feeds import FeedPlan
-from evenkeel.session import scratch_path, scratch_scope
+from evenkeel.session import scratch_path, scratch_scope, splits_of_at_most
 from evenkeel.sources.folders import Folder
 from evenkeel.sources.landing import read_requests
 from evenkeel.sources.store import Commit, Snapshot, TableStore
@@ -26,12 +26,19 @@ LOADED_FILES = "loaded_files"
 
 FILES_PER_BATCH = 10_000
 
+# Bodies unpack to many times their stored size. With Spark's usual splits, a task's events would not be sorted in
+# memory, and the few long tasks would share the cores so unevenly that all bodies had to be shuffled first.
+SPLIT_BYTES = 16 << 20
+
 REASON = ("stage", "error_code", "http_status", "error_pos")
 
 _REJECTED = "rejected"
 _WATERMARKS = "watermarks"
 _KEPT = ("mapping_id", "table_no", *ARRIVAL, "op", "cells", "watermark", *REASON)
 
+# Files that are read once and whole gain nothing by dictionaries and statistics, which are costly to write.
+_READ_ONCE = {"parquet.enable.dictionary": "false", "parquet.column.statistics.enabled": "false"}
+
 
 def rejections(checked: DataFrame) -> DataFrame:
     """The request_seq of each rejected request, with the ``REASON``."""
@@ -57,7 +64,8 @@ def ingest(commit: Commit, plan: FeedPlan, requests: DataFrame, labels: Collecti
     spark = commit.base.store.spark
     create_shadows(commit, plan)
     with scratch_scope(spark):
-        parts = _net_effect(check_events(requests, plan), scratch_path(spark, "batch"))
+        with splits_of_at_most(spark, SPLIT_BYTES):
+            parts = _net_effect(check_events(requests, plan, only_changes=True), scratch_path(spark, "batch"))
         for table_no, table in enumerate(plan.tables):
             if str(table_no) in parts and (labels is None or table.label in labels):
                 commit.append(shadow_table(table), merge_rows(parts[str(table_no)].rows, plan, table))
@@ -110,7 +118,7 @@ def _net_effect(checked: DataFrame, path: str) -> dict[str, Lookup]:
     latest = latest_per_long_key(rows, "part", ["mapping_id", "key"], ["watermark", *ARRIVAL])
     # The cells hold the key's values, so from here on it only matters whether there is a key.
     latest = latest.withColumn("key", F.slice("key", 1, 0))
-    latest.write.partitionBy("part").parquet(path)
+    latest.write.options(**_READ_ONCE).partitionBy("part").parquet(path)
     spark, schema = checked.sparkSession, latest.drop("part").schema
     folders = Folder(spark, path).names("part=*")
     return {name.removeprefix("part="): Lookup.read(spark, f"{path}/{name}", schema) for name in folders}

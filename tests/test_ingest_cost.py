@@ -4,8 +4,10 @@ import re
 
 from pyspark.sql import DataFrameWriter
 
+from evenkeel.feed import admission
 from evenkeel.feed.ingest import ingest
 from evenkeel.feed.shadows import read_shadow
+from evenkeel.functions import variants
 from tests.support import PARENTS, bag, batch, delete, family_plan, requests_of, upsert
 
 
@@ -35,3 +37,32 @@ def test_key_values_are_written_once(spark, store, monkeypatch):
     snapshot = ingest(store.begin("ingest"), plan, requests)
     assert bag([([],), (None,)]) in written
     assert bag(read_shadow(snapshot, plan, PARENTS), "id", "name") == bag([(1, "n")])
+
+
+def test_commit_times_of_regular_batches_are_not_parsed(spark, store, monkeypatch):
+    parse_typed, plan, parsed = variants.parse_typed, family_plan(spark), []
+
+    def observed(text, members):
+        parsed.append(members.simpleString())
+        return parse_typed(text, members)
+
+    monkeypatch.setattr(variants, "parse_typed", observed)
+    admission._regular.cache_clear()
+    snapshot = ingest(store.begin("ingest"), plan, requests_of(spark, batch("a", upsert(PARENTS, id=1, name="n"))))
+    assert [re.findall("ts_hlc|updated", members) for members in parsed] == [[]]
+    assert bag(read_shadow(snapshot, plan, PARENTS), "id", "name") == bag([(1, "n")])
+
+
+def test_ingest_reads_small_splits_and_restores_the_setting(spark, store, setting, monkeypatch):
+    name, partition_by, seen = "spark.sql.files.maxPartitionBytes", DataFrameWriter.partitionBy, []
+
+    def observed(writer, *columns):
+        seen.append(spark.conf.get(name))
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", observed)
+    for own in ("1g", "8k"):
+        setting(name, own)
+        ingest(store.begin("ingest"), family_plan(spark), requests_of(spark, batch("a", delete(PARENTS, 1))))
+        assert spark.conf.get(name) == own
+    assert seen == [str(16 << 20), "8k"]

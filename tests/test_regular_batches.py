@@ -92,3 +92,10 @@ def test_tables_beyond_the_typed_columns_are_decoded_all_the_same(spark, plan, m
     monkeypatch.setattr(regular, "MAX_TYPED_COLUMNS", 2)
     assert len(regular.typed_layouts(plan.tables)) == 1
     assert outcomes(check_events(requests, plan)) == expected
+
+
+def test_asking_only_for_changes_alters_no_verdict_and_no_value(spark, plan):
+    requests = requests_of(spark, *(("a", body) for body in (*regular_bodies(), *odd_bodies())), ("x", body_of(UPSERT)))
+    changes = check_events(requests, plan, only_changes=True)
+    lean, general = outcomes(changes), outcomes(check_events(requests, plan, as_sent=True).select(*changes.columns))
+    assert (list(lean - general), list(general - lean)) == ([], [])

@@ -1,5 +1,6 @@
 """The destination's constraints, checked on the shadows before anything is written."""
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.feed.shadows import Shadows
-from evenkeel.functions.expressions import column, is_among, is_true, record
+from evenkeel.functions.expressions import column, is_among, is_true, literal, record
 from evenkeel.functions.values import key_text, value_text
 from evenkeel.operators.frames import empty_frame, union_all
 from evenkeel.operators.keyed import with_keys
@@ -76,7 +77,7 @@ def unique_violations(shadows: Shadows, plan: FeedPlan) -> DataFrame:
 def absent_parents(shadows: Shadows, plan: FeedPlan, recent: Recent | None = None) -> DataFrame:
     """Each referenced value that is no key in the parent's shadow, once per referencing column.
 
-    References are made distinct before the join, so a parent with many children costs one row.
+    References and keys meet in one aggregation, so a parent with many children costs one row per task.
     """
     parents = {parent for table in plan.tables for _, parent in table.mappings_by(lambda rules: rules.references)}
 
@@ -92,7 +93,7 @@ def absent_parents(shadows: Shadows, plan: FeedPlan, recent: Recent | None = Non
     if recent:
         suspects = _references(recent.rows_of(shadows), plan).select(*_PARENT).union(parent_keys(recent.keys))
         wanted, present = (recent.narrow(values, suspects, _PARENT) for values in (wanted, present))
-    return wanted.select(*_VALUE, "parent_label").distinct().join(present, _PARENT, "left_anti")
+    return _unmatched(wanted, present, plan)
 
 
 def orphans(shadows: Shadows, plan: FeedPlan) -> DataFrame:
@@ -135,6 +136,30 @@ def delete_effects(
     return Lookup.of(gone).join_to(children, _GONE).select("db_name", "table_label", "key_text", "effect", "parent_id")
 
 
+def _unmatched(wanted: DataFrame, present: DataFrame, plan: FeedPlan) -> DataFrame:
+    """The distinct references without a parent. The columns that hold a value travel with it as one bit each."""
+    rules = ((table, table.mappings_by(lambda constraints: constraints.references)) for table in plan.tables)
+    columns = sorted({(table.label, name) for table, references in rules for name, _ in references})
+    places = defaultdict(dict)
+    for place, (label, name) in enumerate(columns):
+        places[label][name] = place
+    own_place = literal(places, "map<string,map<string,int>>")[F.col("table_label")][F.col("column_name")]
+    words = (f"bit_or(if(place div 64 = {no}, shiftleft(1L, place % 64), 0L))" for no in range(len(columns) // 64 + 1))
+    absent = (
+        union_all([wanted.select(*_PARENT, own_place.alias("place")), present])
+        .groupBy(*_PARENT)
+        .agg(F.bool_or(F.col("place").isNull()).alias("is_present"), F.array(*map(F.expr, words)).alias("words"))
+        .where("NOT is_present")
+    )
+
+    def holds_value(_: Column, place: Column) -> Column:
+        return F.bit_get(F.get("words", F.shiftright(place, 6)), place % 64) == 1
+
+    named = [{"table_label": label, "column_name": name} for label, name in columns]
+    holders = F.filter(literal(named, "array<struct<table_label:string,column_name:string>>"), holds_value)
+    return absent.select(*_PARENT, F.inline(holders)).select(*_PARENT, "table_label", "column_name")
+
+
 def _unique_values(shadows: Shadows, plan: FeedPlan) -> DataFrame:
     def checks(table: FeedTable) -> Iterator[_Check]:
         for name, mapping_ids in table.mappings_by(lambda rules: rules.unique).items():
